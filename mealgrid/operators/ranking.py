@@ -28,17 +28,22 @@ def bucketed_positions(
     keys = [f"__b{i}" for i in range(len(buckets))]
     tagged = df.select("*", *[b.alias(k) for b, k in zip(buckets, keys)])
     counts = tagged.groupBy(*group, *keys).agg(F.count("*").alias("__n"))
-    # The count table holds one row per bucket, so this window is small.
+    # The count table holds one row per bucket; with no group it is still small.
     before = Window.partitionBy(*group).orderBy(*[F.col(k).asc_nulls_first() for k in keys]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(*group, *keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     inner = F.row_number().over(Window.partitionBy(*group, *keys).orderBy(*order))
     numbered = tagged.withColumn("__pos", inner)
+    cols = [*group, *keys]
+    renamed = offsets.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(cols)], "__off")
+    cond = F.lit(True)
+    for i, c in enumerate(cols):
+        cond = cond & numbered[c].eqNullSafe(renamed[f"__o{i}"])
     return (
-        numbered.join(offsets, [*group, *keys])
+        numbered.join(renamed, cond)
         .withColumn(name, (F.col("__off") + F.col("__pos")).cast("bigint"))
-        .drop("__off", "__pos", *keys)
+        .drop("__off", "__pos", *keys, *[f"__o{i}" for i in range(len(cols))])
     )
 
 

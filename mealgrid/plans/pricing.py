@@ -66,7 +66,7 @@ def order_totals(t: Tables) -> DataFrame:
 
     item_adj = adj_sum(
         lambda a: a["order_item_id"].isNotNull(),
-        lambda a: F.coalesce(F.element_at(F.coalesce(F.col("values"), F.create_map().cast("map<bigint,decimal(38,2)>")), a["order_item_id"]), F.lit(0)),
+        lambda a: F.coalesce(F.try_element_at(F.coalesce(F.col("values"), F.create_map().cast("map<bigint,decimal(38,2)>")), a["order_item_id"]), F.lit(0)),
     )
     order_adj = adj_sum(lambda a: a["order_item_id"].isNull(), lambda a: items + addons)
     out = o.select(
