@@ -34,7 +34,7 @@ def bucketed_positions(
     )
     offsets = counts.select(*group, *keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     inner = F.row_number().over(Window.partitionBy(*group, *keys).orderBy(*order))
-    numbered = tagged.withColumn("__pos", inner)
+    numbered = tagged.withColumn("__rn", inner)
     cols = [*group, *keys]
     renamed = offsets.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(cols)], "__off")
     cond = F.lit(True)
@@ -42,8 +42,8 @@ def bucketed_positions(
         cond = cond & numbered[c].eqNullSafe(renamed[f"__o{i}"])
     return (
         numbered.join(renamed, cond)
-        .withColumn(name, (F.col("__off") + F.col("__pos")).cast("bigint"))
-        .drop("__off", "__pos", *keys, *[f"__o{i}" for i in range(len(cols))])
+        .withColumn(name, (F.col("__off") + F.col("__rn")).cast("bigint"))
+        .drop("__off", "__rn", *keys, *[f"__o{i}" for i in range(len(cols))])
     )
 
 
