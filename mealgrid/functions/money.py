@@ -35,3 +35,8 @@ def mean(total: Column, count: Column, places: int = 2, out: str = "decimal(10,2
 def exact_avg(c: Column, places: int = 2, out: str = "decimal(10,2)") -> Column:
     """Aggregate: mean of the non-NULL values of an integer or decimal column."""
     return mean(F.sum(c.cast("decimal(38,10)")), F.count(c), places, out)
+
+
+def zero_money() -> Column:
+    """0.00 as decimal(18,2)."""
+    return F.lit(0).cast(MONEY)

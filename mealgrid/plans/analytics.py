@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.functions.money import MONEY, mean, money
+from mealgrid.functions.money import zero_money, MONEY, mean, money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, line_value, order_invoice_totals
 from mealgrid.plans.pricing import order_subtotal_frame, order_totals
 from mealgrid.sources.tables import Tables, table_query
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 @table_query
@@ -52,9 +51,9 @@ def restaurant_daily_kpis(t: Tables) -> DataFrame:
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),
         F.col("paid_orders").cast("bigint"),
-        F.coalesce(money(F.col("revenue")), ZERO).alias("revenue"),
+        F.coalesce(money(F.col("revenue")), zero_money()).alias("revenue"),
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(money(F.col("items_value")), ZERO).alias("items_value"),
+        F.coalesce(money(F.col("items_value")), zero_money()).alias("items_value"),
         F.coalesce(F.col("feedback"), F.lit(0)).cast("bigint").alias("feedback"),
         mean(F.col("rating_sum"), F.coalesce(F.col("rating_n"), F.lit(0))).alias("avg_rating"),
     )
@@ -93,7 +92,7 @@ def order_fact_table(t: Tables) -> DataFrame:
             "total",
             "subtotal",
             F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-            F.coalesce(money(F.col("invoiced")), ZERO).alias("invoiced"),
+            F.coalesce(money(F.col("invoiced")), zero_money()).alias("invoiced"),
             "vendor_id",
             F.coalesce("feedback", F.lit(0)).cast("bigint").alias("feedback"),
         )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.functions.money import MONEY, money, ratio
+from mealgrid.functions.money import zero_money, MONEY, money, ratio
 from mealgrid.functions.orders import distinct_payments, order_invoice_totals
 from mealgrid.sources.tables import Tables, table_query
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def subscription_payments(t: Tables) -> DataFrame:
@@ -54,9 +53,9 @@ def _monthly(t: Tables, year: int | None) -> DataFrame:
         F.col("month").cast("int"),
         F.coalesce("signups", F.lit(0)).cast("bigint").alias("signups"),
         F.coalesce("converted", F.lit(0)).cast("bigint").alias("converted"),
-        F.coalesce(money(F.col("new_revenue")), ZERO).alias("new_revenue"),
+        F.coalesce(money(F.col("new_revenue")), zero_money()).alias("new_revenue"),
         F.coalesce("prepaid_members", F.lit(0)).cast("bigint").alias("prepaid_members"),
-        F.coalesce(money(F.col("prepaid_revenue")), ZERO).alias("prepaid_revenue"),
+        F.coalesce(money(F.col("prepaid_revenue")), zero_money()).alias("prepaid_revenue"),
     ).withColumn("total_revenue", money(F.col("new_revenue") + F.col("prepaid_revenue")))
 
 
@@ -135,8 +134,8 @@ def member_spend_summary(t: Tables) -> DataFrame:
             "first_order_at",
             "last_order_at",
             F.coalesce("paid_orders", F.lit(0)).cast("bigint").alias("paid_orders"),
-            F.coalesce(money(F.col("order_spend")), ZERO).alias("order_spend"),
-            F.coalesce(money(F.col("plan_spend")), ZERO).alias("plan_spend"),
+            F.coalesce(money(F.col("order_spend")), zero_money()).alias("order_spend"),
+            F.coalesce(money(F.col("plan_spend")), zero_money()).alias("plan_spend"),
             F.coalesce("vouchers_redeemed", F.lit(0)).cast("bigint").alias("vouchers_redeemed"),
         )
     )

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mealgrid.functions.money import MONEY, WORK, money
+from mealgrid.functions.money import zero_money, MONEY, WORK, money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
 from mealgrid.operators.intervals import interval_join, replicated_join, valid_at
 from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.sources.tables import Tables, table_query
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 # --- totals and subtotals -------------------------------------------------------------
@@ -239,7 +238,7 @@ def feature_base_prices(t: Tables) -> DataFrame:
         "order_item_id",
         "product_feature_id",
         "rule_id",
-        F.coalesce(F.col("base_price"), ZERO).cast(MONEY).alias("base_price"),
+        F.coalesce(F.col("base_price"), zero_money()).cast(MONEY).alias("base_price"),
     )
 
 

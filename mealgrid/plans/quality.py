@@ -427,3 +427,67 @@ def validate_tables(t: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def _band_rows(t: Tables) -> DataFrame:
+    pc = t.price_component
+    q = pc.filter(F.col("quantity_break").isNotNull()).select(
+        F.lit("quantity").alias("band_kind"),
+        F.col("quantity_break.id").alias("band_id"),
+        F.col("quantity_break.from_quantity").cast("decimal(18,2)").alias("lo"),
+        F.col("quantity_break.thru_quantity").cast("decimal(18,2)").alias("hi"),
+    )
+    v = pc.filter(F.col("order_value").isNotNull()).select(
+        F.lit("order_value").alias("band_kind"),
+        F.col("order_value.id").alias("band_id"),
+        F.col("order_value.from_amount").alias("lo"),
+        F.col("order_value.thru_amount").alias("hi"),
+    )
+    return q.unionByName(v)
+
+
+def band_canonical_ids(t: Tables) -> DataFrame:
+    """Per (band_kind, band_id): the lowest id among bands of that kind with equal bounds
+    (grouping treats NULL bounds as equal)."""
+    rows = _band_rows(t)
+    canon = rows.groupBy("band_kind", "lo", "hi").agg(F.min("band_id").alias("canonical_id"))
+    bands = rows.select("band_kind", "band_id", "lo", "hi").distinct()
+    return bands.join(
+        canon,
+        (bands["band_kind"] == canon["band_kind"]) & bands["lo"].eqNullSafe(canon["lo"]) & bands["hi"].eqNullSafe(canon["hi"]),
+    ).select(bands["band_kind"], "band_id", "canonical_id")
+
+
+@table_query
+def deduplicate_bands(t: Tables) -> DataFrame:
+    """Merge quantity and order-value bands with equal bounds into the lowest id.
+
+    One row per distinct band: its canonical id and the number of price rules that
+    ``repoint_bands`` moves off it (0 for canonical bands).  Running the job on its own
+    output changes nothing."""
+    holders = _band_rows(t).groupBy("band_kind", "band_id").agg(F.count("*").alias("holders"))
+    ids = band_canonical_ids(t).dropDuplicates(["band_kind", "band_id"])
+    return ids.join(holders, ["band_kind", "band_id"]).select(
+        "band_kind",
+        "band_id",
+        "canonical_id",
+        F.when(F.col("band_id") != F.col("canonical_id"), F.col("holders")).otherwise(F.lit(0)).cast("bigint").alias(
+            "rules_repointed"
+        ),
+    )
+
+
+def repoint_bands(t: Tables) -> DataFrame:
+    """price_component with every band replaced by its canonical band."""
+    ids = band_canonical_ids(t).dropDuplicates(["band_kind", "band_id"])
+    q = ids.filter(F.col("band_kind") == "quantity").select(F.col("band_id").alias("q_id"), F.col("canonical_id").alias("q_canon"))
+    v = ids.filter(F.col("band_kind") == "order_value").select(F.col("band_id").alias("v_id"), F.col("canonical_id").alias("v_canon"))
+    pc = t.price_component
+    out = pc.join(q, pc["quantity_break.id"] == q["q_id"], "left").join(
+        v, pc["order_value.id"] == v["v_id"], "left"
+    )
+    return out.withColumn(
+        "quantity_break", F.when(F.col("quantity_break").isNotNull(), F.col("quantity_break").withField("id", F.col("q_canon")))
+    ).withColumn(
+        "order_value", F.when(F.col("order_value").isNotNull(), F.col("order_value").withField("id", F.col("v_canon")))
+    ).select(*pc.columns)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mealgrid.functions.members import member_locations
-from mealgrid.functions.money import MONEY, exact_avg, money
+from mealgrid.functions.money import zero_money, MONEY, exact_avg, money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, order_invoice_totals
 from mealgrid.sources.tables import Tables, table_query
 
-ZERO = F.lit(0).cast(MONEY)
 
 
 def _ts(value: dt.datetime | str):
@@ -44,7 +43,7 @@ def order_overview(t: Tables, username: str | None = None) -> DataFrame:
         F.upper(F.date_format("ordered_at", "dd-MMM-yyyy")).alias("order_date"),
         F.concat(F.lit(" "), F.date_format("ordered_at", "hh:mm a")).alias("order_time"),
         F.when(F.col("invoice_id").isNotNull(), "PAID").otherwise("UNPAID").alias("status"),
-        F.coalesce(F.col("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.col("amount"), zero_money()).cast(MONEY).alias("revenue"),
         F.when(F.col("order_type") == 2, "Self-Pickup")
         .when(F.col("order_type") == 1, "Delivery")
         .otherwise("Pending Dispatch")
