@@ -154,3 +154,23 @@ def heavy_hitter_products(t: Tables, share: float = 0.01) -> DataFrame:
         .filter(F.col("n") >= F.col("total") * F.lit(share))
         .select("product_id", F.col("n").cast("double").alias("lines_estimate"))
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+RESTAURANT_DAILY_KPIS_SQL = """
+WITH inv AS (SELECT invoice.order_id AS order_id, count(*) AS n, sum(invoice.amount) AS amt
+             FROM (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL) GROUP BY 1),
+li AS (SELECT order_id, count(*) AS n, sum(quantity * coalesce(unit_price, 0)) AS v
+       FROM (SELECT DISTINCT ON (id) * FROM order_item) GROUP BY 1),
+fb AS (SELECT order_id, count(*) AS n, sum(rating) AS s, count(rating) AS c
+       FROM (SELECT DISTINCT ON (id) * FROM feedback) GROUP BY 1)
+SELECT o.restaurant_id, o.ordered_at::DATE AS day, count(*)::BIGINT AS orders,
+       count(DISTINCT o.member_id)::BIGINT AS customers, count(inv.n)::BIGINT AS paid_orders,
+       coalesce(sum(inv.amt), 0)::DECIMAL(18,2) AS revenue, coalesce(sum(li.n), 0)::BIGINT AS lines,
+       coalesce(sum(li.v), 0)::DECIMAL(18,2) AS items_value, coalesce(sum(fb.n), 0)::BIGINT AS feedback,
+       round(sum(fb.s)::DECIMAL(38,10) / nullif(sum(fb.c), 0), 2)::DECIMAL(10,2) AS avg_rating
+FROM food_order o LEFT JOIN inv ON inv.order_id = o.id LEFT JOIN li ON li.order_id = o.id
+LEFT JOIN fb ON fb.order_id = o.id
+GROUP BY 1, 2
+"""

@@ -156,3 +156,22 @@ def state_city_breakdown(t: Tables, year: int | None = None, month: int | None =
         F.col("orders").cast("bigint"),
         money(F.col("revenue")).alias("revenue"),
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+VENDOR_PERFORMANCE_SQL = """
+WITH inv AS (
+    SELECT invoice.order_id AS order_id, sum(invoice.amount) AS amt
+    FROM (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL) GROUP BY 1
+),
+d AS (
+    SELECT o.id, o.delivery.vendor_id AS vendor_id, year(o.delivery.ordered_at) AS year, coalesce(inv.amt, 0) AS amt
+    FROM food_order o LEFT JOIN inv ON inv.order_id = o.id WHERE o.delivery IS NOT NULL
+),
+per AS (SELECT vendor_id, year, count(*) AS n, sum(amt) AS rev FROM d GROUP BY 1, 2)
+SELECT v.id AS vendor_id, v.name AS vendor_name, y.year::INT AS year,
+       coalesce(per.n, 0)::BIGINT AS deliveries, coalesce(per.rev, 0)::DECIMAL(18,2) AS revenue
+FROM delivery_vendor v CROSS JOIN (SELECT DISTINCT year FROM d) y
+LEFT JOIN per ON per.vendor_id = v.id AND per.year = y.year
+"""

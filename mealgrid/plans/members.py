@@ -139,3 +139,25 @@ def member_spend_summary(t: Tables) -> DataFrame:
             F.coalesce("vouchers_redeemed", F.lit(0)).cast("bigint").alias("vouchers_redeemed"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+MEMBER_SPEND_SUMMARY_SQL = """
+WITH inv AS (SELECT invoice.order_id AS order_id, sum(invoice.amount) AS amt
+             FROM (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL) GROUP BY 1),
+o AS (SELECT o.member_id, count(*) AS orders, min(ordered_at) AS f, max(ordered_at) AS l,
+             count(inv.amt) AS paid, sum(inv.amt) AS spend
+      FROM food_order o LEFT JOIN inv ON inv.order_id = o.id GROUP BY 1),
+pays AS (SELECT DISTINCT ON (id) id, amount FROM payment),
+plan AS (SELECT member_id, sum(p.amount) AS s FROM (
+            SELECT DISTINCT s.member_id, pid FROM monthly_subscription s, unnest(s.payment_ids) u(pid)) x
+         JOIN pays p ON p.id = x.pid GROUP BY 1),
+vr AS (SELECT g.member_id, count(*) AS n FROM voucher v, unnest(v.grants) u(g)
+       WHERE g.redeemed_invoice_id IS NOT NULL GROUP BY 1)
+SELECT m.id AS member_id, coalesce(o.orders, 0)::BIGINT AS orders, o.f AS first_order_at, o.l AS last_order_at,
+       coalesce(o.paid, 0)::BIGINT AS paid_orders, coalesce(o.spend, 0)::DECIMAL(18,2) AS order_spend,
+       coalesce(plan.s, 0)::DECIMAL(18,2) AS plan_spend, coalesce(vr.n, 0)::BIGINT AS vouchers_redeemed
+FROM members m LEFT JOIN o ON o.member_id = m.id LEFT JOIN plan ON plan.member_id = m.id
+LEFT JOIN vr ON vr.member_id = m.id
+"""

@@ -194,3 +194,19 @@ def menu_price_snapshot(t: Tables, as_of: dt.datetime | str) -> DataFrame:
             ).alias("orderable"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+MENU_FEEDBACK_SQL = """
+WITH fb AS (SELECT DISTINCT ON (id) * FROM feedback WHERE order_item_id IS NOT NULL),
+li AS (SELECT DISTINCT ON (id) id, product_id FROM order_item),
+per AS (SELECT li.product_id, count(*) AS n, sum(fb.rating) AS s, count(fb.rating) AS c
+        FROM fb JOIN li ON li.id = fb.order_item_id GROUP BY 1),
+menu AS (SELECT DISTINCT r.id AS restaurant_id, m.group_name, m.product_id FROM restaurant r, unnest(r.menu) u(m))
+SELECT menu.restaurant_id, menu.group_name, p.name AS product_name,
+       coalesce(sum(per.n), 0)::BIGINT AS feedback_count,
+       round(sum(per.s)::DECIMAL(38,10) / nullif(sum(coalesce(per.c, 0)), 0), 2)::DECIMAL(10,2) AS avg_rating
+FROM menu JOIN product p ON p.id = menu.product_id LEFT JOIN per ON per.product_id = menu.product_id
+GROUP BY 1, 2, 3
+"""

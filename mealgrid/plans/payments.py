@@ -147,3 +147,27 @@ def receipt_lines(t: Tables) -> DataFrame:
             "total_paid",
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+PAYMENT_LEDGER_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM payment)
+SELECT year(paid_at)::INT AS year, month(paid_at)::INT AS month,
+       row_number() OVER (PARTITION BY year(paid_at), month(paid_at)
+                          ORDER BY payment_method_id, paid_at, id)::BIGINT AS position,
+       id AS payment_id, payment_method_id, paid_at, ref_no, amount,
+       CASE WHEN invoice IS NOT NULL THEN 'order' ELSE 'other' END AS kind
+FROM p
+"""
+
+RECEIPT_LINES_SQL = """
+WITH inv AS (SELECT DISTINCT ON (invoice.id) id AS payment_id, ref_no, invoice FROM payment WHERE invoice IS NOT NULL),
+li AS (SELECT DISTINCT ON (id) * FROM order_item)
+SELECT inv.invoice.id AS invoice_id, li.id AS order_item_id, inv.payment_id, r.name AS restaurant_name,
+       o.order_type, o.ordered_at, inv.invoice.invoiced_at AS invoiced_at, inv.ref_no, p.name AS product_name,
+       li.quantity, round(li.quantity * coalesce(li.unit_price, 0), 2)::DECIMAL(18,2) AS line_value,
+       inv.invoice.amount AS total_paid
+FROM inv JOIN food_order o ON o.id = inv.invoice.order_id
+JOIN li ON li.order_id = o.id JOIN product p ON p.id = li.product_id JOIN restaurant r ON r.id = o.restaurant_id
+"""

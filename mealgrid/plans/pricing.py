@@ -606,3 +606,68 @@ def consume_grants(t: Tables, allocations: DataFrame, invoice_of_order: DataFram
     return marked.groupBy(*others).agg(
         F.array_compact(F.transform(F.array_sort(F.collect_list(F.struct("pos", "g"))), lambda x: x["g"])).alias("grants")
     ).select(*t.voucher.columns)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+ORDER_TOTALS_SQL = """
+WITH li AS (
+    SELECT DISTINCT ON (id) id, order_id, quantity * coalesce(unit_price, 0) AS v,
+           coalesce(list_sum(list_transform(features, lambda f: f.quantity * coalesce(f.unit_price, 0))), 0) AS a
+    FROM order_item
+),
+per AS (SELECT order_id, sum(v) AS items, sum(a) AS addons FROM li GROUP BY 1),
+adj AS (SELECT o.id AS order_id, a.* FROM food_order o, unnest(o.adjustments) u(a)),
+item_adj AS (
+    SELECT adj.order_id, sum(CASE WHEN adj.adjustment_type = 1 THEN -1 ELSE 1 END *
+        coalesce(adj.amount, adj.percentage * coalesce(li.v, 0), 0)) AS s
+    FROM adj LEFT JOIN li ON li.id = adj.order_item_id AND li.order_id = adj.order_id
+    WHERE adj.order_item_id IS NOT NULL GROUP BY 1
+),
+order_adj AS (
+    SELECT adj.order_id, sum(CASE WHEN adj.adjustment_type = 1 THEN -1 ELSE 1 END *
+        coalesce(adj.amount, adj.percentage * (coalesce(per.items, 0) + coalesce(per.addons, 0)), 0)) AS s
+    FROM adj LEFT JOIN per ON per.order_id = adj.order_id
+    WHERE adj.order_item_id IS NULL GROUP BY 1
+)
+SELECT o.id AS order_id,
+       round(coalesce(per.items, 0), 2)::DECIMAL(18,2) AS items,
+       round(coalesce(per.addons, 0), 2)::DECIMAL(18,2) AS addons,
+       round(coalesce(ia.s, 0), 2)::DECIMAL(18,2) AS item_adj,
+       round(coalesce(oa.s, 0), 2)::DECIMAL(18,2) AS order_adj,
+       (round(coalesce(per.items, 0), 2) + round(coalesce(per.addons, 0), 2)
+        + round(coalesce(ia.s, 0), 2) + round(coalesce(oa.s, 0), 2))::DECIMAL(18,2) AS total
+FROM food_order o LEFT JOIN per ON per.order_id = o.id
+LEFT JOIN item_adj ia ON ia.order_id = o.id LEFT JOIN order_adj oa ON oa.order_id = o.id
+"""
+
+ACTIVE_SUBSCRIPTIONS_SQL = """
+SELECT o.id AS order_id, o.member_id,
+       min(s.id) AS subscription_id,
+       arg_min(s.membership_id, s.id) AS membership_id
+FROM food_order o LEFT JOIN monthly_subscription s
+  ON s.member_id = o.member_id AND s.from_date <= o.ordered_at AND o.ordered_at <= s.thru_date
+GROUP BY 1, 2
+"""
+
+PRODUCT_BASE_PRICES_SQL = """
+WITH li AS (SELECT DISTINCT ON (id) id, order_id, product_id, unit_price FROM order_item),
+base AS (
+    SELECT * FROM price_component
+    WHERE price_type = 1 AND amount IS NOT NULL AND product_id IS NOT NULL AND product_feature_id IS NULL
+      AND product_category_id IS NULL AND quantity_break IS NULL AND order_value IS NULL AND restaurant_id IS NULL
+      AND membership_id IS NULL AND voucher_id IS NULL AND vendor_id IS NULL
+),
+m AS (
+    SELECT li.id AS order_item_id, li.product_id, o.ordered_at AS "at", li.unit_price,
+           arg_min(b.id, (b.from_date, b.id)) AS rule_id, arg_min(b.amount, (b.from_date, b.id)) AS base_price
+    FROM li JOIN food_order o ON o.id = li.order_id
+    LEFT JOIN base b ON b.product_id = li.product_id AND b.from_date <= o.ordered_at
+         AND (b.thru_date IS NULL OR o.ordered_at < b.thru_date)
+    GROUP BY 1, 2, 3, 4
+)
+SELECT order_item_id, product_id, "at", rule_id, base_price::DECIMAL(18,2) AS base_price,
+       CASE WHEN rule_id IS NULL THEN 'no_price' ELSE 'priced' END AS status,
+       base_price = unit_price AS matches_stored
+FROM m
+"""

@@ -491,3 +491,35 @@ def repoint_bands(t: Tables) -> DataFrame:
     ).withColumn(
         "order_value", F.when(F.col("order_value").isNotNull(), F.col("order_value").withField("id", F.col("v_canon")))
     ).select(*pc.columns)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+CHECK_ITEMS_ON_MENU_SQL = """
+WITH li AS (SELECT DISTINCT ON (id) id, order_id, product_id FROM order_item),
+menu AS (SELECT DISTINCT r.id AS restaurant_id, m.product_id FROM restaurant r, unnest(r.menu) u(m)),
+x AS (
+    SELECT li.id AS order_item_id, li.order_id, li.product_id,
+           CASE WHEN o.id IS NULL OR p.id IS NULL THEN -20003
+                WHEN menu.product_id IS NULL THEN -20002 END AS code
+    FROM li LEFT JOIN food_order o ON o.id = li.order_id LEFT JOIN product p ON p.id = li.product_id
+    LEFT JOIN menu ON menu.restaurant_id = o.restaurant_id AND menu.product_id = li.product_id
+)
+SELECT * FROM x WHERE code IS NOT NULL
+"""
+
+VALIDATE_PRICE_RULES_SQL = """
+WITH c AS (
+    SELECT id AS rule_id,
+           CASE WHEN price_type = 1 AND ((product_id IS NULL AND product_feature_id IS NULL) OR amount IS NULL)
+                     THEN 'base_needs_target'
+                WHEN (product_id IS NOT NULL OR product_feature_id IS NOT NULL) AND order_value IS NOT NULL
+                     THEN 'target_excludes_order_value'
+                WHEN (product_id IS NOT NULL OR product_feature_id IS NOT NULL) AND vendor_id IS NOT NULL
+                     THEN 'target_excludes_vendor'
+                WHEN quantity_break IS NOT NULL AND product_id IS NULL AND product_feature_id IS NULL
+                     THEN 'band_needs_target' END AS "check"
+    FROM price_component
+)
+SELECT rule_id, "check", -20300 AS code FROM c WHERE "check" IS NOT NULL
+"""

@@ -464,3 +464,92 @@ def table_counts(t: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+INVOICES_CTE = """invoices AS (
+    SELECT DISTINCT ON (invoice.id) invoice.id AS invoice_id, id AS payment_id,
+           invoice.order_id AS order_id, invoice.invoiced_at AS invoiced_at, invoice.amount AS amount
+    FROM payment WHERE invoice IS NOT NULL
+)"""
+
+CITY_ORDERS_SQL = f"""
+WITH {INVOICES_CTE},
+loc AS (
+    SELECT id AS member_id, list_sort(addresses, 'ASC')[1] AS a FROM members WHERE len(addresses) > 0
+),
+per_order AS (
+    SELECT o.id, o.member_id, coalesce(sum(i.amount), 0) AS rev
+    FROM food_order o LEFT JOIN invoices i ON i.order_id = o.id GROUP BY o.id, o.member_id
+)
+SELECT l.a.state AS state, l.a.city AS city, count(*)::BIGINT AS total_orders,
+       sum(p.rev)::DECIMAL(18,2) AS total_revenue,
+       round(sum(p.rev) / count(*), 2)::DECIMAL(18,2) AS avg_order_value
+FROM per_order p JOIN loc l ON l.member_id = p.member_id
+GROUP BY 1, 2
+"""
+
+ORDER_OVERVIEW_SQL = f"""
+WITH {INVOICES_CTE}
+SELECT o.id AS order_id, i.invoice_id, m.username AS cust_name,
+       upper(strftime(o.ordered_at, '%d-%b-%Y')) AS order_date,
+       ' ' || strftime(o.ordered_at, '%I:%M %p') AS order_time,
+       CASE WHEN i.invoice_id IS NOT NULL THEN 'PAID' ELSE 'UNPAID' END AS status,
+       coalesce(i.amount, 0)::DECIMAL(18,2) AS revenue,
+       CASE WHEN o.order_type = 2 THEN 'Self-Pickup' WHEN o.order_type = 1 THEN 'Delivery'
+            ELSE 'Pending Dispatch' END AS order_type
+FROM food_order o JOIN members m ON m.id = o.member_id
+LEFT JOIN invoices i ON i.order_id = o.id
+"""
+
+VOUCHER_STATISTICS_SQL = """
+SELECT id AS voucher_id, name, from_date, thru_date, usage_limit,
+       len(grants)::BIGINT AS distributed,
+       len(list_filter(grants, lambda g: g.redeemed_invoice_id IS NOT NULL))::BIGINT AS redeemed,
+       (usage_limit - len(list_filter(grants, lambda g: g.redeemed_invoice_id IS NOT NULL)))::BIGINT AS remaining
+FROM voucher
+"""
+
+MENU_AVAILABILITY_SQL = """
+SELECT r.id AS restaurant_id, m.group_name, count(*)::BIGINT AS total_items,
+       count(*) FILTER (WHERE m.is_unavailable = false)::BIGINT AS available_items
+FROM restaurant r, unnest(r.menu) AS u(m)
+WHERE m.group_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCT_FEEDBACK_SQL = """
+WITH fb AS (SELECT DISTINCT ON (id) * FROM feedback WHERE order_item_id IS NOT NULL),
+li AS (SELECT DISTINCT ON (id) id, product_id FROM order_item),
+per AS (
+    SELECT li.product_id, count(*) AS n, sum(fb.rating) AS s, count(fb.rating) AS c,
+           count(*) FILTER (WHERE fb.status = 'REPORTED') AS rep
+    FROM fb JOIN li ON li.id = fb.order_item_id GROUP BY 1
+)
+SELECT p.id AS product_id, p.name AS product_name, coalesce(per.n, 0)::BIGINT AS feedback_count,
+       round(per.s::DECIMAL(38,10) / per.c, 2)::DECIMAL(10,2) AS avg_rating,
+       coalesce(per.rep, 0)::BIGINT AS reported_count
+FROM product p LEFT JOIN per ON per.product_id = p.id
+"""
+
+SUBSCRIPTION_HISTORY_SQL = """
+SELECT s.id AS subscription_id, s.member_id, m.name AS plan_name, s.from_date, s.thru_date,
+       len(list_distinct(s.payment_ids))::INT AS payment_count
+FROM monthly_subscription s JOIN membership m ON m.id = s.membership_id
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'restaurant' AS table_name, count(DISTINCT id)::BIGINT AS record_count FROM restaurant
+UNION ALL SELECT 'product', count(DISTINCT id) FROM product
+UNION ALL SELECT 'members', count(DISTINCT id) FROM members
+UNION ALL SELECT 'food_order', count(DISTINCT id) FROM food_order
+UNION ALL SELECT 'price_component', count(DISTINCT id) FROM price_component
+UNION ALL SELECT 'voucher', count(DISTINCT id) FROM voucher
+UNION ALL SELECT 'menu_item', count(*) FROM (SELECT DISTINCT r.id, m.product_id FROM restaurant r, unnest(r.menu) u(m))
+UNION ALL SELECT 'product_feature', count(*) FROM (
+    SELECT DISTINCT f.feature_id FROM product p, unnest(p.feature_groups) g(g), unnest(g.features) h(f))
+UNION ALL SELECT 'product_feature_group', count(*) FROM (SELECT DISTINCT g.group_id FROM product p, unnest(p.feature_groups) u(g))
+UNION ALL SELECT 'product_category', count(*) FROM (SELECT DISTINCT c.category_id FROM product p, unnest(p.categories) u(c))
+UNION ALL SELECT 'product_attribute', count(*) FROM (SELECT DISTINCT p.id, g.group_id FROM product p, unnest(p.feature_groups) u(g))
+"""
