@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.money import MONEY, money
 from mealgrid.plans.ownership import owner_lines
-from mealgrid.plans.views import open_links
+from mealgrid.plans.views import category_links, open_links
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -26,9 +26,16 @@ def _product_sales(t: Tables, restaurant_id: int | None) -> DataFrame:
 
 
 def _links(t: Tables, as_of) -> DataFrame:
-    return open_links(t, as_of).select(
-        "product_id", "category_id", "category_name", "parent_id", "parent_name"
-    ).dropDuplicates(["product_id", "category_id"])
+    """Open (product, category) links with the category's name and parent.
+
+    A category's name and parent come from all of its entries (lowest parent id when
+    entries disagree), so one category never splits into two rows."""
+    links = open_links(t, as_of).select("product_id", "category_id").distinct()
+    attrs = category_links(t).groupBy("category_id").agg(
+        F.min("category_name").alias("category_name"),
+        F.min_by(F.struct("parent_id", "parent_name"), F.col("parent_id")).alias("p"),
+    ).select("category_id", "category_name", F.col("p.parent_id").alias("parent_id"), F.col("p.parent_name").alias("parent_name"))
+    return links.join(attrs, "category_id")
 
 
 def _category_rows(t: Tables, as_of, restaurant_id: int | None) -> DataFrame:

@@ -84,8 +84,8 @@ def line_subtotals(t: Tables) -> DataFrame:
     """Per distinct line of an existing order: the unrounded compounding subtotal
     (line plus add-ons, then the line's stored adjustments in id order, floored at 0)."""
     o = _orders(t).select("order_id", "adjustments")
-    lines = valued_lines(t).join(o, "order_id")
-    own = F.filter("adjustments", lambda a: a["order_item_id"] == F.col("id"))
+    lines = valued_lines(t).join(o, "order_id", "left")
+    own = F.filter(F.coalesce(F.col("adjustments"), F.array()), lambda a: a["order_item_id"] == F.col("id"))
     folded = fold_adjustments(F.col("line_value") + F.col("addon_value"), own)
     return lines.select(
         F.col("id").alias("order_item_id"),
