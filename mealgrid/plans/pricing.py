@@ -298,14 +298,9 @@ def _valid_col(at: str = "at") -> Column:
     return valid_at(F.col(at), F.col("r_from"), F.col("r_thru"), True)
 
 
-@table_query
-def item_adjustments(t: Tables) -> DataFrame:
-    """Per line: one discount (1) or surcharge (2) for every matching item-level rule.
-
-    Product-scoped rules join on (product, month); the few product-less rules (which
-    cannot carry restaurant or plan scopes) go through a size-checked broadcast.
-    """
-    facts = _line_context(t)
+def match_item_rules(t: Tables, facts: DataFrame) -> DataFrame:
+    """Item-level rules matched to line facts (order_item_id, product_id, quantity, at,
+    restaurant_id, plan); one row per (line, rule) with the rule's columns."""
     item_rules = rules(t).filter(
         F.col("r_type").isin(2, 3) & _null("r_feature", "r_category", "r_vendor", "r_voucher") & ~F.col("r_has_v")
     )
@@ -323,16 +318,23 @@ def item_adjustments(t: Tables) -> DataFrame:
         _valid_col() & _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("quantity")),
         salt_key="order_item_id",
     )
-    cols = _adjustment_cols("order_item_id")
+    cols = [*facts.columns, *[c for c in a.columns if c not in facts.columns]]
     return a.select(*cols).unionByName(b.select(*cols))
 
 
 @table_query
-def feature_adjustments(t: Tables) -> DataFrame:
-    """Per add-on: one discount or surcharge for every matching feature-scoped rule; the
-    adjustment lands on the parent line."""
-    ctx = order_context(t)
-    facts = _addons(t).join(ctx, "order_id")
+def item_adjustments(t: Tables) -> DataFrame:
+    """Per line: one discount (1) or surcharge (2) for every matching item-level rule.
+
+    Product-scoped rules join on (product, month); the few product-less rules (which
+    cannot carry restaurant or plan scopes) go through a size-checked broadcast.
+    """
+    return match_item_rules(t, _line_context(t)).select(*_adjustment_cols("order_item_id"))
+
+
+def match_feature_rules(t: Tables, facts: DataFrame) -> DataFrame:
+    """Feature-scoped rules matched to add-on facts (order_item_id, product_feature_id,
+    product_id, addon_quantity, at, restaurant_id, plan)."""
     feat_rules = rules(t).filter(
         F.col("r_type").isin(2, 3)
         & F.col("r_feature").isNotNull()
@@ -345,10 +347,17 @@ def feature_adjustments(t: Tables) -> DataFrame:
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
-    joined = interval_join(
+    return interval_join(
         facts, feat_rules, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
     )
-    return joined.select(*_adjustment_cols("order_item_id", "product_feature_id"))
+
+
+@table_query
+def feature_adjustments(t: Tables) -> DataFrame:
+    """Per add-on: one discount or surcharge for every matching feature-scoped rule; the
+    adjustment lands on the parent line."""
+    facts = _addons(t).join(order_context(t), "order_id")
+    return match_feature_rules(t, facts).select(*_adjustment_cols("order_item_id", "product_feature_id"))
 
 
 def _order_facts(t: Tables) -> DataFrame:
@@ -385,14 +394,17 @@ def _match_order_rules(facts: DataFrame, order_rules: DataFrame, value: Column)
     return out
 
 
+def order_rules(t: Tables) -> DataFrame:
+    return rules(t).filter(
+        F.col("r_type").isin(2, 3) & _null("r_product", "r_feature", "r_category", "r_voucher") & ~F.col("r_has_q")
+    )
+
+
 @table_query
 def order_adjustments(t: Tables) -> DataFrame:
     """Per order: one adjustment for every matching order-level rule, judged against the
     sum of its line subtotals: discount (1), vendor-scoped shipping (4) or surcharge (2)."""
-    order_rules = rules(t).filter(
-        F.col("r_type").isin(2, 3) & _null("r_product", "r_feature", "r_category", "r_voucher") & ~F.col("r_has_q")
-    )
-    matched = _match_order_rules(_order_facts(t), order_rules, F.col("lines_subtotal_work"))
+    matched = _match_order_rules(_order_facts(t), order_rules(t), F.col("lines_subtotal_work"))
     return matched.select(*_adjustment_cols("order_id", vendor_type=True))
 
 
@@ -415,7 +427,7 @@ def _entitlements(t: Tables, rule_filter: Column) -> DataFrame:
     return vr.join(holdings(t), "voucher_id")
 
 
-def _item_candidates(t: Tables) -> DataFrame:
+def _item_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
     ent = _entitlements(
         t, F.col("r_product").isNotNull() & _null("r_feature", "r_category", "r_vendor") & ~F.col("r_has_v")
     ).withColumnRenamed("r_product", "product_id")
@@ -424,8 +436,9 @@ def _item_candidates(t: Tables) -> DataFrame:
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
+    facts = _line_context(t) if facts is None else facts
     return interval_join(
-        _line_context(t), ent, ["member_id", "product_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
+        facts, ent, ["member_id", "product_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
     )
 
 
@@ -435,11 +448,11 @@ def item_voucher_candidates(t: Tables) -> DataFrame:
     return _item_candidates(t).select("order_item_id", "rule_id", "voucher_id", F.col("holdings").cast("bigint"))
 
 
-def _feature_candidates(t: Tables) -> DataFrame:
+def _feature_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
     ent = _entitlements(
         t, F.col("r_feature").isNotNull() & _null("r_product", "r_category", "r_vendor") & ~F.col("r_has_v")
     ).withColumnRenamed("r_feature", "product_feature_id")
-    facts = _addons(t).join(order_context(t), "order_id")
+    facts = _addons(t).join(order_context(t), "order_id") if facts is None else facts
     residual = (
         _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("addon_quantity"))
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
@@ -458,7 +471,7 @@ def feature_voucher_candidates(t: Tables) -> DataFrame:
     )
 
 
-def _order_candidates(t: Tables) -> DataFrame:
+def _order_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
     ent = _entitlements(t, _null("r_product", "r_feature", "r_category") & ~F.col("r_has_q"))
     residual = (
         _in_band("r_has_v", "r_vfrom", "r_vthru", F.col("order_subtotal"))
@@ -466,9 +479,8 @@ def _order_candidates(t: Tables) -> DataFrame:
         & _null_or_eq("r_membership", F.col("plan"))
         & _null_or_eq("r_vendor", F.col("vendor_id"))
     )
-    return interval_join(
-        _order_facts(t), ent, ["member_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
-    )
+    facts = _order_facts(t) if facts is None else facts
+    return interval_join(facts, ent, ["member_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
 
 
 @table_query
@@ -499,7 +511,12 @@ def allocate_vouchers(t: Tables) -> DataFrame:
     consume nothing and once the voucher is used up nothing more succeeds.  The k-th
     success of a member consumes its k-th lowest unredeemed distribution_id.
     """
-    items = _item_candidates(t).select(
+    return allocate(t, _item_candidates(t), _feature_candidates(t), _order_candidates(t))
+
+
+def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_cands: DataFrame) -> DataFrame:
+    """Settle voucher candidates of lines, add-ons and orders (see allocate_vouchers)."""
+    items = item_cands.select(
         F.lit("item").alias("target"),
         "order_id",
         "order_item_id",
@@ -510,7 +527,7 @@ def allocate_vouchers(t: Tables) -> DataFrame:
         "voucher_id",
         F.col("holdings"),
     )
-    feats = _feature_candidates(t).select(
+    feats = feature_cands.select(
         F.lit("feature").alias("target"),
         "order_id",
         "order_item_id",
@@ -521,7 +538,7 @@ def allocate_vouchers(t: Tables) -> DataFrame:
         "voucher_id",
         "holdings",
     )
-    orders = _order_candidates(t).select(
+    orders = order_cands.select(
         F.lit("order").alias("target"),
         "order_id",
         F.lit(None).cast("bigint").alias("order_item_id"),

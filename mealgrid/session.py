@@ -53,3 +53,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "stage"):
+    """Cut a long lineage: write ``df`` under the session's checkpoint folder and
+    continue from the written copy (survives executor loss; keeps plans small)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        work_dir(spark, name)
+    return df.checkpoint(eager=True)
