@@ -17,6 +17,7 @@ from mealgrid.functions.money import zero_money, MONEY, WORK, money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
 from mealgrid.operators.intervals import interval_join, replicated_join, valid_at
 from mealgrid.operators.ranking import bucketed_positions
+from mealgrid.session import materialize
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -197,8 +198,8 @@ def product_base_prices(t: Tables) -> DataFrame:
     facts = lines.join(_order_times(t), "order_id")
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_product=True))
     base = base.withColumnRenamed("r_product", "product_id")
-    joined = interval_join(facts, base, ["product_id"], "at", "r_from", "r_thru", end_inclusive=False, how="left")
-    best = _earliest(joined, ["order_item_id", "product_id", "at", "unit_price"], "r_amount")
+    joined = interval_join(facts, base, ["product_id"], "at", "r_from", "r_thru", end_inclusive=False)
+    best = facts.join(_earliest(joined, ["order_item_id"], "r_amount"), "order_item_id", "left")
     return best.select(
         "order_item_id",
         "product_id",
@@ -232,8 +233,9 @@ def feature_base_prices(t: Tables) -> DataFrame:
     facts = _addons(t).join(_order_times(t), "order_id")
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_feature=True))
     base = base.withColumnRenamed("r_feature", "product_feature_id")
-    joined = interval_join(facts, base, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False, how="left")
-    best = _earliest(joined, ["order_item_id", "product_feature_id"], "r_amount")
+    joined = interval_join(facts, base, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False)
+    keys = ["order_item_id", "product_feature_id"]
+    best = facts.select(*keys).join(_earliest(joined, keys, "r_amount"), keys, "left")
     return best.select(
         "order_item_id",
         "product_feature_id",
@@ -252,10 +254,9 @@ def active_plans(t: Tables) -> DataFrame:
         F.col("from_date").alias("s_from"),
         F.col("thru_date").alias("s_thru"),
     )
-    joined = interval_join(orders, subs, ["member_id"], "ordered_at", "s_from", "s_thru", end_inclusive=True, how="left")
-    best = joined.groupBy("order_id", "member_id").agg(
-        F.min_by(F.struct("s_id", "s_plan"), F.col("s_id")).alias("s")
-    )
+    joined = interval_join(orders, subs, ["member_id"], "ordered_at", "s_from", "s_thru", end_inclusive=True)
+    picked = joined.groupBy("order_id").agg(F.min_by(F.struct("s_id", "s_plan"), F.col("s_id")).alias("s"))
+    best = orders.select("order_id", "member_id").join(picked, "order_id", "left")
     return best.select(
         "order_id", "member_id", F.col("s.s_id").alias("subscription_id"), F.col("s.s_plan").alias("membership_id")
     )
@@ -366,32 +367,40 @@ def _order_facts(t: Tables) -> DataFrame:
 
 
 def _match_order_rules(facts: DataFrame, order_rules: DataFrame, value: Column) -> DataFrame:
-    """Order-level rules split by their first set key into equi-joins plus a checked rest."""
+    """Order-level rules matched to order facts in one keyed join plus a checked rest.
+
+    A rule's first set scope among restaurant, vendor and plan becomes its join key
+    (kind, value); each order offers its three keys, so one equi-join covers all keyed
+    rules.  Rules with none of the three go through the size-checked replicated join.
+    """
     residual = (
         _in_band("r_has_v", "r_vfrom", "r_vthru", value)
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
         & _null_or_eq("r_vendor", F.col("vendor_id"))
     )
-    by_rest = order_rules.filter(F.col("r_restaurant").isNotNull()).withColumn("restaurant_id", F.col("r_restaurant"))
-    by_vendor = order_rules.filter(F.col("r_restaurant").isNull() & F.col("r_vendor").isNotNull()).withColumn(
-        "vendor_id", F.col("r_vendor")
+    kind = (
+        F.when(F.col("r_restaurant").isNotNull(), F.lit("restaurant"))
+        .when(F.col("r_vendor").isNotNull(), F.lit("vendor"))
+        .when(F.col("r_membership").isNotNull(), F.lit("plan"))
+    )
+    kval = F.coalesce(F.col("r_restaurant"), F.col("r_vendor"), F.col("r_membership"))
+    keyed = order_rules.withColumn("__kind", kind).withColumn("__kval", kval).filter(F.col("__kind").isNotNull())
+    offers = F.explode(
+        F.array(
+            F.struct(F.lit("restaurant").alias("k"), F.col("restaurant_id").alias("v")),
+            F.struct(F.lit("vendor").alias("k"), F.col("vendor_id").alias("v")),
+            F.struct(F.lit("plan").alias("k"), F.col("plan").alias("v")),
+        )
     )
-    by_plan = order_rules.filter(
-        F.col("r_restaurant").isNull() & F.col("r_vendor").isNull() & F.col("r_membership").isNotNull()
-    ).withColumn("plan", F.col("r_membership"))
+    offered = facts.withColumn("__o", offers).select(
+        "*", F.col("__o.k").alias("__kind"), F.col("__o.v").alias("__kval")
+    ).drop("__o").filter(F.col("__kval").isNotNull())
+    a = interval_join(offered, keyed, ["__kind", "__kval"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
     rest = order_rules.filter(_null("r_restaurant", "r_vendor", "r_membership"))
-    parts = [
-        interval_join(facts, by_rest, ["restaurant_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual),
-        interval_join(facts, by_vendor, ["vendor_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual),
-        interval_join(facts, by_plan, ["plan"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual),
-        replicated_join(facts, rest, _valid_col() & residual, salt_key="order_id"),
-    ]
-    cols = [*facts.columns, *[c for c in order_rules.columns]]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    b = replicated_join(facts, rest, _valid_col() & residual, salt_key="order_id")
+    cols = [*facts.columns, *order_rules.columns]
+    return a.select(*cols).unionByName(b.select(*cols))
 
 
 def order_rules(t: Tables) -> DataFrame:
@@ -404,7 +413,9 @@ def order_rules(t: Tables) -> DataFrame:
 def order_adjustments(t: Tables) -> DataFrame:
     """Per order: one adjustment for every matching order-level rule, judged against the
     sum of its line subtotals: discount (1), vendor-scoped shipping (4) or surcharge (2)."""
-    matched = _match_order_rules(_order_facts(t), order_rules(t), F.col("lines_subtotal_work"))
+    # The order facts feed both the keyed and the wildcard match: write them once.
+    facts = materialize(_order_facts(t))
+    matched = _match_order_rules(facts, order_rules(t), F.col("lines_subtotal_work"))
     return matched.select(*_adjustment_cols("order_id", vendor_type=True))
 
 
@@ -421,6 +432,16 @@ def holdings(t: Tables) -> DataFrame:
     )
 
 
+def holder_tables(t: Tables) -> Tables:
+    """The tables narrowed to orders (and their lines) of members holding an unredeemed
+    grant: only those orders can have voucher candidates, so contexts and subtotals
+    are computed for them alone."""
+    holders = holdings(t).select("member_id").distinct()
+    orders = t.food_order.join(holders, "member_id", "left_semi")
+    lines = t.order_item.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    return t.with_frames(food_order=orders, order_item=lines)
+
+
 def _entitlements(t: Tables, rule_filter: Column) -> DataFrame:
     """Voucher rules paired with the members holding an unredeemed grant of the voucher."""
     vr = rules(t).filter(F.col("r_voucher").isNotNull() & rule_filter).withColumn("voucher_id", F.col("r_voucher"))
@@ -436,7 +457,7 @@ def _item_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
-    facts = _line_context(t) if facts is None else facts
+    facts = _line_context(holder_tables(t)) if facts is None else facts
     return interval_join(
         facts, ent, ["member_id", "product_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
     )
@@ -452,7 +473,9 @@ def _feature_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
     ent = _entitlements(
         t, F.col("r_feature").isNotNull() & _null("r_product", "r_category", "r_vendor") & ~F.col("r_has_v")
     ).withColumnRenamed("r_feature", "product_feature_id")
-    facts = _addons(t).join(order_context(t), "order_id") if facts is None else facts
+    if facts is None:
+        h = holder_tables(t)
+        facts = _addons(h).join(order_context(h), "order_id")
     residual = (
         _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("addon_quantity"))
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
@@ -479,7 +502,7 @@ def _order_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
         & _null_or_eq("r_membership", F.col("plan"))
         & _null_or_eq("r_vendor", F.col("vendor_id"))
     )
-    facts = _order_facts(t) if facts is None else facts
+    facts = _order_facts(holder_tables(t)) if facts is None else facts
     return interval_join(facts, ent, ["member_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
 
 
@@ -511,7 +534,13 @@ def allocate_vouchers(t: Tables) -> DataFrame:
     consume nothing and once the voucher is used up nothing more succeeds.  The k-th
     success of a member consumes its k-th lowest unredeemed distribution_id.
     """
-    return allocate(t, _item_candidates(t), _feature_candidates(t), _order_candidates(t))
+    # Candidate sets are small and each is used several times below: write them once.
+    return allocate(
+        t,
+        materialize(_item_candidates(t)),
+        materialize(_feature_candidates(t)),
+        materialize(_order_candidates(t)),
+    )
 
 
 def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_cands: DataFrame) -> DataFrame:
