@@ -14,15 +14,9 @@ def member_locations(t: Tables) -> DataFrame:
     Computed row-locally from the nested address list (no shuffle); is_primary is not
     consulted.  Members without addresses are absent.
     """
+    # Zipping the needed address fields lets the scan read only those nested columns.
     first = F.array_min(
-        F.transform(
-            "addresses",
-            lambda a: F.struct(
-                a["address_id"].alias("address_id"),
-                a["city"].alias("city"),
-                a["state"].alias("state"),
-            ),
-        )
+        F.arrays_zip(F.col("addresses.address_id"), F.col("addresses.city"), F.col("addresses.state"))
     )
     return (
         t.members.select(F.col("id").alias("member_id"), first.alias("loc"))

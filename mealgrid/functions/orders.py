@@ -26,9 +26,12 @@ def line_value() -> Column:
 
 
 def addon_value(features: str = "features") -> Column:
-    """Sum over a line's add-ons of quantity x unit_price (NULL price as 0)."""
+    """Sum over a line's add-ons of quantity x unit_price (NULL price as 0).
+
+    Only the two needed nested fields are zipped, so the scan skips the others."""
+    pairs = F.arrays_zip(F.col(f"{features}.quantity"), F.col(f"{features}.unit_price"))
     return F.aggregate(
-        F.col(features),
+        pairs,
         F.lit(0).cast("decimal(38,2)"),
         lambda acc, f: (
             acc + f["quantity"] * F.coalesce(f["unit_price"], F.lit(0).cast(MONEY))
@@ -37,8 +40,12 @@ def addon_value(features: str = "features") -> Column:
 
 
 def valued_lines(t: Tables) -> DataFrame:
-    """Distinct lines with ``line_value``, ``addon_value`` and ``has_addons``."""
-    return distinct_lines(t).select(
+    """Distinct lines with ``line_value``, ``addon_value`` and ``has_addons``.
+
+    Values are computed on the raw rows before replays are dropped (replays are exact
+    copies), so a caller that needs only the values lets the scan skip the add-on
+    structs' other fields."""
+    raw = t.order_item.select(
         "id",
         "order_id",
         "product_id",
@@ -49,10 +56,14 @@ def valued_lines(t: Tables) -> DataFrame:
         addon_value().alias("addon_value"),
         (F.size("features") > 0).alias("has_addons"),
     )
+    return raw.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
-def distinct_payments(t: Tables) -> DataFrame:
-    return t.payment.dropDuplicates(["id"])
+def distinct_payments(t: Tables, condition: Column | None = None) -> DataFrame:
+    """payment without replays; ``condition`` filters before deduplication (replays are
+    exact copies, so this is equivalent) and can therefore reach the Parquet scan."""
+    pay = t.payment if condition is None else t.payment.filter(condition)
+    return pay.dropDuplicates(["id"])
 
 
 def invoices(t: Tables) -> DataFrame:

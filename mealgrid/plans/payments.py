@@ -14,12 +14,13 @@ from mealgrid.sources.tables import Tables, table_query
 PAYMENT_METHODS = (1, 2, 3, 4, 5)
 
 
-def _period(df: DataFrame, year: int | None, month: int | None) -> DataFrame:
-    """Filter paid_at to a year or month as a half-open timestamp range (pushed to the scan)."""
+def _period(t: Tables, year: int | None, month: int | None) -> DataFrame:
+    """Distinct payments with paid_at in a year or month, filtered as a half-open
+    timestamp range before deduplication so that the range reaches the Parquet scan."""
     if year is None:
         if month is not None:
             raise ValueError("a month needs a year")
-        return df
+        return distinct_payments(t)
     if month is not None and not 1 <= month <= 12:
         raise ValueError("month must be within 1-12")
     start = f"{year:04d}-{month or 1:02d}-01 00:00:00"
@@ -29,7 +30,16 @@ def _period(df: DataFrame, year: int | None, month: int | None) -> DataFrame:
         end = f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01 00:00:00"
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    return df.filter((F.col("paid_at") >= lo) & (F.col("paid_at") < hi))
+    return distinct_payments(t, (F.col("paid_at") >= lo) & (F.col("paid_at") < hi))
+
+
+def _ledger_rows(t: Tables, year: int | None, month: int | None) -> DataFrame:
+    """Only the ledger's columns, projected before deduplication so that the scan reads
+    just the invoice id of the nested invoice."""
+    cols = t.payment.select(
+        "id", "payment_method_id", "paid_at", "ref_no", "amount", F.col("invoice.id").isNotNull().alias("has_invoice")
+    )
+    return _period(Tables.of(t.spark, payment=cols), year, month)
 
 
 @table_query
@@ -40,7 +50,7 @@ def payment_ledger(t: Tables, year: int | None = None, month: int | None = None)
     Positions are computed per (month, method, day) and shifted by the counts of earlier
     buckets, so a busy month is numbered by many tasks rather than one.
     """
-    pays = _period(distinct_payments(t), year, month).select(
+    pays = _ledger_rows(t, year, month).select(
         F.year("paid_at").alias("year"),
         F.month("paid_at").alias("month"),
         F.col("id").alias("payment_id"),
@@ -48,7 +58,7 @@ def payment_ledger(t: Tables, year: int | None = None, month: int | None = None)
         "paid_at",
         "ref_no",
         "amount",
-        F.when(F.col("invoice").isNotNull(), "order").otherwise("other").alias("kind"),
+        F.when(F.col("has_invoice"), "order").otherwise("other").alias("kind"),
     )
     numbered = bucketed_positions(
         pays,
@@ -73,7 +83,7 @@ def payment_ledger(t: Tables, year: int | None = None, month: int | None = None)
 def payment_method_summary(t: Tables, year: int | None = None, month: int | None = None) -> DataFrame:
     """Per month and method 1-5: payment count and amount (unused as zeros), a month total
     row over all methods, and the most used method (ties to the lowest id, 'N/A' if none)."""
-    pays = _period(distinct_payments(t), year, month).select(
+    pays = _period(t, year, month).select(
         F.year("paid_at").alias("year"), F.month("paid_at").alias("month"), "payment_method_id", "amount"
     )
     per = pays.groupBy("year", "month", "payment_method_id").agg(
