@@ -55,3 +55,38 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int")).filter(F.col(name) <= k)
+
+
+def bucketed_running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    buckets: Sequence[Column],
+    order: Sequence[Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows before each row within ``group``.
+
+    As in ``bucketed_positions``, rows are summed within (group, bucket) windows and
+    shifted by the totals of earlier buckets, so a hot group spreads over its buckets.
+    """
+    keys = [f"__b{i}" for i in range(len(buckets))]
+    tagged = df.select("*", *[b.alias(k) for b, k in zip(buckets, keys)]).withColumn("__v", value)
+    totals = tagged.groupBy(*group, *keys).agg(F.sum("__v").alias("__t"))
+    before = Window.partitionBy(*group).orderBy(*[F.col(k).asc_nulls_first() for k in keys]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    cols = [*group, *keys]
+    offsets = totals.select(
+        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(cols)], F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off")
+    )
+    within = Window.partitionBy(*group, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.withColumn("__in", F.coalesce(F.sum("__v").over(within), F.lit(0)))
+    cond = F.lit(True)
+    for i, c in enumerate(cols):
+        cond = cond & summed[c].eqNullSafe(offsets[f"__o{i}"])
+    return (
+        summed.join(offsets, cond)
+        .withColumn(name, F.col("__off") + F.col("__in"))
+        .drop("__off", "__in", "__v", *keys, *[f"__o{i}" for i in range(len(cols))])
+    )

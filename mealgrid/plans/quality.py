@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.dates import add_months_eom
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, distinct_payments, invoices
-from mealgrid.operators.ranking import bucketed_positions
+from mealgrid.operators.ranking import bucketed_positions, bucketed_running_sum
 from mealgrid.plans.views import _ts, category_links, menu_entries
 from mealgrid.sources.tables import Tables, table_query
 
@@ -78,10 +78,16 @@ def validate_redemptions(t: Tables, as_of: dt.datetime | str) -> DataFrame:
         F.col("invoiced_at") <= F.coalesce(F.col("thru_date"), at)
     )
     known = red.filter(F.col("invoiced_at").isNotNull()).withColumn("ok_period", in_period)
-    w = Window.partitionBy("voucher_id").orderBy("invoiced_at", "distribution_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    # In-period redemptions before each one, counted per (voucher, day) and shifted by
+    # earlier days, so a heavily used voucher is not ordered in a single task.
+    known = bucketed_running_sum(
+        known,
+        ["voucher_id"],
+        [F.to_date("invoiced_at")],
+        [F.col("invoiced_at"), F.col("distribution_id")],
+        F.col("ok_period").cast("int"),
+        "before",
     )
-    known = known.withColumn("before", F.coalesce(F.sum(F.col("ok_period").cast("int")).over(w), F.lit(0)))
     reason = (
         F.when(F.col("usage_limit").isNotNull() & (F.col("before") >= F.col("usage_limit")), "limit")
         .when(~F.col("ok_period"), "validity")

@@ -61,3 +61,18 @@ def test_interval_join_matches_the_plain_condition(spark):
         if f["k"] == r["k"] and r["s"] <= f["at"] and (r["e"] is None or f["at"] < r["e"])
     )
     assert got == want
+
+
+def test_bucketed_running_sum_equals_a_window_sum(spark):
+    from mealgrid.operators.ranking import bucketed_running_sum
+
+    rows = [("v", i, (i * 31) % 17, i % 3 == 0) for i in range(150)]
+    df = spark.createDataFrame(rows, "g string, i int, k int, ok boolean")
+    got = bucketed_running_sum(
+        df, ["g"], [F.col("k") % 4], [F.col("k"), F.col("i")], F.col("ok").cast("int"), "before"
+    ).collect()
+    ordered = sorted(got, key=lambda r: (r["k"] % 4, r["k"], r["i"]))
+    running = 0
+    for r in ordered:
+        assert r["before"] == running
+        running += int(r["ok"])
