@@ -174,3 +174,9 @@ FROM food_order o LEFT JOIN inv ON inv.order_id = o.id LEFT JOIN li ON li.order_
 LEFT JOIN fb ON fb.order_id = o.id
 GROUP BY 1, 2
 """
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH li AS (SELECT DISTINCT ON (id) id, product_id FROM order_item),
+per AS (SELECT product_id, count(*) AS n FROM li GROUP BY 1)
+SELECT product_id, n::DOUBLE AS lines_estimate FROM per WHERE n >= 0.01 * (SELECT count(*) FROM li)
+"""

@@ -175,3 +175,53 @@ SELECT v.id AS vendor_id, v.name AS vendor_name, y.year::INT AS year,
 FROM delivery_vendor v CROSS JOIN (SELECT DISTINCT year FROM d) y
 LEFT JOIN per ON per.vendor_id = v.id AND per.year = y.year
 """
+
+LOCATION_ORDERS_CTE = """inv AS (
+    SELECT invoice.order_id AS order_id, sum(invoice.amount) AS amt
+    FROM (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL) GROUP BY 1
+),
+loc AS (SELECT id AS member_id, list_sort(addresses, 'ASC')[1] AS a FROM members WHERE len(addresses) > 0),
+city AS (
+    SELECT year(o.ordered_at) AS year, month(o.ordered_at) AS month, loc.a.state AS state, loc.a.city AS city,
+           count(*) AS orders, sum(coalesce(inv.amt, 0)) AS revenue
+    FROM food_order o JOIN loc ON loc.member_id = o.member_id LEFT JOIN inv ON inv.order_id = o.id
+    GROUP BY 1, 2, 3, 4
+),
+st AS (SELECT year, month, state, sum(orders) AS orders, sum(revenue) AS revenue FROM city GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY orders DESC, state ASC NULLS FIRST) AS top_rank,
+              row_number() OVER (PARTITION BY year, month ORDER BY orders ASC, state ASC NULLS FIRST) AS bottom_rank
+    FROM st
+)"""
+
+STATE_RANKING_SQL = f"""
+WITH {LOCATION_ORDERS_CTE}
+SELECT year::INT AS year, month::INT AS month, 'top' AS list, top_rank::INT AS rank, state, orders::BIGINT AS orders,
+       revenue::DECIMAL(18,2) AS revenue, round(revenue / orders, 2)::DECIMAL(18,2) AS avg_order_value
+FROM ranked WHERE top_rank <= 3
+UNION ALL
+SELECT year::INT, month::INT, 'bottom', bottom_rank::INT, state, orders::BIGINT, revenue::DECIMAL(18,2),
+       round(revenue / orders, 2)::DECIMAL(18,2)
+FROM ranked WHERE bottom_rank <= 3
+"""
+
+STATE_CITY_BREAKDOWN_SQL = f"""
+WITH {LOCATION_ORDERS_CTE}
+SELECT c.year::INT AS year, c.month::INT AS month, c.state, c.city, c.orders::BIGINT AS orders,
+       c.revenue::DECIMAL(18,2) AS revenue
+FROM city c
+WHERE EXISTS (SELECT 1 FROM ranked r WHERE r.year = c.year AND r.month = c.month AND r.state IS NOT DISTINCT FROM c.state
+              AND (r.top_rank <= 3 OR r.bottom_rank <= 3))
+"""
+
+VENDOR_LEADERS_SQL = f"""
+WITH perf AS ({VENDOR_PERFORMANCE_SQL}),
+m AS (
+    SELECT year, 'volume' AS metric, vendor_id, vendor_name, deliveries::DECIMAL(20,2) AS value FROM perf
+    UNION ALL SELECT year, 'revenue', vendor_id, vendor_name, revenue::DECIMAL(20,2) FROM perf
+)
+SELECT year, metric, vendor_id, vendor_name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY year, metric ORDER BY value DESC, vendor_name ASC NULLS LAST, vendor_id) AS r
+    FROM m
+) WHERE r = 1
+"""

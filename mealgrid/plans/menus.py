@@ -210,3 +210,33 @@ SELECT menu.restaurant_id, menu.group_name, p.name AS product_name,
 FROM menu JOIN product p ON p.id = menu.product_id LEFT JOIN per ON per.product_id = menu.product_id
 GROUP BY 1, 2, 3
 """
+
+MENU_ITEM_SALES_CTE = """sales AS (
+    SELECT product_id, sum(quantity) AS q, sum(quantity * coalesce(unit_price, 0)) AS v
+    FROM (SELECT DISTINCT ON (id) * FROM order_item) GROUP BY 1
+),
+menu AS (SELECT DISTINCT r.id AS restaurant_id, m.group_name, m.product_id FROM restaurant r, unnest(r.menu) u(m)),
+items AS (
+    SELECT menu.restaurant_id, menu.group_name, p.name AS product_name,
+           sum(coalesce(sales.q, 0)) AS quantity, sum(coalesce(sales.v, 0)) AS revenue
+    FROM menu JOIN product p ON p.id = menu.product_id LEFT JOIN sales ON sales.product_id = menu.product_id
+    GROUP BY 1, 2, 3
+)"""
+
+MENU_REVENUE_SQL = f"""
+WITH {MENU_ITEM_SALES_CTE}
+SELECT restaurant_id,
+       CASE grouping(restaurant_id, group_name, product_name) WHEN 0 THEN 'item' WHEN 1 THEN 'group' ELSE 'restaurant' END AS level,
+       group_name, product_name, sum(quantity)::BIGINT AS quantity, sum(revenue)::DECIMAL(18,2) AS revenue
+FROM items
+GROUP BY GROUPING SETS ((restaurant_id, group_name, product_name), (restaurant_id, group_name), (restaurant_id))
+"""
+
+TOP_MENU_ITEM_SQL = f"""
+WITH {MENU_ITEM_SALES_CTE}
+SELECT restaurant_id, group_name, product_name, quantity::BIGINT AS quantity, revenue::DECIMAL(18,2) AS revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY restaurant_id
+                                 ORDER BY revenue DESC, group_name ASC NULLS FIRST, product_name ASC NULLS FIRST) AS r
+    FROM items WHERE revenue > 0
+) WHERE r = 1
+"""

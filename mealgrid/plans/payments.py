@@ -181,3 +181,22 @@ SELECT inv.invoice.id AS invoice_id, li.id AS order_item_id, inv.payment_id, r.n
 FROM inv JOIN food_order o ON o.id = inv.invoice.order_id
 JOIN li ON li.order_id = o.id JOIN product p ON p.id = li.product_id JOIN restaurant r ON r.id = o.restaurant_id
 """
+
+PAYMENT_METHOD_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM payment),
+per AS (SELECT year(paid_at) AS year, month(paid_at) AS month, payment_method_id, count(*) AS n, sum(amount) AS amt
+        FROM p GROUP BY 1, 2, 3),
+months AS (SELECT DISTINCT year, month FROM per),
+methods AS (SELECT unnest([1, 2, 3, 4, 5])::BIGINT AS payment_method_id),
+top AS (SELECT year, month, arg_min(payment_method_id, (-n, payment_method_id)) AS top
+        FROM per WHERE payment_method_id BETWEEN 1 AND 5 GROUP BY 1, 2)
+SELECT m.year::INT AS year, m.month::INT AS month, 'method' AS level, k.payment_method_id,
+       coalesce(per.n, 0)::BIGINT AS payments, coalesce(per.amt, 0)::DECIMAL(18,2) AS amount, NULL::VARCHAR AS top_method
+FROM months m CROSS JOIN methods k
+LEFT JOIN per ON per.year = m.year AND per.month = m.month AND per.payment_method_id = k.payment_method_id
+UNION ALL
+SELECT per.year::INT, per.month::INT, 'total', NULL::BIGINT, sum(per.n)::BIGINT, sum(per.amt)::DECIMAL(18,2),
+       coalesce(any_value(top.top)::VARCHAR, 'N/A')
+FROM per LEFT JOIN top ON top.year = per.year AND top.month = per.month
+GROUP BY per.year, per.month
+"""

@@ -63,3 +63,12 @@ def feature_price_history(t: Tables, product_id: int | None = None) -> DataFrame
         "amount",
         F.when(F.col("rule_id").isNotNull(), F.col("change")).alias("change"),
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT product_id, id AS rule_id, from_date, thru_date, amount,
+       (amount - coalesce(lag(amount) OVER (PARTITION BY product_id ORDER BY from_date, id), 0))::DECIMAL(18,2) AS change
+FROM price_component WHERE price_type = 1 AND product_id IS NOT NULL AND amount IS NOT NULL
+"""

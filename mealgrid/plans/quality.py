@@ -529,3 +529,19 @@ WITH c AS (
 )
 SELECT rule_id, "check", -20300 AS code FROM c WHERE "check" IS NOT NULL
 """
+
+LIMIT_FEEDBACK_IMAGES_SQL = """
+WITH i AS (
+    SELECT DISTINCT f.id AS feedback_id, u.i.id AS image_id, u.i.uploaded_at AS uploaded_at
+    FROM (SELECT DISTINCT ON (id) * FROM feedback) f, unnest(f.images) u(i)
+)
+SELECT feedback_id, image_id, position::INT AS position, -20002 AS code FROM (
+    SELECT *, row_number() OVER (PARTITION BY feedback_id ORDER BY uploaded_at, image_id) AS position FROM i
+) WHERE position > 3
+"""
+
+RESOLVE_DEFAULT_ADDRESSES_SQL = """
+WITH a AS (SELECT m.id AS member_id, u.a.address_id AS address_id FROM members m, unnest(m.addresses) u(a) WHERE u.a.is_primary),
+k AS (SELECT member_id, max(address_id) AS keep FROM a GROUP BY 1)
+SELECT DISTINCT a.member_id, a.address_id, false AS is_primary FROM a JOIN k USING (member_id) WHERE a.address_id <> k.keep
+"""

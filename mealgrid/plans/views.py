@@ -553,3 +553,51 @@ UNION ALL SELECT 'product_feature_group', count(*) FROM (SELECT DISTINCT g.group
 UNION ALL SELECT 'product_category', count(*) FROM (SELECT DISTINCT c.category_id FROM product p, unnest(p.categories) u(c))
 UNION ALL SELECT 'product_attribute', count(*) FROM (SELECT DISTINCT p.id, g.group_id FROM product p, unnest(p.feature_groups) u(g))
 """
+
+FEATURE_HIERARCHY_SQL = """
+WITH g AS (
+    SELECT p.id AS product_id, p.code AS product_code, g.group_id, g.name AS group_name, g.min, g.max,
+           list_sort(list_distinct(list_filter(list_transform(g.features, lambda f: f.name), lambda n: n IS NOT NULL))) AS names
+    FROM product p, unnest(p.feature_groups) u(g)
+)
+SELECT DISTINCT ON (product_id, group_id) product_id, product_code, group_id, group_name, min, max,
+       array_to_string(names, ', ') AS features
+FROM g WHERE len(names) > 0
+"""
+
+RESOLVE_RESTAURANTS_SQL = """
+SELECT r.id AS restaurant_id, r.code, r.name, r.created_by_id AS owner_id, m.username AS manager_name
+FROM restaurant r LEFT JOIN members m ON m.id = r.created_by_id
+"""
+
+LATEST_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY id DESC)::INT AS rank, id AS order_id, member_id, restaurant_id, ordered_at
+FROM food_order ORDER BY id DESC LIMIT {n}
+"""
+
+MEMBERSHIP_STATUS_SQL = """
+SELECT s.member_id, m.username, max(s.thru_date) AS latest_expiry,
+       CASE WHEN max(s.thru_date) < TIMESTAMP '{as_of}' THEN 'Expired' ELSE 'Active' END AS status
+FROM monthly_subscription s LEFT JOIN members m ON m.id = s.member_id
+GROUP BY s.member_id, m.username
+"""
+
+UPCOMING_EXPIRATIONS_SQL = """
+SELECT s.id AS subscription_id, s.member_id, m.username, m.email, s.thru_date
+FROM monthly_subscription s JOIN members m ON m.id = s.member_id
+WHERE s.thru_date BETWEEN TIMESTAMP '{as_of}' AND TIMESTAMP '{as_of}' + INTERVAL {days} DAY
+"""
+
+CATEGORY_HIERARCHY_SQL = """
+SELECT c.category_id, c.name AS category_name, c.parent_name, p.id AS product_id, p.name AS product_name, c.is_primary
+FROM product p, unnest(p.categories) u(c)
+WHERE c.thru_date IS NULL OR c.thru_date > TIMESTAMP '{as_of}'
+"""
+
+VOUCHERS_VALID_AT_SQL = """
+SELECT id AS voucher_id, name, usage_limit, len(grants)::BIGINT AS distributed,
+       len(list_filter(grants, lambda g: g.redeemed_invoice_id IS NOT NULL))::BIGINT AS redeemed,
+       (usage_limit - len(list_filter(grants, lambda g: g.redeemed_invoice_id IS NOT NULL)))::BIGINT AS remaining
+FROM voucher
+WHERE from_date <= TIMESTAMP '{ts}' AND (thru_date IS NULL OR TIMESTAMP '{ts}' <= thru_date)
+"""
