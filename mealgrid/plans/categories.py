@@ -123,3 +123,64 @@ def category_summary(t: Tables, as_of: dt.datetime | str, restaurant_id: int | N
             F.coalesce(money(F.col("category_revenue")), F.lit(0).cast(MONEY)).alias("category_revenue"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+CATEGORY_ROWS_CTE = """li AS (
+    SELECT DISTINCT ON (id) id, order_id, product_id, quantity,
+           quantity * coalesce(unit_price, 0)
+           + coalesce(list_sum(list_transform(features, lambda f: f.quantity * coalesce(f.unit_price, 0))), 0) AS v
+    FROM order_item
+),
+sales AS (
+    SELECT o.restaurant_id, li.product_id, any_value(p.name) AS product_name, sum(li.quantity) AS quantity,
+           count(DISTINCT li.order_id) AS orders, sum(li.v) AS revenue
+    FROM li JOIN food_order o ON o.id = li.order_id JOIN restaurant r ON r.id = o.restaurant_id
+    JOIN product p ON p.id = li.product_id WHERE p.created_by_id = r.created_by_id GROUP BY 1, 2
+),
+entries AS (SELECT p.id AS product_id, u.c.category_id AS category_id, u.c.name AS name, u.c.parent_id AS parent_id,
+                   u.c.parent_name AS parent_name, u.c.thru_date AS thru_date FROM product p, unnest(p.categories) u(c)),
+attrs AS (SELECT category_id, min(name) AS category_name, arg_min(parent_id, parent_id) AS parent_id,
+                 arg_min(parent_name, parent_id) AS parent_name FROM entries GROUP BY 1),
+links AS (SELECT DISTINCT product_id, category_id FROM entries WHERE thru_date IS NULL OR thru_date > TIMESTAMP '{as_of}'),
+cats AS (
+    SELECT s.restaurant_id, l.category_id, any_value(a.category_name) AS category_name, any_value(a.parent_id) AS parent_id,
+           any_value(a.parent_name) AS parent_name, sum(s.revenue) AS revenue, count(DISTINCT s.product_id) AS products,
+           sum(s.orders) AS child_orders
+    FROM sales s JOIN links l ON l.product_id = s.product_id JOIN attrs a ON a.category_id = l.category_id GROUP BY 1, 2
+),
+root_orders AS (
+    SELECT restaurant_id, count(*) AS n FROM food_order
+    WHERE id IN (SELECT order_id FROM order_item) GROUP BY 1
+),
+rows AS (
+    SELECT c.restaurant_id, c.category_id, c.category_name,
+           CASE WHEN c.parent_id IS NOT NULL THEN c.parent_name END AS parent_name, c.parent_id IS NULL AS is_root,
+           c.revenue::DECIMAL(18,2) AS revenue,
+           (CASE WHEN c.parent_id IS NULL THEN coalesce(ro.n, 0) ELSE c.child_orders END)::BIGINT AS order_count,
+           c.products::BIGINT AS products
+    FROM cats c LEFT JOIN root_orders ro ON ro.restaurant_id = c.restaurant_id WHERE c.revenue > 0
+)"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH {CATEGORY_ROWS_CTE}
+SELECT * FROM rows
+"""
+
+CATEGORY_PRODUCTS_SQL = f"""
+WITH {CATEGORY_ROWS_CTE}
+SELECT s.restaurant_id, l.category_id, s.product_id, s.product_name, s.quantity::BIGINT AS quantity, s.orders::BIGINT AS orders,
+       s.revenue::DECIMAL(18,2) AS revenue
+FROM sales s JOIN links l ON l.product_id = s.product_id JOIN attrs a ON a.category_id = l.category_id
+WHERE a.parent_id IS NOT NULL
+"""
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH {CATEGORY_ROWS_CTE},
+c AS (SELECT restaurant_id, count(*) AS n, sum(revenue) AS r FROM rows WHERE NOT is_root GROUP BY 1),
+allo AS (SELECT restaurant_id, count(DISTINCT id) AS n FROM food_order GROUP BY 1)
+SELECT r.id AS restaurant_id, coalesce(allo.n, 0)::BIGINT AS all_orders, coalesce(c.n, 0)::BIGINT AS categories,
+       coalesce(c.r, 0)::DECIMAL(18,2) AS category_revenue
+FROM restaurant r LEFT JOIN allo ON allo.restaurant_id = r.id LEFT JOIN c ON c.restaurant_id = r.id
+"""

@@ -181,3 +181,96 @@ def top_features(t: Tables, restaurant_id: int | None = None, k: int = 5) -> Dat
             F.coalesce(money(F.col("revenue")), F.lit(0).cast(MONEY)).alias("revenue"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+OWNER_LINES_CTE = """li AS (
+    SELECT DISTINCT ON (id) id AS line_id, order_id, product_id, quantity * coalesce(unit_price, 0) AS line_value,
+           coalesce(list_sum(list_transform(features, lambda f: f.quantity * coalesce(f.unit_price, 0))), 0) AS addon_value,
+           len(features) > 0 AS has_addons, features
+    FROM order_item
+),
+ol AS (
+    SELECT li.*, o.restaurant_id, r.created_by_id AS owner_id, p.code AS product_code
+    FROM li JOIN food_order o ON o.id = li.order_id JOIN restaurant r ON r.id = o.restaurant_id
+    JOIN product p ON p.id = li.product_id
+    WHERE p.created_by_id = r.created_by_id
+),
+addons AS (
+    SELECT ol.restaurant_id, ol.owner_id, ol.line_id, ol.product_id, ol.product_code, u.f.product_feature_id AS feature_id,
+           u.f.quantity AS q, u.f.quantity * coalesce(u.f.unit_price, 0) AS v
+    FROM ol, unnest(ol.features) u(f)
+),
+gf AS (
+    SELECT DISTINCT p.created_by_id AS owner_id, p.id AS group_product_id, p.code AS group_product_code, g.group_id,
+           g.name AS group_name, f.feature_id, f.name AS feature_name
+    FROM product p, unnest(p.feature_groups) u(g), unnest(g.features) w(f)
+),
+sel AS (SELECT restaurant_id, count(DISTINCT line_id) AS selections FROM ol WHERE has_addons GROUP BY 1),
+pairs AS (
+    SELECT a.*, x.group_type FROM addons a JOIN (
+        SELECT DISTINCT owner_id, feature_id, group_id, replace(group_name, '_' || group_product_code, '') AS group_type FROM gf
+    ) x ON x.owner_id = a.owner_id AND x.feature_id = a.feature_id
+)"""
+
+FEATURE_USAGE_OVERVIEW_SQL = f"""
+WITH {OWNER_LINES_CTE},
+per_order AS (SELECT restaurant_id, order_id, max(has_addons::INT) AS ao, sum(line_value) AS pr, sum(addon_value) AS ar,
+                     count(*) FILTER (WHERE has_addons) AS s FROM ol GROUP BY 1, 2),
+per AS (SELECT restaurant_id, sum(ao) AS addon_orders, sum(pr) AS pr, sum(ar) AS ar, sum(s) AS s FROM per_order GROUP BY 1),
+allo AS (SELECT restaurant_id, count(DISTINCT id) AS n FROM food_order GROUP BY 1),
+op AS (SELECT created_by_id AS owner_id, count(DISTINCT id) AS n FROM product GROUP BY 1),
+x AS (
+    SELECT r.id AS restaurant_id, coalesce(allo.n, 0) AS all_orders, coalesce(per.addon_orders, 0) AS addon_orders,
+           coalesce(per.pr, 0) AS pr, coalesce(per.ar, 0) AS ar, coalesce(op.n, 0) AS owner_products, coalesce(per.s, 0) AS selections
+    FROM restaurant r LEFT JOIN allo ON allo.restaurant_id = r.id LEFT JOIN per ON per.restaurant_id = r.id
+    LEFT JOIN op ON op.owner_id = r.created_by_id
+)
+SELECT restaurant_id, all_orders::BIGINT AS all_orders, addon_orders::BIGINT AS addon_orders,
+       (all_orders - addon_orders)::BIGINT AS plain_orders,
+       round(addon_orders * 100.0 / nullif(all_orders, 0), 1)::DECIMAL(10,1) AS addon_share,
+       round((all_orders - addon_orders) * 100.0 / nullif(all_orders, 0), 1)::DECIMAL(10,1) AS plain_share,
+       pr::DECIMAL(18,2) AS product_revenue, ar::DECIMAL(18,2) AS addon_revenue, (pr + ar)::DECIMAL(18,2) AS total_revenue,
+       owner_products::BIGINT AS owner_products, selections::BIGINT AS selections,
+       round(selections / nullif(addon_orders, 0), 1)::DECIMAL(10,1) AS selections_per_order
+FROM x
+"""
+
+FEATURE_GROUP_POPULARITY_SQL = f"""
+WITH {OWNER_LINES_CTE}
+SELECT p.restaurant_id, p.group_type, count(DISTINCT p.product_id)::BIGINT AS products,
+       count(DISTINCT p.line_id)::BIGINT AS lines,
+       round(count(DISTINCT p.line_id) * 100.0 / any_value(sel.selections), 1)::DECIMAL(10,1) AS share,
+       sum(p.q)::BIGINT AS quantity, sum(p.v)::DECIMAL(18,2) AS revenue
+FROM pairs p LEFT JOIN sel ON sel.restaurant_id = p.restaurant_id
+GROUP BY 1, 2
+"""
+
+FEATURE_POPULARITY_SQL = f"""
+WITH {OWNER_LINES_CTE},
+own AS (
+    SELECT a.*, gf.feature_name, replace(gf.group_name, '_' || a.product_code, '') AS group_type
+    FROM addons a JOIN gf ON gf.group_product_id = a.product_id AND gf.feature_id = a.feature_id
+),
+known AS (SELECT DISTINCT restaurant_id, group_type FROM pairs)
+SELECT o.restaurant_id, o.group_type, o.feature_name, count(DISTINCT o.line_id)::BIGINT AS lines,
+       sum(o.q)::BIGINT AS quantity, sum(o.v)::DECIMAL(18,2) AS revenue,
+       round(count(DISTINCT o.line_id) * 100.0 / any_value(sel.selections), 1)::DECIMAL(10,1) AS share
+FROM own o JOIN known k ON k.restaurant_id = o.restaurant_id AND k.group_type = o.group_type
+LEFT JOIN sel ON sel.restaurant_id = o.restaurant_id
+GROUP BY 1, 2, 3
+"""
+
+TOP_FEATURES_SQL = f"""
+WITH {OWNER_LINES_CTE},
+names AS (SELECT DISTINCT ON (owner_id, feature_id) owner_id, feature_id, feature_name FROM gf),
+agg AS (
+    SELECT a.restaurant_id, n.feature_name, count(DISTINCT a.line_id) AS lines, sum(a.q) AS q, sum(a.v) AS v
+    FROM addons a JOIN names n ON n.owner_id = a.owner_id AND n.feature_id = a.feature_id GROUP BY 1, 2
+)
+SELECT restaurant_id, rank::INT AS rank, feature_name, lines::BIGINT AS lines, q::BIGINT AS quantity,
+       coalesce(v, 0)::DECIMAL(18,2) AS revenue FROM (
+    SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY lines DESC, feature_name ASC NULLS FIRST) AS rank FROM agg
+) WHERE rank <= 5
+"""

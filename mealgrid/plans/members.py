@@ -161,3 +161,43 @@ SELECT m.id AS member_id, coalesce(o.orders, 0)::BIGINT AS orders, o.f AS first_
 FROM members m LEFT JOIN o ON o.member_id = m.id LEFT JOIN plan ON plan.member_id = m.id
 LEFT JOIN vr ON vr.member_id = m.id
 """
+
+MONTHLY_CONVERSION_CTE = """pays AS (SELECT DISTINCT ON (id) id, amount FROM payment),
+sp AS (SELECT s.id, s.member_id, year(s.from_date) AS year, month(s.from_date) AS month, sum(p.amount) AS paid
+       FROM monthly_subscription s, unnest(list_distinct(s.payment_ids)) u(pid) JOIN pays p ON p.id = u.pid
+       GROUP BY 1, 2, 3, 4),
+m AS (SELECT id AS member_id, year(created_at) AS year, month(created_at) AS sm FROM members),
+signups AS (SELECT year, sm AS month, count(*) AS n FROM m GROUP BY 1, 2),
+conv AS (
+    SELECT sp.year, sp.month,
+           count(DISTINCT CASE WHEN sp.month = m.sm THEN sp.member_id END) AS converted,
+           sum(CASE WHEN sp.month = m.sm THEN sp.paid END) AS new_revenue,
+           count(DISTINCT CASE WHEN sp.month > m.sm THEN sp.member_id END) AS prepaid_members,
+           sum(CASE WHEN sp.month > m.sm THEN sp.paid END) AS prepaid_revenue
+    FROM sp JOIN m ON m.member_id = sp.member_id AND m.year = sp.year WHERE sp.month >= m.sm GROUP BY 1, 2
+),
+grid AS (SELECT y.year, g.month FROM (SELECT DISTINCT year FROM signups) y, range(1, 13) g(month)),
+monthly AS (
+    SELECT grid.year::INT AS year, grid.month::INT AS month, coalesce(s.n, 0)::BIGINT AS signups,
+           coalesce(c.converted, 0)::BIGINT AS converted, coalesce(c.new_revenue, 0)::DECIMAL(18,2) AS new_revenue,
+           coalesce(c.prepaid_members, 0)::BIGINT AS prepaid_members,
+           coalesce(c.prepaid_revenue, 0)::DECIMAL(18,2) AS prepaid_revenue
+    FROM grid LEFT JOIN signups s ON s.year = grid.year AND s.month = grid.month
+    LEFT JOIN conv c ON c.year = grid.year AND c.month = grid.month
+)"""
+
+MEMBER_CONVERSION_SQL = f"""
+WITH {MONTHLY_CONVERSION_CTE}
+SELECT *, (new_revenue + prepaid_revenue)::DECIMAL(18,2) AS total_revenue,
+       coalesce(round(converted * 100.0 / nullif(signups, 0), 2), 0)::DECIMAL(10,2) AS conversion
+FROM monthly
+"""
+
+CONVERSION_SUMMARY_SQL = f"""
+WITH {MONTHLY_CONVERSION_CTE}
+SELECT year, sum(signups)::BIGINT AS signups, sum(converted)::BIGINT AS converted,
+       sum(new_revenue)::DECIMAL(18,2) AS new_revenue, sum(prepaid_revenue)::DECIMAL(18,2) AS prepaid_revenue,
+       sum(new_revenue + prepaid_revenue)::DECIMAL(18,2) AS total_revenue,
+       coalesce(round(sum(converted) * 100.0 / nullif(sum(signups), 0), 2), 0)::DECIMAL(10,2) AS conversion
+FROM monthly GROUP BY 1
+"""
