@@ -717,3 +717,135 @@ SELECT order_item_id, product_id, "at", rule_id, base_price::DECIMAL(18,2) AS ba
        base_price = unit_price AS matches_stored
 FROM m
 """
+
+SUBTOTALS_CTE = """li AS (
+    SELECT DISTINCT ON (id) id, order_id, quantity * coalesce(unit_price, 0)
+           + coalesce(list_sum(list_transform(features, lambda f: f.quantity * coalesce(f.unit_price, 0))), 0) AS v
+    FROM order_item
+),
+line_sub AS (
+    SELECT li.id AS order_item_id, li.order_id,
+           greatest(list_reduce(
+               list_sort(list_filter(coalesce(o.adjustments, []), lambda a: a.order_item_id = li.id)),
+               lambda acc, a: (CASE WHEN a.amount IS NOT NULL THEN acc + CASE WHEN a.adjustment_type = 1 THEN -a.amount ELSE a.amount END
+                                    WHEN a.percentage IS NOT NULL THEN acc * CASE WHEN a.adjustment_type = 1 THEN 1 - a.percentage ELSE 1 + a.percentage END
+                                    ELSE acc END)::DECIMAL(28,10),
+               li.v::DECIMAL(28,10)), 0) AS s
+    FROM li LEFT JOIN food_order o ON o.id = li.order_id
+),
+order_sub AS (
+    SELECT o.id AS order_id, coalesce(sum(ls.s), 0)::DECIMAL(28,10) AS lines_subtotal,
+           greatest(list_reduce(
+               list_sort(list_filter(any_value(o.adjustments), lambda a: a.order_item_id IS NULL)),
+               lambda acc, a: (CASE WHEN a.amount IS NOT NULL THEN acc + CASE WHEN a.adjustment_type = 1 THEN -a.amount ELSE a.amount END
+                                    WHEN a.percentage IS NOT NULL THEN acc * CASE WHEN a.adjustment_type = 1 THEN 1 - a.percentage ELSE 1 + a.percentage END
+                                    ELSE acc END)::DECIMAL(28,10),
+               coalesce(sum(ls.s), 0)::DECIMAL(28,10)), 0) AS s
+    FROM food_order o LEFT JOIN line_sub ls ON ls.order_id = o.id GROUP BY o.id
+)"""
+
+ITEM_SUBTOTALS_SQL = f"""
+WITH {SUBTOTALS_CTE}
+SELECT order_item_id, order_id, round(s, 2)::DECIMAL(18,2) AS subtotal FROM line_sub
+"""
+
+ORDER_SUBTOTALS_SQL = f"""
+WITH {SUBTOTALS_CTE}
+SELECT order_id, round(s, 2)::DECIMAL(18,2) AS subtotal FROM order_sub
+"""
+
+FEATURE_BASE_PRICES_SQL = """
+WITH li AS (SELECT DISTINCT ON (id) id, order_id, features FROM order_item),
+a AS (SELECT DISTINCT li.id AS order_item_id, u.f.product_feature_id AS product_feature_id, o.ordered_at AS t
+      FROM li JOIN food_order o ON o.id = li.order_id, unnest(li.features) u(f)),
+base AS (
+    SELECT * FROM price_component
+    WHERE price_type = 1 AND amount IS NOT NULL AND product_feature_id IS NOT NULL AND product_id IS NULL
+      AND product_category_id IS NULL AND quantity_break IS NULL AND order_value IS NULL AND restaurant_id IS NULL
+      AND membership_id IS NULL AND voucher_id IS NULL AND vendor_id IS NULL
+)
+SELECT a.order_item_id, a.product_feature_id, arg_min(b.id, (b.from_date, b.id)) AS rule_id,
+       coalesce(arg_min(b.amount, (b.from_date, b.id)), 0)::DECIMAL(18,2) AS base_price
+FROM a LEFT JOIN base b ON b.product_feature_id = a.product_feature_id AND b.from_date <= a.t
+     AND (b.thru_date IS NULL OR a.t < b.thru_date)
+GROUP BY 1, 2
+"""
+
+ORDER_CONTEXT_CTE = """plan AS (
+    SELECT o.id AS order_id, arg_min(s.membership_id, s.id) AS plan
+    FROM food_order o JOIN monthly_subscription s
+      ON s.member_id = o.member_id AND s.from_date <= o.ordered_at AND o.ordered_at <= s.thru_date
+    GROUP BY 1
+),
+ctx AS (
+    SELECT o.id AS order_id, o.member_id, o.restaurant_id, o.ordered_at AS t, o.delivery.vendor_id AS vendor_id, plan.plan
+    FROM food_order o LEFT JOIN plan ON plan.order_id = o.id
+)"""
+
+ITEM_ADJUSTMENTS_SQL = f"""
+WITH {ORDER_CONTEXT_CTE},
+li AS (SELECT DISTINCT ON (id) id, order_id, product_id, quantity FROM order_item)
+SELECT li.id AS order_item_id, r.id AS rule_id, (CASE WHEN r.price_type = 2 THEN 1 ELSE 2 END)::INT AS adjustment_type,
+       r.amount, r.percentage
+FROM li JOIN ctx ON ctx.order_id = li.order_id JOIN price_component r
+  ON r.price_type IN (2, 3) AND r.product_feature_id IS NULL AND r.product_category_id IS NULL AND r.order_value IS NULL
+ AND r.vendor_id IS NULL AND r.voucher_id IS NULL
+ AND (r.product_id IS NULL OR r.product_id = li.product_id)
+ AND (r.quantity_break IS NULL OR (r.quantity_break.from_quantity <= li.quantity
+      AND (r.quantity_break.thru_quantity IS NULL OR li.quantity <= r.quantity_break.thru_quantity)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND ((r.restaurant_id IS NULL AND r.membership_id IS NULL) OR r.product_id IS NOT NULL)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+"""
+
+ORDER_ADJUSTMENTS_SQL = f"""
+WITH {ORDER_CONTEXT_CTE}, {SUBTOTALS_CTE}
+SELECT ctx.order_id, r.id AS rule_id,
+       (CASE WHEN r.price_type = 2 THEN 1 WHEN r.vendor_id IS NOT NULL THEN 4 ELSE 2 END)::INT AS adjustment_type,
+       r.amount, r.percentage
+FROM ctx JOIN order_sub os ON os.order_id = ctx.order_id JOIN price_component r
+  ON r.price_type IN (2, 3) AND r.product_id IS NULL AND r.product_feature_id IS NULL AND r.product_category_id IS NULL
+ AND r.quantity_break IS NULL AND r.voucher_id IS NULL
+ AND (r.order_value IS NULL OR (r.order_value.from_amount <= os.lines_subtotal
+      AND (r.order_value.thru_amount IS NULL OR os.lines_subtotal <= r.order_value.thru_amount)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND (r.vendor_id IS NULL OR r.vendor_id = ctx.vendor_id)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+"""
+
+HOLDINGS_CTE = """holdings AS (
+    SELECT u.g.member_id AS member_id, v.id AS voucher_id, count(*) AS n
+    FROM voucher v, unnest(v.grants) u(g) WHERE u.g.redeemed_invoice_id IS NULL GROUP BY 1, 2
+)"""
+
+ITEM_VOUCHER_CANDIDATES_SQL = f"""
+WITH {ORDER_CONTEXT_CTE}, {HOLDINGS_CTE},
+li AS (SELECT DISTINCT ON (id) id, order_id, product_id, quantity FROM order_item)
+SELECT li.id AS order_item_id, r.id AS rule_id, r.voucher_id, h.n::BIGINT AS holdings
+FROM li JOIN ctx ON ctx.order_id = li.order_id JOIN price_component r
+  ON r.voucher_id IS NOT NULL AND r.product_id = li.product_id AND r.product_feature_id IS NULL
+ AND r.product_category_id IS NULL AND r.order_value IS NULL AND r.vendor_id IS NULL
+ AND (r.quantity_break IS NULL OR (r.quantity_break.from_quantity <= li.quantity
+      AND (r.quantity_break.thru_quantity IS NULL OR li.quantity <= r.quantity_break.thru_quantity)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+JOIN holdings h ON h.member_id = ctx.member_id AND h.voucher_id = r.voucher_id
+"""
+
+ORDER_VOUCHER_CANDIDATES_SQL = f"""
+WITH {ORDER_CONTEXT_CTE}, {HOLDINGS_CTE}, {SUBTOTALS_CTE}
+SELECT ctx.order_id, r.id AS rule_id, r.voucher_id, h.n::BIGINT AS holdings
+FROM ctx JOIN order_sub os ON os.order_id = ctx.order_id JOIN price_component r
+  ON r.voucher_id IS NOT NULL AND r.product_id IS NULL AND r.product_feature_id IS NULL AND r.product_category_id IS NULL
+ AND r.quantity_break IS NULL
+ AND (r.order_value IS NULL OR (r.order_value.from_amount <= round(os.s, 2)
+      AND (r.order_value.thru_amount IS NULL OR round(os.s, 2) <= r.order_value.thru_amount)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND (r.vendor_id IS NULL OR r.vendor_id = ctx.vendor_id)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+JOIN holdings h ON h.member_id = ctx.member_id AND h.voucher_id = r.voucher_id
+"""

@@ -176,7 +176,7 @@ def price_preview(t: Tables, as_of: dt.datetime | str, price_type: int | None =
     )
     value_text = F.when(
         F.col("percentage").isNotNull(),
-        F.concat(F.format_string("%.2f", F.col("percentage") * 100), F.lit("%")),
+        F.concat((F.col("percentage") * 100).cast("decimal(10,2)").cast("string"), F.lit("%")),
     ).when(F.col("amount").isNotNull(), F.concat(F.lit("$"), F.format_number("amount", 2)))
     return rules.select(
         F.col("id").alias("rule_id"),
@@ -601,3 +601,35 @@ SELECT id AS voucher_id, name, usage_limit, len(grants)::BIGINT AS distributed,
 FROM voucher
 WHERE from_date <= TIMESTAMP '{ts}' AND (thru_date IS NULL OR TIMESTAMP '{ts}' <= thru_date)
 """
+
+PRICE_PREVIEW_SQL = """
+SELECT id AS rule_id,
+       CASE price_type WHEN 1 THEN 'BASE' WHEN 2 THEN 'DISCOUNT' WHEN 3 THEN 'SURCHARGE' END AS type_name,
+       CASE WHEN TIMESTAMP '{as_of}' < from_date THEN 'Not active' WHEN TIMESTAMP '{as_of}' > thru_date THEN 'Expired'
+            ELSE 'Active' END AS status,
+       CASE WHEN NOT (TIMESTAMP '{as_of}' < from_date) AND thru_date IS NOT NULL AND NOT (TIMESTAMP '{as_of}' > thru_date)
+            THEN date_diff('second', TIMESTAMP '{as_of}', thru_date) END::BIGINT AS seconds_left,
+       concat_ws(', ',
+           'Product: ' || product_id, 'Product Feature: ' || product_feature_id, 'Category: ' || product_category_id,
+           CASE WHEN quantity_break IS NOT NULL THEN 'Quantity: More than ' || quantity_break.from_quantity
+                || coalesce(' to ' || quantity_break.thru_quantity, '') END,
+           CASE WHEN order_value IS NOT NULL THEN 'Order Value: More than ' || order_value.from_amount
+                || coalesce(' to ' || order_value.thru_amount, '') END,
+           'Restaurant: ' || restaurant_id, 'Membership: ' || membership_id, 'Voucher: ' || voucher_id, 'Vendor: ' || vendor_id
+       ) AS scope,
+       CASE WHEN percentage IS NOT NULL THEN printf('%.2f', percentage * 100) || '%'
+            WHEN amount IS NOT NULL THEN '$' || format('{{:,.2f}}', amount) END AS value_text
+FROM price_component
+"""
+
+ORDERABLE_MENU_SQL = """
+WITH menu AS (SELECT DISTINCT r.id AS restaurant_id, m.product_id FROM restaurant r, unnest(r.menu) u(m)),
+pf AS (
+    SELECT DISTINCT ON (p.id, g.group_id, f.feature_id) p.id AS product_id, p.name AS product_name, g.group_id,
+           g.name AS group_name, f.feature_id, f.name AS feature_name
+    FROM product p, unnest(p.feature_groups) u(g), unnest(g.features) w(f)
+    WHERE p.introduction_date < TIMESTAMP '{at}'
+)
+SELECT menu.restaurant_id, pf.product_id, pf.product_name, pf.group_id, pf.group_name, pf.feature_id, pf.feature_name
+FROM menu JOIN pf ON pf.product_id = menu.product_id
+"""
