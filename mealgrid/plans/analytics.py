@@ -180,3 +180,9 @@ WITH li AS (SELECT DISTINCT ON (id) id, product_id FROM order_item),
 per AS (SELECT product_id, count(*) AS n FROM li GROUP BY 1)
 SELECT product_id, n::DOUBLE AS lines_estimate FROM per WHERE n >= 0.01 * (SELECT count(*) FROM li)
 """
+
+APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """
+SELECT restaurant_id, year(ordered_at)::INT AS year, month(ordered_at)::INT AS month,
+       count(DISTINCT member_id)::DOUBLE AS customers_estimate
+FROM food_order GROUP BY 1, 2, 3
+"""

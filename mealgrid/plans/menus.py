@@ -240,3 +240,38 @@ SELECT restaurant_id, group_name, product_name, quantity::BIGINT AS quantity, re
     FROM items WHERE revenue > 0
 ) WHERE r = 1
 """
+
+FEEDBACK_LEADERS_SQL = f"""
+WITH rows AS ({MENU_FEEDBACK_SQL})
+SELECT restaurant_id, 'most_feedback' AS award, group_name, product_name, feedback_count::DECIMAL(20,2) AS value
+FROM (SELECT *, max(feedback_count) OVER (PARTITION BY restaurant_id) AS top FROM rows) WHERE feedback_count = top
+UNION ALL
+SELECT restaurant_id, 'best_rating', group_name, product_name, avg_rating::DECIMAL(20,2)
+FROM (SELECT *, max(avg_rating) OVER (PARTITION BY restaurant_id) AS top FROM rows)
+WHERE avg_rating IS NOT NULL AND avg_rating = top
+"""
+
+MENU_PRICE_SNAPSHOT_SQL = """
+WITH e AS (SELECT r.id AS restaurant_id, r.is_temporarily_closed AS closed, u.m.product_id AS product_id,
+                  u.m.is_unavailable AS is_unavailable, u.m.from_date AS from_date, u.m.thru_date AS thru_date
+           FROM restaurant r, unnest(r.menu) u(m)),
+pairs AS (
+    SELECT restaurant_id, product_id,
+           bool_or(is_unavailable = false AND from_date <= TIMESTAMP '{as_of}'
+                   AND (thru_date IS NULL OR TIMESTAMP '{as_of}' < thru_date)) AS open_entry,
+           bool_or(closed) AS closed
+    FROM e GROUP BY 1, 2
+),
+price AS (
+    SELECT product_id, arg_min(amount, (from_date, id)) AS base_price FROM price_component
+    WHERE price_type = 1 AND amount IS NOT NULL AND product_id IS NOT NULL AND product_feature_id IS NULL
+      AND product_category_id IS NULL AND quantity_break IS NULL AND order_value IS NULL AND restaurant_id IS NULL
+      AND membership_id IS NULL AND voucher_id IS NULL AND vendor_id IS NULL
+      AND from_date <= TIMESTAMP '{as_of}' AND (thru_date IS NULL OR TIMESTAMP '{as_of}' < thru_date)
+    GROUP BY 1
+)
+SELECT pairs.restaurant_id, pairs.product_id, price.base_price,
+       coalesce(pairs.open_entry AND NOT pairs.closed AND p.introduction_date < TIMESTAMP '{as_of}'
+                AND price.base_price IS NOT NULL, false) AS orderable
+FROM pairs LEFT JOIN price ON price.product_id = pairs.product_id LEFT JOIN product p ON p.id = pairs.product_id
+"""

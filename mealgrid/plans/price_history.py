@@ -72,3 +72,17 @@ SELECT product_id, id AS rule_id, from_date, thru_date, amount,
        (amount - coalesce(lag(amount) OVER (PARTITION BY product_id ORDER BY from_date, id), 0))::DECIMAL(18,2) AS change
 FROM price_component WHERE price_type = 1 AND product_id IS NOT NULL AND amount IS NOT NULL
 """
+
+FEATURE_PRICE_HISTORY_SQL = """
+WITH f AS (
+    SELECT DISTINCT ON (p.id, g.group_id, w.f.feature_id) p.id AS product_id, g.group_id, w.f.feature_id AS feature_id,
+           w.f.name AS feature_name
+    FROM product p, unnest(p.feature_groups) u(g), unnest(g.features) w(f)
+),
+r AS (SELECT product_feature_id AS feature_id, id AS rule_id, from_date, amount FROM price_component
+      WHERE price_type = 1 AND product_feature_id IS NOT NULL AND amount IS NOT NULL)
+SELECT f.product_id, f.group_id, f.feature_id, f.feature_name, r.rule_id, r.from_date, r.amount,
+       CASE WHEN r.rule_id IS NOT NULL THEN (r.amount - coalesce(lag(r.amount) OVER (
+           PARTITION BY f.product_id, f.group_id, f.feature_id ORDER BY r.from_date, r.rule_id), 0)) END::DECIMAL(18,2) AS change
+FROM f LEFT JOIN r ON r.feature_id = f.feature_id
+"""

@@ -545,3 +545,79 @@ WITH a AS (SELECT m.id AS member_id, u.a.address_id AS address_id FROM members m
 k AS (SELECT member_id, max(address_id) AS keep FROM a GROUP BY 1)
 SELECT DISTINCT a.member_id, a.address_id, false AS is_primary FROM a JOIN k USING (member_id) WHERE a.address_id <> k.keep
 """
+
+VALIDATE_TABLES_SQL = """
+WITH oi AS (SELECT DISTINCT ON (id) * FROM order_item),
+pay AS (SELECT DISTINCT ON (id) * FROM payment),
+fb AS (SELECT DISTINCT ON (id) * FROM feedback),
+v AS (
+    SELECT 'food_order' AS table_name, 'order_type' AS rule, id AS row_id FROM food_order WHERE order_type NOT IN (1, 2)
+    UNION ALL SELECT 'order_item', 'quantity', id FROM oi WHERE quantity <= 0
+    UNION ALL SELECT 'order_item', 'unit_price', id FROM oi WHERE unit_price IS NULL OR unit_price <= 0
+    UNION ALL SELECT 'feedback', 'rating', id FROM fb WHERE rating < 1 OR rating > 10
+    UNION ALL SELECT 'feedback', 'status', id FROM fb WHERE status NOT IN ('VISIBLE', 'HIDDEN', 'REPORTED')
+    UNION ALL SELECT 'price_component', 'value_xor', id FROM price_component WHERE (amount IS NULL) = (percentage IS NULL)
+    UNION ALL SELECT 'price_component', 'no_scope', id FROM price_component
+        WHERE product_id IS NULL AND product_feature_id IS NULL AND product_category_id IS NULL AND quantity_break IS NULL
+          AND order_value IS NULL AND restaurant_id IS NULL AND membership_id IS NULL AND voucher_id IS NULL AND vendor_id IS NULL
+    UNION ALL SELECT 'price_component', 'dates', id FROM price_component WHERE thru_date <= from_date
+    UNION ALL SELECT 'monthly_subscription', 'dates', id FROM monthly_subscription WHERE thru_date <= from_date
+    UNION ALL SELECT 'voucher', 'usage_limit', id FROM voucher WHERE usage_limit <= 0
+    UNION ALL SELECT 'payment', 'amount', id FROM pay WHERE amount < 0
+    UNION ALL SELECT 'members', 'dup_username', id FROM members
+        WHERE username IN (SELECT username FROM members GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'payment', 'dup_invoice', id FROM pay
+        WHERE invoice.order_id IN (SELECT invoice.order_id FROM pay WHERE invoice.order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'feedback', 'dup_feedback', f.id FROM fb f JOIN (
+        SELECT order_id, order_item_id FROM fb GROUP BY ALL HAVING count(*) > 1
+    ) d ON d.order_id IS NOT DISTINCT FROM f.order_id AND d.order_item_id IS NOT DISTINCT FROM f.order_item_id
+    UNION ALL SELECT 'food_order', 'orphan_member', id FROM food_order WHERE member_id NOT IN (SELECT id FROM members)
+    UNION ALL SELECT 'order_item', 'orphan_order', id FROM oi WHERE order_id NOT IN (SELECT id FROM food_order)
+    UNION ALL SELECT 'order_item', 'orphan_product', id FROM oi WHERE product_id NOT IN (SELECT id FROM product)
+    UNION ALL SELECT 'monthly_subscription', 'orphan_plan', id FROM monthly_subscription
+        WHERE membership_id NOT IN (SELECT id FROM membership)
+)
+SELECT DISTINCT table_name, rule, row_id FROM v
+"""
+
+VALIDATE_REDEMPTIONS_SQL = """
+WITH inv AS (SELECT DISTINCT ON (invoice.id) invoice.id AS invoice_id, invoice.invoiced_at AS t FROM payment WHERE invoice IS NOT NULL),
+r AS (
+    SELECT v.id AS voucher_id, v.usage_limit, v.from_date, v.thru_date, u.g.distribution_id AS distribution_id,
+           u.g.redeemed_invoice_id AS invoice_id
+    FROM voucher v, unnest(v.grants) u(g) WHERE u.g.redeemed_invoice_id IS NOT NULL
+),
+k AS (
+    SELECT r.*, inv.t, inv.t >= r.from_date AND inv.t <= coalesce(r.thru_date, TIMESTAMP '{as_of}') AS ok
+    FROM r JOIN inv USING (invoice_id)
+),
+c AS (
+    SELECT *, coalesce(sum(ok::INT) OVER (PARTITION BY voucher_id ORDER BY t, distribution_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM k
+),
+x AS (
+    SELECT distribution_id, voucher_id, invoice_id,
+           CASE WHEN usage_limit IS NOT NULL AND before >= usage_limit THEN 'limit' WHEN NOT ok THEN 'validity' END AS reason
+    FROM c
+    UNION ALL
+    SELECT distribution_id, voucher_id, invoice_id, 'orphan' FROM r WHERE invoice_id NOT IN (SELECT invoice_id FROM inv)
+)
+SELECT distribution_id, voucher_id, invoice_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS outcome,
+       reason, CASE WHEN reason IS NOT NULL THEN -20300 END AS code
+FROM x
+"""
+
+ASSIGN_DAILY_CODES_SQL = """
+SELECT 'payment' AS table_name, id AS row_id,
+       'REF' || strftime(paid_at, '%Y%m%d') || lpad(row_number() OVER (PARTITION BY paid_at::DATE ORDER BY paid_at, id)::VARCHAR, 4, '0') AS code
+FROM (SELECT DISTINCT ON (id) * FROM payment)
+UNION ALL
+SELECT 'price_component', id,
+       'PR' || strftime(from_date, '%Y%m%d') || lpad(row_number() OVER (PARTITION BY from_date::DATE ORDER BY from_date, id)::VARCHAR, 4, '0')
+FROM price_component
+UNION ALL
+SELECT 'feedback', id,
+       'FB' || strftime(created_at, '%d%m%Y') || lpad(row_number() OVER (PARTITION BY created_at::DATE ORDER BY created_at, id)::VARCHAR, 4, '0')
+FROM (SELECT DISTINCT ON (id) * FROM feedback)
+"""

@@ -55,3 +55,16 @@ def stream_feedback_digest(spark: SparkSession, source_dir: str, out_dir: str |
     )
     table.write.mode("overwrite").parquet(f"{out}/digest_table")
     return spark.read.parquet(f"{out}/digest_table")
+
+
+# Reference SQL (DuckDB dialect) for the final digest over the same files.
+
+STREAM_FEEDBACK_DIGEST_SQL = """
+WITH fb AS (SELECT DISTINCT ON (id) * FROM feedback)
+SELECT o.restaurant_id, fb.created_at::DATE AS day, count(*)::BIGINT AS feedback,
+       count(*) FILTER (WHERE upper(trim(fb.status)) = 'REPORTED')::BIGINT AS reported,
+       round(sum(CASE WHEN fb.rating BETWEEN 1 AND 10 THEN fb.rating END)::DECIMAL(38,10)
+             / nullif(count(CASE WHEN fb.rating BETWEEN 1 AND 10 THEN 1 END), 0), 2)::DECIMAL(10,2) AS avg_rating
+FROM fb JOIN food_order o ON o.id = fb.order_id
+GROUP BY 1, 2
+"""

@@ -52,3 +52,15 @@ def stream_order_ingest(spark: SparkSession, source_dir: str, out_dir: str | Non
     )
     table.write.mode("overwrite").parquet(f"{out}/order_table")
     return spark.read.parquet(f"{out}/order_table")
+
+
+# Reference SQL (DuckDB dialect) for the final order table over the same files.
+
+STREAM_ORDER_INGEST_SQL = """
+WITH o AS (SELECT DISTINCT ON (id) id, restaurant_id, ordered_at FROM food_order),
+li AS (SELECT order_id, count(*) AS n, sum(quantity * coalesce(unit_price, 0)) AS v
+       FROM (SELECT DISTINCT ON (id) * FROM order_item) GROUP BY 1)
+SELECT o.id AS order_id, o.restaurant_id, o.ordered_at, coalesce(li.n, 0)::BIGINT AS line_count,
+       coalesce(li.v, 0)::DECIMAL(18,2) AS items_value
+FROM o LEFT JOIN li ON li.order_id = o.id
+"""

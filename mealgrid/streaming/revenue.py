@@ -50,3 +50,14 @@ def stream_hourly_revenue(spark: SparkSession, source_dir: str, out_dir: str | N
     )
     table.write.mode("overwrite").parquet(f"{out}/hourly_table")
     return spark.read.parquet(f"{out}/hourly_table")
+
+
+# Reference SQL (DuckDB dialect) for the final hourly table over the same files.
+
+STREAM_HOURLY_REVENUE_SQL = """
+WITH inv AS (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL)
+SELECT date_trunc('hour', inv.invoice.invoiced_at) AS window_start, o.restaurant_id,
+       count(*)::BIGINT AS invoice_count, sum(inv.invoice.amount)::DECIMAL(18,2) AS revenue
+FROM inv JOIN food_order o ON o.id = inv.invoice.order_id
+GROUP BY 1, 2
+"""
