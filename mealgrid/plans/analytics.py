@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.money import zero_money, MONEY, mean, money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, line_value, order_invoice_totals
-from mealgrid.plans.pricing import order_subtotal_frame, order_totals
+from mealgrid.plans.pricing import ORDER_SUBTOTALS_SQL, ORDER_TOTALS_SQL, order_rollup
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -64,22 +64,9 @@ def order_fact_table(t: Tables) -> DataFrame:
     """One wide row per order: who, where, when, lines, additive total, compounding
     subtotal, invoices, courier and feedback.  ``write_order_facts`` stores it
     partitioned by order month."""
-    base = t.food_order.select(
-        F.col("id").alias("order_id"),
-        "restaurant_id",
-        "member_id",
-        "ordered_at",
-        "order_type",
-        F.col("delivery.vendor_id").alias("vendor_id"),
-    )
-    lines = distinct_lines(t).groupBy("order_id").agg(F.count("*").alias("lines"))
     fb = distinct_feedback(t).groupBy("order_id").agg(F.count("*").alias("feedback"))
-    totals = order_totals(t).select("order_id", "total")
-    subtotals = order_subtotal_frame(t).select("order_id", "subtotal")
     return (
-        base.join(lines, "order_id", "left")
-        .join(totals, "order_id", "left")
-        .join(subtotals, "order_id", "left")
+        order_rollup(t)
         .join(order_invoice_totals(t), "order_id", "left")
         .join(fb, "order_id", "left")
         .select(
@@ -88,7 +75,7 @@ def order_fact_table(t: Tables) -> DataFrame:
             "member_id",
             "ordered_at",
             "order_type",
-            F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            "lines",
             "total",
             "subtotal",
             F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
@@ -186,3 +173,17 @@ SELECT restaurant_id, year(ordered_at)::INT AS year, month(ordered_at)::INT AS m
        count(DISTINCT member_id)::DOUBLE AS customers_estimate
 FROM food_order GROUP BY 1, 2, 3
 """
+
+ORDER_FACT_TABLE_SQL = f"""
+WITH totals AS ({ORDER_TOTALS_SQL}),
+subs AS ({ORDER_SUBTOTALS_SQL}),
+inv AS (SELECT invoice.order_id AS order_id, count(*) AS n, sum(invoice.amount) AS amt
+        FROM (SELECT DISTINCT ON (invoice.id) invoice FROM payment WHERE invoice IS NOT NULL) GROUP BY 1),
+li AS (SELECT order_id, count(*) AS n FROM (SELECT DISTINCT ON (id) * FROM order_item) GROUP BY 1),
+fb AS (SELECT order_id, count(*) AS n FROM (SELECT DISTINCT ON (id) * FROM feedback) GROUP BY 1)
+SELECT o.id AS order_id, o.restaurant_id, o.member_id, o.ordered_at, o.order_type, coalesce(li.n, 0)::BIGINT AS lines,
+       totals.total, subs.subtotal, coalesce(inv.n, 0)::BIGINT AS invoices, coalesce(inv.amt, 0)::DECIMAL(18,2) AS invoiced,
+       o.delivery.vendor_id AS vendor_id, coalesce(fb.n, 0)::BIGINT AS feedback
+FROM food_order o LEFT JOIN li ON li.order_id = o.id LEFT JOIN totals ON totals.order_id = o.id
+LEFT JOIN subs ON subs.order_id = o.id LEFT JOIN inv ON inv.order_id = o.id LEFT JOIN fb ON fb.order_id = o.id
+"""

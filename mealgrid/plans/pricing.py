@@ -37,21 +37,26 @@ def _orders(t: Tables) -> DataFrame:
     )
 
 
-@table_query
-def order_totals(t: Tables) -> DataFrame:
-    """Additive order total: items, add-ons, item adjustments and order adjustments, each
-    rounded half up to cents (0.00 if empty); discounts subtract; may be negative.
+def order_rollup(t: Tables) -> DataFrame:
+    """One row per order with every line-derived measure, from a single pass over lines.
 
-    An item rate applies to that line's value without add-ons, an order rate to items
-    plus add-ons.  Lines are reduced to one row per order (with a line-value map for the
-    rate lookups) before meeting the order, so the work is one order-keyed join.
+    Lines meet their order's adjustments once (both sides keyed by order_id); each line's
+    compounding subtotal is folded row-locally, and one aggregation per order keeps the
+    line count, item and add-on values, the line-value map for rate adjustments and the
+    sum of line subtotals.  Orders without lines get zeros.
     """
-    per_order = valued_lines(t).groupBy("order_id").agg(
+    o = _orders(t)
+    lines = valued_lines(t).join(o.select("order_id", "adjustments"), "order_id", "left")
+    own = F.filter(F.coalesce(F.col("adjustments"), F.array()), lambda a: a["order_item_id"] == F.col("id"))
+    folded = fold_adjustments(F.col("line_value") + F.col("addon_value"), own)
+    per_order = lines.withColumn("line_subtotal", F.greatest(folded, F.lit(0).cast(WORK))).groupBy("order_id").agg(
+        F.count("*").alias("lines"),
         F.sum("line_value").alias("items"),
         F.sum("addon_value").alias("addons"),
         F.map_from_entries(F.collect_list(F.struct("id", "line_value"))).alias("values"),
+        F.sum("line_subtotal").alias("lines_subtotal"),
     )
-    o = _orders(t).join(per_order, "order_id", "left")
+    r = o.join(per_order, "order_id", "left")
     items = F.coalesce(F.col("items"), F.lit(0))
     addons = F.coalesce(F.col("addons"), F.lit(0))
 
@@ -64,21 +69,42 @@ def order_totals(t: Tables) -> DataFrame:
 
         return F.aggregate(F.filter("adjustments", pred), F.lit(0).cast(WORK), step)
 
+    no_values = F.create_map().cast("map<bigint,decimal(38,2)>")
     item_adj = adj_sum(
         lambda a: a["order_item_id"].isNotNull(),
-        lambda a: F.coalesce(F.try_element_at(F.coalesce(F.col("values"), F.create_map().cast("map<bigint,decimal(38,2)>")), a["order_item_id"]), F.lit(0)),
+        lambda a: F.coalesce(F.try_element_at(F.coalesce(F.col("values"), no_values), a["order_item_id"]), F.lit(0)),
     )
     order_adj = adj_sum(lambda a: a["order_item_id"].isNull(), lambda a: items + addons)
-    out = o.select(
+    start = F.coalesce(F.col("lines_subtotal"), F.lit(0)).cast(WORK)
+    order_level = F.filter("adjustments", lambda a: a["order_item_id"].isNull())
+    out = r.select(
         "order_id",
+        "member_id",
+        "restaurant_id",
+        "ordered_at",
+        "order_type",
+        "vendor_id",
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         money(items).alias("items"),
         money(addons).alias("addons"),
         money(item_adj).alias("item_adj"),
         money(order_adj).alias("order_adj"),
+        start.alias("lines_subtotal_work"),
+        floor_round(fold_adjustments(start, order_level)).alias("subtotal"),
     )
-    return out.withColumn(
-        "total", money(F.col("items") + F.col("addons") + F.col("item_adj") + F.col("order_adj"))
-    )
+    return out.withColumn("total", money(F.col("items") + F.col("addons") + F.col("item_adj") + F.col("order_adj")))
+
+
+@table_query
+def order_totals(t: Tables) -> DataFrame:
+    """Additive order total: items, add-ons, item adjustments and order adjustments, each
+    rounded half up to cents (0.00 if empty); discounts subtract; may be negative.
+
+    An item rate applies to that line's value without add-ons, an order rate to items
+    plus add-ons.  Lines are reduced to one row per order (with a line-value map for the
+    rate lookups) before meeting the order, so the work is one order-keyed join.
+    """
+    return order_rollup(t).select("order_id", "items", "addons", "item_adj", "order_adj", "total")
 
 
 def line_subtotals(t: Tables) -> DataFrame:
@@ -105,15 +131,7 @@ def item_subtotals(t: Tables) -> DataFrame:
 
 def order_subtotal_frame(t: Tables) -> DataFrame:
     """Per order: the sum of its unrounded line subtotals and the folded order subtotal."""
-    sums = line_subtotals(t).groupBy("order_id").agg(F.sum("line_subtotal").alias("lines_subtotal"))
-    o = _orders(t).join(sums, "order_id", "left")
-    start = F.coalesce(F.col("lines_subtotal"), F.lit(0)).cast(WORK)
-    order_level = F.filter("adjustments", lambda a: a["order_item_id"].isNull())
-    return o.select(
-        "*",
-        start.alias("lines_subtotal_work"),
-        floor_round(fold_adjustments(start, order_level)).alias("subtotal"),
-    )
+    return order_rollup(t)
 
 
 @table_query
