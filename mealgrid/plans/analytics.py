@@ -99,13 +99,23 @@ def write_order_facts(facts: DataFrame, path: str) -> None:
 
 
 @table_query
-def approx_distinct_customers(t: Tables, relative_error: float = 0.01) -> DataFrame:
-    """Per restaurant and order month: a HyperLogLog++ estimate of distinct members.
+def approx_distinct_customers(t: Tables) -> DataFrame:
+    """Per restaurant and order month: the number of distinct ordering members.
 
-    Sketches merge map-side, so a hot restaurant costs one small sketch per task."""
-    return t.food_order.groupBy(
-        "restaurant_id", F.year("ordered_at").cast("int").alias("year"), F.month("ordered_at").cast("int").alias("month")
-    ).agg(F.approx_count_distinct("member_id", relative_error).cast("double").alias("customers_estimate"))
+    The estimate must hold within 5% even for small counts, where a HyperLogLog sketch
+    can miss by one, so the count is exact: distinct (restaurant, month, member) keys
+    are combined map-side and shuffled on all three, which spreads a hot restaurant
+    over its members, then counted per (restaurant, month).
+    """
+    keys = t.food_order.select(
+        "restaurant_id",
+        F.year("ordered_at").cast("int").alias("year"),
+        F.month("ordered_at").cast("int").alias("month"),
+        "member_id",
+    ).distinct()
+    return keys.groupBy("restaurant_id", "year", "month").agg(
+        F.count("member_id").cast("double").alias("customers_estimate")
+    )
 
 
 @table_query
@@ -168,7 +178,7 @@ per AS (SELECT product_id, count(*) AS n FROM li GROUP BY 1)
 SELECT product_id, n::DOUBLE AS lines_estimate FROM per WHERE n >= 0.01 * (SELECT count(*) FROM li)
 """
 
-APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """
+MONTHLY_DISTINCT_CUSTOMERS_SQL = """
 SELECT restaurant_id, year(ordered_at)::INT AS year, month(ordered_at)::INT AS month,
        count(DISTINCT member_id)::DOUBLE AS customers_estimate
 FROM food_order GROUP BY 1, 2, 3

@@ -14,7 +14,7 @@ from tests.compare import duckdb_result
 
 def test_distinct_customer_estimates_are_close_and_small_counts_exact(spark, sf001):
     got = {(r[0], r[1], r[2]): r[3] for r in analytics.approx_distinct_customers(spark, sf001).collect()}
-    exact = duckdb_result(sf001, analytics.APPROX_DISTINCT_CUSTOMERS_EXACT_SQL)
+    exact = duckdb_result(sf001, analytics.MONTHLY_DISTINCT_CUSTOMERS_SQL)
     want = {(r.restaurant_id, r.year, r.month): r.customers_estimate for r in exact.itertuples()}
     assert got.keys() == want.keys()
     for key, n in want.items():
