@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.plans.views import category_links, menu_entries, product_groups
 from mealgrid.session import work_dir
-from mealgrid.sources.tables import Tables
+from mealgrid.sources.tables import Tables, table_query
 
 
 def categories(t: Tables) -> DataFrame:
@@ -95,6 +95,7 @@ def assign_features_to_groups(t: Tables, groups: DataFrame, patterns: DataFrame)
     return g.join(typed, ["owner_id", "type", "prefix"]).select("product_id", "group_name", "feature_id").distinct()
 
 
+@table_query
 def attach_groups_to_products(t: Tables) -> DataFrame:
     """Attach each product to the same owner's groups whose names contain its code,
     skipping attachments already present.
@@ -143,6 +144,7 @@ def classify_products(t: Tables, mapping: DataFrame) -> DataFrame:
     )
 
 
+@table_query
 def propagate_category_ancestors(t: Tables, checkpoint_every: int = 8) -> DataFrame:
     """Add a non-primary link for every ancestor of each product's primary category.
 
@@ -243,3 +245,34 @@ def build_catalogue(
         part = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("step"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
+
+ATTACH_GROUPS_TO_PRODUCTS_SQL = """
+WITH g AS (SELECT DISTINCT p.created_by_id AS owner_id, u.g.group_id AS group_id, u.g.name AS group_name
+           FROM product p, unnest(p.feature_groups) u(g)),
+attached AS (SELECT DISTINCT p.id AS product_id, u.g.group_id AS group_id FROM product p, unnest(p.feature_groups) u(g)),
+m AS (SELECT DISTINCT p.id AS product_id, g.group_id, g.group_name
+      FROM product p JOIN g ON g.owner_id = p.created_by_id AND length(p.code) > 0 AND contains(g.group_name, p.code))
+SELECT m.* FROM m ANTI JOIN attached a ON a.product_id = m.product_id AND a.group_id = m.group_id
+"""
+
+PROPAGATE_CATEGORY_ANCESTORS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT p.id AS product_id, u.c.category_id AS category_id, u.c.parent_id AS parent_id, u.c.is_primary AS is_primary
+    FROM product p, unnest(p.categories) u(c)
+),
+parents AS (SELECT category_id, min(parent_id) AS parent_id FROM links GROUP BY 1 HAVING min(parent_id) IS NOT NULL),
+walk(product_id, node, path, depth) AS (
+    SELECT DISTINCT product_id, category_id, [category_id], 0 FROM links WHERE is_primary
+    UNION ALL
+    SELECT w.product_id, p.parent_id, list_append(w.path, p.parent_id), w.depth + 1
+    FROM walk w JOIN parents p ON p.category_id = w.node
+    WHERE NOT list_contains(w.path, p.parent_id)
+),
+found AS (SELECT product_id, node AS category_id, min(depth) AS depth FROM walk WHERE depth > 0 GROUP BY 1, 2)
+SELECT f.product_id, f.category_id, f.depth::INT AS depth, false AS is_primary
+FROM found f ANTI JOIN (SELECT DISTINCT product_id, category_id FROM links) l
+  ON l.product_id = f.product_id AND l.category_id = f.category_id
+"""

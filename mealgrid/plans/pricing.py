@@ -867,3 +867,38 @@ FROM ctx JOIN order_sub os ON os.order_id = ctx.order_id JOIN price_component r
  AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
 JOIN holdings h ON h.member_id = ctx.member_id AND h.voucher_id = r.voucher_id
 """
+
+ADDON_CONTEXT_CTE = """addon AS (
+    SELECT DISTINCT li.id AS order_item_id, li.order_id, li.product_id, u.f.product_feature_id AS product_feature_id,
+           first(u.f.quantity) OVER (PARTITION BY li.id, u.f.product_feature_id) AS addon_quantity
+    FROM (SELECT DISTINCT ON (id) * FROM order_item) li, unnest(li.features) u(f)
+)"""
+
+FEATURE_ADJUSTMENTS_SQL = f"""
+WITH {ORDER_CONTEXT_CTE}, {ADDON_CONTEXT_CTE}
+SELECT a.order_item_id, a.product_feature_id, r.id AS rule_id,
+       (CASE WHEN r.price_type = 2 THEN 1 ELSE 2 END)::INT AS adjustment_type, r.amount, r.percentage
+FROM addon a JOIN ctx ON ctx.order_id = a.order_id JOIN price_component r
+  ON r.price_type IN (2, 3) AND r.product_feature_id = a.product_feature_id AND r.product_category_id IS NULL
+ AND r.order_value IS NULL AND r.vendor_id IS NULL AND r.voucher_id IS NULL
+ AND (r.product_id IS NULL OR r.product_id = a.product_id)
+ AND (r.quantity_break IS NULL OR (r.quantity_break.from_quantity <= a.addon_quantity
+      AND (r.quantity_break.thru_quantity IS NULL OR a.addon_quantity <= r.quantity_break.thru_quantity)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+"""
+
+FEATURE_VOUCHER_CANDIDATES_SQL = f"""
+WITH {ORDER_CONTEXT_CTE}, {HOLDINGS_CTE}, {ADDON_CONTEXT_CTE}
+SELECT a.order_item_id, a.product_feature_id, r.id AS rule_id, r.voucher_id, h.n::BIGINT AS holdings
+FROM addon a JOIN ctx ON ctx.order_id = a.order_id JOIN price_component r
+  ON r.voucher_id IS NOT NULL AND r.product_feature_id = a.product_feature_id AND r.product_id IS NULL
+ AND r.product_category_id IS NULL AND r.order_value IS NULL AND r.vendor_id IS NULL
+ AND (r.quantity_break IS NULL OR (r.quantity_break.from_quantity <= a.addon_quantity
+      AND (r.quantity_break.thru_quantity IS NULL OR a.addon_quantity <= r.quantity_break.thru_quantity)))
+ AND (r.restaurant_id IS NULL OR r.restaurant_id = ctx.restaurant_id)
+ AND (r.membership_id IS NULL OR r.membership_id = ctx.plan)
+ AND r.from_date <= ctx.t AND (r.thru_date IS NULL OR ctx.t <= r.thru_date)
+JOIN holdings h ON h.member_id = ctx.member_id AND h.voucher_id = r.voucher_id
+"""

@@ -621,3 +621,33 @@ SELECT 'feedback', id,
        'FB' || strftime(created_at, '%d%m%Y') || lpad(row_number() OVER (PARTITION BY created_at::DATE ORDER BY created_at, id)::VARCHAR, 4, '0')
 FROM (SELECT DISTINCT ON (id) * FROM feedback)
 """
+
+ENFORCE_PRIMARY_CATEGORY_SQL = """
+WITH l AS (
+    SELECT p.id AS product_id, u.c.category_id AS category_id, u.c.from_date AS from_date, u.c.is_primary AS is_primary
+    FROM product p, unnest(p.categories) u(c)
+    WHERE u.c.thru_date IS NULL OR u.c.thru_date > TIMESTAMP '{as_of}'
+),
+per AS (SELECT product_id, count(DISTINCT CASE WHEN is_primary THEN category_id END) AS primaries,
+               arg_min(category_id, (from_date, category_id)) AS first_link FROM l GROUP BY 1)
+SELECT product_id, CASE WHEN primaries > 1 THEN 'reject' ELSE 'promote' END AS action,
+       CASE WHEN primaries = 0 THEN first_link END AS category_id, CASE WHEN primaries > 1 THEN -20020 END AS code
+FROM per WHERE primaries <> 1
+"""
+
+DEDUPLICATE_BANDS_SQL = """
+WITH b AS (
+    SELECT 'quantity' AS band_kind, quantity_break.id AS band_id, quantity_break.from_quantity::DECIMAL(18,2) AS lo,
+           quantity_break.thru_quantity::DECIMAL(18,2) AS hi FROM price_component WHERE quantity_break IS NOT NULL
+    UNION ALL
+    SELECT 'order_value', order_value.id, order_value.from_amount, order_value.thru_amount
+    FROM price_component WHERE order_value IS NOT NULL
+),
+holders AS (SELECT band_kind, band_id, count(*) AS n FROM b GROUP BY 1, 2),
+canon AS (SELECT band_kind, lo, hi, min(band_id) AS canonical_id FROM b GROUP BY 1, 2, 3),
+ids AS (SELECT DISTINCT ON (b.band_kind, b.band_id) b.band_kind, b.band_id, c.canonical_id
+        FROM b JOIN canon c ON c.band_kind = b.band_kind AND c.lo IS NOT DISTINCT FROM b.lo AND c.hi IS NOT DISTINCT FROM b.hi)
+SELECT ids.band_kind, ids.band_id, ids.canonical_id,
+       (CASE WHEN ids.band_id <> ids.canonical_id THEN holders.n ELSE 0 END)::BIGINT AS rules_repointed
+FROM ids JOIN holders USING (band_kind, band_id)
+"""

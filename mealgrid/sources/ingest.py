@@ -80,3 +80,36 @@ def ingest_marketplace_tables(spark: SparkSession, in_dir: str, out_dir: str | N
             if n:
                 counts.append((name, outcome, n))
     return spark.createDataFrame(counts, "table_name string, outcome string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) for the written and quarantined row counts.
+
+INGEST_COUNTS_SQL = """
+WITH c AS (
+    SELECT 'members' AS table_name, 'written' AS outcome, count(*) AS row_count FROM members
+    UNION ALL SELECT 'restaurant', 'written', count(*) FROM restaurant
+    UNION ALL SELECT 'product', 'written', count(*) FROM product
+    UNION ALL SELECT 'membership', 'written', count(*) FROM membership
+    UNION ALL SELECT 'delivery_vendor', 'written', count(*) FROM delivery_vendor
+    UNION ALL SELECT 'payment', 'written', count(*) FROM (SELECT DISTINCT ON (id) * FROM payment)
+    UNION ALL SELECT 'food_order', CASE WHEN coalesce(order_type IN (1, 2), true) THEN 'written' ELSE 'quarantined' END, count(*)
+        FROM food_order GROUP BY 2
+    UNION ALL SELECT 'order_item',
+        CASE WHEN coalesce(quantity <= 0, false) OR unit_price IS NULL OR unit_price <= 0 THEN 'quarantined' ELSE 'written' END,
+        count(*) FROM (SELECT DISTINCT ON (id) * FROM order_item) GROUP BY 2
+    UNION ALL SELECT 'feedback',
+        CASE WHEN coalesce(rating < 1 OR rating > 10, false) OR coalesce(status NOT IN ('VISIBLE', 'HIDDEN', 'REPORTED'), false)
+             THEN 'quarantined' ELSE 'written' END,
+        count(*) FROM (SELECT DISTINCT ON (id) * FROM feedback) GROUP BY 2
+    UNION ALL SELECT 'price_component',
+        CASE WHEN (amount IS NULL) = (percentage IS NULL) OR coalesce(thru_date <= from_date, false)
+             THEN 'quarantined' ELSE 'written' END,
+        count(*) FROM price_component GROUP BY 2
+    UNION ALL SELECT 'monthly_subscription',
+        CASE WHEN coalesce(thru_date <= from_date, false) THEN 'quarantined' ELSE 'written' END, count(*)
+        FROM monthly_subscription GROUP BY 2
+    UNION ALL SELECT 'voucher', CASE WHEN coalesce(usage_limit <= 0, false) THEN 'quarantined' ELSE 'written' END, count(*)
+        FROM voucher GROUP BY 2
+)
+SELECT table_name, outcome, row_count::BIGINT AS row_count FROM c WHERE row_count > 0
+"""
