@@ -573,3 +573,32 @@ def add_feedback_images(t: Tables, requests: DataFrame, limit: int = 3) -> DataF
         count_after.cast("int").alias("image_count"),
     )
 
+
+
+# Rule names of each job's rejection codes (codes are unique within a job).
+REJECT_RULES = {
+    "finalize_payments": {-20402: "order_without_items", -20401: "already_invoiced"},
+    "dispatch_orders": {-20001: "unknown_order", -20002: "pickup_order", -20004: "unpaid_order", -20003: "already_dispatched"},
+    "subscribe_members": {-20002: "unknown_plan", -20001: "bad_amount"},
+    "upgrade_memberships": {
+        -20035: "already_upgraded",
+        -20030: "no_current_period",
+        -20031: "unknown_plan",
+        -20033: "plan_not_dearer",
+        -20032: "wrong_amount",
+    },
+    "add_features": {-20011: "missing_product_or_group"},
+    "add_feature_groups": {-20010: "invalid_feature_group"},
+    "import_products": {-20010: "invalid_product_import"},
+    "add_menu_items": {-20003: "not_found", -20004: "ambiguous_name", -20002: "already_listed"},
+    "add_feedback_images": {-20001: "unknown_feedback", -20002: "image_limit"},
+}
+
+
+def rejects(outcomes: DataFrame, job: str) -> DataFrame:
+    """The rejected requests of a job's outcomes as (request_id, rule, code)."""
+    names = REJECT_RULES[job]
+    rule = F.lit(None).cast("string")
+    for code, name in names.items():
+        rule = F.when(F.col("code") == code, F.lit(name)).otherwise(rule)
+    return outcomes.filter(F.col("outcome") == "rejected").select("request_id", rule.alias("rule"), "code").distinct()

@@ -552,12 +552,17 @@ def allocate_vouchers(t: Tables) -> DataFrame:
     consume nothing and once the voucher is used up nothing more succeeds.  The k-th
     success of a member consumes its k-th lowest unredeemed distribution_id.
     """
-    # Candidate sets are small and each is used several times below: write them once.
+    # The holders' order context feeds all three candidate sets, and each (small)
+    # candidate set is read several times below: write each of them once.
+    h = holder_tables(t)
+    ctx = materialize(order_context(h))
+    lines = valued_lines(h).select(F.col("id").alias("order_item_id"), "order_id", "product_id", "quantity")
+    subtotals = order_rollup(h).select("order_id", "lines_subtotal_work", F.col("subtotal").alias("order_subtotal"))
     return allocate(
         t,
-        materialize(_item_candidates(t)),
-        materialize(_feature_candidates(t)),
-        materialize(_order_candidates(t)),
+        materialize(_item_candidates(t, lines.join(ctx, "order_id"))),
+        materialize(_feature_candidates(t, _addons(h).join(ctx, "order_id"))),
+        materialize(_order_candidates(t, ctx.join(subtotals, "order_id"))),
     )
 
 
