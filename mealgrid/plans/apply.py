@@ -207,3 +207,160 @@ __all__ = [
     "subscription_rows",
     "write_table",
 ]
+
+
+def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new voucher rows, new price_component rows) of create_vouchers.
+
+    One voucher per request and one discount rule per condition; a band condition
+    points at the reused band or at one new band per distinct bounds, whose id
+    continues above the largest existing band id."""
+    req = requests.select(
+        "request_id",
+        "created_by_id",
+        *[F.col(c) if c in requests.columns else F.lit(None).cast("string").alias(c) for c in ("name", "description")],
+    )
+    vouchers = assign_ids(req, t.voucher.select("id"), [F.col("request_id")], [F.lit(0)], name="voucher_id")
+    conds = outcomes.join(vouchers.select("request_id", "voucher_id", "created_by_id"), "request_id")
+    existing = (
+        t.price_component.filter(F.col("order_value").isNotNull())
+        .groupBy(F.col("order_value.from_amount").alias("lo"), F.col("order_value.thru_amount").alias("hi"))
+        .agg(F.min("order_value.id").alias("band_id"))
+    )
+    wanted = conds.filter(F.col("band_reused").isNotNull()).select(
+        F.col("order_value_from").alias("lo"), F.col("order_value_thru").alias("hi")
+    ).distinct()
+    fresh = wanted.join(existing, wanted["lo"].eqNullSafe(existing["lo"]) & wanted["hi"].eqNullSafe(existing["hi"]), "left_anti")
+    band_ids = t.price_component.select(F.col("order_value.id").alias("id")).filter(F.col("id").isNotNull())
+    new_bands = assign_ids(fresh, band_ids, [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()], [F.lit(0)], name="band_id")
+    bands = existing.unionByName(new_bands)
+    with_band = conds.join(
+        bands, conds["order_value_from"].eqNullSafe(bands["lo"]) & conds["order_value_thru"].eqNullSafe(bands["hi"]) & F.col("band_reused").isNotNull(), "left"
+    )
+    rules = assign_ids(
+        with_band, t.price_component.select("id"), [F.col("request_id"), F.col("condition_index")], [F.lit(0)], name="rule_id"
+    )
+    pc = t.price_component
+    rule_rows = rules.select(
+        F.col("rule_id").alias("id"),
+        F.lit(None).cast("string").alias("code"),
+        F.col("price_type").cast("int"),
+        "from_date",
+        "thru_date",
+        F.lit("voucher discount").alias("description"),
+        "amount",
+        "percentage",
+        *[F.lit(None).cast(pc.schema[c].dataType).alias(c) for c in ("product_id", "product_feature_id", "product_category_id", "quantity_break")],
+        F.when(
+            F.col("band_id").isNotNull(),
+            F.struct(F.col("band_id").alias("id"), F.col("order_value_from").alias("from_amount"), F.col("order_value_thru").alias("thru_amount")),
+        ).alias("order_value"),
+        F.lit(None).cast("bigint").alias("restaurant_id"),
+        "membership_id",
+        "voucher_id",
+        F.lit(None).cast("bigint").alias("vendor_id"),
+        "created_by_id",
+    )
+    first = outcomes.groupBy("request_id").agg(F.min("from_date").alias("from_date"), F.min("thru_date").alias("thru_date"))
+    voucher_out = vouchers.join(first, "request_id").select(
+        F.col("voucher_id").alias("id"),
+        F.coalesce("name", F.concat(F.lit("VOUCHER"), F.col("voucher_id").cast("string"))).alias("name"),
+        F.coalesce("description", F.lit("voucher")).alias("description"),
+        F.lit(None).cast("int").alias("usage_limit"),
+        "from_date",
+        "thru_date",
+        "created_by_id",
+        F.array().cast(t.voucher.schema["grants"].dataType).alias("grants"),
+    )
+    return voucher_out, rule_rows.select(*pc.columns)
+
+
+def _new_feature_structs(rows: DataFrame, existing_ids: DataFrame, order: list) -> DataFrame:
+    return assign_ids(rows, existing_ids, order, [F.lit(0)], name="feature_id")
+
+
+def _feature_ids(t: Tables) -> DataFrame:
+    return (
+        t.product.select(F.explode("feature_groups").alias("g"))
+        .select(F.explode("g.features").alias("f"))
+        .select(F.col("f.feature_id").alias("id"))
+    )
+
+
+def _group_ids(t: Tables) -> DataFrame:
+    return t.product.select(F.explode("feature_groups").alias("g")).select(F.col("g.group_id").alias("id"))
+
+
+def import_product_rows(t: Tables, requests: DataFrame, features: DataFrame) -> DataFrame:
+    """New product rows of import_products: ``requests`` need request_id, product_code,
+    name, description, owner_id and introduction_date; ``features`` is the job's output
+    (one row per created feature).  Product, group and feature ids continue above the
+    current maxima."""
+    prods = requests.join(features.select("request_id").distinct(), "request_id")
+    prods = assign_ids(prods, t.product.select("id"), [F.col("request_id")], [F.lit(0)], name="product_id")
+    groups = features.select("request_id", "group_name", "min", "max").distinct()
+    groups = assign_ids(groups, _group_ids(t), [F.col("request_id"), F.col("group_name")], [F.lit(0)], name="group_id")
+    feats = _new_feature_structs(features, _feature_ids(t), [F.col("request_id"), F.col("group_name"), F.col("feature_name")])
+    nested = (
+        feats.join(groups, ["request_id", "group_name", "min", "max"])
+        .groupBy("request_id", "group_id", "group_name", "min", "max")
+        .agg(F.array_sort(F.collect_list(F.struct("feature_id", F.col("feature_name").alias("name"), F.col("feature_code").alias("code")))).alias("features"))
+        .groupBy("request_id")
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct(F.col("group_id"), F.col("group_name").alias("name"), "min", "max", "features"))
+            ).alias("feature_groups")
+        )
+    )
+    p = t.product
+    return prods.join(nested, "request_id").select(
+        F.col("product_id").alias("id"),
+        F.col("product_code").alias("code"),
+        "name",
+        "description",
+        F.col("introduction_date"),
+        F.lit(None).cast("string").alias("image_url"),
+        F.col("owner_id").alias("created_by_id"),
+        F.array().cast(p.schema["categories"].dataType).alias("categories"),
+        F.col("feature_groups").cast(p.schema["feature_groups"].dataType),
+    )
+
+
+def add_features_to_groups(t: Tables, outcomes: DataFrame) -> DataFrame:
+    """product with every accepted add_features feature appended to its target group;
+    feature ids continue above the largest existing feature id."""
+    acc = outcomes.filter(F.col("outcome") == "accepted").select(
+        F.col("request_id").alias("product_id"), "group_name", "feature_name", "feature_code"
+    )
+    feats = _new_feature_structs(acc, _feature_ids(t), [F.col("product_id"), F.col("feature_name")])
+    per = feats.groupBy("product_id", "group_name").agg(
+        F.array_sort(F.collect_list(F.struct("feature_id", F.col("feature_name").alias("name"), F.col("feature_code").alias("code")))).alias("new")
+    ).groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("group_name", "new"))).alias("__adds"))
+    p = t.product
+    joined = p.join(per, p["id"] == per["product_id"], "left")
+    updated = F.transform(
+        "feature_groups",
+        lambda g: g.withField(
+            "features",
+            F.concat(g["features"], F.coalesce(F.try_element_at(F.col("__adds"), g["name"]), F.array().cast(p.schema["feature_groups"].dataType.elementType["features"].dataType))),
+        ),
+    )
+    return joined.withColumn("feature_groups", F.when(F.col("__adds").isNotNull(), updated).otherwise(F.col("feature_groups"))).select(*p.columns)
+
+
+def add_groups_to_products(t: Tables, features: DataFrame) -> DataFrame:
+    """product with each add_feature_groups group (and its features) attached; group and
+    feature ids continue above the maxima."""
+    groups = features.select(F.col("request_id").alias("product_id"), "group_name", "min", "max").distinct()
+    groups = assign_ids(groups, _group_ids(t), [F.col("product_id"), F.col("group_name")], [F.lit(0)], name="group_id")
+    feats = _new_feature_structs(
+        features.withColumnRenamed("request_id", "product_id"), _feature_ids(t), [F.col("product_id"), F.col("position")]
+    )
+    element = t.product.schema["feature_groups"].dataType.elementType
+    children = (
+        feats.join(groups, ["product_id", "group_name", "min", "max"])
+        .groupBy("product_id", "group_id", "group_name", "min", "max")
+        .agg(F.array_sort(F.collect_list(F.struct("feature_id", F.col("feature_name").alias("name"), F.col("feature_code").alias("code")))).alias("features"))
+        .select("product_id", F.struct("group_id", F.col("group_name").alias("name"), "min", "max", "features").cast(element).alias("child"))
+    )
+    return append_children(t.product, "id", children, "product_id", "feature_groups", "group_id")

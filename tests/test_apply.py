@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from mealgrid.plans import apply, bulk, catalogue, pricing, quality
 from mealgrid.sources.tables import Tables
+from tests.rows import D
 
 
 def test_dispatches_fill_deliveries_with_fresh_ids(spark, sf001):
@@ -107,3 +108,63 @@ def test_allocations_become_discounts_and_redeemed_grants(spark, sf001):
     redeemed_after = vouchers.select(F.explode("grants").alias("g")).filter(F.col("g.redeemed_invoice_id").isNotNull()).count()
     assert redeemed_after == redeemed_before + alloc.count()
     assert vouchers.count() == t.voucher.count()
+
+
+def test_catalogue_edits_land_in_the_nested_product_lists(spark, sf001):
+    t = Tables.read(spark, sf001)
+    products = t.product.limit(3).select(F.col("id"), "code").collect()
+    reqs = spark.createDataFrame(
+        [(p["id"], p["code"], "Topping", " Corn, Olive ,Basil,") for p in products],
+        "request_id bigint, product_code string, group string, names string",
+    )
+    created = bulk.add_feature_groups(t, reqs)
+    updated = apply.add_groups_to_products(t, created)
+    ids = [p["id"] for p in products]
+    before = {r["id"]: r["n"] for r in t.product.filter(F.col("id").isin(ids)).select("id", F.size("feature_groups").alias("n")).collect()}
+    after = {r["id"]: r["n"] for r in updated.filter(F.col("id").isin(ids)).select("id", F.size("feature_groups").alias("n")).collect()}
+    accepted = {r["request_id"] for r in created.select("request_id").distinct().collect()}
+    assert all(after[i] == before[i] + (1 if i in accepted else 0) for i in ids)
+
+    feature_reqs = spark.createDataFrame(
+        [(p["id"], p["code"], "Gift Wrap", None, "Size") for p in products],
+        "request_id bigint, product_code string, name string, code string, group_type string",
+    )
+    outcomes = bulk.add_features(t, feature_reqs)
+    with_features = apply.add_features_to_groups(t, outcomes)
+    assert _feature_count(with_features) == _feature_count(t.product) + outcomes.filter("outcome = 'accepted'").count()
+
+
+def _feature_count(products):
+    return products.select(F.explode("feature_groups").alias("g")).select(F.sum(F.size("g.features"))).first()[0]
+
+
+def test_voucher_creation_rows_share_new_bands(spark, sf001):
+    t = Tables.read(spark, sf001)
+    cond = "struct<membership_id: bigint, order_value_from: decimal(18,2), order_value_thru: decimal(18,2)>"
+    reqs = spark.createDataFrame(
+        [
+            (1, D("0.1"), dt.datetime(2027, 1, 1), dt.datetime(2027, 2, 1), 5, [(None, D("777"), None), (1, None, None)]),
+            (2, D("5"), dt.datetime(2027, 1, 1), dt.datetime(2027, 2, 1), 6, [(None, D("777"), None)]),
+        ],
+        f"request_id bigint, discount decimal(18,4), from_date timestamp_ntz, thru_date timestamp_ntz, created_by_id bigint, conditions array<{cond}>",
+    )
+    outcomes = bulk.create_vouchers(t, reqs)
+    vouchers, rules = apply.voucher_rows(t, reqs, outcomes)
+    assert vouchers.count() == 2 and rules.count() == 3
+    bands = rules.filter(F.col("order_value").isNotNull()).select("order_value.id").distinct().count()
+    assert bands == 1
+
+
+def test_imported_products_carry_their_groups_and_features(spark, sf001):
+    t = Tables.read(spark, sf001)
+    reqs = spark.createDataFrame(
+        [(1, "ZZ1", "House Special", "made up for the test", 3, dt.datetime(2027, 1, 1), "Size:Small,Large|Notes|Sauce:Chili,")],
+        "request_id bigint, product_code string, name string, description string, owner_id bigint, "
+        "introduction_date timestamp_ntz, config string",
+    )
+    created = bulk.import_products(t, reqs)
+    rows = apply.import_product_rows(t, reqs, created).collect()
+    assert len(rows) == 1
+    groups = {g["name"]: sorted(f["name"] for f in g["features"]) for g in rows[0]["feature_groups"]}
+    assert groups == {"Size_ZZ1": ["Large", "Small"], "Sauce_ZZ1": ["Chili"]}
+    assert rows[0]["id"] > t.product.agg(F.max("id")).first()[0]
