@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.plans.views import category_links, menu_entries, product_groups
-from mealgrid.session import work_dir
+from mealgrid.session import materialize
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -178,8 +178,7 @@ def propagate_category_ancestors(t: Tables, checkpoint_every: int = 8) -> DataFr
             )
         )
         if level % checkpoint_every == 0:
-            work_dir(spark, "ancestors")
-            step = step.checkpoint()
+            step = materialize(step, "ancestors")
         if step.isEmpty():
             break
         found = step if found is None else found.unionByName(step)

@@ -56,9 +56,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df, name: str = "stage"):
-    """Cut a long lineage: write ``df`` under the session's checkpoint folder and
-    continue from the written copy (survives executor loss; keeps plans small)."""
+    """Cut a long lineage: write ``df`` as a Parquet table in a fresh folder under the
+    session's shared checkpoint folder and continue from the written copy.
+
+    The frame is computed once (a reliable RDD checkpoint of an uncached frame would
+    compute it twice), the copy survives executor loss, and later plans start from a
+    scan instead of re-planning the whole lineage.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        work_dir(spark, name)
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
