@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.functions.money import zero_money, MONEY, mean, money
+from mealgrid.functions.money import MONEY, mean, money, zero_money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, line_value, order_invoice_totals
 from mealgrid.plans.pricing import ORDER_SUBTOTALS_SQL, ORDER_TOTALS_SQL, order_rollup
 from mealgrid.sources.tables import Tables, table_query

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.functions.money import zero_money, MONEY, money, ratio
+from mealgrid.functions.money import money, ratio, zero_money
 from mealgrid.functions.orders import distinct_payments, order_invoice_totals
 from mealgrid.sources.tables import Tables, table_query
 

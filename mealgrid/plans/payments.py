@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from mealgrid.functions.money import MONEY, money
 from mealgrid.functions.orders import distinct_payments, invoices, valued_lines

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mealgrid.functions.money import zero_money, MONEY, WORK, money
+from mealgrid.functions.money import MONEY, WORK, money, zero_money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
 from mealgrid.operators.intervals import interval_join, replicated_join, valid_at
 from mealgrid.operators.ranking import bucketed_positions

@@ -366,23 +366,22 @@ def _violations(df: DataFrame, table: str, rule: str, cond: Column, id_col: str
 
 
 @table_query
-def validate_tables(t: Tables) -> DataFrame:
-    """Every row-local rule break, duplicate key and dangling reference, one row per
-    (table, rule, offending row id); a rule on a NULL value passes unless it says NULL."""
+def check_rows(t: Tables) -> DataFrame:
+    """Row-local rule breaks: order type, quantity, unit price, rating, status, amount XOR
+    rate, rules without scope, end before start, usage limit, negative payment."""
     fo = t.food_order
     oi = distinct_lines(t)
     pay = distinct_payments(t)
     fb = distinct_feedback(t)
     pc = t.price_component
-    subs = t.monthly_subscription
     statuses = ["VISIBLE", "HIDDEN", "REPORTED"]
     scopes = [
         F.col(c).isNull()
         for c in ["product_id", "product_feature_id", "product_category_id", "quantity_break", "order_value", "restaurant_id", "membership_id", "voucher_id", "vendor_id"]
     ]
     no_scope = scopes[0]
-    for s in scopes[1:]:
-        no_scope = no_scope & s
+    for sc in scopes[1:]:
+        no_scope = no_scope & sc
     parts = [
         _violations(fo, "food_order", "order_type", ~F.col("order_type").isin(1, 2)),
         _violations(oi, "order_item", "quantity", F.col("quantity") <= 0),
@@ -392,30 +391,41 @@ def validate_tables(t: Tables) -> DataFrame:
         _violations(pc, "price_component", "value_xor", F.col("amount").isNull() == F.col("percentage").isNull()),
         _violations(pc, "price_component", "no_scope", no_scope),
         _violations(pc, "price_component", "dates", F.col("thru_date") <= F.col("from_date")),
-        _violations(subs, "monthly_subscription", "dates", F.col("thru_date") <= F.col("from_date")),
+        _violations(t.monthly_subscription, "monthly_subscription", "dates", F.col("thru_date") <= F.col("from_date")),
         _violations(t.voucher, "voucher", "usage_limit", F.col("usage_limit") <= 0),
         _violations(pay, "payment", "amount", F.col("amount") < 0),
     ]
+    return _union(parts)
+
+
+@table_query
+def check_unique(t: Tables) -> DataFrame:
+    """Duplicate keys: repeated usernames, two payments invoicing one order, two feedback
+    rows on one (order, item) with NULL equal to NULL; every row of a group is listed."""
+    pay = distinct_payments(t)
+    fb = distinct_feedback(t)
     dup_user = t.members.groupBy("username").agg(F.count("*").alias("n")).filter("n > 1")
-    parts.append(
-        t.members.join(dup_user, "username", "left_semi").select(
-            F.lit("members").alias("table_name"), F.lit("dup_username").alias("rule"), F.col("id").alias("row_id")
-        )
+    users = t.members.join(dup_user, "username", "left_semi").select(
+        F.lit("members").alias("table_name"), F.lit("dup_username").alias("rule"), F.col("id").alias("row_id")
     )
     inv_orders = pay.filter(F.col("invoice.order_id").isNotNull()).select("id", F.col("invoice.order_id").alias("oid"))
     dup_inv = inv_orders.groupBy("oid").agg(F.count("*").alias("n")).filter("n > 1")
-    parts.append(
-        inv_orders.join(dup_inv, "oid", "left_semi").select(
-            F.lit("payment").alias("table_name"), F.lit("dup_invoice").alias("rule"), F.col("id").alias("row_id")
-        )
+    invs = inv_orders.join(dup_inv, "oid", "left_semi").select(
+        F.lit("payment").alias("table_name"), F.lit("dup_invoice").alias("rule"), F.col("id").alias("row_id")
     )
     fb_keys = fb.select("id", F.col("order_id").alias("o"), F.col("order_item_id").alias("i"))
     dup_fb = fb_keys.groupBy("o", "i").agg(F.count("*").alias("n")).filter("n > 1")
-    parts.append(
-        fb_keys.join(dup_fb, fb_keys["o"].eqNullSafe(dup_fb["o"]) & fb_keys["i"].eqNullSafe(dup_fb["i"]), "left_semi").select(
-            F.lit("feedback").alias("table_name"), F.lit("dup_feedback").alias("rule"), F.col("id").alias("row_id")
-        )
+    fbs = fb_keys.join(dup_fb, fb_keys["o"].eqNullSafe(dup_fb["o"]) & fb_keys["i"].eqNullSafe(dup_fb["i"]), "left_semi").select(
+        F.lit("feedback").alias("table_name"), F.lit("dup_feedback").alias("rule"), F.col("id").alias("row_id")
     )
+    return _union([users, invs, fbs])
+
+
+@table_query
+def check_references(t: Tables) -> DataFrame:
+    """Dangling references: orders of unknown members, lines of unknown orders or
+    products, subscriptions of unknown plans."""
+    oi = distinct_lines(t)
 
     def orphan(child: DataFrame, table: str, rule: str, fk: str, parent: DataFrame) -> DataFrame:
         keys = parent.select(F.col("id").alias("__pk"))
@@ -423,17 +433,28 @@ def validate_tables(t: Tables) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id").alias("row_id")
         )
 
-    parts += [
-        orphan(fo, "food_order", "orphan_member", "member_id", t.members),
-        orphan(oi, "order_item", "orphan_order", "order_id", fo),
-        orphan(oi, "order_item", "orphan_product", "product_id", t.product),
-        orphan(subs, "monthly_subscription", "orphan_plan", "membership_id", t.membership),
-    ]
+    return _union(
+        [
+            orphan(t.food_order, "food_order", "orphan_member", "member_id", t.members),
+            orphan(oi, "order_item", "orphan_order", "order_id", t.food_order),
+            orphan(oi, "order_item", "orphan_product", "product_id", t.product),
+            orphan(t.monthly_subscription, "monthly_subscription", "orphan_plan", "membership_id", t.membership),
+        ]
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out
+
 
+@table_query
+def validate_tables(t: Tables) -> DataFrame:
+    """Every row-local rule break, duplicate key and dangling reference, one row per
+    (table, rule, offending row id); a rule on a NULL value passes unless it says NULL."""
+    return _union([check_rows(t), check_unique(t), check_references(t)]).distinct()
 
 def _band_rows(t: Tables) -> DataFrame:
     pc = t.price_component

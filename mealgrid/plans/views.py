@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mealgrid.functions.members import member_locations
-from mealgrid.functions.money import zero_money, MONEY, exact_avg, money
+from mealgrid.functions.money import MONEY, exact_avg, money, zero_money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, order_invoice_totals
 from mealgrid.sources.tables import Tables, table_query
 

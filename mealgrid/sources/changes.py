@@ -56,3 +56,35 @@ def write_merged(result: DataFrame, path: str) -> DataFrame:
     """Write the merged table (without the change column) and return counts per change."""
     result.drop("change").write.mode("overwrite").parquet(path)
     return result.groupBy("change").agg(F.count("*").alias("rows"))
+
+
+def append_rows(target: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """``target`` plus ``rows``; columns the rows omit take ``defaults`` or NULL."""
+    defaults = defaults or {}
+    filled = rows.select(
+        *[
+            F.col(c) if c in rows.columns else F.lit(defaults.get(c)).cast(target.schema[c].dataType).alias(c)
+            for c in target.columns
+        ]
+    )
+    return target.unionByName(filled)
+
+
+def apply_updates(target: DataFrame, changes: DataFrame, key: str = "id", order: str | None = None) -> DataFrame:
+    """``target`` with the columns named in ``changes`` replaced for matching keys; with
+    ``order``, the latest change per key (by that column) wins."""
+    cols = [c for c in changes.columns if c not in (key, order)]
+    if order is not None:
+        changes = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__c")).select(
+            key, *[F.col(f"__c.{c}").alias(c) for c in cols]
+        )
+    upd = changes.select(key, *[F.col(c).alias(f"__new_{c}") for c in cols], F.lit(True).alias("__hit"))
+    joined = target.join(upd, key, "left")
+    return joined.select(
+        *[F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in target.columns]
+    )
+
+
+def apply_deletes(target: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """``target`` without the rows whose key is in ``keys``."""
+    return target.join(keys.select(key).distinct(), key, "left_anti")

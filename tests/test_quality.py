@@ -112,3 +112,16 @@ def test_dispatch_checks_apply_in_order(spark):
     )
     got = {r["request_id"]: r["code"] for r in bulk.dispatch_orders(t, req).collect()}
     assert got == {1: None, 2: -20002, 3: -20004, 4: -20001, 5: None, 6: -20003}
+
+
+def test_change_sets_append_update_and_delete(spark):
+    from mealgrid.sources.changes import append_rows, apply_deletes, apply_updates
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id bigint, name string, qty int")
+    added = append_rows(target, spark.createDataFrame([(3, "c")], "id bigint, name string"), {"qty": 0})
+    assert sorted(map(tuple, added.collect())) == [(1, "a", 10), (2, "b", 20), (3, "c", 0)]
+    changes = spark.createDataFrame([(1, "x", 1), (1, "y", 2)], "id bigint, name string, seq int")
+    updated = apply_updates(added, changes, order="seq")
+    assert sorted(map(tuple, updated.collect())) == [(1, "y", 10), (2, "b", 20), (3, "c", 0)]
+    left = apply_deletes(updated, spark.createDataFrame([(2,)], "id bigint"))
+    assert sorted(r["id"] for r in left.collect()) == [1, 3]
