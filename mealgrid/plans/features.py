@@ -15,14 +15,10 @@ def _filter_restaurant(df: DataFrame, restaurant_id: int | None) -> DataFrame:
     return df if restaurant_id is None else df.filter(F.col("restaurant_id") == restaurant_id)
 
 
-def _selections(t: Tables, restaurant_id: int | None = None) -> DataFrame:
-    """Per restaurant: distinct owner's-product lines carrying at least one add-on."""
-    return (
-        _filter_restaurant(owner_lines(t), restaurant_id)
-        .filter("has_addons")
-        .groupBy("restaurant_id")
-        .agg(F.count_distinct("line_id").alias("selections"))
-    )
+def _selections(addons: DataFrame) -> DataFrame:
+    """Per restaurant: distinct owner's-product lines carrying at least one add-on (the
+    lines present among the add-on rows)."""
+    return addons.groupBy("restaurant_id").agg(F.count_distinct("line_id").alias("selections"))
 
 
 @table_query
@@ -91,9 +87,8 @@ def _group_type(name: str, code: str):
     return F.replace(F.col(name), F.concat(F.lit("_"), F.col(code)), F.lit(""))
 
 
-def _group_pairs(t: Tables, restaurant_id: int | None) -> DataFrame:
+def _group_pairs(t: Tables, addons: DataFrame) -> DataFrame:
     """Add-ons paired with every owner group (on any owner product) holding their feature."""
-    addons = _filter_restaurant(owner_addons(t), restaurant_id)
     groups = group_features(t).select(
         "owner_id",
         "feature_id",
@@ -112,13 +107,14 @@ def feature_group_popularity(t: Tables, restaurant_id: int | None = None) -> Dat
     other products, so sums here can exceed those of ``feature_popularity`` and shares
     can add up past 100%.
     """
-    agg = _group_pairs(t, restaurant_id).groupBy("restaurant_id", "group_type").agg(
+    addons = _filter_restaurant(owner_addons(t), restaurant_id)
+    agg = _group_pairs(t, addons).groupBy("restaurant_id", "group_type").agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("line_id").alias("lines"),
         F.sum("addon_quantity").alias("quantity"),
         F.sum("addon_value").alias("revenue"),
     )
-    return agg.join(_selections(t, restaurant_id), "restaurant_id", "left").select(
+    return agg.join(_selections(addons), "restaurant_id", "left").select(
         "restaurant_id",
         "group_type",
         F.col("products").cast("bigint"),
@@ -140,14 +136,14 @@ def feature_popularity(t: Tables, restaurant_id: int | None = None) -> DataFrame
     pairs = addons.join(own_groups, ["product_id", "feature_id"]).withColumn(
         "group_type", _group_type("group_name", "product_code")
     )
-    known = _group_pairs(t, restaurant_id).select("restaurant_id", "group_type").distinct()
+    known = _group_pairs(t, addons).select("restaurant_id", "group_type").distinct()
     pairs = pairs.join(known, ["restaurant_id", "group_type"], "left_semi")
     agg = pairs.groupBy("restaurant_id", "group_type", "feature_name").agg(
         F.count_distinct("line_id").alias("lines"),
         F.sum("addon_quantity").alias("quantity"),
         F.sum("addon_value").alias("revenue"),
     )
-    return agg.join(_selections(t, restaurant_id), "restaurant_id", "left").select(
+    return agg.join(_selections(addons), "restaurant_id", "left").select(
         "restaurant_id",
         "group_type",
         "feature_name",
