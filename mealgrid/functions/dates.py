@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,10 @@ def months_between_rounded(end: Column, start: Column) -> Column:
 
 def day_start(ts: Column) -> Column:
     return F.to_date(ts).cast("timestamp_ntz")
+
+
+def timestamp_value(value: dt.datetime | str) -> Column:
+    """A zone-less timestamp literal from a datetime or ISO text (a report's as-of time)."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value).cast("timestamp_ntz")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mealgrid.functions.money import MONEY, mean, money
+from mealgrid.functions.dates import timestamp_value
 from mealgrid.functions.orders import distinct_lines, line_value
-from mealgrid.plans.views import _ts, item_feedback, menu_entries
+from mealgrid.plans.views import item_feedback, menu_entries
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -148,7 +149,7 @@ def menu_price_snapshot(t: Tables, as_of: dt.datetime | str) -> DataFrame:
     """Per distinct (restaurant, product) menu pair at ``as_of``: the product's base price
     and whether it can be ordered (available open entry, restaurant open, product
     introduced, price set)."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     entries = menu_entries(t)
     pairs = entries.groupBy("restaurant_id", "product_id").agg(
         F.max(

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mealgrid.functions.codes import daily_codes
-from mealgrid.functions.dates import add_months_eom
+from mealgrid.functions.dates import add_months_eom, timestamp_value
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, distinct_payments, invoices
 from mealgrid.operators.ranking import bucketed_positions, bucketed_running_sum
-from mealgrid.plans.views import _ts, category_links, menu_entries
+from mealgrid.plans.views import category_links, menu_entries
 from mealgrid.sources.tables import Tables, table_query
 
 PRICE_RULE_CODE = -20300
@@ -61,7 +61,7 @@ def validate_redemptions(t: Tables, as_of: dt.datetime | str) -> DataFrame:
     already reach the limit, and otherwise fails 'validity' when out of period (a NULL
     end means ``as_of``).
     """
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     red = t.voucher.select(
         F.col("id").alias("voucher_id"), "usage_limit", "from_date", "thru_date", F.explode("grants").alias("g")
     ).filter(F.col("g.redeemed_invoice_id").isNotNull()).select(
@@ -192,7 +192,7 @@ def check_product_deletes(t: Tables, keys: DataFrame) -> DataFrame:
 def enforce_primary_category(t: Tables, as_of: dt.datetime | str) -> DataFrame:
     """Per product: reject more than one open primary category (-20020), or promote the
     earliest open link when none of the open links is primary."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     links = category_links(t).filter(F.col("thru_date").isNull() | (F.col("thru_date") > at))
     per = links.groupBy("product_id").agg(
         F.count_distinct(F.when(F.col("is_primary"), F.col("category_id"))).alias("primaries"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mealgrid.functions.dates import timestamp_value
 from mealgrid.functions.members import member_locations
 from mealgrid.functions.money import MONEY, exact_avg, money, zero_money
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, invoices, order_invoice_totals
@@ -18,12 +19,6 @@ from mealgrid.sources.tables import Tables, table_query
 
 
 
-def _ts(value: dt.datetime | str):
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
-
-
 @table_query
 def order_overview(t: Tables, username: str | None = None) -> DataFrame:
     """Per order (and invoice): customer, date and time text, paid status and type label.
@@ -115,7 +110,7 @@ def vouchers_valid_at(t: Tables, ts: dt.datetime | str) -> DataFrame:
 
     An open-ended voucher (NULL thru_date) is valid from its start onwards.
     """
-    at = _ts(ts)
+    at = timestamp_value(ts)
     return (
         _voucher_counts(t)
         .filter((F.col("from_date") <= at) & (F.col("thru_date").isNull() | (at <= F.col("thru_date"))))
@@ -129,7 +124,7 @@ PRICE_TYPE_NAMES = {1: "BASE", 2: "DISCOUNT", 3: "SURCHARGE"}
 @table_query
 def price_preview(t: Tables, as_of: dt.datetime | str, price_type: int | None = None) -> DataFrame:
     """Per price rule: type name, status at ``as_of``, seconds left, scope and value text."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     rules = t.price_component
     if price_type is not None:
         rules = rules.filter(F.col("price_type") == price_type)
@@ -255,7 +250,7 @@ def category_links(t: Tables) -> DataFrame:
 
 def open_links(t: Tables, as_of) -> DataFrame:
     """Category links with a NULL thru_date or one after ``as_of``; from_date is ignored."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     return category_links(t).filter(F.col("thru_date").isNull() | (F.col("thru_date") > at))
 
 
@@ -334,7 +329,7 @@ def product_feedback(t: Tables) -> DataFrame:
 @table_query
 def membership_status(t: Tables, as_of: dt.datetime | str) -> DataFrame:
     """Per member who ever subscribed: latest expiry, 'Expired' if before ``as_of``."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     latest = t.monthly_subscription.groupBy("member_id").agg(F.max("thru_date").alias("latest_expiry"))
     names = t.members.select(F.col("id").alias("member_id"), "username")
     return latest.join(names, "member_id", "left").select(
@@ -348,7 +343,7 @@ def membership_status(t: Tables, as_of: dt.datetime | str) -> DataFrame:
 @table_query
 def upcoming_expirations(t: Tables, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
     """Subscription periods ending within [as_of, as_of + days], with username and email."""
-    at = _ts(as_of)
+    at = timestamp_value(as_of)
     end = at + F.make_dt_interval(F.lit(days))
     subs = t.monthly_subscription.filter((F.col("thru_date") >= at) & (F.col("thru_date") <= end))
     members = t.members.select(F.col("id").alias("member_id"), "username", "email")
@@ -394,7 +389,7 @@ def orderable_menu(t: Tables, at: dt.datetime | str, restaurant_id: int | None =
 
     Availability and menu dates are ignored; products without features drop out.
     """
-    when = _ts(at)
+    when = timestamp_value(at)
     menu = menu_entries(t).select("restaurant_id", "product_id").distinct()
     if restaurant_id is not None:
         menu = menu.filter(F.col("restaurant_id") == restaurant_id)
