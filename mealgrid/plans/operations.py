@@ -82,6 +82,29 @@ def stale_price_lines(t: Tables) -> DataFrame:
     )
 
 
+@table_query
+def customer_retention(t: Tables) -> DataFrame:
+    """Per restaurant and order month: ordering customers, those ordering there for the
+    first time, returning ones, and those with two or more orders that month.
+
+    Orders are reduced to (restaurant, member, month) first; the first month per
+    (restaurant, member) joins back on both keys, so a hot restaurant spreads over its
+    members."""
+    per = t.food_order.groupBy(
+        "restaurant_id", "member_id", F.date_trunc("month", "ordered_at").cast("timestamp_ntz").alias("month_start")
+    ).agg(F.count("*").alias("orders"))
+    first = per.groupBy("restaurant_id", "member_id").agg(F.min("month_start").alias("first_month"))
+    j = per.join(first, ["restaurant_id", "member_id"])
+    return j.groupBy(
+        "restaurant_id", F.year("month_start").cast("int").alias("year"), F.month("month_start").cast("int").alias("month")
+    ).agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("month_start") == F.col("first_month")).alias("new_customers"),
+        F.count_if(F.col("month_start") > F.col("first_month")).alias("returning_customers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_customers"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
 
 ORDERS_OUTSIDE_HOURS_SQL = """
@@ -121,3 +144,13 @@ SELECT o.restaurant_id, year(b."at")::INT AS year, month(b."at")::INT AS month,
 FROM li JOIN base b ON b.order_item_id = li.id AND b.status = 'priced' JOIN food_order o ON o.id = li.order_id
 GROUP BY 1, 2, 3
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH per AS (SELECT restaurant_id, member_id, date_trunc('month', ordered_at) AS m, count(*) AS n FROM food_order GROUP BY 1, 2, 3),
+f AS (SELECT restaurant_id, member_id, min(m) AS fm FROM per GROUP BY 1, 2)
+SELECT per.restaurant_id, year(per.m)::INT AS year, month(per.m)::INT AS month, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE per.m = f.fm)::BIGINT AS new_customers,
+       count(*) FILTER (WHERE per.m > f.fm)::BIGINT AS returning_customers,
+       count(*) FILTER (WHERE per.n >= 2)::BIGINT AS repeat_customers
+FROM per JOIN f USING (restaurant_id, member_id) GROUP BY 1, 2, 3
+"""
