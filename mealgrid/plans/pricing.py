@@ -617,9 +617,15 @@ def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_c
         F.col("product_feature_id").asc_nulls_first(),
     ]
     per_member = Window.partitionBy("member_id", "voucher_id").orderBy(*order)
-    eligible = best.withColumn("member_rank", F.row_number().over(per_member)).filter(
-        F.col("member_rank") <= F.col("holdings")
-    )
+    # A member's targets of one voucher are numbered per (phase, day) bucket, so a member
+    # with a very large share of all orders is not ranked in a single task.
+    eligible = bucketed_positions(
+        best,
+        ["member_id", "voucher_id"],
+        [F.col("phase"), F.to_date("at")],
+        [F.col("at"), order[2], order[3]],
+        name="member_rank",
+    ).filter(F.col("member_rank") <= F.col("holdings"))
     eligible = eligible.join(_voucher_remaining(t), "voucher_id", "left")
     unlimited = eligible.filter(F.col("remaining").isNull())
     limited = bucketed_positions(
@@ -630,6 +636,7 @@ def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_c
         name="voucher_rank",
     ).filter(F.col("voucher_rank") <= F.col("remaining")).drop("voucher_rank")
     won = unlimited.unionByName(limited)
+    # At most ``holdings`` (a member's unredeemed grants) rows remain per key here.
     won = won.withColumn("grant_rank", F.row_number().over(per_member))
     free = (
         t.voucher.select(F.col("id").alias("voucher_id"), F.explode("grants").alias("g"))
