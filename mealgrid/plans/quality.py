@@ -359,9 +359,12 @@ def upsert_feedback(t: Tables, changes: DataFrame) -> DataFrame:
     )
 
 
-def _violations(df: DataFrame, table: str, rule: str, cond: Column, id_col: str = "id") -> DataFrame:
-    return df.filter(F.coalesce(cond, F.lit(False))).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(id_col).alias("row_id")
+def _broken_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]], id_col: str = "id") -> DataFrame:
+    """One pass over a table: each row emits the names of the rules it breaks (a rule
+    whose condition is NULL passes)."""
+    names = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules]))
+    return df.select(F.col(id_col).alias("row_id"), F.explode(names).alias("rule")).select(
+        F.lit(table).alias("table_name"), "rule", "row_id"
     )
 
 
@@ -369,31 +372,44 @@ def _violations(df: DataFrame, table: str, rule: str, cond: Column, id_col: str
 def check_rows(t: Tables) -> DataFrame:
     """Row-local rule breaks: order type, quantity, unit price, rating, status, amount XOR
     rate, rules without scope, end before start, usage limit, negative payment."""
-    fo = t.food_order
-    oi = distinct_lines(t)
-    pay = distinct_payments(t)
-    fb = distinct_feedback(t)
-    pc = t.price_component
     statuses = ["VISIBLE", "HIDDEN", "REPORTED"]
-    scopes = [
-        F.col(c).isNull()
-        for c in ["product_id", "product_feature_id", "product_category_id", "quantity_break", "order_value", "restaurant_id", "membership_id", "voucher_id", "vendor_id"]
+    scope_cols = [
+        "product_id", "product_feature_id", "product_category_id", "quantity_break", "order_value",
+        "restaurant_id", "membership_id", "voucher_id", "vendor_id",
     ]
-    no_scope = scopes[0]
-    for sc in scopes[1:]:
-        no_scope = no_scope & sc
+    no_scope = F.lit(True)
+    for c in scope_cols:
+        no_scope = no_scope & F.col(c).isNull()
     parts = [
-        _violations(fo, "food_order", "order_type", ~F.col("order_type").isin(1, 2)),
-        _violations(oi, "order_item", "quantity", F.col("quantity") <= 0),
-        _violations(oi, "order_item", "unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
-        _violations(fb, "feedback", "rating", (F.col("rating") < 1) | (F.col("rating") > 10)),
-        _violations(fb, "feedback", "status", ~F.col("status").isin(*statuses)),
-        _violations(pc, "price_component", "value_xor", F.col("amount").isNull() == F.col("percentage").isNull()),
-        _violations(pc, "price_component", "no_scope", no_scope),
-        _violations(pc, "price_component", "dates", F.col("thru_date") <= F.col("from_date")),
-        _violations(t.monthly_subscription, "monthly_subscription", "dates", F.col("thru_date") <= F.col("from_date")),
-        _violations(t.voucher, "voucher", "usage_limit", F.col("usage_limit") <= 0),
-        _violations(pay, "payment", "amount", F.col("amount") < 0),
+        _broken_rules(t.food_order, "food_order", [("order_type", ~F.col("order_type").isin(1, 2))]),
+        _broken_rules(
+            distinct_lines(t),
+            "order_item",
+            [
+                ("quantity", F.col("quantity") <= 0),
+                ("unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
+            ],
+        ),
+        _broken_rules(
+            distinct_feedback(t),
+            "feedback",
+            [
+                ("rating", (F.col("rating") < 1) | (F.col("rating") > 10)),
+                ("status", ~F.col("status").isin(*statuses)),
+            ],
+        ),
+        _broken_rules(
+            t.price_component,
+            "price_component",
+            [
+                ("value_xor", F.col("amount").isNull() == F.col("percentage").isNull()),
+                ("no_scope", no_scope),
+                ("dates", F.col("thru_date") <= F.col("from_date")),
+            ],
+        ),
+        _broken_rules(t.monthly_subscription, "monthly_subscription", [("dates", F.col("thru_date") <= F.col("from_date"))]),
+        _broken_rules(t.voucher, "voucher", [("usage_limit", F.col("usage_limit") <= 0)]),
+        _broken_rules(distinct_payments(t), "payment", [("amount", F.col("amount") < 0)]),
     ]
     return _union(parts)
 
