@@ -44,16 +44,17 @@ def run_increments(
     name: str,
     to_increment: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
+    every: str = "1 minute",
 ):
-    """Run ``stream`` writing ``to_increment(batch)`` per micro-batch, idempotently."""
+    """Run ``stream`` writing ``to_increment(batch)`` per micro-batch, idempotently:
+    until the available input is done, or continuously with a trigger ``every``."""
     target = f"{out_dir}/{name}/increments"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         to_increment(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/{name}/checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from mealgrid.functions.money import mean
@@ -13,15 +14,14 @@ from mealgrid.streaming.common import read_increments, read_stream, run_incremen
 INCREMENT = "restaurant_id bigint, day date, feedback bigint, reported bigint, rating_sum bigint, rating_n bigint"
 
 
-def stream_feedback_digest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily feedback digest per restaurant from the feedback stream.
+def start_feedback_digest(
+    spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, every: str = "1 minute"
+) -> StreamingQuery:
+    """Start the feedback digest stream writing increments under ``out_dir``.
 
     Replayed feedback ids count once; feedback of unknown orders is absent; late
-    feedback is never dropped.  reported counts statuses that are 'REPORTED' after
-    trimming and upper-casing; the mean rating uses ratings within 1-10.  Increments
-    (counts and rating sums) fold exactly into means.
-    """
-    out = (out_dir or work_dir(spark, "feedback_digest")).rstrip("/")
+    feedback is never dropped.  Increments carry counts and rating sums, which fold
+    exactly into means."""
     use_rocksdb_state(spark)
     fb = read_stream(spark, source_dir, "feedback").dropDuplicates(["id"])
     orders = Tables.read(spark, source_dir).food_order.select(F.col("id").alias("order_id"), "restaurant_id")
@@ -39,21 +39,33 @@ def stream_feedback_digest(spark: SparkSession, source_dir: str, out_dir: str |
             )
         )
 
-    run_increments(fb, out, "feedback", increment).awaitTermination()
-    agg = read_increments(spark, out, "feedback", INCREMENT).groupBy("restaurant_id", "day").agg(
+    return run_increments(fb, out_dir.rstrip("/"), "feedback", increment, available_now, every)
+
+
+def read_feedback_digest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The digest so far: per (restaurant, day) counts, reported items (status trimmed and
+    upper-cased), and the mean of ratings within 1-10 rounded half up to cents."""
+    agg = read_increments(spark, out_dir.rstrip("/"), "feedback", INCREMENT).groupBy("restaurant_id", "day").agg(
         F.sum("feedback").alias("feedback"),
         F.sum("reported").alias("reported"),
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("rating_n").alias("rating_n"),
     )
-    table = agg.select(
+    return agg.select(
         "restaurant_id",
         "day",
         F.col("feedback").cast("bigint"),
         F.col("reported").cast("bigint"),
         mean(F.col("rating_sum"), F.col("rating_n")).alias("avg_rating"),
     )
-    table.write.mode("overwrite").parquet(f"{out}/digest_table")
+
+
+def stream_feedback_digest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Process all available feedback, then write and return the daily digest table.
+    Calling again with the same ``out_dir`` resumes from the recorded progress."""
+    out = (out_dir or work_dir(spark, "feedback_digest")).rstrip("/")
+    start_feedback_digest(spark, source_dir, out).awaitTermination()
+    read_feedback_digest(spark, out).write.mode("overwrite").parquet(f"{out}/digest_table")
     return spark.read.parquet(f"{out}/digest_table")
 
 

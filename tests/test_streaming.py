@@ -37,3 +37,18 @@ def test_hourly_revenue_and_digest_run_twice_to_the_same_table(spark, odd_dir):
     c = sorted(map(tuple, stream_feedback_digest(spark, odd_dir, out2).collect()))
     d = sorted(map(tuple, stream_feedback_digest(spark, odd_dir, out2).collect()))
     assert c == d and len(c) > 0
+
+
+def test_continuous_trigger_processes_the_same_input(spark, odd_dir):
+    from mealgrid.streaming.revenue import read_hourly_revenue, start_hourly_revenue
+
+    out = tempfile.mkdtemp(prefix="hourly-continuous-")
+    query = start_hourly_revenue(spark, odd_dir, out, available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    once = tempfile.mkdtemp(prefix="hourly-once-")
+    assert sorted(map(tuple, read_hourly_revenue(spark, out).collect())) == sorted(
+        map(tuple, stream_hourly_revenue(spark, odd_dir, once).collect())
+    )
