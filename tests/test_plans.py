@@ -54,3 +54,14 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001):
     )
     for build in (lambda x: pricing.order_totals(x), lambda x: views.city_orders(x), lambda x: payments.payment_ledger(x)):
         assert sorted(map(tuple, build(t).collect())) == sorted(map(tuple, build(scattered).collect()))
+
+
+def test_scans_read_only_the_needed_nested_fields(spark, sf001):
+    t = Tables.read(spark, sf001)
+    totals = _plan(pricing.order_totals(t))
+    assert "features:array<struct<quantity:int,unit_price:decimal(18,2)>>" in totals
+    assert "remarks" not in totals
+    cities = _plan(views.city_orders(t))
+    assert "addresses:array<struct<address_id:bigint,city:string,state:string>>" in cities
+    ledger = _plan(payments.payment_ledger(t, 2025, 3))
+    assert "invoice:struct<id:bigint>" in ledger
