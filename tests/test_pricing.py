@@ -175,3 +175,45 @@ def test_decimal_types_are_money(spark):
     types = dict(pricing.order_totals(t).dtypes)
     assert types["total"] == "decimal(18,2)"
     assert isinstance(pricing.order_totals(t).collect()[0]["total"], Decimal)
+
+
+def test_whole_cart_pricing_applies_rules_then_vouchers(spark):
+    # Made-up cart: 2 x product 10 at a base price of 10.00 (stored price ignored), an
+    # add-on feature 5 at 1.50, a 10% item discount, a 2.00 voucher on the product, and
+    # an order surcharge of 5% for orders from 10.00 up.
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 12:00:00", restaurant=4)],
+        order_item=[line(101, 1, 10, 2, "99.00", [(5, 1, "0.00")])],
+        price_component=[
+            _rule(1, 1, "2025-01-01 00:00:00", amount="10.00", product=10),
+            _rule(2, 1, "2025-01-01 00:00:00", amount="1.50", feature=5),
+            _rule(3, 2, "2025-01-01 00:00:00", pct="0.1000", product=10),
+            _rule(4, 2, "2025-01-01 00:00:00", amount="2.00", product=10, voucher=50),
+            _rule(5, 3, "2025-01-01 00:00:00", pct="0.0500", vband=(9, D("10.00"), None)),
+        ],
+        voucher=[(50, "V", "voucher", None, ts("2025-01-01 00:00:00"), None, 1, [(11, 7, None)])],
+    )
+    from mealgrid.plans import checkout
+
+    row = checkout.price_orders(t).collect()[0]
+    # Line: (2 x 10.00 + 1.50) = 21.50, -10% = 19.35, -2.00 voucher = 17.35; order +5% = 18.2175.
+    assert row["status"] == "priced"
+    assert row["items_value"] == D("20.00") and row["addons_value"] == D("1.50")
+    assert row["lines_subtotal"] == D("17.35")
+    assert row["subtotal"] == D("18.22") and row["payment_amount"] == D("18.22")
+    assert row["paid_at"] == ts("2025-03-01 12:00:00")
+    assert row["redeemed_grants"] == [11] and row["vouchers"] == [50]
+
+
+def test_cart_with_an_unpriced_line_is_not_paid(spark):
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 12:00:00")],
+        order_item=[line(101, 1, 10, 1, "5.00"), line(102, 1, 11, 1, "5.00")],
+        price_component=[_rule(1, 1, "2025-01-01 00:00:00", amount="5.00", product=10)],
+    )
+    from mealgrid.plans import checkout
+
+    row = checkout.price_orders(t).collect()[0]
+    assert row["status"] == "unpriced" and row["payment_amount"] is None and row["redeemed_grants"] is None

@@ -125,3 +125,23 @@ def test_change_sets_append_update_and_delete(spark):
     assert sorted(map(tuple, updated.collect())) == [(1, "y", 10), (2, "b", 20), (3, "c", 0)]
     left = apply_deletes(updated, spark.createDataFrame([(2,)], "id bigint"))
     assert sorted(r["id"] for r in left.collect()) == [1, 3]
+
+
+def test_classification_resolves_owner_category_names(spark):
+    from mealgrid.plans import catalogue
+
+    cats = [(900, "Drinks", None, None, ts("2024-01-01 00:00:00"), None, False)]
+    t = tables(
+        spark,
+        product=[
+            (1, "P1", "tea", "d", ts("2024-01-01 00:00:00"), None, 5, cats, []),
+            (2, "P2", "soup", "d", ts("2024-01-01 00:00:00"), None, 5, [], []),
+            (3, "P3", "cake", "d", ts("2024-01-01 00:00:00"), None, 6, [], []),
+        ],
+    )
+    mapping = spark.createDataFrame(
+        [(5, "P1", "Drinks"), (5, "P2", "Drinks"), (6, "P3", "Drinks")], "owner_id bigint, product_code string, category_name string"
+    )
+    got = sorted((r["product_id"], r["category_id"], r["is_primary"]) for r in catalogue.classify_products(t, mapping).collect())
+    # Owner 6 has no category named Drinks, so its product stays unclassified.
+    assert got == [(1, 900, True), (2, 900, True)]
