@@ -9,6 +9,7 @@ by their rank among the pieces of equal length.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -133,13 +134,16 @@ def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     return parts.agg(F.aggregate(ordered, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"))
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:
-    """Tokenize and pack ``docs``: a row per piece with a checksum of its ids and its place."""
+def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Tokenize and pack ``docs``: a row per piece with a checksum of its ids and its place.
+
+    The default tokenizer is word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer_path, capacity)
     pieces = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return pack(pieces, capacity)
 
 
-def training_sequences(spark: SparkSession, path: str, tokenizer_path: str) -> DataFrame:
+def training_sequences(spark: SparkSession, path: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
-    return packed_documents(spark.read.parquet(f"{path}/documents.parquet"), tokenizer_path)
+    return packed_documents(spark.read.parquet(f"{path}/documents.parquet"))

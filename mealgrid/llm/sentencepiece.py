@@ -14,6 +14,7 @@ their own and remembered.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -212,8 +213,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.select(*columns).mapInArrow(work, schema)
 
 
-def encoded_documents(spark: SparkSession, path: str, model_path: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text of every document."""
+def encoded_documents(spark: SparkSession, path: str, model_path: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document.
+
+    The default model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
     return decode(encode(docs, model_path).select("doc_id", "ids"), model_path).select(
         "doc_id",
