@@ -1,4 +1,4 @@
-"""Session settings suited to whole-table marketplace jobs.
+"""Session settings suited to whole-table jobs, and the folder for intermediate tables.
 
 ``configure`` applies the settings the jobs are designed around: adaptive query
 execution (runtime coalescing of small shuffle partitions and splitting of skewed
@@ -8,10 +8,10 @@ share of all orders), UTC session time and ANSI arithmetic.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import atexit
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +26,8 @@ SCALE_SETTINGS = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+_made: list[str] = []
+
 
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Apply the scale settings to a session builder."""
@@ -35,39 +37,47 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
+    """A new, unused folder path for intermediate data; Spark creates it on first write.
+
+    It lies under ``spark.checkpoint.dir``, or under the warehouse folder where that is
+    not set: both are places that the session's executors share.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/intermediate"
+    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def release() -> int:
+    """Delete the folders that ``work_dir`` has handed out in this process.
 
-    Streaming progress and lineage cuts live under ``spark.checkpoint.dir``, which a
-    cluster sets to shared storage.  Only a local-mode session without that setting
-    gets a folder on the local disk, and the setting is then recorded on the session.
+    Frames that still read from them can no longer be evaluated.  Runs by itself when
+    the process ends; a long-lived process calls it between jobs.  Returns how many
+    folders were deleted.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="mealgrid-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("/") or root.startswith("file:"):
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    # Shared file systems: a unique child path; Spark creates it on first write.
-    import uuid
-
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def materialize(df, name: str = "stage"):
-    """Cut a long lineage: write ``df`` as a Parquet table in a fresh folder under the
-    session's shared checkpoint folder and continue from the written copy.
+    spark, gone = SparkSession.getActiveSession(), 0
+    while spark is not None and _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        gone += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return gone
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    try:
+        release()
+    except Exception:  # the session's JVM may have ended before this process
+        _made.clear()
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut a long lineage: write ``df`` as a Parquet table in a new folder under the
+    session's shared folder and continue from the written copy.
 
     The frame is computed once (a reliable RDD checkpoint of an uncached frame would
     compute it twice), the copy survives executor loss, and later plans start from a
     scan instead of re-planning the whole lineage.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
