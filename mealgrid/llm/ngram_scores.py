@@ -36,7 +36,7 @@ FREQUENT = 1 << 22
 ADDED, PRIOR = 0.1, 20.0
 END = np.uint64(0xE4D0F7E87)
 #: Hashes that a task gathers before it counts them.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,8 @@ def train(docs: DataFrame, filter_bits: int = FILTER_BITS) -> tuple[Model, DataF
     dealt = _counted(docs, True).unionByName(counts).select("*", segment.alias("segment")).repartition("segment")
     summed = dealt.groupBy("segment", "hash").agg(F.sum("n").alias("n")).select("hash", "n")
     bits = np.zeros(1 << (filter_bits - 3), np.uint8)
-    for row in summed.mapInArrow(build, "segment bigint, bits binary").toLocalIterator():
+    segments = materialize(summed.mapInArrow(build, "segment bigint, bits binary"), "segments")
+    for row in segments.toLocalIterator():  # as many bytes as the filter has
         at = row.segment << (inner - 3)
         bits[at : at + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
     frequent = counts.filter(F.col("n") * FREQUENT > total).toArrow()
@@ -187,6 +188,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, exact double, known bigint, score double, rare array<bigint>"
     scored = docs.select("doc_id", "text", "held_out").mapInArrow(work, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    shared.destroy()
     rare = scored.select("row", F.explode("rare").alias("hash")).join(counts, "hash", "left")
     rare = rare.groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_exact"), F.count("n").alias("rare_known")

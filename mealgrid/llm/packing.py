@@ -10,6 +10,7 @@ by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -19,23 +20,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mealgrid.llm.text import Remembered
 from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 
-#: Words that a worker remembers at most.
-REMEMBERED = 700_000
+#: Words, and stems, that a worker surely remembers.
+REMEMBERED = 600_000
 #: Ranges over which the pieces of one length are numbered side by side.
 RANK_BUCKETS = 256
 
-_loaded: dict[int, tuple[Tokenizer, dict[str, bytes]]] = {}
+class WordTokens:
+    """Packed ids of single words.
+
+    Most words are an ASCII stem in either case with or without a full stop or comma behind
+    it.  The tokenizer takes letters and punctuation apart and puts letters in lower case, so
+    each stem is tokenized once.
+    """
+
+    def __init__(self, spec: bytes) -> None:
+        self.tokenizer = Tokenizer.from_str(spec.decode())
+        self.ends = {c: self.encode(c) for c in ".,"}
+        self.stems = Remembered(self.encode, REMEMBERED)
+        self.words = Remembered(self.of_word, REMEMBERED)
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def of_word(self, word: str) -> bytes:
+        end = self.ends.get(word[-1:], b"") if word[-2:-1].isalpha() else b""
+        stem = word[:-1] if end else word
+        return self.stems[stem.lower() if stem.isascii() and "<" not in stem else stem] + end
+
+
+_loaded: dict[int, WordTokens] = {}
 
 
-def _tokenizer(spec: bytes) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A worker's tokenizer and the words that it has met, kept between its tasks."""
+def _word_tokens(spec: bytes) -> WordTokens:
+    """A worker's tokenizer and words, kept between its tasks."""
     key = hash(spec)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = Tokenizer.from_str(spec.decode()), {}
+        _loaded[key] = WordTokens(spec)
     return _loaded[key]
 
 
@@ -53,15 +78,11 @@ def token_pieces(
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(spec.value)
+        known = _word_tokens(spec.value).words
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)[at : at + 256]]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = list(set().union(*texts).difference(known))
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
                 rows = []
                 for doc_id, words in zip(batch.column(0)[at : at + 256].to_pylist(), texts):
                     ids = b"".join(map(known.__getitem__, words)) + end

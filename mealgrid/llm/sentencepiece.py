@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,10 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from mealgrid.llm.text import Remembered
+
 SPACE = "▁"
-#: Words that a worker remembers at most.
-REMEMBERED = 500_000
+#: Words that a worker surely remembers.
+REMEMBERED = 400_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NEVER = float("inf")
+#: Rows that are encoded and handed on together.
+ROWS = 512
 
 
 class MergeModel:
@@ -45,7 +51,9 @@ class MergeModel:
         inner = [p for p in self.ids if SPACE in p[1:] and p.strip(SPACE)]
         if spec.model_type != 2 or not spec.byte_fallback or norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.add_dummy_prefix or "\n" in "".join(self.ids) or inner:
             raise ValueError("only BPE models with byte fallback, identity normalisation and pieces within words are handled")
-        self.pieces, self.scores = pieces, [p.score for p in proto.pieces]
+        self.pieces = pieces
+        self.size = [*map(len, pieces), 0]  # of no piece, -1: 0
+        self.order = {p: -proto.pieces[i].score for p, i in self.ids.items()}
         self.begin, self.end = pieces.index("<s>"), pieces.index("</s>")
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.surface = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces]
@@ -57,7 +65,7 @@ class MergeModel:
         self.silent = {i for i, p in enumerate(proto.pieces) if p.type == CONTROL}
         self.ends = ahocorasick.Automaton()  # over reversed pieces: a scan from the right meets starts
         for piece, i in self.ids.items():
-            self.ends.add_word(piece[::-1], (len(piece), i))
+            self.ends.add_word(piece[::-1], i)
         self.ends.make_automaton()
         self.compatible = lru_cache(1 << 20)(self._compatible)
         self.shorter = lru_cache(None)(self._shorter)
@@ -65,15 +73,15 @@ class MergeModel:
     def merge(self, text: str) -> list[str]:
         """Merge adjacent symbols by score, best first and then leftmost, as long as any can."""
         parts = list(text)
-        while True:
-            best, at = None, 0
-            for i in range(len(parts) - 1):
-                found = self.ids.get(parts[i] + parts[i + 1])
-                if found is not None and (best is None or self.scores[found] > best):
-                    best, at = self.scores[found], i
-            if best is None:
-                return parts
+        best = [self.order.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while best and (first := min(best)) < NEVER:
+            at = best.index(first)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del best[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(best):
+                    best[i] = self.order.get(parts[i] + parts[i + 1], NEVER)
+        return parts
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging gives these two pieces back; left -1: the right one alone."""
@@ -85,43 +93,47 @@ class MergeModel:
         text = self.pieces[piece]
         return next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), -1)
 
+    def packed(self, text: str) -> bytes:
+        return array("I", self.encode_word(text)).tobytes()
+
     def encode_word(self, text: str) -> list[int]:
         """Ids of a text that is encoded on its own."""
         if not text.strip(SPACE):  # the scores of these pieces tie, so their merges have no order that pairs reveal
             return [self.ids[p] for p in self.merge(text)]
-        longest = [-1] * (len(text) + 1)
-        sizes = [0] * len(text)
-        for end, (size, i) in self.ends.iter(text[::-1]):
-            at = len(text) - 1 - end
-            if size > sizes[at]:
-                longest[at], sizes[at] = i, size
+        size = len(text)
+        longest = [-1] * (size + 1)  # of the pieces that start at each position
+        for end, piece in self.ends.iter(text[::-1]):
+            at = size - 1 - end
+            if self.size[piece] > self.size[longest[at]]:
+                longest[at] = piece
         out, at = [], 0
-        while at < len(text):
-            if not sizes[at]:  # no piece has this character
+        while at < size:
+            if longest[at] < 0:  # no piece has this character
                 out += [self.bytes[b] for b in text[at].encode()]
                 at += 1
                 continue
-            stop = next((i for i in range(at, len(text)) if not sizes[i]), len(text))
-            out += self._backtrack(text, longest, at, stop)
+            stop = longest.index(-1, at)
+            out += self._backtrack(longest, at, stop)
             at = stop
         return out
 
-    def _backtrack(self, text: str, longest: list[int], start: int, stop: int) -> list[int]:
-        taken, at, failed, piece = [], start, 0, longest[start]
+    def _backtrack(self, longest: list[int], start: int, stop: int) -> list[int]:
+        """Pieces for the characters from start to stop, all of which some piece has."""
+        taken, last, at, failed, piece = [], -1, start, 0, longest[start]
         while at < stop:
-            last = taken[-1] if taken else -1
             while piece >= 0:
-                end = at + len(self.pieces[piece])
+                end = at + self.size[piece]
                 if end <= stop and not failed >> (end - start) & 1 and self.compatible(last, piece):
                     break
                 piece = self.shorter(piece)
             if piece >= 0:
                 taken.append(piece)
-                at, piece = end, longest[end]
+                at, last, piece = end, piece, longest[end]
             else:
                 failed |= 1 << (at - start)
-                at -= len(self.pieces[taken[-1]])
-                piece = self.shorter(taken.pop())
+                piece = taken.pop()
+                at -= self.size[piece]
+                last, piece = taken[-1] if taken else -1, self.shorter(piece)
         return taken
 
     def decode(self, ids: np.ndarray) -> str:
@@ -142,21 +154,6 @@ class MergeModel:
         return "".join(text)
 
 
-class _Words(dict):
-    """Packed ids of words, encoded when first asked for."""
-
-    def __init__(self, model: MergeModel) -> None:
-        super().__init__({"": b""})
-        self.model = model
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-            self[""] = b""
-        found = self[word] = np.array(self.model.encode_word(word), "<u4").tobytes()
-        return found
-
-
 def split_words(text: str) -> list[str]:
     """The parts of a text, with the space added in front, that are encoded on their own."""
     if not text:
@@ -167,33 +164,44 @@ def split_words(text: str) -> list[str]:
     return (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
 
 
-_loaded: dict[int, _Words] = {}
+_loaded: dict[int, tuple[MergeModel, Remembered]] = {}
 
 
-def _words(model: bytes) -> _Words:
-    """A worker's model, kept between its tasks."""
+def _model(model: bytes) -> tuple[MergeModel, Remembered]:
+    """A worker's model and the packed ids of words, kept between its tasks."""
     key = hash(model)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = _Words(MergeModel(model))
+        made = MergeModel(model)
+        _loaded[key] = made, Remembered(made.packed, REMEMBERED)
     return _loaded[key]
 
 
-def encode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Add ``ids``: the ids of each text with begin and end ids, as packed little-endian
-    unsigned 32-bit integers.  A null text counts as empty.  ``model_path`` is read here."""
+    unsigned 32-bit integers.  A null text counts as empty.  ``model_path`` is read here.
+
+    With ``decoded``, also add that column: the text that the ids give back, as ``decode``
+    does, but without handing the ids to another worker.
+    """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    columns = [c for c in docs.columns if c != "ids"]
+    added = ["ids", "decoded"][: 1 + decoded]
+    columns = [c for c in docs.columns if c not in added]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(model.value)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (words.model.begin, words.model.end))
-        for batch in batches:
-            packed = [begin + b"".join(map(words.__getitem__, split_words(t.as_py() or ""))) + end for t in batch["__text"]]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(packed, pa.binary())], [*columns, "ids"])
-
-    schema = StructType([*docs.select(*columns).schema, *StructType().add("ids", "binary")])
+        merges, words = _model(model.value)
+        begin, end = (np.array([i], "<u4").tobytes() for i in (merges.begin, merges.end))
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                batch = whole.slice(at, ROWS)
+                packed = [begin + b"".join(map(words.__getitem__, split_words(t.as_py() or ""))) + end for t in batch["__text"]]
+                made = [pa.array(packed, pa.binary())]
+                if decoded:
+                    made.append(pa.array([merges.decode(np.frombuffer(x, "<u4")) for x in packed], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *made], [*columns, *added])
+
+    schema = StructType([*docs.select(*columns).schema, *StructType().add("ids", "binary").add("decoded", "string")][: len(columns) + len(added)])
     return docs.select(*columns, F.col(text_col).alias("__text")).mapInArrow(work, schema)
 
 
@@ -204,9 +212,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model_ = _words(model.value).model
+        merges, _ = _model(model.value)
         for batch in batches:
-            texts = [model_.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch["ids"]]
+            texts = [merges.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(texts, pa.string())], [*columns, "decoded"])
 
     schema = StructType([*encoded.select(*columns).schema, *StructType().add("decoded", "string")])
@@ -219,7 +227,7 @@ def encoded_documents(spark: SparkSession, path: str, model_path: str | None = N
     The default model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, model_path).select("doc_id", "ids"), model_path).select(
+    return encode(docs, model_path, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

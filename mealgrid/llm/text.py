@@ -8,15 +8,39 @@ bytes instead of a Python call for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to this many bytes; a longer text is handled alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
+
+
+class Remembered(dict):
+    """Results of ``make`` for the keys asked for lately, at most twice ``size`` of them.
+
+    When ``size`` new ones have come together, those not asked for since the time before
+    are forgotten, so frequent keys stay.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], size: int) -> None:
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        self[key] = found
+        return found
+
+
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from mealgrid.llm.sentencepiece import MergeModel, _Words, decode, encode, split_words
+from mealgrid.llm.sentencepiece import MergeModel, decode, encode, split_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -24,8 +24,7 @@ def model():
 
 
 def ids_of(model, text):
-    words = _Words(model)
-    return np.frombuffer(b"".join(words[w] for w in split_words(text)), "<u4").tolist()
+    return [i for word in split_words(text) if word for i in model.encode_word(word)]
 
 
 def cases():
