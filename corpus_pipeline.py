@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.llm.exact_dedup import deduplicate
 from mealgrid.llm.packing import packed_documents
+from mealgrid.llm.quality_model import score, trained_on
 from mealgrid.llm.simhash import near_duplicates
 from mealgrid.llm.substring_dedup import remove_repeated_passages
 from mealgrid.session import materialize
@@ -19,6 +20,12 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents go that the classifier, trained on the labelled ones, scores below 0.7."""
+    model = trained_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return score(docs, model).filter("__score >= 0.7").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text stays, the one with the largest id."""
     return _keep(docs, deduplicate(docs).filter("kept"))
@@ -44,6 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality", drop_low_quality),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("substring dedup", cut_repeated_passages),

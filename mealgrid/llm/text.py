@@ -121,3 +121,12 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
             part = part[:-span] * np.uint64(pow(BASE, span, 2**64)) + part[span:]
             span *= 2
     return mix(out)
+
+
+def char_ngrams(data: np.ndarray, offsets: np.ndarray, spans: Spans, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` characters within a text, and where each text's begin."""
+    starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(starts[:-1], offsets)
+    count = np.maximum(np.diff(first) - n + 1, 0)
+    inside = np.repeat(first[:-1], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return spans.hash(starts[inside], starts[inside + n]), np.append(0, np.cumsum(count))
