@@ -118,7 +118,24 @@ def read_warc(data: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 def _write(records: DataFrame, path: str) -> None:
     """Write the binary column ``record``, each followed by a line feed, in gzip files."""
-    records.select(F.col("record").cast("string")).write.option("compression", "gzip").text(path)
+    writer = records.select(F.col("record").cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.option("compression", "gzip").text(path)
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of about a megabyte of binary values."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 200 + sum(len(v) for v in row.values() if isinstance(v, bytes))
+        if size > 1 << 20:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+RECORD = pa.schema([("record", pa.binary())])
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -134,21 +151,20 @@ def _spread(rows: DataFrame, size: str) -> DataFrame:
 def write_arc(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, html) as ARC files, every other one of version 2."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         version = None
         for batch in batches:
             for page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
-                html, rows = html or b"", []
+                html = html or b""
                 if version is None:
                     version = b"12"[len(html) % 2 :][:1]
-                    rows.append(version_block(version))
+                    yield {"record": version_block(version)}
                 head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n%s: %s\r\nContent-Length: %d\r\n\r\n"
                 content = head % (PAGE_HEADER, b"" if page_id is None else b"%d" % page_id, len(html)) + html
-                rows.append(arc_record(version, url or b"", b"20260101000000", b"text/html", content))
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
+                yield {"record": arc_record(version, url or b"", b"20260101000000", b"text/html", content)}
 
     rows = pages.select("page_id", F.col("url").cast("binary"), F.col("html").cast("binary"))
-    _write(rows.mapInArrow(work, "record binary"), path)
+    _write(rows.mapInArrow(lambda b: _batches(records(b), RECORD), "record binary"), path)
 
 
 def convert(spark: SparkSession, arc_path: str, warc_path: str, min_bytes: int = 0) -> None:
@@ -158,7 +174,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, min_bytes: int =
     number, or else identifier, is a response and the others revisit it.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[dict]:
         for batch in batches:
             for data in batch.column(0):
                 for fields, content in read_arc(gzip.decompress(data.as_py())):
@@ -167,25 +183,27 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, min_bytes: int =
                     row = {"id": record_id(fields, content), "page": int(page) if page else None, "digest": digest(payload), "size": len(payload)}
                     if whole:
                         row |= {"url": fields[b"URL"], "date": fields[b"Archive-date"], "head": head, "payload": payload}
-                    yield pa.RecordBatch.from_pylist([row])
+                    yield row
 
+    keys = [("id", pa.string()), ("page", pa.int64()), ("digest", pa.string()), ("size", pa.int64())]
     short = "id string, page bigint, digest string, size bigint"
     files = _files(spark, arc_path)
-    seen = materialize(files.mapInArrow(lambda b: parse(b, False), short), "payloads").filter(F.col("size") >= min_bytes)
+    seen = materialize(files.mapInArrow(lambda b: _batches(parse(b, False), pa.schema(keys)), short), "payloads").filter(F.col("size") >= min_bytes)
     groups = seen.groupBy("digest").agg(F.max(F.struct("page", "id")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = join_groups(seen, materialize(groups, "copied"), "digest", "n")
     revisits = copies.filter("NOT (id <=> first.id)").select("id", F.col("first.id").alias("refers_to")).distinct()
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for r in batch.to_pylist():
                 to = r["refers_to"]
                 block = r["head"] if to else r["head"] + r["payload"]
-                record = warc_record("revisit" if to else "response", r["id"], r["url"], r["date"], block, r["digest"], to)
-                yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], ["record"])
+                yield {"record": warc_record("revisit" if to else "response", r["id"], r["url"], r["date"], block, r["digest"], to)}
 
-    records = files.mapInArrow(lambda b: parse(b, True), short + ", url binary, date binary, head binary, payload binary")
-    _write(records.join(materialize(revisits, "revisits"), "id", "left").mapInArrow(build, "record binary"), warc_path)
+    full = pa.schema([*keys, *((name, pa.binary()) for name in ("url", "date", "head", "payload"))])
+    records = files.mapInArrow(lambda b: _batches(parse(b, True), full), short + ", url binary, date binary, head binary, payload binary")
+    joined = records.join(materialize(revisits, "revisits"), "id", "left")
+    _write(joined.mapInArrow(lambda b: _batches(build(b), RECORD), "record binary"), warc_path)
 
 
 def read_records(spark: SparkSession, warc_path: str) -> DataFrame:
