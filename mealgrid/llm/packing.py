@@ -25,7 +25,9 @@ from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 
 #: Words, and stems, that a worker surely remembers.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
+#: Small letters before this one are in normal form by themselves.
+LATIN = 0x180
 #: Ranges over which the pieces of one length are numbered side by side.
 RANK_BUCKETS = 256
 
@@ -39,15 +41,20 @@ class WordTokens:
 
     def __init__(self, spec: bytes) -> None:
         self.tokenizer = Tokenizer.from_str(spec.decode())
+        self.model = self.tokenizer.model
+        small = [c for c in map(chr, range(0x61, LATIN)) if c.isalpha() and c.islower()]
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in small}
         self.ends = {c: self.encode(c) for c in ".,"}
         self.stems = Remembered(self.encode, REMEMBERED)
         self.words = Remembered(self.of_word, REMEMBERED)
 
     def encode(self, text: str) -> bytes:
+        if text.isalpha() and text.islower() and max(text) < chr(LATIN):  # nothing to normalise or to split
+            return array("I", [t.id for t in self.model.tokenize(text.translate(self.letters))]).tobytes()
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def of_word(self, word: str) -> bytes:
-        end = self.ends.get(word[-1:], b"") if word[-2:-1].isalpha() else b""
+        end = self.ends.get(word[-1:], b"") if word[-2:-1].lower().isalpha() else b""
         stem = word[:-1] if end else word
         return self.stems[stem.lower() if stem.isascii() and "<" not in stem else stem] + end
 

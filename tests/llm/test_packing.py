@@ -7,12 +7,24 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from mealgrid.llm.packing import pack, plan_slots, sequences, token_pieces
+from mealgrid.llm.packing import WordTokens, pack, plan_slots, sequences, token_pieces
 from mealgrid.session import materialize
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_single_words_match_the_library():
+    tokenizer = Tokenizer.from_file(PATH)
+    with open(PATH, "rb") as f:
+        tokens = WordTokens(f.read())
+    rng = random.Random(3)
+    letters = [*map(chr, range(0x21, 0x250)), "e\u0301", "Σ", "日", "\u0301", *"etaoinéèüñß" * 20]
+    for _ in range(20_000):
+        word = "".join(rng.choices(letters, k=rng.randrange(1, 9))) + rng.choice(["", ".", ",", ".,"])
+        expected = tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.words[word], "<u4").tolist() == expected, word
+
+
 def plain_best_fit(lengths, capacity):
     """Sequences that best fit needs when it takes the pieces one by one, longest first."""
     rooms = []
