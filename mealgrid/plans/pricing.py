@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from mealgrid.functions.money import MONEY, WORK, money, zero_money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
-from mealgrid.operators.intervals import interval_join, replicated_join, valid_at
+from mealgrid.operators.intervals import interval_join
 from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 from mealgrid.sources.tables import Tables, table_query
@@ -229,8 +229,8 @@ def product_base_prices(t: Tables) -> DataFrame:
     )
 
 
-def _addons(t: Tables) -> DataFrame:
-    """One row per (line, add-on feature) of lines of existing orders, with context."""
+def addon_entries(t: Tables) -> DataFrame:
+    """One row per add-on entry of each line; a feature may be entered more than once."""
     lines = valued_lines(t).select(F.col("id").alias("order_item_id"), "order_id", "product_id", "features")
     return (
         lines.select("order_item_id", "order_id", "product_id", F.explode("features").alias("f"))
@@ -241,14 +241,19 @@ def _addons(t: Tables) -> DataFrame:
             F.col("f.product_feature_id").alias("product_feature_id"),
             F.col("f.quantity").alias("addon_quantity"),
         )
-        .dropDuplicates(["order_item_id", "product_feature_id"])
     )
 
 
+def _addons(t: Tables) -> DataFrame:
+    """The distinct (line, add-on feature, quantity) entries: a rule applies to an add-on
+    once, if the quantity of any of its entries fits the rule's band."""
+    return addon_entries(t).distinct()
+
+
 @table_query
 def feature_base_prices(t: Tables) -> DataFrame:
     """Per add-on entry: its feature's base price at order time, 0.00 without a rule."""
-    facts = _addons(t).join(_order_times(t), "order_id")
+    facts = _addons(t).dropDuplicates(["order_item_id", "product_feature_id"]).join(_order_times(t), "order_id")
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_feature=True))
     base = base.withColumnRenamed("r_feature", "product_feature_id")
     joined = interval_join(facts, base, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False)
@@ -313,40 +318,32 @@ def _adjustment_cols(*keys: str, vendor_type: bool = False) -> list[Column]:
     ]
 
 
-def _valid_col(at: str = "at") -> Column:
-    return valid_at(F.col(at), F.col("r_from"), F.col("r_thru"), True)
-
-
 def match_item_rules(t: Tables, facts: DataFrame) -> DataFrame:
     """Item-level rules matched to line facts (order_item_id, product_id, quantity, at,
     restaurant_id, plan); one row per (line, rule) with the rule's columns."""
     item_rules = rules(t).filter(
         F.col("r_type").isin(2, 3) & _null("r_feature", "r_category", "r_vendor", "r_voucher") & ~F.col("r_has_v")
     )
-    keyed = item_rules.filter(F.col("r_product").isNotNull()).withColumnRenamed("r_product", "product_id")
+    # Rules without a product share one key, which every line offers beside its product.
+    scoped = F.col("r_product").isNotNull() | _null("r_restaurant", "r_membership")
+    keyed = item_rules.filter(scoped).withColumn("__any", F.col("r_product").isNull()).withColumn("__product", F.coalesce("r_product", F.lit(0)))
+    offers = F.explode(F.array(*[F.struct(F.lit(x).alias("any"), v.alias("v")) for x, v in ((False, F.col("product_id")), (True, F.lit(0).cast("bigint")))]))
+    offered = facts.withColumn("__o", offers).withColumns({"__any": F.col("__o.any"), "__product": F.col("__o.v")}).drop("__o")
     residual = (
         _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("quantity"))
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
-    a = interval_join(facts, keyed, ["product_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
-    loose = item_rules.filter(_null("r_product", "r_restaurant", "r_membership"))
-    b = replicated_join(
-        facts,
-        loose,
-        _valid_col() & _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("quantity")),
-        salt_key="order_item_id",
-    )
-    cols = [*facts.columns, *[c for c in a.columns if c not in facts.columns]]
-    return a.select(*cols).unionByName(b.select(*cols))
+    return interval_join(
+        offered, keyed, ["__any", "__product"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
+    ).drop("__any", "__product")
 
 
 @table_query
 def item_adjustments(t: Tables) -> DataFrame:
     """Per line: one discount (1) or surcharge (2) for every matching item-level rule.
 
-    Product-scoped rules join on (product, month); the few product-less rules (which
-    cannot carry restaurant or plan scopes) go through a size-checked broadcast.
+    Rules join on (product, month), those without a product on a key of their own.
     """
     return match_item_rules(t, _line_context(t)).select(*_adjustment_cols("order_item_id"))
 
@@ -366,9 +363,10 @@ def match_feature_rules(t: Tables, facts: DataFrame) -> DataFrame:
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
-    return interval_join(
+    matched = interval_join(
         facts, feat_rules, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
     )
+    return matched.dropDuplicates(["order_item_id", "product_feature_id", "rule_id"])
 
 
 @table_query
@@ -385,11 +383,11 @@ def _order_facts(t: Tables) -> DataFrame:
 
 
 def _match_order_rules(facts: DataFrame, order_rules: DataFrame, value: Column) -> DataFrame:
-    """Order-level rules matched to order facts in one keyed join plus a checked rest.
+    """Order-level rules matched to order facts in one keyed join.
 
     A rule's first set scope among restaurant, vendor and plan becomes its join key
-    (kind, value); each order offers its three keys, so one equi-join covers all keyed
-    rules.  Rules with none of the three go through the size-checked replicated join.
+    (kind, value), and a rule with none of the three has the key ("any", 0).  Each order
+    offers its four keys, so one equi-join covers all rules.
     """
     residual = (
         _in_band("r_has_v", "r_vfrom", "r_vthru", value)
@@ -401,24 +399,23 @@ def _match_order_rules(facts: DataFrame, order_rules: DataFrame, value: Column)
         F.when(F.col("r_restaurant").isNotNull(), F.lit("restaurant"))
         .when(F.col("r_vendor").isNotNull(), F.lit("vendor"))
         .when(F.col("r_membership").isNotNull(), F.lit("plan"))
+        .otherwise(F.lit("any"))
     )
-    kval = F.coalesce(F.col("r_restaurant"), F.col("r_vendor"), F.col("r_membership"))
-    keyed = order_rules.withColumn("__kind", kind).withColumn("__kval", kval).filter(F.col("__kind").isNotNull())
+    kval = F.coalesce("r_restaurant", "r_vendor", "r_membership", F.lit(0).cast("bigint"))
+    keyed = order_rules.withColumn("__kind", kind).withColumn("__kval", kval)
     offers = F.explode(
         F.array(
             F.struct(F.lit("restaurant").alias("k"), F.col("restaurant_id").alias("v")),
             F.struct(F.lit("vendor").alias("k"), F.col("vendor_id").alias("v")),
             F.struct(F.lit("plan").alias("k"), F.col("plan").alias("v")),
+            F.struct(F.lit("any").alias("k"), F.lit(0).cast("bigint").alias("v")),
         )
     )
     offered = facts.withColumn("__o", offers).select(
         "*", F.col("__o.k").alias("__kind"), F.col("__o.v").alias("__kval")
     ).drop("__o").filter(F.col("__kval").isNotNull())
-    a = interval_join(offered, keyed, ["__kind", "__kval"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
-    rest = order_rules.filter(_null("r_restaurant", "r_vendor", "r_membership"))
-    b = replicated_join(facts, rest, _valid_col() & residual, salt_key="order_id")
-    cols = [*facts.columns, *order_rules.columns]
-    return a.select(*cols).unionByName(b.select(*cols))
+    matched = interval_join(offered, keyed, ["__kind", "__kval"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
+    return matched.select(*facts.columns, *order_rules.columns)
 
 
 def order_rules(t: Tables) -> DataFrame:
@@ -431,9 +428,7 @@ def order_rules(t: Tables) -> DataFrame:
 def order_adjustments(t: Tables) -> DataFrame:
     """Per order: one adjustment for every matching order-level rule, judged against the
     sum of its line subtotals: discount (1), vendor-scoped shipping (4) or surcharge (2)."""
-    # The order facts feed both the keyed and the wildcard match: write them once.
-    facts = materialize(_order_facts(t))
-    matched = _match_order_rules(facts, order_rules(t), F.col("lines_subtotal_work"))
+    matched = _match_order_rules(_order_facts(t), order_rules(t), F.col("lines_subtotal_work"))
     return matched.select(*_adjustment_cols("order_id", vendor_type=True))
 
 
@@ -499,9 +494,10 @@ def _feature_candidates(t: Tables, facts: DataFrame | None = None) -> DataFrame:
         & _null_or_eq("r_restaurant", F.col("restaurant_id"))
         & _null_or_eq("r_membership", F.col("plan"))
     )
-    return interval_join(
+    matched = interval_join(
         facts, ent, ["member_id", "product_feature_id"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
     )
+    return matched.dropDuplicates(["order_item_id", "product_feature_id", "rule_id"])
 
 
 @table_query

@@ -24,7 +24,8 @@ def merge_changes(
     ``updates`` hold the key and the new values of the columns they change (the latest
     row per key should already be chosen); ``deletes`` hold keys; ``appends`` hold new
     rows without keys.  Deletes win over updates.  Appended rows keep supplied ids or get
-    ids above the current maximum, numbered in ``append_order``.  Ids never change.
+    ids above the highest existing or supplied one, numbered in ``append_order``.  Ids never
+    change.
     """
     cols = target.columns
     changed = [c for c in updates.columns if c != key]
@@ -45,7 +46,8 @@ def merge_changes(
     else:
         supplied = None
         fresh = filled
-    numbered = assign_ids(fresh, target.select(key), append_order, buckets, name=key)
+    taken = target.select(key) if supplied is None else target.select(key).unionByName(supplied.select(key))
+    numbered = assign_ids(fresh, taken, append_order, buckets, name=key)
     new_rows = numbered.select(*cols, F.lit("inserted").alias("change"))
     if supplied is not None:
         new_rows = new_rows.unionByName(supplied.select(*cols, F.lit("inserted").alias("change")))

@@ -217,3 +217,52 @@ def test_cart_with_an_unpriced_line_is_not_paid(spark):
 
     row = checkout.price_orders(t).collect()[0]
     assert row["status"] == "unpriced" and row["payment_amount"] is None and row["redeemed_grants"] is None
+
+
+def test_unpriced_cart_leaves_its_voucher_to_a_later_order(spark):
+    # Made-up carts of one member with a single grant: the first cannot be priced.
+    start = "2025-01-01 00:00:00"
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 12:00:00"), order(2, 7, "2025-03-02 12:00:00")],
+        order_item=[line(101, 1, 10, 1, "5.00"), line(102, 1, 11, 1, "5.00"), line(201, 2, 10, 1, "5.00")],
+        price_component=[_rule(1, 1, start, amount="5.00", product=10), _rule(2, 2, start, amount="2.00", product=10, voucher=50)],
+        voucher=[(50, "V", "voucher", None, ts(start), None, 1, [(11, 7, None)])],
+    )
+    from mealgrid.plans import checkout
+
+    got = {r["order_id"]: r for r in checkout.price_orders(t).collect()}
+    assert got[1]["status"] == "unpriced" and got[1]["vouchers"] == []
+    assert got[2]["redeemed_grants"] == [11] and got[2]["payment_amount"] == D("3.00")
+
+
+def test_every_entry_of_a_repeated_addon_is_charged(spark):
+    start = "2025-01-01 00:00:00"
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 12:00:00")],
+        order_item=[line(101, 1, 10, 1, "5.00", [(5, 1, "0.00"), (5, 3, "0.00")])],
+        price_component=[
+            _rule(1, 1, start, amount="5.00", product=10),
+            _rule(2, 1, start, amount="1.50", feature=5),
+            _rule(3, 2, start, amount="1.00", feature=5),
+        ],
+    )
+    from mealgrid.plans import checkout
+
+    row = checkout.price_orders(t).collect()[0]
+    assert row["addons_value"] == D("6.00") and row["subtotal"] == D("10.00")
+    assert pricing.feature_adjustments(t).count() == 1
+
+
+def test_rules_without_a_scope_or_with_a_far_end_match(spark):
+    start = "2025-01-01 00:00:00"
+    far = _rule(3, 2, start, "9999-12-31 00:00:00", amount="1.00")
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 12:00:00"), order(2, 7, "2025-03-01 12:00:00")],
+        order_item=[line(101, 1, 10, 1, "5.00"), line(201, 2, 10, 1, "50.00")],
+        price_component=[_rule(1, 3, start, pct="0.0500", vband=(9, D("10.00"), None)), far],
+    )
+    assert {tuple(r) for r in pricing.order_adjustments(t).select("order_id", "rule_id").collect()} == {(1, 3), (2, 1), (2, 3)}
+    assert {tuple(r) for r in pricing.item_adjustments(t).select("order_item_id", "rule_id").collect()} == {(101, 3), (201, 3)}
