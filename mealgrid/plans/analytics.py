@@ -91,7 +91,7 @@ def write_order_facts(facts: DataFrame, path: str) -> None:
     (
         facts.withColumn("year", F.year("ordered_at"))
         .withColumn("month", F.month("ordered_at"))
-        .repartition("year", "month")
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(path)
