@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
-from mealgrid.operators.ids import assign_ids
+from mealgrid.operators.ids import assign_ids, id_range
 from mealgrid.operators.nested import append_children
 from mealgrid.plans import catalogue, quality
 from mealgrid.sources.tables import Tables
@@ -46,8 +46,9 @@ def subscription_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tu
         requests.select("request_id", "member_id", "payment_method_id", "requested_at"), "request_id"
     )
     order = [F.col("requested_at"), F.col("request_id"), F.col("month_index")]
-    with_sub = assign_ids(months, t.monthly_subscription.select("id"), order, [F.to_date("requested_at")], name="subscription_id")
-    with_pay = assign_ids(with_sub, t.payment.select("id"), order, [F.to_date("requested_at")], name="payment_id")
+    days = [F.to_date("requested_at"), id_range("request_id")]
+    with_sub = assign_ids(months, t.monthly_subscription.select("id"), order, days, name="subscription_id")
+    with_pay = assign_ids(with_sub, t.payment.select("id"), order, days, name="payment_id")
     subs = with_pay.select(
         F.col("subscription_id").alias("id"),
         "membership_id",
@@ -220,7 +221,7 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
         "created_by_id",
         *[F.col(c) if c in requests.columns else F.lit(None).cast("string").alias(c) for c in ("name", "description")],
     )
-    vouchers = assign_ids(req, t.voucher.select("id"), [F.col("request_id")], [F.lit(0)], name="voucher_id")
+    vouchers = assign_ids(req, t.voucher.select("id"), [F.col("request_id")], [id_range("request_id")], name="voucher_id")
     conds = outcomes.join(vouchers.select("request_id", "voucher_id", "created_by_id"), "request_id")
     existing = (
         t.price_component.filter(F.col("order_value").isNotNull())
@@ -232,13 +233,13 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
     ).distinct()
     fresh = wanted.join(existing, wanted["lo"].eqNullSafe(existing["lo"]) & wanted["hi"].eqNullSafe(existing["hi"]), "left_anti")
     band_ids = t.price_component.select(F.col("order_value.id").alias("id")).filter(F.col("id").isNotNull())
-    new_bands = assign_ids(fresh, band_ids, [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()], [F.lit(0)], name="band_id")
+    new_bands = assign_ids(fresh, band_ids, [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()], [id_range("lo")], name="band_id")
     bands = existing.unionByName(new_bands)
     with_band = conds.join(
         bands, conds["order_value_from"].eqNullSafe(bands["lo"]) & conds["order_value_thru"].eqNullSafe(bands["hi"]) & F.col("band_reused").isNotNull(), "left"
     )
     rules = assign_ids(
-        with_band, t.price_component.select("id"), [F.col("request_id"), F.col("condition_index")], [F.lit(0)], name="rule_id"
+        with_band, t.price_component.select("id"), [F.col("request_id"), F.col("condition_index")], [id_range("request_id")], name="rule_id"
     )
     pc = t.price_component
     rule_rows = rules.select(
@@ -275,8 +276,9 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
     return voucher_out, rule_rows.select(*pc.columns)
 
 
-def _new_feature_structs(rows: DataFrame, existing_ids: DataFrame, order: list) -> DataFrame:
-    return assign_ids(rows, existing_ids, order, [F.lit(0)], name="feature_id")
+def _new_feature_structs(rows: DataFrame, existing_ids: DataFrame, order: list[str]) -> DataFrame:
+    """Features numbered in the order of some columns, the first of which is an id."""
+    return assign_ids(rows, existing_ids, [F.col(c) for c in order], [id_range(order[0])], name="feature_id")
 
 
 def _feature_ids(t: Tables) -> DataFrame:
@@ -297,10 +299,10 @@ def import_product_rows(t: Tables, requests: DataFrame, features: DataFrame) ->
     (one row per created feature).  Product, group and feature ids continue above the
     current maxima."""
     prods = requests.join(features.select("request_id").distinct(), "request_id")
-    prods = assign_ids(prods, t.product.select("id"), [F.col("request_id")], [F.lit(0)], name="product_id")
+    prods = assign_ids(prods, t.product.select("id"), [F.col("request_id")], [id_range("request_id")], name="product_id")
     groups = features.select("request_id", "group_name", "min", "max").distinct()
-    groups = assign_ids(groups, _group_ids(t), [F.col("request_id"), F.col("group_name")], [F.lit(0)], name="group_id")
-    feats = _new_feature_structs(features, _feature_ids(t), [F.col("request_id"), F.col("group_name"), F.col("feature_name")])
+    groups = assign_ids(groups, _group_ids(t), [F.col("request_id"), F.col("group_name")], [id_range("request_id")], name="group_id")
+    feats = _new_feature_structs(features, _feature_ids(t), ["request_id", "group_name", "feature_name"])
     nested = (
         feats.join(groups, ["request_id", "group_name", "min", "max"])
         .groupBy("request_id", "group_id", "group_name", "min", "max")
@@ -332,7 +334,7 @@ def add_features_to_groups(t: Tables, outcomes: DataFrame) -> DataFrame:
     acc = outcomes.filter(F.col("outcome") == "accepted").select(
         F.col("request_id").alias("product_id"), "group_name", "feature_name", "feature_code"
     )
-    feats = _new_feature_structs(acc, _feature_ids(t), [F.col("product_id"), F.col("feature_name")])
+    feats = _new_feature_structs(acc, _feature_ids(t), ["product_id", "feature_name"])
     per = feats.groupBy("product_id", "group_name").agg(
         F.array_sort(F.collect_list(F.struct("feature_id", F.col("feature_name").alias("name"), F.col("feature_code").alias("code")))).alias("new")
     ).groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("group_name", "new"))).alias("__adds"))
@@ -352,9 +354,9 @@ def add_groups_to_products(t: Tables, features: DataFrame) -> DataFrame:
     """product with each add_feature_groups group (and its features) attached; group and
     feature ids continue above the maxima."""
     groups = features.select(F.col("request_id").alias("product_id"), "group_name", "min", "max").distinct()
-    groups = assign_ids(groups, _group_ids(t), [F.col("product_id"), F.col("group_name")], [F.lit(0)], name="group_id")
+    groups = assign_ids(groups, _group_ids(t), [F.col("product_id"), F.col("group_name")], [id_range("product_id")], name="group_id")
     feats = _new_feature_structs(
-        features.withColumnRenamed("request_id", "product_id"), _feature_ids(t), [F.col("product_id"), F.col("position")]
+        features.withColumnRenamed("request_id", "product_id"), _feature_ids(t), ["product_id", "position"]
     )
     element = t.product.schema["feature_groups"].dataType.elementType
     children = (

@@ -145,47 +145,33 @@ def classify_products(t: Tables, mapping: DataFrame) -> DataFrame:
 
 
 @table_query
-def propagate_category_ancestors(t: Tables, checkpoint_every: int = 8) -> DataFrame:
+def propagate_category_ancestors(t: Tables) -> DataFrame:
     """Add a non-primary link for every ancestor of each product's primary category.
 
     The parent of a category is the lowest parent_id stored on its entries.  Ancestors
-    are found level by level (one join per tree level, a loop over levels and not over
-    rows), carrying the path so that a cycle stops at the first repeated category;
-    lineage is cut at the session's checkpoint folder every few levels.  Links the
+    are found for each category, not for each product, level by level (one join per tree
+    level, a loop over levels and not over rows), carrying the path so that a cycle stops
+    at the first repeated category; each level is written once.  Links the
     product already has are skipped; depth is the smallest level reaching a category.
     """
     links = category_links(t)
     parents = links.groupBy("category_id").agg(F.min("parent_id").alias("parent_id")).filter(F.col("parent_id").isNotNull())
-    frontier = (
-        links.filter(F.col("is_primary"))
-        .select("product_id", F.col("category_id").alias("node"))
-        .distinct()
-        .select("product_id", "node", F.array("node").alias("path"), F.lit(0).alias("depth"))
-    )
+    primary = links.filter("is_primary").select("product_id", F.col("category_id").alias("start")).distinct()
+    frontier = primary.select("start", F.col("start").alias("node"), F.array("start").alias("path"), F.lit(0).alias("depth")).distinct()
     found = None
-    level = 0
-    spark = t.spark
+    parents = materialize(parents.withColumnRenamed("category_id", "node"), "parents")
     while True:
-        level += 1
-        step = (
-            frontier.join(parents.withColumnRenamed("category_id", "node"), "node")
-            .filter(~F.array_contains("path", F.col("parent_id")))
-            .select(
-                "product_id",
-                F.col("parent_id").alias("node"),
-                F.array_append("path", F.col("parent_id")).alias("path"),
-                F.lit(level).alias("depth"),
-            )
+        step = frontier.join(parents, "node").filter(~F.array_contains("path", F.col("parent_id")))
+        step = step.select(
+            "start", F.col("parent_id").alias("node"), F.array_append("path", F.col("parent_id")).alias("path"), (F.col("depth") + 1).alias("depth")
         )
-        if level % checkpoint_every == 0:
-            step = materialize(step, "ancestors")
-        if step.isEmpty():
+        frontier = materialize(step, "ancestors")
+        if frontier.isEmpty():
             break
-        found = step if found is None else found.unionByName(step)
-        frontier = step
-    schema = "product_id bigint, category_id bigint, depth int, is_primary boolean"
+        found = frontier if found is None else found.unionByName(frontier)
     if found is None:
-        return spark.createDataFrame([], schema)
+        return t.spark.createDataFrame([], "product_id bigint, category_id bigint, depth int, is_primary boolean")
+    found = primary.join(found.select("start", "node", "depth"), "start")
     existing = links.select("product_id", "category_id")
     return (
         found.groupBy("product_id", F.col("node").alias("category_id"))

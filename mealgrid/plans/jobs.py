@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.orders import invoices
-from mealgrid.operators.ids import assign_ids
+from mealgrid.operators.ids import assign_ids, id_range
 from mealgrid.plans import analytics, apply, bulk, catalogue, pricing, quality
 from mealgrid.session import work_dir
 from mealgrid.sources.changes import merge_changes
@@ -79,7 +79,7 @@ def upgrade_memberships(t: Tables, requests: DataFrame, out_dir: str | None = No
 
     def tables(done: DataFrame) -> dict[str, DataFrame]:
         paid = bulk.upgrade_payment_data(done).join(requests.select("request_id", "payment_method_id", F.col("requested_at").alias("paid_at")), "request_id")
-        paid = assign_ids(paid, t.payment.select("id"), [F.col("request_id")], [F.floor(F.col("request_id") / 10_000)])
+        paid = assign_ids(paid, t.payment.select("id"), [F.col("request_id")], [id_range("request_id")])
         coded = daily_codes(paid, "paid_at", "id", "REF", "yyyyMMdd", existing=t.payment.select("paid_at"))
         payments = coded.select(
             "id", "payment_method_id", "paid_at", F.col("code").alias("ref_no"), "amount", "payment_method_data",

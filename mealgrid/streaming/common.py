@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from mealgrid.sources.schemas import DDL
 
@@ -59,7 +58,8 @@ def run_increments(
 
 
 def read_increments(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/{name}/increments").drop("batch_id")
-    except AnalysisException:
+    """All increments written so far; no rows before the first one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}/increments")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path.toString()).drop("batch_id")
