@@ -119,7 +119,9 @@ def _compare(units: np.ndarray, fps: np.ndarray, distance: int) -> np.ndarray:
 def links(fps: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) between the distinct fingerprints of column fp, enough to connect all
     that are joined over steps of at most ``distance`` differing bits."""
-    copies = fps.select("fp", F.explode(_anchors(F.col("fp"), distance)).alias("anchor"))
+    # A fingerprint takes few bytes and has many copies, so they are made in many tasks.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = fps.repartition(tasks, "fp").select("fp", F.explode(_anchors(F.col("fp"), distance)).alias("anchor"))
     sizes = materialize(copies.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "anchors")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     units = (
