@@ -25,7 +25,7 @@ from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 
 #: Words, and stems, that a worker surely remembers.
-REMEMBERED = 350_000
+REMEMBERED = 200_000
 #: Small letters before this one are in normal form by themselves.
 LATIN = 0x180
 #: Ranges over which the pieces of one length are numbered side by side.
