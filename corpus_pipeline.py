@@ -15,9 +15,9 @@ from mealgrid.llm.substring_dedup import remove_repeated_passages
 from mealgrid.session import materialize
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``; each id once."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+def _keep(keyed: DataFrame, kept: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``keyed`` whose __key is in ``kept``; rows that repeat id and text once."""
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,13 +27,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text stays, the one with the largest id."""
-    return _keep(docs, deduplicate(docs).filter("kept"))
+    """One document of each text stays, the one with the largest id.
+
+    Null counts as an empty text.  A text whose documents all lack an id keeps one of them,
+    and documents that share an id but not a text are judged apart.
+    """
+    key = lambda digest: F.concat_ws(":", digest, "doc_id").alias("__key")
+    kept = deduplicate(docs).filter("kept").select(key("text_sha256"))
+    return _keep(docs.select("*", key(F.sha2(F.coalesce("text", F.lit("")), 256))), kept, docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies stays, the one with the smallest id."""
-    return _keep(docs, near_duplicates(docs, shingle=3, distance=3).filter("doc_id = component_id"))
+    """One document of each group of near copies stays, the one with the smallest id.
+
+    Documents without id come after all others, so one of them stays only where its whole
+    group has none.  Those that share an id are told apart by a hash of their text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("__key", key)
+    groups = near_duplicates(keyed, shingle=3, distance=3, id_col="__key")
+    return _keep(keyed, groups.filter("__key = component_id").select("__key"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
