@@ -7,7 +7,7 @@ maximum and derive from a total order on the data, so recomputation gives the sa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
@@ -123,17 +123,19 @@ def accepted_menu_items(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def add_ancestor_links(t: Tables) -> DataFrame:
-    """product with a non-primary category link appended for every missing ancestor of
-    its primary categories (names and parents taken from the existing entries)."""
-    new = catalogue.propagate_category_ancestors(t)
+def _category_attributes(t: Tables) -> DataFrame:
+    """Name and parent (lowest id) of each category, from all of its entries."""
     entries = t.product.select(F.explode("categories").alias("c")).select("c.*")
-    attrs = entries.groupBy("category_id").agg(
+    return entries.groupBy("category_id").agg(
         F.min("name").alias("name"),
         F.min_by(F.struct("parent_id", "parent_name"), F.col("parent_id")).alias("p"),
     )
+
+
+def _category_entries(t: Tables, links: DataFrame, primary: bool) -> DataFrame:
+    """(product_id, child): open category entries for ``links`` (product_id, category_id)."""
     since = t.product.select(F.col("id").alias("product_id"), F.col("introduction_date").alias("from_date"))
-    children = new.join(attrs, "category_id").join(since, "product_id").select(
+    return links.select("product_id", "category_id").join(_category_attributes(t), "category_id").join(since, "product_id").select(
         "product_id",
         F.struct(
             "category_id",
@@ -142,10 +144,77 @@ def add_ancestor_links(t: Tables) -> DataFrame:
             F.col("p.parent_name").alias("parent_name"),
             "from_date",
             F.lit(None).cast("timestamp_ntz").alias("thru_date"),
-            F.lit(False).alias("is_primary"),
+            F.lit(primary).alias("is_primary"),
         ).alias("child"),
     )
-    return append_children(t.product, "id", children, "product_id", "categories", "category_id")
+
+
+def add_ancestor_links(t: Tables) -> DataFrame:
+    """product with a non-primary category link appended for every missing ancestor of
+    its primary categories (names and parents taken from the existing entries)."""
+    new = _category_entries(t, catalogue.propagate_category_ancestors(t), primary=False)
+    return append_children(t.product, "id", new, "product_id", "categories", "category_id")
+
+
+def set_category_parents(t: Tables, parents: DataFrame) -> DataFrame:
+    """product whose category entries name the parents of ``parents`` (category_id,
+    owner_id, new_parent_id), as ``catalogue.link_category_parents`` gives them."""
+    names = _category_attributes(t).select(F.col("category_id").alias("new_parent_id"), F.col("name").alias("new_parent_name"))
+    links = t.product.select(F.col("id").alias("__id"), F.col("created_by_id").alias("owner_id"), F.explode("categories.category_id").alias("category_id"))
+    moved = (
+        links.join(parents.join(names, "new_parent_id", "left"), ["owner_id", "category_id"])
+        .groupBy("__id", "category_id")
+        .agg(F.min(F.struct("new_parent_id", "new_parent_name")).alias("p"))
+        .groupBy("__id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category_id", "p"))).alias("__moved"))
+    )
+
+    def entry(c: Column) -> Column:
+        new = F.try_element_at("__moved", c["category_id"])
+        return F.when(new.isNull(), c).otherwise(c.withField("parent_id", new["new_parent_id"]).withField("parent_name", new["new_parent_name"]))
+
+    joined = t.product.join(moved, F.col("id") == F.col("__id"), "left")
+    changed = F.when(F.col("__moved").isNull(), F.col("categories")).otherwise(F.transform("categories", entry))
+    return joined.withColumn("categories", changed).select(*t.product.columns)
+
+
+def add_template_groups(t: Tables, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """product with the template ``groups`` that it lacks, each holding the features that
+    ``links`` (product_id, group_name, feature_id) gives it; group ids continue above the
+    largest existing one."""
+    have = t.product.select(F.col("id").alias("product_id"), F.explode("feature_groups.name").alias("group_name"))
+    missing = groups.groupBy("product_id", "group_name").agg(F.min(F.struct("min", "max")).alias("m")).join(have, ["product_id", "group_name"], "left_anti")
+    numbered = assign_ids(missing, _group_ids(t), [F.col("product_id"), F.col("group_name")], [id_range("product_id")], name="group_id")
+    known = catalogue.owned_features(t).groupBy("feature_id").agg(F.min("name").alias("name"), F.min("code").alias("code"))
+    held = links.join(known, "feature_id").groupBy("product_id", "group_name").agg(
+        F.array_sort(F.collect_list(F.struct("feature_id", "name", "code"))).alias("features")
+    )
+    element = t.product.schema["feature_groups"].dataType.elementType
+    features = F.coalesce(F.col("features"), F.array().cast(element["features"].dataType))
+    children = numbered.join(held, ["product_id", "group_name"], "left").select(
+        "product_id", F.struct("group_id", F.col("group_name").alias("name"), "m.min", "m.max", features.alias("features")).cast(element).alias("child")
+    )
+    return append_children(t.product, "id", children, "product_id", "feature_groups", "group_id")
+
+
+def attach_groups(t: Tables, attachments: DataFrame) -> DataFrame:
+    """product with the existing groups of ``attachments`` (product_id, group_id) attached."""
+    groups = t.product.select(F.explode("feature_groups").alias("g")).groupBy(F.col("g.group_id").alias("group_id")).agg(F.max("g").alias("child"))
+    children = attachments.select("product_id", "group_id").distinct().join(groups, "group_id")
+    return append_children(t.product, "id", children, "product_id", "feature_groups", "group_id")
+
+
+def set_primary_categories(t: Tables, classes: DataFrame) -> DataFrame:
+    """product where the category of ``classes`` (product_id, category_id; the lowest of
+    several) is the only primary one; it is appended where the product lacks it."""
+    chosen = classes.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
+    entries = _category_entries(t, chosen, primary=True).select(F.col("product_id").alias("__id"), F.col("child").alias("__new"))
+    listed = F.coalesce(F.col("categories"), F.array())
+    is_new = lambda c: c["category_id"].eqNullSafe(F.col("__new.category_id"))
+    marked = F.transform(listed, lambda c: c.withField("is_primary", is_new(c)))
+    changed = F.when(F.exists(listed, is_new), marked).otherwise(F.concat(marked, F.array("__new")))
+    joined = t.product.join(entries, F.col("id") == F.col("__id"), "left")
+    return joined.withColumn("categories", F.when(F.col("__id").isNull(), F.col("categories")).otherwise(changed)).select(*t.product.columns)
 
 
 def recode_tables(t: Tables) -> dict[str, DataFrame]:
@@ -201,10 +270,14 @@ __all__ = [
     "add_ancestor_links",
     "add_feedback_images",
     "add_menu_entries",
+    "add_template_groups",
     "apply_dispatches",
     "apply_product_updates",
+    "attach_groups",
     "recode_tables",
     "rewrite_subscriptions",
+    "set_category_parents",
+    "set_primary_categories",
     "subscription_rows",
     "write_table",
 ]

@@ -77,13 +77,16 @@ def assign_features_to_groups(t: Tables, groups: DataFrame, patterns: DataFrame)
     ``patterns``: type, pattern, is_like - an exact name, or a LIKE pattern.
     A feature links to a group when the owners match, its name fits a pattern of the
     group's type (the text before the first '_') and its code starts with the first two
-    characters of the group's product code.  The pattern list is a short parameter list.
+    characters of the group's product code.  Only LIKE patterns are tried on each distinct
+    feature name; exact names are joined.
     """
     feats = owned_features(t)
-    typed = feats.join(
-        F.broadcast(patterns),
-        F.when(F.col("is_like"), F.expr("name LIKE pattern")).otherwise(F.col("name") == F.col("pattern")),
-    ).select("owner_id", "feature_id", "type", F.substring("code", 1, 2).alias("prefix")).distinct()
+    names = feats.select("name").distinct()
+    exact = patterns.filter(~F.col("is_like")).select("type", F.col("pattern").alias("name"))
+    like = names.join(patterns.filter("is_like"), F.expr("name LIKE pattern")).select("type", "name")
+    typed = feats.join(names.join(exact, "name").select("type", "name").unionByName(like).distinct(), "name").select(
+        "owner_id", "feature_id", "type", F.substring("code", 1, 2).alias("prefix")
+    ).distinct()
     codes = t.product.select(F.col("id").alias("product_id"), "code").dropDuplicates(["product_id"])
     g = groups.join(codes, "product_id").select(
         "product_id",
@@ -206,32 +209,6 @@ def derive_menus(t: Tables, mapping: DataFrame | None = None, default_group: int
     )
 
 
-def build_catalogue(
-    t: Tables,
-    parent_mapping: DataFrame,
-    templates: DataFrame,
-    patterns: DataFrame,
-    class_mapping: DataFrame,
-    menu_mapping: DataFrame | None = None,
-) -> DataFrame:
-    """Run the catalogue derivation end to end and report rows produced per step."""
-    groups = expand_group_templates(t, templates)
-    steps = {
-        "category_parents": link_category_parents(t, parent_mapping),
-        "feature_groups": groups,
-        "group_features": assign_features_to_groups(t, groups, patterns),
-        "group_attachments": attach_groups_to_products(t),
-        "classifications": classify_products(t, class_mapping),
-        "ancestor_links": propagate_category_ancestors(t),
-        "menu_entries": derive_menus(t, menu_mapping),
-    }
-    out = None
-    for name, df in steps.items():
-        part = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("step"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 # Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
 
 ATTACH_GROUPS_TO_PRODUCTS_SQL = """

@@ -22,7 +22,7 @@ from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.orders import invoices
 from mealgrid.operators.ids import assign_ids, id_range
 from mealgrid.plans import analytics, apply, bulk, catalogue, pricing, quality
-from mealgrid.session import work_dir
+from mealgrid.session import materialize, work_dir
 from mealgrid.sources.changes import merge_changes
 from mealgrid.sources.schemas import DDL
 from mealgrid.sources.tables import Tables, table_query
@@ -218,6 +218,45 @@ def derive_menus(t: Tables, mapping: DataFrame | None = None, out_dir: str | Non
     return _write(t, "menus", out_dir, catalogue.derive_menus(t, mapping), lambda done: {"restaurant": apply.add_menu_entries(t, done)})
 
 
+def build_catalogue(
+    t: Tables,
+    parent_mapping: DataFrame,
+    templates: DataFrame,
+    patterns: DataFrame,
+    class_mapping: DataFrame,
+    menu_mapping: DataFrame | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Build a catalogue from owner mappings, each step on the tables that the last one left.
+
+    Category parents come first, then template groups with their features, attachments of
+    groups to products, primary categories with all their ancestors, and menus.  Writes the
+    new ``product`` and ``restaurant`` tables.  Returns for each product its owner, code and
+    primary category and how many categories, groups and menus it is in.
+    """
+    out = (out_dir or work_dir(t.spark, "catalogue")).rstrip("/")
+
+    def then(product: DataFrame) -> Tables:
+        return t.with_frames(product=materialize(product, "product"))
+
+    t = then(apply.set_category_parents(t, catalogue.link_category_parents(t, parent_mapping)))
+    groups = catalogue.expand_group_templates(t, templates)
+    t = then(apply.add_template_groups(t, groups, catalogue.assign_features_to_groups(t, groups, patterns)))
+    t = then(apply.attach_groups(t, catalogue.attach_groups_to_products(t)))
+    t = then(apply.set_primary_categories(t, catalogue.classify_products(t, class_mapping)))
+    apply.add_ancestor_links(t).write.parquet(f"{out}/product")
+    t = after(t, out)
+    apply.add_menu_entries(t, catalogue.derive_menus(t, menu_mapping)).write.parquet(f"{out}/restaurant")
+    menus = after(t, out).restaurant.select("id", F.explode("menu.product_id").alias("product_id"))
+    listed = menus.groupBy("product_id").agg(F.count_distinct("id").alias("menus"))
+    primary = F.array_min(F.transform(F.filter("categories", lambda c: c["is_primary"]), lambda c: c["category_id"]))
+    size = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("bigint").alias(c)
+    products = t.product.select(
+        F.col("id").alias("product_id"), F.col("created_by_id").alias("owner_id"), "code", primary.alias("primary_category_id"), size("categories"), size("feature_groups")
+    )
+    return products.join(listed, "product_id", "left").withColumn("menus", F.coalesce("menus", F.lit(0)))
+
+
 @table_query
 def deduplicate_bands(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Point price rules at one band for each pair of bounds."""

@@ -112,3 +112,33 @@ def test_release_deletes_what_jobs_wrote(spark, monkeypatch):
     assert release() == 1
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     assert not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def test_catalogue_steps_build_on_one_another(spark):
+    # Made-up catalogue of owner 5: Drinks > Tea > Green, with Tea's parent not linked yet.
+    at = ts("2024-01-01 00:00:00")
+    cat = lambda i, name, parent=None: (i, name, parent, None, at, None, False)
+    sizes = [(70, "Old", 0, 1, [(1, "Small", "P1-S"), (2, "Extra milk", "P1-M"), (3, "Small", "X9-S")])]
+    t = tables(
+        spark,
+        product=[
+            (1, "P1", "all teas", "d", at, None, 5, [cat(10, "Drinks"), cat(11, "Tea", 99), cat(12, "Green", 11)], sizes),
+            (2, "P2", "sencha", "d", at, None, 5, [], []),
+            (3, "P3", "cake", "d", at, None, 6, [], []),
+        ],
+        restaurant=[(8, "R", "r", "d", at, None, 0, 1439, False, 5, None, [])],
+    )
+    parents = spark.createDataFrame([(11, "Drinks")], "category_id bigint, root_name string")
+    templates = spark.createDataFrame([(5, "Size", 1, 1)], "owner_id bigint, type string, min int, max int")
+    patterns = spark.createDataFrame([("Size", "Small", False), ("Size", "Extra%", True)], "type string, pattern string, is_like boolean")
+    classes = spark.createDataFrame([(5, "P2", "Tea"), (6, "P3", "Tea")], "owner_id bigint, product_code string, category_name string")
+    out = work_dir(spark, "catalogue")
+    got = {r["product_id"]: tuple(r)[1:] for r in jobs.build_catalogue(t, parents, templates, patterns, classes, out_dir=out).collect()}
+    assert got == {1: (5, "P1", None, 3, 2, 1), 2: (5, "P2", 11, 2, 1, 1), 3: (6, "P3", None, 0, 0, 0)}
+    then = jobs.after(t, out)
+    built = {r["id"]: r for r in then.product.collect()}
+    # The newly classified product gets the ancestor that its category has since the first step.
+    assert [(c["category_id"], c["parent_id"], c["is_primary"]) for c in built[2]["categories"]] == [(11, 10, True), (10, None, False)]
+    new = built[1]["feature_groups"][1]
+    assert (new["group_id"], new["name"], [f["feature_id"] for f in new["features"]]) == (71, "Size_P1", [1, 2])
+    assert [m["product_id"] for m in then.restaurant.first()["menu"]] == [1, 2]

@@ -145,22 +145,3 @@ def test_classification_resolves_owner_category_names(spark):
     got = sorted((r["product_id"], r["category_id"], r["is_primary"]) for r in catalogue.classify_products(t, mapping).collect())
     # Owner 6 has no category named Drinks, so its product stays unclassified.
     assert got == [(1, 900, True), (2, 900, True)]
-
-
-def test_catalogue_build_reports_each_step(spark, sf001):
-    from mealgrid.plans import catalogue
-    from mealgrid.sources.tables import Tables
-
-    t = Tables.read(spark, sf001)
-    owners = t.product.select(F.col("created_by_id").alias("owner_id")).distinct()
-    templates = owners.crossJoin(spark.createDataFrame([("Size", 1, 1)], "type string, min int, max int"))
-    patterns = spark.createDataFrame([("Size", "Small", False), ("Size", "Large", False)], "type string, pattern string, is_like boolean")
-    parents = catalogue.categories(t).filter(F.col("parent_id").isNotNull()).select("category_id", F.lit("Menu").alias("root_name"))
-    classes = spark.createDataFrame([], "owner_id bigint, product_code string, category_name string")
-    steps = {r["step"]: r["rows"] for r in catalogue.build_catalogue(t, parents, templates, patterns, classes).collect()}
-    assert steps["feature_groups"] == t.product.select("id").distinct().count()
-    assert steps["classifications"] == 0
-    assert steps["ancestor_links"] == catalogue.propagate_category_ancestors(t).count()
-    assert set(steps) == {
-        "category_parents", "feature_groups", "group_features", "group_attachments", "classifications", "ancestor_links", "menu_entries",
-    }
