@@ -3,11 +3,11 @@
 All words and word pairs of the training texts are counted in a shuffle.  Their counts are
 quantised to powers of two and put into a Bloom filter as one entry for each power reached,
 so a count is read by probing for the first power, the second and so on until one is missing.
-The filter is one bit array of a fixed size that every worker holds.
 
-A count's powers are relative to a unit of total / RESOLUTION tokens, one at least.  However
-large the corpus, the entries of an order are fewer than twice RESOLUTION, which bounds how
-full the filter can get; what is rarer than the unit is smoothed from single words.
+The filter grows with its entries, so that words and pairs seen once are held at any size of
+the corpus.  It is split by hash into segments, each with as many bits as its entries need, and
+segments are broadcast in parts of a bounded size.  A worker looks up the hashes of many texts
+together, part after part, with one part in memory.
 
 Beside the model's score stands an exact add-0.1 unigram score.  Words that make up more than
 1 / FREQUENT of all tokens, fewer than FREQUENT by arithmetic, are looked up in a broadcast
@@ -21,16 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm.text import LOWER, Spans, chunks, mix, window_hashes, words
 from mealgrid.session import materialize
 
-#: log2 of the filter's bits (64 MB), of the segments that are built apart, and of a block's bits.
-FILTER_BITS, SEGMENT_BITS, BLOCK_BITS = 29, 8, 9
-PROBES = 4
-RESOLUTION = 1 << 27
+#: log2 of the filter's bits that a worker holds at once (64 MB), and of a block's bits.
+FILTER_BITS, BLOCK_BITS = 29, 9
+#: Bits of the filter for each entry, and how many of them an entry sets.
+ENTRY_BITS, PROBES = 12, 4
+#: log2 of the fewest segments, and training tokens for each segment at most.
+SEGMENT_BITS, SEGMENT_TOKENS = 8, 1 << 20
 FREQUENT = 1 << 22
 #: Added to each count, and the weight of the unigram model against a history's count.
 ADDED, PRIOR = 0.1, 20.0
@@ -74,24 +77,68 @@ def _counted(docs: DataFrame, pairs: bool) -> DataFrame:
     return docs.select("text").mapInArrow(work, "hash bigint, n bigint")
 
 
-def _probes(hashes: np.ndarray, power: np.ndarray | int, filter_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Byte and bit of each probe: the segment comes from the hash alone, the block inside it
-    and the bits of the block from the hash and the power."""
-    inner = filter_bits - SEGMENT_BITS
+def _probes(hashes: np.ndarray, power: np.ndarray | int, blocks: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte and bit of each probe in a segment of so many blocks: the block and its bits come
+    from the hash and the power."""
     entry = mix(hashes + np.uint64(0x9E3779B97F4A7C15) * np.asarray(power, np.uint64))
-    block = (hashes >> np.uint64(64 - SEGMENT_BITS) << np.uint64(inner)) + (entry >> np.uint64(64 - inner + BLOCK_BITS) << np.uint64(BLOCK_BITS))
+    block = (entry >> np.uint64(32)) * np.asarray(blocks, np.uint64) >> np.uint64(32) << np.uint64(BLOCK_BITS)
     for i in range(PROBES):
         bit = block + (entry >> np.uint64(BLOCK_BITS * i) & np.uint64((1 << BLOCK_BITS) - 1))
         yield (bit >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bit & np.uint64(7)).astype(np.uint8)
 
 
+def _segment(table: pa.Table) -> pa.Table:
+    """The bits of one segment from its (segment, hash, n)."""
+    hashes, n = table["hash"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    powers = np.floor(np.log2(n)).astype(np.int64) + 1
+    blocks = -(-int(powers.sum()) * ENTRY_BITS >> BLOCK_BITS)
+    bits = np.zeros(blocks << (BLOCK_BITS - 3), np.uint8)
+    for power in range(1, int(powers.max()) + 1):
+        for byte, bit in _probes(hashes[powers >= power], power, blocks):
+            np.bitwise_or.at(bits, byte, bit)
+    return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+_held: dict[Broadcast, np.ndarray] = {}
+
+
+def _bits(part: Broadcast) -> np.ndarray:
+    """A part of the filter.  ``part.value`` would keep every part that a worker has read."""
+    if part not in _held:
+        _held.clear()
+        path = getattr(part, "_path", None)  # none where Spark has decrypted the value already
+        _held[part] = np.frombuffer(part.load_from_path(path) if path else part.value, np.uint8)
+    return _held[part]
+
+
+@dataclass
+class Filter:
+    """Where each segment lies (part or -1, first byte, blocks), and the parts."""
+
+    places: np.ndarray
+    parts: list[Broadcast]
+
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        """The middle of the range that each count was quantised to, 0 if it is not held."""
+        shift = np.uint64(65 - self.places.shape[1].bit_length())
+        part, first, blocks = self.places[:, (hashes >> shift).astype(np.int64)]
+        powers = np.zeros(len(hashes), np.int64)
+        for i in sorted(set(part.tolist()) - {-1}, key=lambda i: self.parts[i] not in _held):
+            bits, left = _bits(self.parts[i]), np.flatnonzero(part == i)
+            while len(left):
+                held = np.ones(len(left), bool)
+                for byte, bit in _probes(hashes[left], powers[left] + 1, blocks[left]):
+                    held &= (bits[first[left] + byte] & bit) > 0
+                left = left[held]
+                powers[left] += 1
+        return np.where(powers > 0, (3 * 2.0 ** (powers - 1) - 1) / 2, 0.0)
+
+
 @dataclass
 class Model:
-    """Everything a worker needs to score texts; at most 64 MB each for bits and words."""
+    """Everything that scores texts; at most 64 MB for the frequent words."""
 
-    bits: np.ndarray
-    filter_bits: int
-    unit: float
+    filter: Filter
     total: int
     vocabulary: int
     frequent: np.ndarray  # hashes, ascending
@@ -101,52 +148,43 @@ class Model:
     def denominator(self) -> float:
         return self.total + ADDED * (self.vocabulary + 1)
 
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        """The middle of the range that each count was quantised to, 0 if it is not held."""
-        powers, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-        while len(left):
-            held = np.ones(len(left), bool)
-            for byte, bit in _probes(hashes[left], powers[left] + 1, self.filter_bits):
-                held &= (self.bits[byte] & bit) > 0
-            left = left[held]
-            powers[left] += 1
-        return np.where(powers > 0, self.unit * (3 * 2.0 ** (powers - 1) - 1) / 2, 0.0)
+
+def _broadcast(segments: DataFrame, segment_bits: int, filter_bits: int) -> Filter:
+    """Broadcast (segment, bits) in parts of 2 ** ``filter_bits`` bits, or of one segment if
+    that is larger."""
+    places, parts = np.zeros((3, 1 << segment_bits), np.int64), []
+    places[0] = -1
+    part = bytearray()
+    share = lambda: parts.append(segments.sparkSession.sparkContext.broadcast(bytes(part)))
+    for row in segments.toLocalIterator():
+        if part and len(part) + len(row.bits) > 1 << (filter_bits - 3):
+            share()
+            part.clear()
+        places[:, row.segment] = len(parts), len(part), len(row.bits) >> (BLOCK_BITS - 3)
+        part += row.bits
+    if part:
+        share()
+    return Filter(places, parts)
 
 
 def train(docs: DataFrame, filter_bits: int = FILTER_BITS) -> tuple[Model, DataFrame]:
-    """Count all ``text`` of ``docs``; gives the model and the exact word counts (hash, n)."""
-    spark = docs.sparkSession
+    """Count all ``text`` of ``docs``; gives the model and the exact word counts (hash, n).
+
+    Workers hold 2 ** ``filter_bits`` bits of the filter at once.
+    """
     counts = materialize(_counted(docs, False).groupBy("hash").agg(F.sum("n").alias("n")), "word-counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unit, inner = max(1.0, total / RESOLUTION), filter_bits - SEGMENT_BITS
-    segment = F.shiftrightunsigned("hash", 64 - SEGMENT_BITS)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One bit array for each segment that the task meets."""
-        made: dict[int, np.ndarray] = {}
-        for batch in batches:
-            hashes, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            powers = np.where(n >= unit, np.floor(np.log2(np.maximum(n / unit, 1))) + 1, 0).astype(np.int64)
-            of = (hashes >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
-            for s in np.unique(of).tolist():
-                bits = made.setdefault(s, np.zeros(1 << (inner - 3), np.uint8))
-                for power in range(1, int(powers[of == s].max()) + 1):
-                    for byte, bit in _probes(hashes[(of == s) & (powers >= power)], power, filter_bits):
-                        np.bitwise_or.at(bits, byte - (s << (inner - 3)), bit)
-        yield pa.RecordBatch.from_arrays([pa.array(list(made), pa.int64()), pa.array([b.tobytes() for b in made.values()], pa.binary())], ["segment", "bits"])
+    segment_bits = max(SEGMENT_BITS, (total // SEGMENT_TOKENS).bit_length())
+    segment = F.shiftrightunsigned("hash", 64 - segment_bits)
 
     # Rows of a segment meet in one task, where equal hashes are summed without a second shuffle.
     dealt = _counted(docs, True).unionByName(counts).select("*", segment.alias("segment")).repartition("segment")
-    summed = dealt.groupBy("segment", "hash").agg(F.sum("n").alias("n")).select("hash", "n")
-    bits = np.zeros(1 << (filter_bits - 3), np.uint8)
-    segments = materialize(summed.mapInArrow(build, "segment bigint, bits binary"), "segments")
-    for row in segments.toLocalIterator():  # as many bytes as the filter has
-        at = row.segment << (inner - 3)
-        bits[at : at + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+    summed = dealt.groupBy("segment", "hash").agg(F.sum("n").alias("n"))
+    segments = materialize(summed.groupBy("segment").applyInArrow(_segment, "segment bigint, bits binary"), "segments")
     frequent = counts.filter(F.col("n") * FREQUENT > total).toArrow()
     hashes = frequent["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Model(bits, filter_bits, unit, total, vocabulary, hashes[order], frequent["n"].to_numpy()[order]), counts
+    return Model(_broadcast(segments, segment_bits, filter_bits), total, vocabulary, hashes[order], frequent["n"].to_numpy()[order]), counts
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
@@ -156,24 +194,25 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     train_tokens, base_score (add-0.1 unigram log10 probability) and score (log10
     probability by the bigram model).  A null text counts as empty and is scored as its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    quantised, denominator = model.filter, model.denominator
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        frequent, n_frequent = shared.value
         for batch in batches:
             for at, data, offsets in chunks(batch["text"]):
                 tokens, first = _tokens(data, offsets)
                 found, index = np.unique(tokens, return_inverse=True)
-                place = np.minimum(np.searchsorted(m.frequent, found), max(len(m.frequent) - 1, 0))
-                known = m.frequent[place] == found if len(m.frequent) else np.zeros(len(found), bool)
-                exact = np.where(known, np.log10((m.counts[place] if len(m.frequent) else 0) + ADDED), 0.0)
+                place = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
+                known = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
+                exact = np.where(known, np.log10((n_frequent[place] if len(frequent) else 0) + ADDED), 0.0)
                 rare = np.flatnonzero(~known[index])
 
-                held = m.count(found)
-                single = ((held + ADDED) / m.denominator)[index]
-                history = np.append(m.count(np.array([END]))[0], held[index][:-1])
                 pairs, pair_index = np.unique(_pairs(tokens), return_inverse=True)
-                both = np.minimum(m.count(pairs)[pair_index], np.minimum(history, held[index]))
+                end, held, both = np.split(quantised.count(np.concatenate([[END], found, pairs])), [1, 1 + len(found)])
+                single = ((held + ADDED) / denominator)[index]
+                history = np.append(end, held[index][:-1])
+                both = np.minimum(both[pair_index], np.minimum(history, held[index]))
                 log = np.log10((both + PRIOR * single) / (history + PRIOR))
 
                 texts = first[:-1]

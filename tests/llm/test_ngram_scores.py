@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,11 +59,15 @@ def test_base_and_model_scores(spark, monkeypatch, frequent):
     assert close > 0.97 * len(rows)  # the filter may hold a pair that was never seen
 
 
-def test_rare_pairs_of_a_large_corpus_fall_back_to_words(spark, monkeypatch):
-    monkeypatch.setattr(ngram_scores, "RESOLUTION", 50)
-    docs = spark.createDataFrame([(i, "a b " * 20 + f"x{i} y{i}", False, None) for i in range(20)], DDL)
-    model, _ = train(docs, filter_bits=20)
-    assert model.unit > 10 and np.unpackbits(model.bits).mean() < 0.001
+def test_pairs_seen_once_are_held_however_large_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "SEGMENT_TOKENS", 50)
+    docs = spark.createDataFrame([(i, "a b " * 20 + f"x{i} y{i}", False, None) for i in range(2000)], DDL)
+    model, counts = train(docs, filter_bits=14)
+    assert len(model.filter.parts) > 10
+    seen = [(i, f"x{i} y{i}", True, None) for i in range(300)]
+    apart = [(1000 + i, f"x{i} y{i + 1}", True, None) for i in range(300)]
+    got = {r.doc_id: r.score for r in score(spark.createDataFrame(seen + apart, DDL), model, counts).collect()}
+    assert sum(got[i] > got[1000 + i] + 1 for i in range(300)) > 285  # the filter may hold a pair that was never seen
 
 
 def test_empty_tables(spark):
