@@ -1,8 +1,8 @@
 """Rule-based quality checks in DataFrame expressions only.
 
 Beside fixed limits on short and repetitive texts, a document is held against what is
-usual: its shares of character classes and of common words are compared with those of each
-language in the corpus by Jensen-Shannon distance, and a document that is far from every
+usual: its shares of character classes and of common words are compared with those of clean
+texts of each language by Jensen-Shannon distance, and a document that is far from every
 language is dropped.  Texts too short for a stable histogram are not judged by it.
 """
 
@@ -25,6 +25,27 @@ WINDOW = 5
 MIN_CHARS, MIN_WORDS = 500, 100
 MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.235
 
+#: Shares of character classes and of common words, as ``language_references`` gives them for
+#: long texts of good quality.  They are fixed, so that no amount of junk becomes usual.
+REFERENCES = {
+    "en": (
+        [0.0142, 0.7943, 0.0009, 0.1665, 0.0, 0.0242, 0.0],
+        [0.05, 0.0264, 0.0216, 0.0157, 0.0109, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0025, 0.8728],
+    ),
+    "de": (
+        [0.0131, 0.8095, 0.0007, 0.1546, 0.0, 0.0221, 0.0],
+        [0.0001, 0.0001, 0.0, 0.0, 0.0153, 0.0496, 0.026, 0.0208, 0.0107, 0.0091, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0032, 0.8649],
+    ),
+    "fr": (
+        [0.0143, 0.7937, 0.0014, 0.1665, 0.0, 0.0242, 0.0],
+        [0.0002, 0.0001, 0.0001, 0.0, 0.0001, 0.0, 0.0, 0.0, 0.0, 0.0, 0.051, 0.0271, 0.0203, 0.0153, 0.0125, 0.006, 0.0, 0.0, 0.0099, 0.8576],
+    ),
+    "es": (
+        [0.0141, 0.7996, 0.0009, 0.1618, 0.0, 0.0236, 0.0],
+        [0.0004, 0.0001, 0.0, 0.0001, 0.0, 0.0001, 0.0, 0.0001, 0.0, 0.0, 0.0512, 0.0257, 0.0, 0.0, 0.0, 0.0206, 0.0145, 0.0094, 0.0131, 0.8648],
+    ),
+}
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
@@ -130,18 +151,26 @@ def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[floa
     )
 
 
-def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Measure and judge every row of ``docs``, with references from ``docs`` itself.
+def apply_rules(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    references: Sequence[tuple[list[float], list[float]]] | None = None,
+) -> DataFrame:
+    """Measure and judge every row of ``docs`` against ``references``.
 
+    Without them they are taken from ``docs`` itself, which suits clean texts in languages
+    that REFERENCES lacks; junk among them would shift what is usual.
     A null text counts as empty and fails, as any text under ten words does.  Repeated rows
     are judged alike; an empty table gives no rows.
     """
     measured = materialize(measures(docs, id_col, text_col, lang_col), "measures")
-    return judge(measured, language_references(measured))
+    return judge(measured, language_references(measured) if references is None else references)
 
 
 def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every document."""
-    return apply_rules(spark.read.parquet(f"{path}/documents.parquet")).select(
+    """Counts and verdict of the quality rules for every document, by the fixed REFERENCES."""
+    return apply_rules(spark.read.parquet(f"{path}/documents.parquet"), references=list(REFERENCES.values())).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance"
     )

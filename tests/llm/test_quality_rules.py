@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealgrid.llm.quality_rules import apply_rules, jensen_shannon
+from mealgrid.llm.quality_rules import apply_rules, jensen_shannon, quality_verdicts
 
 DDL = "doc_id bigint, text string, lang string, n_words string"
 
@@ -56,5 +56,16 @@ def test_unusual_texts_go_and_usual_ones_stay(spark):
     assert "Python" not in plan._jdf.queryExecution().toString()
 
 
+def test_junk_stays_unusual_however_much_there_is(spark, tmp_path):
+    rng = random.Random(5)  # texts made up for the test
+    word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randrange(3, 9)))
+    prose = lambda: " ".join(rng.choices(["the", "of", "and", "to", "in", word()], [5, 3, 2, 2, 1, 87])[0] for _ in range(400))
+    rows = [(i, prose(), "en", None) for i in range(20)]
+    rows += [(100 + i, " | ".join(word() for _ in range(200)), "en", None) for i in range(40)]
+    rows += [(200 + i, " ".join(str(rng.randrange(10**6)) for _ in range(200)), "xx", None) for i in range(40)]
+    spark.createDataFrame(rows, DDL).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in quality_verdicts(spark, str(tmp_path)).filter("kept").collect()} == set(range(20))
+
+
 def test_empty_table(spark):
     assert apply_rules(spark.createDataFrame([], DDL)).count() == 0
