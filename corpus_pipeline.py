@@ -59,7 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences of 4096."""
+    """Training sequences of 4096: each document's tokens with their sequence and offset."""
     return packed_documents(docs)
 
 

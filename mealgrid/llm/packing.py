@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -162,16 +162,21 @@ def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     return parts.agg(F.aggregate(ordered, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"))
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
-    """Tokenize and pack ``docs``: a row per piece with a checksum of its ids and its place.
+def packed_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096, tokens: Column | None = None
+) -> DataFrame:
+    """Tokenize and pack ``docs``: a row per piece with its ids and its place.
 
-    The default tokenizer is word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    The ids of a sequence's rows, in order of their offsets, are the whole sequence.  Where
+    places suffice, ``tokens`` is what to keep of ids instead.  The default tokenizer is
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer_path, capacity)
-    pieces = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    kept = F.col("ids") if tokens is None else tokens
+    pieces = materialize(pieces.select("doc_id", "piece", "start", "length", kept), "pieces")
     return pack(pieces, capacity)
 
 
 def training_sequences(spark: SparkSession, path: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
-    return packed_documents(spark.read.parquet(f"{path}/documents.parquet"))
+    """The place of every document's tokens in sequences of 4096, with a checksum of them."""
+    return packed_documents(spark.read.parquet(f"{path}/documents.parquet"), tokens=F.crc32("ids").alias("ids_crc32"))

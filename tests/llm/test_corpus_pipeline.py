@@ -1,6 +1,10 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -59,6 +63,17 @@ def test_packing_odd_documents(spark):
     assert len({(r.sequence_id, r.offset) for r in got}) == len(got) == 7
 
 
+def test_packing_returns_the_tokens_of_whole_sequences(spark):
+    texts = [(1, "one text"), (2, None), (None, "two, three"), (4, "word " * 5000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = [i for _, t in texts for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]]
+    whole = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, rows_of(spark, texts), "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(whole.setdefault(r.sequence_id, [])) == r.offset
+        whole[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert sorted(sum(whole.values(), [])) == sorted(expected) and max(map(len, whole.values())) == 4096
+
+
 def test_quality_stage_keeps_rows_with_missing_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     good = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality = 1").join(docs, "doc_id").first().text
