@@ -8,6 +8,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mealgrid.session import materialize
+
+#: Bits that Spark's increasing ids give to the row; those above them name the partition.
+ROW_BITS = 33
+
+
+def range_positions(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """Number rows 1..n within each ``group`` in ``order``, in as many tasks as a shuffle has.
+
+    Rows are partitioned by range on the group and the full order, sorted within each
+    partition and written, so their places are fixed.  Each partition then needs one offset
+    for every group in it: the group's rows in earlier partitions.  End ``order`` with an id:
+    rows that are equal in all of it stay in one task.  ``df`` is read twice, as Spark samples
+    it for the ranges; pass a written table where it is costly.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(tasks, *group, *order).sortWithinPartitions(*group, *order)
+    rows = materialize(dealt.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("__row", ROW_BITS).alias("__part")
+    counts = rows.groupBy(*group, part).agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, "__part"]
+    shifts = counts.select(
+        *[F.col(k).alias(f"__o{i}") for i, k in enumerate(keys)],
+        (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"),
+    )
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__o{i}"))
+    placed = rows.withColumn("__part", part).join(shifts, same).withColumn(name, F.col("__row") + F.col("__shift"))
+    return placed.select(*df.columns, name)
+
 
 def bucketed_positions(
     df: DataFrame,

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.dates import add_months_eom
+from mealgrid.operators import ranking
 from mealgrid.operators.intervals import interval_join
-from mealgrid.operators.ranking import bucketed_positions
+from mealgrid.operators.ranking import bucketed_positions, range_positions
+from mealgrid.session import materialize
 
 
 def test_bucketed_positions_equal_a_global_row_number(spark):
@@ -21,6 +23,18 @@ def test_bucketed_positions_equal_a_global_row_number(spark):
         assert [r[3] for r in mine] == list(range(1, 201))
 
 
+def test_range_positions_spread_one_busy_moment_over_many_tasks(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ranking, "materialize", lambda df, name: written.append(materialize(df, name)) or written[-1])
+    rows = [(g, 7, i) for g, n in (("a", 900), ("b", 1), (None, 90)) for i in range(n)]
+    got = range_positions(spark.createDataFrame(rows, "g string, t int, i int"), ["t", "i"], ["g"])
+    assert sorted((r.g or "", r.i, r.position) for r in got.collect()) == sorted((g or "", i, i + 1) for g, _, i in rows)
+    assert written[0].filter("g = 'a'").select(F.input_file_name()).distinct().count() > 4
+    whole = range_positions(spark.createDataFrame(rows, "g string, t int, i int"), [F.desc("i"), "g"], name="n").orderBy("n").collect()
+    assert [r.n for r in whole] == list(range(1, len(rows) + 1)) and [r.i for r in whole] == sorted((i for *_, i in rows), reverse=True)
+    assert range_positions(spark.createDataFrame([], "i int"), ["i"]).collect() == []
+
+
 def test_month_addition_keeps_time_and_month_ends(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2025, 1, 31, 8, 30), 1), (dt.datetime(2025, 2, 28, 8, 30), 1), (dt.datetime(2025, 1, 15, 0, 0), 13)],
