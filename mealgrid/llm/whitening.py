@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, SparkContext, StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,27 +79,18 @@ def _centred_blocks(fit: DataFrame, sums: np.ndarray, n: int) -> DataFrame:
     return grouped.mapInArrow(work, "block bigint, data binary, deviations array<bigint>")
 
 
-def _block_matrix(blocks: DataFrame, place: Callable[[int], tuple[int, int]], width: int, rows: int, columns: int) -> BlockMatrix:
-    """A matrix of ``rows`` x ``columns`` blocks that holds each of ``blocks`` at ``place``."""
-    placed = blocks.select("block", "data").rdd.map(lambda r: (place(r.block), DenseMatrix(BLOCK_ROWS, width, np.frombuffer(r.data))))
-    return BlockMatrix(placed, BLOCK_ROWS, width, rows * BLOCK_ROWS, columns * width)
+def _block_matrix(blocks: DataFrame, count: int, side: int, column: Callable[[int], int], width: int) -> BlockMatrix:
+    """The ``count`` blocks, one below the other, each in one of ``side`` block columns."""
+    placed = blocks.select("block", "data").rdd.map(lambda r: ((r.block, column(r.block)), DenseMatrix(BLOCK_ROWS, width, np.frombuffer(r.data))))
+    return BlockMatrix(placed, BLOCK_ROWS, width, count * BLOCK_ROWS, side * width).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _scatter(blocks: DataFrame, count: int, width: int) -> np.ndarray:
-    side = math.ceil(math.sqrt(count / SUMMED))
-    left = _block_matrix(blocks, lambda b: (b, b % side), width, count, side)
-    right = _block_matrix(blocks, lambda b: (b, b // side % side), width, count, side)
-    return left.transpose().multiply(right).blocks.map(lambda b: b[1].toArray()).treeReduce(np.add)
-
-
-def _projected(blocks: DataFrame, count: int, whitening: np.ndarray) -> DataFrame:
+def _projected(matrix: BlockMatrix, side: int, whitening: np.ndarray) -> RDD:
     """(block, rows): the projections of each block's vectors."""
-    spark, (width, k), side = blocks.sparkSession, whitening.shape, math.ceil(math.sqrt(count))
-    left = _block_matrix(blocks, lambda b: (b // side, b % side), width, side, side)
+    width, k = whitening.shape
     one = DenseMatrix(width, k, whitening.ravel("F"))
-    right = BlockMatrix(spark.sparkContext.parallelize([((i, i), one) for i in range(side)]), width, k, side * width, side * k)
-    found = left.multiply(right).blocks.map(lambda b: (b[0][0] * side + b[0][1], b[1].toArray().tobytes()))
-    return spark.createDataFrame(found, "block bigint, rows binary")
+    each = SparkContext.getOrCreate().parallelize([((i, i), one) for i in range(side)])
+    return matrix.multiply(BlockMatrix(each, width, k, side * width, side * k)).blocks.map(lambda b: (b[0][0], b[1].toArray().tobytes()))
 
 
 def _identity_error(projected: DataFrame, k: int, n: int) -> float:
@@ -149,10 +141,15 @@ def whiten(vectors: DataFrame, components: int = 16, id_col: str = "vec_id", vec
         )
     fit = materialize(range_positions(distinct, [F.xxhash64("x"), F.col("x")]), "fit")
     blocks, count = materialize(_centred_blocks(fit, _sums(fit, width), n), "blocks"), math.ceil(n / BLOCK_ROWS)
-    variance, axes = np.linalg.eigh(_scatter(blocks, count, width) / n)
+    side = math.ceil(math.sqrt(count / SUMMED))
+    matrix = _block_matrix(blocks, count, side, lambda b: b % side, width)
+    other = _block_matrix(blocks, count, side, lambda b: b // side % side, width)
+    scatter = matrix.transpose().multiply(other).blocks.map(lambda b: b[1].toArray()).treeReduce(np.add)
+    variance, axes = np.linalg.eigh(scatter / n)
     variance, axes = variance[::-1], axes[:, ::-1]
     k = min(components, int((variance > variance[0] * width * np.finfo(float).eps).sum()))
-    projected = materialize(_projected(blocks, count, axes[:, :k] / np.sqrt(variance[:k])), "projected")
+    found = _projected(matrix, side, axes[:, :k] / np.sqrt(variance[:k]))
+    projected = materialize(rows.sparkSession.createDataFrame(found, "block bigint, rows binary"), "projected")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
