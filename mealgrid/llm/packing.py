@@ -16,16 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mealgrid.llm.text import Remembered
+from mealgrid.llm.text import Remembered, map_texts
 from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 
-#: Words, and stems, that a worker surely remembers.
-REMEMBERED = 200_000
+#: Stems that a worker surely remembers.
+REMEMBERED = 300_000
+#: Words whose ids are put together at once.
+WORDS = 1 << 18
 #: Small letters before this one are in normal form by themselves.
 LATIN = 0x180
 #: Ranges over which the pieces of one length are numbered side by side.
@@ -46,7 +49,6 @@ class WordTokens:
         self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in small}
         self.ends = {c: self.encode(c) for c in ".,"}
         self.stems = Remembered(self.encode, REMEMBERED)
-        self.words = Remembered(self.of_word, REMEMBERED)
 
     def encode(self, text: str) -> bytes:
         if text.isalpha() and text.islower() and max(text) < chr(LATIN):  # nothing to normalise or to split
@@ -71,6 +73,30 @@ def _word_tokens(spec: bytes) -> WordTokens:
     return _loaded[key]
 
 
+def _text_ids(texts: pa.Array, known: WordTokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, ids, ends) for runs of consecutive texts: text i has ids[ends[i]:ends[i + 1]].
+
+    Each distinct word of the batch is looked up once; arrays then put the ids together.
+    """
+    if not len(texts):
+        return
+    lists = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    words = lists.flatten().dictionary_encode()
+    tokens = [known.of_word(w) for w in words.dictionary.to_numpy(zero_copy_only=False)]
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+    begins, ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), "<u4")
+    codes, cuts = words.indices.to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + WORDS, "right")) - 1)
+        part = codes[cuts[at] : cuts[to]]
+        ends = np.append(0, np.cumsum(sizes[part]))
+        places = np.repeat(begins[part] - ends[:-1], sizes[part])
+        places += np.arange(len(places))
+        yield at, ids[places], ends[cuts[at : to + 1] - cuts[at]]
+        at = to
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -85,21 +111,20 @@ def token_pieces(
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_tokens(spec.value).words
-        end = np.array([end_id], "<u4").tobytes()
+        known, end = _word_tokens(spec.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                texts = [(t.as_py() or "").replace("\n", " ").split(" ") for t in batch.column(1)[at : at + 256]]
+            keys = batch.column(0).to_pylist()
+            for at, ids, ends in _text_ids(batch.column(1), known):
                 rows = []
-                for doc_id, words in zip(batch.column(0)[at : at + 256].to_pylist(), texts):
-                    ids = b"".join(map(known.__getitem__, words)) + end
-                    rows += [(doc_id, i, i * capacity, ids[4 * i * capacity : 4 * (i + 1) * capacity]) for i in range(-(-len(ids) // (4 * capacity)))]
+                for doc_id, first, last in zip(keys[at:], ends[:-1].tolist(), ends[1:].tolist()):
+                    whole = ids[first:last].tobytes() + end
+                    rows += [(doc_id, i, i * capacity, whole[4 * i * capacity : 4 * (i + 1) * capacity]) for i in range(-(-len(whole) // (4 * capacity)))]
                 ids_, pieces, starts, packed = zip(*rows)
                 columns = [pa.array(ids_, batch.column(0).type), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     schema = f"doc_id {dict(docs.dtypes)[id_col]}, piece int, start bigint, length bigint, ids binary"
-    return docs.select(id_col, text_col).mapInArrow(work, schema)
+    return map_texts(docs.select(id_col, text_col), work, schema)
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

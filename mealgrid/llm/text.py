@@ -12,12 +12,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+#: Bytes of rows with texts that are handed to a Python worker at once, unless one row has more.
+BATCH_BYTES = 8 << 20
 #: Texts are taken together up to this many bytes; a longer text is handled alone.
 CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 
 
+def map_texts(
+    docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``docs.mapInArrow`` with batches limited by their bytes, since texts differ in length.
+
+    The limit is a setting of the session and stays in force there.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.mapInArrow(work, schema)
+
 
 class Remembered(dict):
     """Results of ``make`` for the keys asked for lately, at most twice ``size`` of them.
@@ -50,12 +64,13 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base^0 .. base^(n-1) modulo 2^64; kept for the largest n asked for so far."""
+    """base^0 .. base^(n-1) modulo 2^64; those that a chunk of usual size needs are kept."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         steps = np.full(max(n, CHUNK_BYTES + 2), base % 2**64, np.uint64)
         steps[0] = 1
-        have = _powers[base] = np.cumprod(steps)
+        have = np.cumprod(steps)
+        _powers[base] = have[: CHUNK_BYTES + 2].copy()
     return have[:n]
 
 

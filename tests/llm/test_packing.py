@@ -22,7 +22,7 @@ def test_single_words_match_the_library():
     for _ in range(20_000):
         word = "".join(rng.choices(letters, k=rng.randrange(1, 9))) + rng.choice(["", ".", ",", ".,"])
         expected = tokenizer.encode(word, add_special_tokens=False).ids
-        assert np.frombuffer(tokens.words[word], "<u4").tolist() == expected, word
+        assert np.frombuffer(tokens.of_word(word), "<u4").tolist() == expected, word
 
 
 def plain_best_fit(lengths, capacity):
