@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.llm.text import Spans, char_ngrams, chunks, words
+from mealgrid.llm.text import Spans, char_ngrams, chunks, map_texts, words
 
 BUCKET_BITS, DIMENSIONS = 16, 10
 CHARACTERS = (3, 5)
@@ -54,7 +54,7 @@ def features(docs: DataFrame) -> DataFrame:
                 lists = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (keys & ((1 << BUCKET_BITS) - 1), counts)]
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, len(offsets) - 1), *lists], ["label", "buckets", "counts"])
 
-    return docs.select("text", F.col("label").cast("int")).mapInArrow(work, "label int, buckets array<int>, counts array<int>")
+    return map_texts(docs.select("text", F.col("label").cast("int")), work, "label int, buckets array<int>, counts array<int>")
 
 
 @dataclass
@@ -115,7 +115,7 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataF
             found = [np.zeros(0), *(shared.value.score(data, offsets) for _, data, offsets in chunks(batch[text_col]))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], [*columns, "__score"])
 
-    return docs.mapInArrow(work, docs.withColumn("__score", F.lit(0.0)).schema)
+    return map_texts(docs, work, docs.withColumn("__score", F.lit(0.0)).schema)
 
 
 def in_training(doc_id: str = "doc_id") -> F.Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.llm.components import connected_components
 from mealgrid.llm.skew import join_groups
+from mealgrid.llm.text import map_texts
 from mealgrid.session import materialize
 
 #: Fingerprints of one anchor that are compared as one block.
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
             found = np.fromiter((fingerprint(x.as_py() or b"", shingle) for x in texts), np.uint64, len(texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select(id_col, text_col).mapInArrow(work, f"doc_id {dict(docs.dtypes)[id_col]}, fp bigint")
+    return map_texts(docs.select(id_col, text_col), work, f"doc_id {dict(docs.dtypes)[id_col]}, fp bigint")
 
 
 def _codewords(value: Column, syndrome: Column, flip: Column, n: int) -> Column:

@@ -18,11 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealgrid.llm.text import Spans, chunks, mix, window_hashes, words
+from mealgrid.llm.text import Spans, chunks, map_texts, mix, window_hashes, words
+from mealgrid.operators.ranking import range_positions
 from mealgrid.session import materialize
 
 
@@ -90,7 +92,7 @@ def _of_rows(lists: tuple[np.ndarray, np.ndarray], at: int, n: int) -> np.ndarra
     return _tagged(values[offsets[at] : offsets[at + n]], np.repeat(np.arange(n), np.diff(offsets[at : at + n + 1])))
 
 
-def _passage_hashes(docs: DataFrame, window: int, done: list[int], length: int) -> DataFrame:
+def _passage_hashes(docs: DataFrame, text_col: str, window: int, done: list[int], length: int) -> DataFrame:
     """(key, hash) of the representatives of ``length`` words of all candidates, each once
     a document where it is the whole passage."""
 
@@ -112,47 +114,60 @@ def _passage_hashes(docs: DataFrame, window: int, done: list[int], length: int)
                     hashes, doc = hashes[once], doc[once]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at + doc]), pa.array(hashes.view(np.int64))], ["key", "hash"])
 
-    return docs.mapInArrow(work, "key bigint, hash bigint")
+    return map_texts(docs.select("__key", "__alone", F.col(text_col).alias("__text")), work, "key bigint, hash bigint")
 
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(F.col("key").alias("__key")).agg(F.collect_list("hash").alias(name))
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with __key, which orders documents by id and tells apart those that share one.
+
+    Only where ids are missing or repeated, keys are numbered anew, by id and a hash of the text.
+    """
+    ids = docs.select(F.col(id_col).alias("id"))
+    if ids.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1 OR id IS NULL").isEmpty():
+        return docs.withColumn("__key", F.col(id_col).cast("bigint"))
+    both = docs.withColumn("__hash", F.xxhash64(text_col))
+    keys = range_positions(both.select(F.col(id_col).alias("__id"), F.col("__hash").alias("__h")).distinct(), ["__id", "__h"], name="__key")
+    return both.join(keys, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__h"))).drop("__id", "__h", "__hash")
+
+
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, first: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, window: int = 20, first: int = 10, id_col: str = "doc_id", text_col: str = "text", rejoin: bool = False
 ) -> DataFrame:
     """Remove every word covered by a passage of ``window`` words that also starts earlier,
     in a document with a smaller id or further up in the same one.
 
     Passages are judged on the input.  ``first`` is the length of the first level; doubled
-    some times it gives ``window``.  Returns the columns of ``docs`` and __kept_text (the
-    words that stay, joined by one space), __n_words and __n_removed.  Texts that are null
-    or shorter than ``window`` lose nothing.  Rows that share an id count as one document,
-    rows without id as one before all others.
+    some times it gives ``window``.  Returns the columns of ``docs``, with the words that stay,
+    joined by one space, as the text, and __n_words and __n_removed.  A text that loses nothing
+    stays as it is, unless ``rejoin`` asks for its words too.  Texts that are null or shorter
+    than ``window`` lose nothing.  Documents without id come before all others; those of equal
+    or no id follow each other by a hash of their text, and rows equal in both are one document.
     """
     lengths = [first]
     while lengths[-1] < window:
         lengths.append(2 * lengths[-1])
     if lengths[-1] != window:
         raise ValueError("window must be first, doubled some times")
-    columns = docs.columns
-    keyed = docs.select("*", F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(2**63))).alias("__key"), F.col(text_col).alias("__text"))
+    columns, keyed = docs.columns, _keyed(docs, id_col, text_col)
     state, alone = keyed.withColumn("__alone", F.array().cast("array<bigint>")), None
     for i, length in enumerate(lengths[:-1]):
-        found = _passage_hashes(state, window, lengths[:i], length).groupBy("hash").agg(F.min("key").alias("key"), F.count("*").alias("n"))
+        found = _passage_hashes(state, text_col, window, lengths[:i], length).groupBy("hash").agg(F.min("key").alias("key"), F.count("*").alias("n"))
         single = found.filter("n = 1").select("key", "hash")
         alone = single if alone is None else alone.unionByName(single)
         if i + 2 < len(lengths):
             alone = materialize(alone, "alone")
         state = keyed.join(_by_document(alone, "__alone"), "__key", "left")
-    owners = _passage_hashes(state, window, lengths[:-1], window).groupBy("hash").agg(F.min("key").alias("key"))
+    owners = _passage_hashes(state, text_col, window, lengths[:-1], window).groupBy("hash").agg(F.min("key").alias("key"))
     state = state.join(_by_document(owners, "__owned"), "__key", "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alone, owned = _lists(batch["__alone"]), _lists(batch["__owned"])
-            for at, data, offsets in chunks(batch["__text"]):
+            for at, data, offsets in chunks(batch[text_col]):
                 chunk, n = _Chunk(data, offsets, window), len(offsets) - 1
                 passages = chunk.candidates(lengths[:-1], _of_rows(alone, at, n))
                 tags = _tagged(*chunk.representatives(passages, window))
@@ -168,20 +183,16 @@ def remove_repeated_passages(
                 kept = pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(cuts), pa.py_buffer(text)]).cast(pa.string())
                 count = np.diff(chunk.first)
                 removed = count - np.bincount(chunk.doc[keep], minlength=n)
-                rows = batch.slice(at, n)
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows[c] for c in columns), kept, pa.array(count), pa.array(removed)],
-                    [*columns, "__kept_text", "__n_words", "__n_removed"],
-                )
+                rows = {c: batch[c].slice(at, n) for c in columns}
+                rows[text_col] = kept if rejoin else pc.if_else(pa.array(removed > 0), kept, rows[text_col])
+                yield pa.RecordBatch.from_pydict(rows | {"__n_words": pa.array(count), "__n_removed": pa.array(removed)})
 
-    added = StructType().add("__kept_text", "string").add("__n_words", "long").add("__n_removed", "long")
-    return state.mapInArrow(work, StructType([*docs.schema, *added]))
+    return map_texts(state, work, StructType([*docs.schema, *StructType().add("__n_words", "long").add("__n_removed", "long")]))
 
 
 def kept_words(spark: SparkSession, path: str) -> DataFrame:
     """For every document its words, those removed as repeated passages, and a digest of the rest."""
     docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
-    digest: Column = F.sha2("__kept_text", 256)
-    return remove_repeated_passages(docs).select(
-        "doc_id", F.col("__n_words").alias("n_words"), F.col("__n_removed").alias("n_removed"), digest.alias("kept_sha256")
+    return remove_repeated_passages(docs, rejoin=True).select(
+        "doc_id", F.col("__n_words").alias("n_words"), F.col("__n_removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")
     )

@@ -38,9 +38,9 @@ def test_matches_dictionary_of_first_occurrences(spark, first):
         rows.append((i, rng.choice([" ", "\n", " \t "]).join(parts), None))
     rows.append((200, rows[40][1], None))
     rng.shuffle(rows)
-    got = remove_repeated_passages(spark.createDataFrame(rows, DDL).repartition(5), 20, first)
+    got = remove_repeated_passages(spark.createDataFrame(rows, DDL).repartition(5), 20, first, rejoin=True)
     assert got.columns[:3] == ["doc_id", "text", "hash"]
-    assert {r.doc_id: (r["__kept_text"], r["__n_words"], r["__n_removed"]) for r in got.collect()} == plain(rows, 20)
+    assert {r.doc_id: (r.text, r["__n_words"], r["__n_removed"]) for r in got.collect()} == plain(rows, 20)
 
 
 def test_rows_without_own_id_and_empty_tables(spark):
@@ -51,6 +51,16 @@ def test_rows_without_own_id_and_empty_tables(spark):
     assert remove_repeated_passages(spark.createDataFrame([], DDL)).count() == 0
 
 
+def test_documents_without_id_or_sharing_one_keep_a_passage_once(spark):
+    passage = " ".join(f"shared{i}" for i in range(30))
+    for ids in ([None] * 3, [7] * 3, [None, 7, 7]):
+        rows = [(doc_id, f"own{i}\n{passage}  end{i}", None) for i, doc_id in enumerate(ids)]
+        got = remove_repeated_passages(spark.createDataFrame(rows, DDL)).collect()
+        assert sorted(r["__n_removed"] for r in got) == [0, 30, 30]
+        assert {r.text for r in got if r["__n_removed"] == 0} < {text for _, text, _ in rows}  # white space included
+        assert all(len(r.text.split(" ")) == 2 for r in got if r["__n_removed"])
+
+
 def test_long_text(spark):
     text = " ".join(str(i % 70_001) for i in range(400_000))
     (row,) = remove_repeated_passages(spark.createDataFrame([(1, text, None)], DDL)).collect()
