@@ -52,9 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 20 words that occur earlier are cut; a text without any stays as it is, and
     a document of which nothing is left goes."""
-    cut = remove_repeated_passages(docs)
-    text = F.when(F.col("__n_removed") > 0, F.col("__kept_text")).otherwise(F.col("text"))
-    left = cut.filter("__n_removed = 0 OR __n_removed < __n_words").withColumn("text", text)
+    left = remove_repeated_passages(docs).filter("__n_removed = 0 OR __n_removed < __n_words")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
