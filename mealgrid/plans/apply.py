@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mealgrid.functions.codes import daily_codes
 from mealgrid.operators.ids import assign_ids, id_range
 from mealgrid.operators.nested import append_children
-from mealgrid.plans import catalogue, quality
+from mealgrid.plans import catalogue, pricing, quality
 from mealgrid.sources.tables import Tables
 
 
@@ -77,6 +77,57 @@ def subscription_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tu
     return subs, pays
 
 
+def add_discounts(t: Tables, allocations: DataFrame) -> DataFrame:
+    """food_order with a discount for each allocated voucher: on the order, or on the line
+    that the product or add-on belongs to.  Ids continue above the largest adjustment id."""
+    values = pricing.rules(t).select("rule_id", F.col("r_amount").alias("amount"), F.col("r_pct").alias("percentage"))
+    existing = t.food_order.select(F.explode("adjustments.id").alias("id"))
+    order = [F.col(c) for c in ("order_id", "order_item_id", "product_feature_id")]
+    numbered = assign_ids(allocations.join(values, "rule_id"), existing, order, [id_range("order_id")])
+    child = F.struct("id", "order_item_id", F.lit(1).alias("adjustment_type"), "amount", "percentage").alias("child")
+    return append_children(t.food_order, "id", numbered.select("order_id", child), "order_id", "adjustments", "id")
+
+
+def replace_adjustments(t: Tables, orders: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """food_order in which ``orders`` (order_id) have ``adjustments`` instead of their own.
+
+    Ids continue above the largest adjustment id, in order of ``key``."""
+    existing = t.food_order.select(F.explode("adjustments.id").alias("id"))
+    order = [F.col(c) for c in ("order_id", "key", "order_item_id")]
+    numbered = assign_ids(adjustments, existing, order, [id_range("order_id")])
+    entry = F.struct("id", "order_item_id", "adjustment_type", "amount", "percentage")
+    new = numbered.groupBy("order_id").agg(F.array_sort(F.collect_list(entry)).alias("__new"))
+    changed = orders.join(new, "order_id", "left").select(F.col("order_id").alias("__o"), F.coalesce("__new", F.array()).alias("__new"))
+    joined = t.food_order.join(changed, F.col("id") == F.col("__o"), "left")
+    return joined.withColumn("adjustments", F.coalesce("__new", "adjustments")).select(*t.food_order.columns)
+
+
+def set_prices(t: Tables, prices: DataFrame) -> DataFrame:
+    """order_item with new unit prices of lines and of their add-ons.
+
+    ``prices`` is (order_item_id, base_price, addon_prices), the last a map by feature."""
+    new = prices.select(F.col("order_item_id").alias("__i"), "base_price", "addon_prices")
+    price = lambda f: F.coalesce(F.try_element_at("addon_prices", f["product_feature_id"]), f["unit_price"])
+    features = F.transform("features", lambda f: f.withField("unit_price", price(f)))
+    return t.order_item.join(new, F.col("id") == F.col("__i"), "left").withColumns(
+        {"unit_price": F.coalesce("base_price", "unit_price"), "features": F.when(F.col("addon_prices").isNull(), F.col("features")).otherwise(features)}
+    ).select(*t.order_item.columns)
+
+
+def redeem_grants(t: Tables, allocations: DataFrame, invoice_of_order: DataFrame) -> DataFrame:
+    """voucher with each allocated grant redeemed by its order's invoice.
+
+    ``invoice_of_order`` is (order_id, invoice_id) with one row an order; a grant whose order
+    is not in it is left as it is.
+    """
+    used = allocations.join(invoice_of_order, "order_id").groupBy(F.col("voucher_id").alias("__v")).agg(
+        F.map_from_entries(F.collect_list(F.struct("distribution_id", "invoice_id"))).alias("__used")
+    )
+    redeem = lambda g: g.withField("redeemed_invoice_id", F.coalesce(g["redeemed_invoice_id"], F.try_element_at("__used", g["distribution_id"])))
+    grants = F.when(F.col("__used").isNull(), F.col("grants")).otherwise(F.transform("grants", redeem))
+    return t.voucher.join(used, F.col("id") == F.col("__v"), "left").withColumn("grants", grants).drop("__v", "__used")
+
+
 def add_feedback_images(t: Tables, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """feedback with each accepted image appended (upload time = request time); image ids
     continue above the largest existing image id."""

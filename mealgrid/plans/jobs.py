@@ -1,7 +1,7 @@
 """Jobs that decide on a batch and write what follows from it.
 
 Each job takes the tables, its batch of requests or changes, and ``out_dir`` (a new folder
-under the session's shared folder if none is given).  It writes
+under the session's shared folder if none is given).  It writes, and at the end lists as published,
 
 * ``outcomes``: the decisions, which it also returns, read back from there;
 * ``rejects``: request_id, rule and code of each rejected request, where requests can fail;
@@ -21,42 +21,64 @@ from pyspark.sql import functions as F
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.orders import invoices
 from mealgrid.operators.ids import assign_ids, id_range
-from mealgrid.plans import analytics, apply, bulk, catalogue, pricing, quality
+from mealgrid.plans import analytics, apply, bulk, catalogue, checkout, pricing, quality
 from mealgrid.session import materialize, work_dir
 from mealgrid.sources.changes import merge_changes
-from mealgrid.sources.schemas import DDL
+from mealgrid.sources.schemas import DDL, KEPT
 from mealgrid.sources.tables import Tables, table_query
 
 
+def publish(t: Tables, out: str, tables: dict[str, DataFrame]) -> None:
+    """Write ``tables`` to the folder ``out`` and then list them there as complete.
+
+    ``after`` takes only what is listed, so the tables become visible together, and those of
+    a run that fails half-way never do.
+    """
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name}")
+    listed = t.spark.createDataFrame([(name,) for name in tables], "name string")
+    listed.coalesce(1).write.mode("append").parquet(f"{out}/published")
+
+
 def _write(
     t: Tables, job: str, out_dir: str | None, outcomes: DataFrame, tables: Callable[[DataFrame], dict[str, DataFrame]]
 ) -> DataFrame:
-    """Write the outcomes once, derive the tables from the written copy and write them."""
+    """Write the outcomes once, derive the tables from the written copy and publish them."""
     out = (out_dir or work_dir(t.spark, job)).rstrip("/")
     outcomes.write.parquet(f"{out}/outcomes")
     done = t.spark.read.schema(outcomes.schema).parquet(f"{out}/outcomes")
     if "outcome" in done.columns and job in bulk.REJECT_RULES:
         bulk.rejects(done, job).write.parquet(f"{out}/rejects")
-    for name, rows in tables(done).items():
-        rows.write.parquet(f"{out}/{name}")
+    publish(t, out, tables(done))
     return done
 
 
 def after(t: Tables, out_dir: str) -> Tables:
-    """``t`` with the new versions and added rows that a job wrote to ``out_dir``."""
-    spark, changed = t.spark, {}
-    root = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
-    for found in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root):
-        name = found.getPath().getName().removesuffix("_added")
-        if name in DDL:
-            rows = spark.read.schema(DDL[name]).parquet(found.getPath().toString())
-            changed[name] = t.table(name).unionByName(rows) if found.getPath().getName() != name else rows
+    """``t`` with the new versions and added rows that a job has published in ``out_dir``.
+
+    Fails where no job has finished.
+    """
+    changed, schemas = {}, DDL | KEPT
+    for (found,) in t.spark.read.schema("name string").parquet(f"{out_dir}/published").distinct().collect():
+        name = found.removesuffix("_added")
+        if name in schemas:
+            rows = t.spark.read.schema(schemas[name]).parquet(f"{out_dir}/{found}")
+            changed[name] = t.table(name).unionByName(rows) if found != name else rows
     return t.with_frames(**changed)
 
 
 def finalize_payments(t: Tables, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Pay and invoice unpaid orders."""
-    return _write(t, "finalize_payments", out_dir, bulk.finalize_payments(t, requests), lambda done: {"payment_added": bulk.new_payments(t, requests, done)})
+    """Pay and invoice unpaid orders; vouchers that such an order had been given are redeemed."""
+
+    def tables(done: DataFrame) -> dict[str, DataFrame]:
+        payments = bulk.new_payments(t, requests, done)
+        if t.voucher_settlement.isEmpty():
+            return {"payment_added": payments}
+        payments = materialize(payments, "payments")
+        paid = payments.select("invoice.order_id", F.col("invoice.id").alias("invoice_id"))
+        return {"payment_added": payments, "voucher": apply.redeem_grants(t, t.voucher_settlement, paid)}
+
+    return _write(t, "finalize_payments", out_dir, bulk.finalize_payments(t, requests), tables)
 
 
 def dispatch_orders(t: Tables, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -188,24 +210,51 @@ def merge_table_changes(
 
 @table_query
 def allocate_vouchers(t: Tables, out_dir: str | None = None) -> DataFrame:
-    """Allocate vouchers, with a discount for each and its grant redeemed by the order's
-    first invoice; the grant of an order that has none yet stays open."""
+    """Allocate vouchers for good: each gives its order or line a discount and uses up a grant.
+
+    The grant is redeemed by the order's first invoice.  Where there is none yet, the written
+    settlement keeps it from being used again until ``finalize_payments`` redeems it.
+    """
 
     def tables(done: DataFrame) -> dict[str, DataFrame]:
-        values = pricing.rules(t).select("rule_id", F.col("r_amount").alias("amount"), F.col("r_pct").alias("percentage"))
-        discounts = done.join(values, "rule_id").select("order_id", "order_item_id", F.lit(1).alias("adjustment_type"), "amount", "percentage")
-        paid = invoices(t).groupBy("order_id").agg(F.min("invoice_id").alias("invoice"))
-        used = done.join(paid, "order_id").groupBy(F.col("voucher_id").alias("__v")).agg(
-            F.map_from_entries(F.collect_list(F.struct("distribution_id", "invoice"))).alias("__used")
-        )
-        redeem = lambda g: g.withField("redeemed_invoice_id", F.coalesce(g["redeemed_invoice_id"], F.try_element_at("__used", g["distribution_id"])))
-        joined = t.voucher.join(used, F.col("id") == F.col("__v"), "left")
-        grants = F.when(F.col("__used").isNull(), F.col("grants")).otherwise(F.transform("grants", redeem))
-        return {"adjustments_added": discounts, "voucher": joined.withColumn("grants", grants).drop("__v", "__used")}
+        paid = invoices(t).groupBy("order_id").agg(F.min("invoice_id").alias("invoice_id"))
+        return {"voucher_settlement_added": done, "food_order": apply.add_discounts(t, done), "voucher": apply.redeem_grants(t, done, paid)}
 
     return _write(t, "allocate_vouchers", out_dir, pricing.allocate_vouchers(t), tables)
 
 
+@table_query
+def price_orders(t: Tables, out_dir: str | None = None, payment_method_id: int = 1) -> DataFrame:
+    """Price whole carts, and charge those that have no invoice yet.
+
+    A charged cart's lines and add-ons get the prices, and its order the adjustments, that were
+    found; it gets a payment with an invoice at order time, which redeems the vouchers it uses.
+    Paid carts are priced for comparison only.
+    """
+    carts, adjustments, allocations, prices = checkout.price_carts(t)
+
+    def tables(done: DataFrame) -> dict[str, DataFrame]:
+        charged = done.filter("payment_amount IS NOT NULL")
+        requests = charged.select(F.col("order_id").alias("request_id"), "order_id")
+        outcomes = charged.select(
+            F.col("order_id").alias("request_id"), F.lit("accepted").alias("outcome"), F.lit(payment_method_id).cast("bigint").alias("payment_method_id"),
+            "paid_at", "invoiced_at", F.col("payment_amount").alias("amount"), F.lit("{}").alias("payment_method_data"),
+        )
+        payments = materialize(bulk.new_payments(t, requests, outcomes), "payments")
+        paid = payments.select("invoice.order_id", F.col("invoice.id").alias("invoice_id"))
+        of_charged = lambda df: df.join(requests.select("order_id"), "order_id", "left_semi")
+        used = of_charged(allocations)
+        return {
+            "payment_added": payments,
+            "voucher": apply.redeem_grants(t, used, paid),
+            "voucher_settlement_added": used,
+            "food_order": apply.replace_adjustments(t, requests.select("order_id"), of_charged(adjustments)),
+            "order_item": apply.set_prices(t, of_charged(prices)),
+        }
+
+    return _write(t, "price_orders", out_dir, carts, tables)
+
+
 @table_query
 def propagate_category_ancestors(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Link products to all ancestors of their primary categories."""
@@ -244,9 +293,9 @@ def build_catalogue(
     t = then(apply.add_template_groups(t, groups, catalogue.assign_features_to_groups(t, groups, patterns)))
     t = then(apply.attach_groups(t, catalogue.attach_groups_to_products(t)))
     t = then(apply.set_primary_categories(t, catalogue.classify_products(t, class_mapping)))
-    apply.add_ancestor_links(t).write.parquet(f"{out}/product")
+    publish(t, out, {"product": apply.add_ancestor_links(t)})
     t = after(t, out)
-    apply.add_menu_entries(t, catalogue.derive_menus(t, menu_mapping)).write.parquet(f"{out}/restaurant")
+    publish(t, out, {"restaurant": apply.add_menu_entries(t, catalogue.derive_menus(t, menu_mapping))})
     menus = after(t, out).restaurant.select("id", F.explode("menu.product_id").alias("product_id"))
     listed = menus.groupBy("product_id").agg(F.count_distinct("id").alias("menus"))
     primary = F.array_min(F.transform(F.filter("categories", lambda c: c["is_primary"]), lambda c: c["category_id"]))

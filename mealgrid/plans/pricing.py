@@ -9,6 +9,9 @@ are checked as residual predicates, so no join degenerates into all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -435,16 +438,21 @@ def order_adjustments(t: Tables) -> DataFrame:
 # --- vouchers ------------------------------------------------------------------------------
 
 
-def holdings(t: Tables) -> DataFrame:
-    """Per (member, voucher): the number of grants not yet redeemed."""
-    return (
-        t.voucher.select(F.col("id").alias("voucher_id"), F.explode("grants").alias("g"))
-        .filter(F.col("g.redeemed_invoice_id").isNull())
-        .groupBy(F.col("g.member_id").alias("member_id"), "voucher_id")
-        .agg(F.count("*").alias("holdings"))
+def open_grants(t: Tables) -> DataFrame:
+    """voucher_id, member_id and distribution_id of grants that are neither redeemed nor
+    used up by a settlement whose order has no invoice yet."""
+    grants = t.voucher.select(F.col("id").alias("voucher_id"), F.explode("grants").alias("g"))
+    free = grants.filter(F.col("g.redeemed_invoice_id").isNull())
+    return free.select("voucher_id", "g.member_id", "g.distribution_id").join(
+        t.voucher_settlement.select("distribution_id"), "distribution_id", "left_anti"
     )
 
 
+def holdings(t: Tables) -> DataFrame:
+    """Per (member, voucher): the number of open grants."""
+    return open_grants(t).groupBy("member_id", "voucher_id").agg(F.count("*").alias("holdings"))
+
+
 def holder_tables(t: Tables) -> Tables:
     """The tables narrowed to orders (and their lines) of members holding an unredeemed
     grant: only those orders can have voucher candidates, so contexts and subtotals
@@ -529,11 +537,10 @@ def order_voucher_candidates(t: Tables) -> DataFrame:
 
 def _voucher_remaining(t: Tables) -> DataFrame:
     """Per voucher: uses left under its limit (NULL when unlimited)."""
-    redeemed = F.size(F.filter("grants", lambda g: g["redeemed_invoice_id"].isNotNull()))
-    return t.voucher.select(
-        F.col("id").alias("voucher_id"),
-        (F.col("usage_limit") - redeemed).alias("remaining"),
-    )
+    still_open = open_grants(t).groupBy("voucher_id").agg(F.count("*").alias("n"))
+    used = F.size("grants") - F.coalesce("n", F.lit(0))
+    vouchers = t.voucher.select(F.col("id").alias("voucher_id"), "usage_limit", "grants")
+    return vouchers.join(still_open, "voucher_id", "left").select("voucher_id", (F.col("usage_limit") - used).alias("remaining"))
 
 
 @table_query
@@ -546,7 +553,8 @@ def allocate_vouchers(t: Tables) -> DataFrame:
     voucher can succeed only while k <= its unredeemed grants, and a limited voucher
     accepts the first ``remaining`` of those member-eligible targets, since failures
     consume nothing and once the voucher is used up nothing more succeeds.  The k-th
-    success of a member consumes its k-th lowest unredeemed distribution_id.
+    success of a member consumes its k-th lowest unredeemed distribution_id.  Targets that an
+    earlier run has settled get no second voucher.
     """
     # The holders' order context feeds all three candidate sets, and each (small)
     # candidate set is read several times below: write each of them once.
@@ -606,6 +614,9 @@ def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_c
         .select(*keys, "c.rule_id", "c.voucher_id", "c.holdings")
         .withColumn("phase", F.when(F.col("target") == "order", 1).otherwise(0))
     )
+    settled = t.voucher_settlement.select(*[F.col(k).alias(f"__{k}") for k in keys[:4]])
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys[:4]]
+    best = best.join(settled, reduce(and_, same), "left_anti")
     order = [
         F.col("phase"),
         F.col("at"),
@@ -634,12 +645,7 @@ def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_c
     won = unlimited.unionByName(limited)
     # At most ``holdings`` (a member's unredeemed grants) rows remain per key here.
     won = won.withColumn("grant_rank", F.row_number().over(per_member))
-    free = (
-        t.voucher.select(F.col("id").alias("voucher_id"), F.explode("grants").alias("g"))
-        .filter(F.col("g.redeemed_invoice_id").isNull())
-        .select("voucher_id", F.col("g.member_id").alias("member_id"), F.col("g.distribution_id").alias("distribution_id"))
-    )
-    free = free.withColumn(
+    free = open_grants(t).withColumn(
         "grant_rank", F.row_number().over(Window.partitionBy("member_id", "voucher_id").orderBy("distribution_id"))
     )
     return won.join(free, ["member_id", "voucher_id", "grant_rank"]).select(
@@ -647,39 +653,6 @@ def allocate(t: Tables, item_cands: DataFrame, feature_cands: DataFrame, order_c
     )
 
 
-def voucher_discounts(t: Tables, allocations: DataFrame) -> DataFrame:
-    """One DISCOUNT adjustment (type 1) per allocation, carrying the rule's value."""
-    r = rules(t).select("rule_id", F.col("r_amount").alias("amount"), F.col("r_pct").alias("percentage"))
-    return allocations.join(r, "rule_id").select(
-        "order_id", "order_item_id", "product_feature_id", "rule_id", F.lit(1).alias("adjustment_type"), "amount", "percentage"
-    )
-
-
-def consume_grants(t: Tables, allocations: DataFrame, invoice_of_order: DataFrame) -> DataFrame:
-    """The voucher table with each allocated grant marked redeemed by its order's invoice.
-
-    ``invoice_of_order`` maps order_id to invoice_id.
-    """
-    used = allocations.join(invoice_of_order, "order_id").select("distribution_id", "invoice_id")
-    flat = t.voucher.select("*", F.posexplode_outer("grants").alias("pos", "g"))
-    marked = flat.join(used, F.col("g.distribution_id") == F.col("distribution_id"), "left").select(
-        *t.voucher.columns,
-        "pos",
-        F.when(
-            F.col("g").isNotNull(),
-            F.struct(
-                F.col("g.distribution_id").alias("distribution_id"),
-                F.col("g.member_id").alias("member_id"),
-                F.coalesce(F.col("g.redeemed_invoice_id"), F.col("invoice_id")).alias("redeemed_invoice_id"),
-            ),
-        ).alias("g"),
-    )
-    others = [c for c in t.voucher.columns if c != "grants"]
-    return marked.groupBy(*others).agg(
-        F.array_compact(F.transform(F.array_sort(F.collect_list(F.struct("pos", "g"))), lambda x: x["g"])).alias("grants")
-    ).select(*t.voucher.columns)
-
-
 # Reference SQL (DuckDB dialect) over views named after the tables; used by the tests.
 
 ORDER_TOTALS_SQL = """

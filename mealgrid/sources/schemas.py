@@ -91,6 +91,15 @@ DDL = {
     "delivery_vendor": "id bigint, name string, description string",
 }
 
+#: Tables that jobs keep beside the given ones; empty until a job has written to them.
+KEPT = {
+    # Which voucher each line, add-on or order has got, and the grant that it used up.
+    "voucher_settlement": (
+        "target string, order_id bigint, order_item_id bigint, product_feature_id bigint, "
+        "rule_id bigint, voucher_id bigint, distribution_id bigint"
+    ),
+}
+
 TABLE_NAMES = tuple(DDL)
 
 

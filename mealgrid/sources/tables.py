@@ -14,11 +14,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealgrid.sources.schemas import DDL
+from mealgrid.sources.schemas import DDL, KEPT
 
 
 class Tables:
-    """Lazy access to the marketplace tables of one folder, or to given frames."""
+    """Lazy access to the marketplace tables of one folder, or to given frames.
+
+    Tables that only jobs write are empty unless given.
+    """
 
     def __init__(
         self,
@@ -40,7 +43,9 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.path is None:
+            if name in KEPT:
+                self._frames[name] = self.spark.createDataFrame([], KEPT[name])
+            elif self.path is None:
                 if name in DDL:
                     self._frames[name] = self.spark.createDataFrame([], DDL[name])
                 else:

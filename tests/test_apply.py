@@ -96,20 +96,6 @@ def test_rewritten_subscriptions_do_not_overlap(spark, sf001):
     assert overlaps.count() == 0
 
 
-def test_allocations_become_discounts_and_redeemed_grants(spark, sf001):
-    t = Tables.read(spark, sf001)
-    alloc = pricing.allocate_vouchers(t)
-    discounts = pricing.voucher_discounts(t, alloc)
-    assert discounts.count() == alloc.count()
-    assert discounts.filter(F.col("adjustment_type") != 1).count() == 0
-    invoice_of = alloc.select("order_id").distinct().withColumn("invoice_id", F.col("order_id") + 10**12)
-    vouchers = pricing.consume_grants(t, alloc, invoice_of)
-    redeemed_before = t.voucher.select(F.explode("grants").alias("g")).filter(F.col("g.redeemed_invoice_id").isNotNull()).count()
-    redeemed_after = vouchers.select(F.explode("grants").alias("g")).filter(F.col("g.redeemed_invoice_id").isNotNull()).count()
-    assert redeemed_after == redeemed_before + alloc.count()
-    assert vouchers.count() == t.voucher.count()
-
-
 def test_catalogue_edits_land_in_the_nested_product_lists(spark, sf001):
     t = Tables.read(spark, sf001)
     products = t.product.limit(3).select(F.col("id"), "code").collect()

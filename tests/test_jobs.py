@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from mealgrid.plans import jobs
+from mealgrid.plans import jobs, pricing
 from mealgrid.session import release, work_dir
 from mealgrid.sources.tables import Tables
 from tests.rows import D, tables, ts
@@ -41,6 +42,70 @@ def test_second_upgrade_in_a_month_is_rejected_on_the_written_tables(spark):
     assert [tuple(r) for r in spark.read.parquet(f"{again}/rejects").collect()] == [(2, "already_upgraded", -20035)]
 
 
+def _redeemed(t):
+    return {r["id"]: r["i"] for r in t.voucher.select(F.explode("grants").alias("g")).select(F.col("g.distribution_id").alias("id"), F.col("g.redeemed_invoice_id").alias("i")).collect() if r["i"]}
+
+
+def test_allocated_vouchers_are_settled_for_good(spark, sf001):
+    t = Tables.read(spark, sf001)
+    out = work_dir(spark, "vouchers")
+    given = jobs.allocate_vouchers(t, out).collect()
+    then = jobs.after(t, out)
+    assert len(given) > 50 and then.voucher_settlement.count() == len(given)
+    adjustments = lambda t: t.food_order.select("id", F.explode("adjustments").alias("a")).select("id", "a.*")
+    new = adjustments(then).exceptAll(adjustments(t).toDF("id", *adjustments(t).columns[1:])).collect()
+    assert sorted((r[0], r["order_item_id"] or 0) for r in new) == sorted((r["order_id"], r["order_item_id"] or 0) for r in given)
+    assert {r["adjustment_type"] for r in new} == {1}
+    # Grants of unpaid orders stay out of use, and are redeemed once their order is paid.
+    again = work_dir(spark, "vouchers")
+    key = lambda r: (r["target"], r["order_id"], r["order_item_id"], r["product_feature_id"])
+    second = jobs.allocate_vouchers(then, again).collect()
+    assert not {key(r) for r in given} & {key(r) for r in second}
+    assert not {r["distribution_id"] for r in given} & {r["distribution_id"] for r in second}
+    waiting = [r for r in given if r["distribution_id"] not in _redeemed(then)]
+    assert waiting
+    ddl = "request_id bigint, order_id bigint, payment_method_id bigint, amount decimal(18,2), description string, requested_at timestamp_ntz"
+    orders = sorted({r["order_id"] for r in waiting})
+    requests = spark.createDataFrame([(i, o, 1, D("5.00"), "d", NOW) for i, o in enumerate(orders)], ddl)
+    pay = work_dir(spark, "pay")
+    jobs.finalize_payments(then, requests, pay)
+    paid = jobs.after(then, pay)
+    invoices = {r["invoice"]["order_id"]: r["invoice"]["id"] for r in paid.payment.filter(F.col("paid_at") == F.lit(NOW)).collect()}
+    assert [_redeemed(paid)[r["distribution_id"]] for r in waiting] == [invoices[r["order_id"]] for r in waiting]
+
+
+def test_charged_carts_are_written_as_priced(spark, sf001):
+    t = Tables.read(spark, sf001)
+    out = work_dir(spark, "carts")
+    carts = {r["order_id"]: r for r in jobs.price_orders(t, out).collect()}
+    then = jobs.after(t, out)
+    charged = {o: r["payment_amount"] for o, r in carts.items() if r["status"] == "priced"}
+    assert len(charged) > 100 and {r["status"] for r in carts.values()} == {"priced", "unpriced", "paid"}
+    new = then.payment.join(t.payment.select("id"), "id", "left_anti").collect()
+    assert {r["invoice"]["order_id"]: r["amount"] for r in new} == charged and len(new) == len(charged)
+    assert all(r["paid_at"] == r["invoice"]["invoiced_at"] == carts[r["invoice"]["order_id"]]["ordered_at"] for r in new)
+    # What is stored with the order now adds up to what was paid.
+    subtotals = {r["order_id"]: r["subtotal"] for r in pricing.order_subtotals(then).collect()}
+    assert {o: subtotals[o] for o in charged} == charged
+    invoice = {r["invoice"]["order_id"]: r["invoice"]["id"] for r in new}
+    before, now = _redeemed(t), _redeemed(then)
+    assert {g: i for g, i in now.items() if g not in before} == {g: invoice[o] for o in charged for g in carts[o]["redeemed_grants"]}
+    again = jobs.price_orders(then).groupBy("status").count().collect()
+    assert {r["status"] for r in again} == {"paid", "unpriced"}
+
+
+def test_tables_of_an_unfinished_job_are_not_visible(spark):
+    t = tables(spark, membership=[(1, "a", "a", D("1.00"))])
+    out = work_dir(spark, "half")
+    broken = t.membership.withColumn("price", F.raise_error(F.lit("lost")).cast("decimal(18,2)"))
+    with pytest.raises(Exception, match="lost"):
+        jobs.publish(t, out, {"membership": t.membership.limit(0), "members": broken})
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.after(t, out)
+    jobs.publish(t, f"{out}/again", {"membership_added": t.membership})
+    assert jobs.after(t, f"{out}/again").membership.count() == 2
+
+
 def test_import_writes_products_and_rejects_existing_codes(spark, sf001):
     t = Tables.read(spark, sf001)
     known = t.product.agg(F.min("code")).first()[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from mealgrid.plans import pricing
+from mealgrid.plans import jobs, pricing
 from tests.rows import D, adj, line, order, tables, ts
 
 
@@ -194,9 +194,7 @@ def test_whole_cart_pricing_applies_rules_then_vouchers(spark):
         ],
         voucher=[(50, "V", "voucher", None, ts("2025-01-01 00:00:00"), None, 1, [(11, 7, None)])],
     )
-    from mealgrid.plans import checkout
-
-    row = checkout.price_orders(t).collect()[0]
+    row = jobs.price_orders(t).collect()[0]
     # Line: (2 x 10.00 + 1.50) = 21.50, -10% = 19.35, -2.00 voucher = 17.35; order +5% = 18.2175.
     assert row["status"] == "priced"
     assert row["items_value"] == D("20.00") and row["addons_value"] == D("1.50")
@@ -213,9 +211,7 @@ def test_cart_with_an_unpriced_line_is_not_paid(spark):
         order_item=[line(101, 1, 10, 1, "5.00"), line(102, 1, 11, 1, "5.00")],
         price_component=[_rule(1, 1, "2025-01-01 00:00:00", amount="5.00", product=10)],
     )
-    from mealgrid.plans import checkout
-
-    row = checkout.price_orders(t).collect()[0]
+    row = jobs.price_orders(t).collect()[0]
     assert row["status"] == "unpriced" and row["payment_amount"] is None and row["redeemed_grants"] is None
 
 
@@ -229,9 +225,7 @@ def test_unpriced_cart_leaves_its_voucher_to_a_later_order(spark):
         price_component=[_rule(1, 1, start, amount="5.00", product=10), _rule(2, 2, start, amount="2.00", product=10, voucher=50)],
         voucher=[(50, "V", "voucher", None, ts(start), None, 1, [(11, 7, None)])],
     )
-    from mealgrid.plans import checkout
-
-    got = {r["order_id"]: r for r in checkout.price_orders(t).collect()}
+    got = {r["order_id"]: r for r in jobs.price_orders(t).collect()}
     assert got[1]["status"] == "unpriced" and got[1]["vouchers"] == []
     assert got[2]["redeemed_grants"] == [11] and got[2]["payment_amount"] == D("3.00")
 
@@ -248,9 +242,7 @@ def test_every_entry_of_a_repeated_addon_is_charged(spark):
             _rule(3, 2, start, amount="1.00", feature=5),
         ],
     )
-    from mealgrid.plans import checkout
-
-    row = checkout.price_orders(t).collect()[0]
+    row = jobs.price_orders(t).collect()[0]
     assert row["addons_value"] == D("6.00") and row["subtotal"] == D("10.00")
     assert pricing.feature_adjustments(t).count() == 1
 
