@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
-from mealgrid.operators.ids import assign_ids, id_range
+from mealgrid.operators.ids import assign_ids
 from mealgrid.operators.nested import append_children
 from mealgrid.plans import catalogue, pricing, quality
 from mealgrid.sources.tables import Tables
@@ -24,7 +24,7 @@ def apply_dispatches(t: Tables, outcomes: DataFrame) -> DataFrame:
         F.col("request_id").alias("order_id"), "address_id", "vendor_id", "ordered_at", "estimated_arrive_at"
     )
     existing = t.food_order.select(F.col("delivery.id").alias("id")).filter(F.col("id").isNotNull())
-    numbered = assign_ids(acc, existing, [F.col("ordered_at"), F.col("order_id")], [F.to_date("ordered_at")], name="delivery_id")
+    numbered = assign_ids(acc, existing, [F.col("ordered_at"), F.col("order_id")], name="delivery_id")
     d = numbered.select(
         F.col("order_id").alias("__oid"),
         F.struct(
@@ -46,9 +46,8 @@ def subscription_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tu
         requests.select("request_id", "member_id", "payment_method_id", "requested_at"), "request_id"
     )
     order = [F.col("requested_at"), F.col("request_id"), F.col("month_index")]
-    days = [F.to_date("requested_at"), id_range("request_id")]
-    with_sub = assign_ids(months, t.monthly_subscription.select("id"), order, days, name="subscription_id")
-    with_pay = assign_ids(with_sub, t.payment.select("id"), order, days, name="payment_id")
+    with_sub = assign_ids(months, t.monthly_subscription.select("id"), order, name="subscription_id")
+    with_pay = assign_ids(with_sub, t.payment.select("id"), order, name="payment_id")
     subs = with_pay.select(
         F.col("subscription_id").alias("id"),
         "membership_id",
@@ -83,7 +82,7 @@ def add_discounts(t: Tables, allocations: DataFrame) -> DataFrame:
     values = pricing.rules(t).select("rule_id", F.col("r_amount").alias("amount"), F.col("r_pct").alias("percentage"))
     existing = t.food_order.select(F.explode("adjustments.id").alias("id"))
     order = [F.col(c) for c in ("order_id", "order_item_id", "product_feature_id")]
-    numbered = assign_ids(allocations.join(values, "rule_id"), existing, order, [id_range("order_id")])
+    numbered = assign_ids(allocations.join(values, "rule_id"), existing, order)
     child = F.struct("id", "order_item_id", F.lit(1).alias("adjustment_type"), "amount", "percentage").alias("child")
     return append_children(t.food_order, "id", numbered.select("order_id", child), "order_id", "adjustments", "id")
 
@@ -94,7 +93,7 @@ def replace_adjustments(t: Tables, orders: DataFrame, adjustments: DataFrame) ->
     Ids continue above the largest adjustment id, in order of ``key``."""
     existing = t.food_order.select(F.explode("adjustments.id").alias("id"))
     order = [F.col(c) for c in ("order_id", "key", "order_item_id")]
-    numbered = assign_ids(adjustments, existing, order, [id_range("order_id")])
+    numbered = assign_ids(adjustments, existing, order)
     entry = F.struct("id", "order_item_id", "adjustment_type", "amount", "percentage")
     new = numbered.groupBy("order_id").agg(F.array_sort(F.collect_list(entry)).alias("__new"))
     changed = orders.join(new, "order_id", "left").select(F.col("order_id").alias("__o"), F.coalesce("__new", F.array()).alias("__new"))
@@ -133,7 +132,7 @@ def add_feedback_images(t: Tables, requests: DataFrame, outcomes: DataFrame) ->
     continue above the largest existing image id."""
     acc = outcomes.filter(F.col("outcome") == "accepted").join(requests, "request_id")
     existing = t.feedback.select(F.explode("images").alias("i")).select(F.col("i.id").alias("id"))
-    numbered = assign_ids(acc, existing, [F.col("requested_at"), F.col("request_id")], [F.to_date("requested_at")], name="image_id")
+    numbered = assign_ids(acc, existing, [F.col("requested_at"), F.col("request_id")], name="image_id")
     children = numbered.select(
         "feedback_id",
         F.struct(F.col("image_id").alias("id"), F.col("url").alias("image_url"), F.col("requested_at").alias("uploaded_at")).alias(
@@ -235,7 +234,7 @@ def add_template_groups(t: Tables, groups: DataFrame, links: DataFrame) -> DataF
     largest existing one."""
     have = t.product.select(F.col("id").alias("product_id"), F.explode("feature_groups.name").alias("group_name"))
     missing = groups.groupBy("product_id", "group_name").agg(F.min(F.struct("min", "max")).alias("m")).join(have, ["product_id", "group_name"], "left_anti")
-    numbered = assign_ids(missing, _group_ids(t), [F.col("product_id"), F.col("group_name")], [id_range("product_id")], name="group_id")
+    numbered = assign_ids(missing, _group_ids(t), [F.col("product_id"), F.col("group_name")], name="group_id")
     known = catalogue.owned_features(t).groupBy("feature_id").agg(F.min("name").alias("name"), F.min("code").alias("code"))
     held = links.join(known, "feature_id").groupBy("product_id", "group_name").agg(
         F.array_sort(F.collect_list(F.struct("feature_id", "name", "code"))).alias("features")
@@ -345,7 +344,7 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
         "created_by_id",
         *[F.col(c) if c in requests.columns else F.lit(None).cast("string").alias(c) for c in ("name", "description")],
     )
-    vouchers = assign_ids(req, t.voucher.select("id"), [F.col("request_id")], [id_range("request_id")], name="voucher_id")
+    vouchers = assign_ids(req, t.voucher.select("id"), [F.col("request_id")], name="voucher_id")
     conds = outcomes.join(vouchers.select("request_id", "voucher_id", "created_by_id"), "request_id")
     existing = (
         t.price_component.filter(F.col("order_value").isNotNull())
@@ -357,13 +356,13 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
     ).distinct()
     fresh = wanted.join(existing, wanted["lo"].eqNullSafe(existing["lo"]) & wanted["hi"].eqNullSafe(existing["hi"]), "left_anti")
     band_ids = t.price_component.select(F.col("order_value.id").alias("id")).filter(F.col("id").isNotNull())
-    new_bands = assign_ids(fresh, band_ids, [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()], [id_range("lo")], name="band_id")
+    new_bands = assign_ids(fresh, band_ids, [F.col("lo").asc_nulls_first(), F.col("hi").asc_nulls_first()], name="band_id")
     bands = existing.unionByName(new_bands)
     with_band = conds.join(
         bands, conds["order_value_from"].eqNullSafe(bands["lo"]) & conds["order_value_thru"].eqNullSafe(bands["hi"]) & F.col("band_reused").isNotNull(), "left"
     )
     rules = assign_ids(
-        with_band, t.price_component.select("id"), [F.col("request_id"), F.col("condition_index")], [id_range("request_id")], name="rule_id"
+        with_band, t.price_component.select("id"), [F.col("request_id"), F.col("condition_index")], name="rule_id"
     )
     pc = t.price_component
     rule_rows = rules.select(
@@ -402,7 +401,7 @@ def voucher_rows(t: Tables, requests: DataFrame, outcomes: DataFrame) -> tuple[D
 
 def _new_feature_structs(rows: DataFrame, existing_ids: DataFrame, order: list[str]) -> DataFrame:
     """Features numbered in the order of some columns, the first of which is an id."""
-    return assign_ids(rows, existing_ids, [F.col(c) for c in order], [id_range(order[0])], name="feature_id")
+    return assign_ids(rows, existing_ids, [F.col(c) for c in order], name="feature_id")
 
 
 def _feature_ids(t: Tables) -> DataFrame:
@@ -423,9 +422,9 @@ def import_product_rows(t: Tables, requests: DataFrame, features: DataFrame) ->
     (one row per created feature).  Product, group and feature ids continue above the
     current maxima."""
     prods = requests.join(features.select("request_id").distinct(), "request_id")
-    prods = assign_ids(prods, t.product.select("id"), [F.col("request_id")], [id_range("request_id")], name="product_id")
+    prods = assign_ids(prods, t.product.select("id"), [F.col("request_id")], name="product_id")
     groups = features.select("request_id", "group_name", "min", "max").distinct()
-    groups = assign_ids(groups, _group_ids(t), [F.col("request_id"), F.col("group_name")], [id_range("request_id")], name="group_id")
+    groups = assign_ids(groups, _group_ids(t), [F.col("request_id"), F.col("group_name")], name="group_id")
     feats = _new_feature_structs(features, _feature_ids(t), ["request_id", "group_name", "feature_name"])
     nested = (
         feats.join(groups, ["request_id", "group_name", "min", "max"])
@@ -478,7 +477,7 @@ def add_groups_to_products(t: Tables, features: DataFrame) -> DataFrame:
     """product with each add_feature_groups group (and its features) attached; group and
     feature ids continue above the maxima."""
     groups = features.select(F.col("request_id").alias("product_id"), "group_name", "min", "max").distinct()
-    groups = assign_ids(groups, _group_ids(t), [F.col("product_id"), F.col("group_name")], [id_range("product_id")], name="group_id")
+    groups = assign_ids(groups, _group_ids(t), [F.col("product_id"), F.col("group_name")], name="group_id")
     feats = _new_feature_structs(
         features.withColumnRenamed("request_id", "product_id"), _feature_ids(t), ["product_id", "position"]
     )

@@ -90,9 +90,9 @@ def new_payments(t: Tables, requests: DataFrame, outcomes: DataFrame) -> DataFra
         requests.select("request_id", "order_id"), "request_id"
     )
     order = [F.col("paid_at"), F.col("request_id")]
-    with_ids = assign_ids(acc, t.payment.select("id"), order, [F.to_date("paid_at")], name="id")
+    with_ids = assign_ids(acc, t.payment.select("id"), order, name="id")
     max_inv = invoices(t).select("invoice_id")
-    with_ids = assign_ids(with_ids, max_inv, order, [F.to_date("paid_at")], name="invoice_id")
+    with_ids = assign_ids(with_ids, max_inv, order, name="invoice_id")
     coded = daily_codes(with_ids, "paid_at", "id", "REF", "yyyyMMdd", existing=t.payment.select("paid_at"))
     return coded.select(
         "id",

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.orders import invoices
-from mealgrid.operators.ids import assign_ids, id_range
-from mealgrid.plans import analytics, apply, bulk, catalogue, checkout, pricing, quality
+from mealgrid.operators.ids import assign_ids
+from mealgrid.plans import analytics, apply, bulk, catalogue, checkout, pricing, quality, settlement
 from mealgrid.session import materialize, work_dir
 from mealgrid.sources.changes import merge_changes
 from mealgrid.sources.schemas import DDL, KEPT
@@ -67,18 +67,27 @@ def after(t: Tables, out_dir: str) -> Tables:
     return t.with_frames(**changed)
 
 
-def finalize_payments(t: Tables, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Pay and invoice unpaid orders; vouchers that such an order had been given are redeemed."""
+def _paid(t: Tables, payments: DataFrame) -> dict[str, DataFrame]:
+    """Tables that follow from new payments: vouchers settled for their orders are redeemed."""
+    if t.voucher_settlement.isEmpty():
+        return {"payment_added": payments}
+    payments = materialize(payments, "payments")
+    invoice_of = payments.select("invoice.order_id", F.col("invoice.id").alias("invoice_id"))
+    return {"payment_added": payments, "voucher": apply.redeem_grants(t, t.voucher_settlement, invoice_of)}
 
-    def tables(done: DataFrame) -> dict[str, DataFrame]:
-        payments = bulk.new_payments(t, requests, done)
-        if t.voucher_settlement.isEmpty():
-            return {"payment_added": payments}
-        payments = materialize(payments, "payments")
-        paid = payments.select("invoice.order_id", F.col("invoice.id").alias("invoice_id"))
-        return {"payment_added": payments, "voucher": apply.redeem_grants(t, t.voucher_settlement, paid)}
 
-    return _write(t, "finalize_payments", out_dir, bulk.finalize_payments(t, requests), tables)
+def _charges(t: Tables, orders: DataFrame, payment_method_id: int) -> DataFrame:
+    """Payments with their invoices for ``orders`` (order_id, amount, paid_at)."""
+    outcomes = orders.select(
+        F.col("order_id").alias("request_id"), F.lit("accepted").alias("outcome"), F.lit(payment_method_id).cast("bigint").alias("payment_method_id"),
+        "paid_at", F.col("paid_at").alias("invoiced_at"), "amount", F.lit("{}").alias("payment_method_data"),
+    )
+    return bulk.new_payments(t, orders.select(F.col("order_id").alias("request_id"), "order_id"), outcomes)
+
+
+def finalize_payments(t: Tables, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Pay and invoice unpaid orders; vouchers that such an order had been given are redeemed."""
+    return _write(t, "finalize_payments", out_dir, bulk.finalize_payments(t, requests), lambda done: _paid(t, bulk.new_payments(t, requests, done)))
 
 
 def dispatch_orders(t: Tables, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -101,7 +110,7 @@ def upgrade_memberships(t: Tables, requests: DataFrame, out_dir: str | None = No
 
     def tables(done: DataFrame) -> dict[str, DataFrame]:
         paid = bulk.upgrade_payment_data(done).join(requests.select("request_id", "payment_method_id", F.col("requested_at").alias("paid_at")), "request_id")
-        paid = assign_ids(paid, t.payment.select("id"), [F.col("request_id")], [id_range("request_id")])
+        paid = assign_ids(paid, t.payment.select("id"), [F.col("request_id")])
         coded = daily_codes(paid, "paid_at", "id", "REF", "yyyyMMdd", existing=t.payment.select("paid_at"))
         payments = coded.select(
             "id", "payment_method_id", "paid_at", F.col("code").alias("ref_no"), "amount", "payment_method_data",
@@ -197,10 +206,10 @@ def audit_product_changes(t: Tables, updates: DataFrame, out_dir: str | None = N
 
 
 def merge_table_changes(
-    t: Tables, name: str, updates: DataFrame, deletes: DataFrame, appends: DataFrame, order: list, buckets: list, out_dir: str | None = None
+    t: Tables, name: str, updates: DataFrame, deletes: DataFrame, appends: DataFrame, order: list, out_dir: str | None = None
 ) -> DataFrame:
     """Apply a change set to the table ``name``, and count the changes by kind."""
-    merged = merge_changes(t.table(name), updates, deletes, appends, order, buckets)
+    merged = merge_changes(t.table(name), updates, deletes, appends, order)
 
     def tables(done: DataFrame) -> dict[str, DataFrame]:
         return {name: done.drop("change"), "change_counts": done.groupBy("change").agg(F.count("*").alias("rows"))}
@@ -234,27 +243,39 @@ def price_orders(t: Tables, out_dir: str | None = None, payment_method_id: int =
     carts, adjustments, allocations, prices = checkout.price_carts(t)
 
     def tables(done: DataFrame) -> dict[str, DataFrame]:
-        charged = done.filter("payment_amount IS NOT NULL")
-        requests = charged.select(F.col("order_id").alias("request_id"), "order_id")
-        outcomes = charged.select(
-            F.col("order_id").alias("request_id"), F.lit("accepted").alias("outcome"), F.lit(payment_method_id).cast("bigint").alias("payment_method_id"),
-            "paid_at", "invoiced_at", F.col("payment_amount").alias("amount"), F.lit("{}").alias("payment_method_data"),
-        )
-        payments = materialize(bulk.new_payments(t, requests, outcomes), "payments")
+        charged = done.filter("payment_amount IS NOT NULL").select("order_id", F.col("payment_amount").alias("amount"), "paid_at")
+        payments = materialize(_charges(t, charged, payment_method_id), "payments")
         paid = payments.select("invoice.order_id", F.col("invoice.id").alias("invoice_id"))
-        of_charged = lambda df: df.join(requests.select("order_id"), "order_id", "left_semi")
+        of_charged = lambda df: df.join(charged.select("order_id"), "order_id", "left_semi")
         used = of_charged(allocations)
         return {
             "payment_added": payments,
             "voucher": apply.redeem_grants(t, used, paid),
             "voucher_settlement_added": used,
-            "food_order": apply.replace_adjustments(t, requests.select("order_id"), of_charged(adjustments)),
+            "food_order": apply.replace_adjustments(t, charged.select("order_id"), of_charged(adjustments)),
             "order_item": apply.set_prices(t, of_charged(prices)),
         }
 
     return _write(t, "price_orders", out_dir, carts, tables)
 
 
+@table_query
+def settle_open_orders(t: Tables, paid_at: str, payment_method_id: int = 2, vendor_id: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Pay, invoice and dispatch every order that has no invoice yet, all at one time."""
+
+    def tables(done: DataFrame) -> dict[str, DataFrame]:
+        at = F.lit(paid_at).cast("timestamp_ntz")
+        charged = done.filter("outcome <> 'rejected'").select("order_id", "amount", at.alias("paid_at"))
+        sent = done.filter("outcome = 'dispatched'").select(
+            F.col("order_id").alias("request_id"), F.lit("accepted").alias("outcome"), "address_id", F.lit(vendor_id).cast("bigint").alias("vendor_id"),
+            at.alias("ordered_at"), F.col("due_at").alias("estimated_arrive_at"),
+        )
+        rejects = done.filter("outcome = 'rejected'").select("order_id", settlement.broken_rule(F.col("code")).alias("rule"), "code")
+        return _paid(t, _charges(t, charged, payment_method_id)) | {"food_order": apply.apply_dispatches(t, sent), "rejects": rejects}
+
+    return _write(t, "settle_open_orders", out_dir, settlement.settle_open_orders(t, paid_at), tables)
+
+
 @table_query
 def propagate_category_ancestors(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Link products to all ancestors of their primary categories."""

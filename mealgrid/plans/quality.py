@@ -17,8 +17,7 @@ from pyspark.sql.window import Window
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.dates import add_months_eom, timestamp_value
 from mealgrid.functions.orders import distinct_feedback, distinct_lines, distinct_payments, invoices
-from mealgrid.operators.ids import id_range
-from mealgrid.operators.ranking import bucketed_positions, bucketed_running_sum
+from mealgrid.operators.ranking import bucketed_running_sum, range_positions
 from mealgrid.plans.views import category_links, menu_entries
 from mealgrid.sources.tables import Tables, table_query
 
@@ -298,9 +297,7 @@ def audit_product_changes(t: Tables, updates: DataFrame) -> DataFrame:
     """
     old = t.product.select(F.col("id").alias("product_id"), F.col("name").alias("old_name"), F.col("description").alias("old_description"))
     u = updates.join(old, "product_id").withColumn("day", F.to_date("changed_at"))
-    numbered = bucketed_positions(
-        u, ["day"], [F.col("changed_at"), id_range("product_id")], [F.col("changed_at"), F.col("product_id")], name="n"
-    )
+    numbered = range_positions(u, ["changed_at", "product_id"], ["day"], name="n")
     name_changed = ~F.col("name").eqNullSafe(F.col("old_name"))
     desc_changed = ~F.col("description").eqNullSafe(F.col("old_description"))
     both = name_changed & desc_changed

@@ -16,7 +16,6 @@ def merge_changes(
     deletes: DataFrame,
     appends: DataFrame,
     append_order: Sequence[Column],
-    append_buckets: Sequence[Column] = (),
     key: str = "id",
 ) -> DataFrame:
     """The table after a change set, with a ``change`` column per row.
@@ -39,7 +38,6 @@ def merge_changes(
     filled = appends.select(
         "*", *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in missing if c != key]
     )
-    buckets = list(append_buckets) or [F.lit(0)]
     if key in appends.columns:
         supplied = filled.filter(F.col(key).isNotNull())
         fresh = filled.filter(F.col(key).isNull()).drop(key)
@@ -47,7 +45,7 @@ def merge_changes(
         supplied = None
         fresh = filled
     taken = target.select(key) if supplied is None else target.select(key).unionByName(supplied.select(key))
-    numbered = assign_ids(fresh, taken, append_order, buckets, name=key)
+    numbered = assign_ids(fresh, taken, append_order, name=key)
     new_rows = numbered.select(*cols, F.lit("inserted").alias("change"))
     if supplied is not None:
         new_rows = new_rows.unionByName(supplied.select(*cols, F.lit("inserted").alias("change")))

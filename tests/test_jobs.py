@@ -94,6 +94,23 @@ def test_charged_carts_are_written_as_priced(spark, sf001):
     assert {r["status"] for r in again} == {"paid", "unpriced"}
 
 
+def test_settled_orders_are_paid_and_on_their_way(spark, sf001):
+    t = Tables.read(spark, sf001)
+    out, at = work_dir(spark, "settle"), "2027-01-01 00:00:00"
+    rows = {r["order_id"]: r for r in jobs.settle_open_orders(t, at, out_dir=out).collect()}
+    then = jobs.after(t, out)
+    new = then.payment.filter(F.col("paid_at") == F.lit(at).cast("timestamp_ntz")).collect()
+    assert {r["invoice"]["order_id"]: r["invoice"]["amount"] for r in new} == {o: r["amount"] for o, r in rows.items() if r["outcome"] != "rejected"}
+    assert sorted(r["ref_no"] for r in new) == [f"REF20270101{i + 1:04d}" for i in range(len(new))]
+    sent = {r["id"]: r["delivery"] for r in then.food_order.filter("delivery IS NOT NULL").join(t.food_order.filter("delivery IS NULL").select("id"), "id").collect()}
+    assert {o: (d["address_id"], d["estimated_arrive_at"]) for o, d in sent.items()} == {
+        o: (r["address_id"], r["due_at"]) for o, r in rows.items() if r["outcome"] == "dispatched"
+    }
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert {r["order_id"]: r["code"] for r in rejects} == {o: r["code"] for o, r in rows.items() if r["outcome"] == "rejected"}
+    assert {r["outcome"] for r in jobs.settle_open_orders(then, at).collect()} == {"rejected"}
+
+
 def test_tables_of_an_unfinished_job_are_not_visible(spark):
     t = tables(spark, membership=[(1, "a", "a", D("1.00"))])
     out = work_dir(spark, "half")
@@ -163,7 +180,7 @@ def test_new_ids_avoid_supplied_ones(spark):
     rows = spark.createDataFrame([(3, "c", "c", D("1.00")), (None, "d", "d", D("1.00"))], t.membership.schema)
     none = t.membership.limit(0)
     out = work_dir(spark, "merge")
-    merged = jobs.merge_table_changes(t, "membership", none.select("id", "name"), none.select("id"), rows, [F.col("name")], [F.col("name")], out)
+    merged = jobs.merge_table_changes(t, "membership", none.select("id", "name"), none.select("id"), rows, [F.col("name")], out)
     assert sorted(r["id"] for r in merged.collect()) == [1, 2, 3, 4]
     assert [tuple(r) for r in spark.read.parquet(f"{out}/change_counts").filter("change = 'inserted'").collect()] == [("inserted", 2)]
 

@@ -35,6 +35,12 @@ def test_range_positions_spread_one_busy_moment_over_many_tasks(spark, monkeypat
     assert range_positions(spark.createDataFrame([], "i int"), ["i"]).collect() == []
 
 
+def test_codes_of_one_moment_have_no_gaps(spark):
+    rows = [(i, dt.datetime(2025, 5, 1, 12)) for i in range(3000)]
+    coded = daily_codes(spark.createDataFrame(rows, "id bigint, t timestamp_ntz"), "t", "id", "REF", "yyyyMMdd")
+    assert {r["id"]: r["code"] for r in coded.collect()} == {i: f"REF20250501{i + 1:04d}" for i, _ in rows}
+
+
 def test_month_addition_keeps_time_and_month_ends(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2025, 1, 31, 8, 30), 1), (dt.datetime(2025, 2, 28, 8, 30), 1), (dt.datetime(2025, 1, 15, 0, 0), 13)],
