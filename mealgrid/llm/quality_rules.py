@@ -3,7 +3,9 @@
 Beside fixed limits on short and repetitive texts, a document is held against what is
 usual: its shares of character classes and of common words are compared with those of clean
 texts of each language by Jensen-Shannon distance, and a document that is far from every
-language is dropped.  Texts too short for a stable histogram are not judged by it.
+language is dropped.  Texts too short for a stable histogram are not judged by it, nor are
+those that no reference fits: texts in scripts without upper and lower case, and texts that
+have frequent words of their own, as any language has.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ WINDOW = 5
 #: A text without any common word is 0.25 from a language where they are an eighth of all.
 MIN_CHARS, MIN_WORDS = 500, 100
 MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.235
+#: A text's five most frequent words make up at least this share of it in ordinary prose.
+MIN_OWN_SHARE = 0.08
 
 #: Shares of character classes and of common words, as ``language_references`` gives them for
 #: long texts of good quality.  They are fixed, so that no amount of junk becomes usual.
@@ -75,9 +79,23 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, found).otherwise(0).cast("bigint")
 
 
+def _frequent_words(words: Column) -> Column:
+    """How many of ``words`` are one of the five most frequent that consist of letters alone."""
+
+    def largest(sorted_: Column) -> Column:
+        begins = F.filter(F.sequence(F.lit(0), F.size(sorted_)), lambda i: ~F.get(sorted_, i).eqNullSafe(F.get(sorted_, i - 1)))
+        sizes = _let(begins, lambda b: F.transform(b, lambda at, i: F.coalesce(F.get(b, i + 1) - at, F.lit(0))))
+        return F.aggregate(F.slice(F.sort_array(sizes, asc=False), 1, 5), F.lit(0), lambda a, n: a + n)
+
+    return _let(F.array_sort(F.filter(words, lambda w: w.rlike(r"^\p{L}+$"))), largest).cast("bigint")
+
+
 def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts of each text, among them the two histograms: ``chars`` (upper-case letters,
-    lower-case letters, digits, white space, symbols, others) and ``common`` words."""
+    lower-case letters, digits, white space, symbols, others) and ``common`` words.
+
+    ``caseless`` counts letters of scripts without case, and ``n_frequent`` the text's own most
+    frequent words where it has few of the common ones."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = F.filter(F.split(text, GAP + "+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{GAP[1:]}"))
@@ -85,8 +103,10 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     def of_words(words: Column) -> Column:
         hits = F.filter(words, lambda w: w.isin(*COMMON_WORDS))
         each = lambda h: F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: F.size(F.filter(h, lambda w: w == c)).cast("bigint"))
+        few = 10 * F.size(hits) < F.size(words)
         return F.struct(
-            F.size(words).cast("bigint").alias("n_words"), _repeated_words(words).alias("n_repeat_words"), _let(hits, each).alias("common")
+            F.size(words).cast("bigint").alias("n_words"), _repeated_words(words).alias("n_repeat_words"), _let(hits, each).alias("common"),
+            F.when(few & (F.size(words) >= MIN_WORDS), _frequent_words(words)).alias("n_frequent"),
         )
 
     counted = docs.select(
@@ -97,6 +117,8 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
         _count(text, f"[^{SYMBOLS}]+").alias("n_symbols"),
         _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("bigint")).alias("n_dup_lines"),
         *[_count(text, rf"\P{{{c}}}+").alias(c) for c in ("Lu", "Ll", "Nd")],
+        # Their letters take two bytes or more.
+        F.when(2 * F.octet_length(text) > 3 * F.length(text), _count(text, r"[^\p{Lo}\p{M}]+")).otherwise(0).alias("caseless"),
         _let(split, of_words).alias("w"),
     )
     known = ["Lu", "Ll", "Nd", "gaps", "n_symbols"]
@@ -104,6 +126,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     return counted.withColumn("gaps", F.col("n_chars") - F.col("word_chars")).select(
         "doc_id", "lang", "n_chars", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
         F.array(*known, F.greatest(rest, F.lit(0))).alias("chars"), F.col("w.common").alias("common"),
+        "caseless", "w.n_frequent",
     )
 
 
@@ -135,7 +158,7 @@ def language_references(measured: DataFrame) -> list[tuple[list[float], list[flo
 
 def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[float]]]) -> DataFrame:
     """Add char_distance and word_distance to the nearest reference (null for texts that are
-    too short), base_failed and kept."""
+    too short or that no reference fits), base_failed and kept."""
 
     def nearest(shares: Column, which: int) -> Column:
         found = [jensen_shannon(shares, F.array(*map(F.lit, r[which]))) for r in references]
@@ -143,9 +166,11 @@ def judge(measured: DataFrame, references: Sequence[tuple[list[float], list[floa
 
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = lambda c, limit: F.coalesce(F.col(c) > limit, F.lit(False))
+    cased = 2 * F.col("caseless") <= F.col("word_chars")
+    own_words = F.coalesce(F.col("n_frequent") >= MIN_OWN_SHARE * F.col("n_words"), F.lit(False))
     return (
-        measured.withColumn("char_distance", F.when(F.col("n_chars") >= MIN_CHARS, nearest(_shares(F.col("chars"), F.col("n_chars")), 0)))
-        .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, nearest(_shares(F.col("common"), F.col("n_words")), 1)))
+        measured.withColumn("char_distance", F.when((F.col("n_chars") >= MIN_CHARS) & cased, nearest(_shares(F.col("chars"), F.col("n_chars")), 0)))
+        .withColumn("word_distance", F.when((F.col("n_words") >= MIN_WORDS) & cased & ~own_words, nearest(_shares(F.col("common"), F.col("n_words")), 1)))
         .withColumn("base_failed", base)
         .withColumn("kept", ~base & ~far("char_distance", MAX_CHAR_DISTANCE) & ~far("word_distance", MAX_WORD_DISTANCE))
     )

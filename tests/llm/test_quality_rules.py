@@ -67,5 +67,39 @@ def test_junk_stays_unusual_however_much_there_is(spark, tmp_path):
     assert {r.doc_id for r in quality_verdicts(spark, str(tmp_path)).filter("kept").collect()} == set(range(20))
 
 
+# Written for this test: plain prose in languages without a reference.
+ITALIAN = """La mattina il mercato della piazza apre presto e le voci dei venditori arrivano fino alle finestre di casa.
+Mia nonna scende con la borsa di tela, saluta il panettiere e si ferma a parlare con la signora che vende i fiori.
+Poi sceglie i pomodori uno per uno, li pesa con la mano e chiede sempre se sono di ieri o di oggi. Il ragazzo ride e
+dice che sono di oggi, ma lei non ci crede e ne prende solo quattro. Quando torna a casa mette la pentola sul fuoco,
+taglia la cipolla e il basilico, e la cucina si riempie di un profumo che ricordo ancora. Di sera mangiamo tutti
+insieme e parliamo di quello che faremo domani, se non piove e se il treno per il mare parte in orario."""
+POLISH = """Rano na rynku jest cicho i tylko piekarz otwiera drzwi, a zapach chleba idzie przez całą ulicę. Babcia wychodzi
+z domu z torbą na zakupy i idzie powoli, bo na chodniku jest jeszcze lód. Na targu ogląda jabłka, pyta o cenę i mówi, że w
+zeszłym roku były tańsze. Sprzedawca śmieje się i dodaje jej dwa jabłka za darmo. Potem babcia wraca do domu, stawia garnek na
+kuchni i gotuje zupę z ziemniaków i grzybów. W południe przychodzą dzieci ze szkoły i siadają przy stole. Każde z nich mówi o
+tym, co się stało na lekcji, a babcia słucha i się uśmiecha. Wieczorem siedzi przy oknie i czyta gazetę, aż na
+dworze robi się ciemno i w domu jest spokój."""
+JAPANESE = "朝の 市場は とても 静かで、 パン屋の 匂いが 通りに 広がる。 祖母は 布の 袋を 持って ゆっくり 歩き、 花を 売る 人に 挨拶を する。 "
+
+
+def test_prose_in_other_languages_stays(spark, tmp_path):
+    long_japanese = " ".join("".join(random.Random(i).sample(JAPANESE.replace(" ", ""), 9)) for i in range(120))
+    junk = " ".join(f"{w}{'&&&' if i % 2 else '###'}" for i, w in enumerate(ITALIAN.split()))
+    texts = [ITALIAN, POLISH, JAPANESE, long_japanese, junk]
+    spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DDL).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality_verdicts(spark, str(tmp_path)).collect()}
+    assert got[0].n_words > 100 and got[1].n_words > 100
+    assert [got[i].kept for i in range(5)] == [True, True, True, True, False]
+
+
+def test_own_frequent_words_are_counted(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["ma", "è", "qui", "x1", "più.", *(f"q{c}" for c in "abcdefgh")], k=rng.randrange(100, 300))) for _ in range(30)]
+    got = {r.doc_id: r.n_frequent for r in apply_rules(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DDL)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == sum(n for _, n in Counter(w for w in text.split() if w.isalpha()).most_common(5))
+
+
 def test_empty_table(spark):
     assert apply_rules(spark.createDataFrame([], DDL)).count() == 0
