@@ -210,7 +210,7 @@ def read_records(spark: SparkSession, warc_path: str) -> DataFrame:
     """(page_id, id, payload_bytes, payload_digest, record_type, refers_to) of all records.
 
     The payload's size is that of the response itself, or what a revisit's own HTTP headers
-    say.  The digest of a response is computed from its payload and must match its header.
+    say, null where they don't.  The digest of a response is computed from its payload and must match its header.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +223,8 @@ def read_records(spark: SparkSession, warc_path: str) -> DataFrame:
                     said, kind, page = get(b"WARC-Payload-Digest").removeprefix("sha1:"), get(b"WARC-Type"), header(http, PAGE_HEADER)
                     if kind == "response" and digest(payload) != said:
                         raise ValueError(f"damaged record {get(b'WARC-Record-ID')}")
-                    size = len(payload) if kind == "response" else int(header(http, b"Content-Length"))
+                    length = header(http, b"Content-Length")
+                    size = len(payload) if kind == "response" else int(length) if length else None
                     rows.append((int(page) if page else None, get(b"WARC-Record-ID"), size, said, kind, get(b"WARC-Refers-To") or None))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -246,7 +247,8 @@ def archive(pages: DataFrame) -> DataFrame:
     write_arc(_spread(pages.select("page_id", "url", "html", F.octet_length("html").alias("size")), "size"), arc)
     convert(spark, arc, warc)
     records = materialize(read_records(spark, warc), "records")
-    target = records.select(F.col("id").alias("refers_to"), F.col("page_id").alias("page"))
+    # Pages that are equal in everything have records with the same identifier.
+    target = records.groupBy(F.col("id").alias("refers_to")).agg(F.max("page_id").alias("page"))
     cited = records.groupBy("refers_to").agg(F.count("*").alias("n")).join(target, "refers_to")
     revisits = join_groups(records, materialize(cited, "cited"), "refers_to", "n")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]

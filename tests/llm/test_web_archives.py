@@ -56,6 +56,20 @@ def test_equal_rows_and_empty_tables(spark):
     assert archive(spark.createDataFrame([], ddl)).count() == 0
 
 
+def test_repeated_pages_give_one_row_each(spark):
+    rows = [(5, "http://u/", "same"), (5, "http://u/", "same"), (3, "http://v/", "same")]
+    got = archive(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((r.page_id, r.record_type) for r in got)[0] == (3, "revisit") and len(got) == 3
+    assert {r.refers_to for r in got if r.record_type == "revisit"} == {5}
+
+
+def test_a_revisit_may_lack_its_length(spark, tmp_path):
+    record = warc_record("revisit", "<urn:uuid:1>", b"u", b"20010203040506", b"HTTP/1.0 200 OK\r\n\r\n", "D", "<urn:uuid:2>") + b"\n"
+    (tmp_path / "a.gz").write_bytes(gzip.compress(record))
+    (row,) = read_records(spark, str(tmp_path)).collect()
+    assert (row.record_type, row.payload_bytes, row.refers_to) == ("revisit", None, "<urn:uuid:2>")
+
+
 def test_damage_is_noticed(spark, tmp_path):
     record = warc_record("response", "<urn:uuid:1>", b"u", b"20010203040506", b"HTTP/1.0 200 OK\r\n\r\nx", "WRONG", None) + b"\n"
     (tmp_path / "a.gz").write_bytes(gzip.compress(record))
