@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from mealgrid.functions.money import MONEY, WORK, money, zero_money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
-from mealgrid.operators.intervals import interval_join
+from mealgrid.operators.intervals import interval_join, valid_at, valid_lists
 from mealgrid.operators.ranking import bucketed_positions
 from mealgrid.session import materialize
 from mealgrid.sources.tables import Tables, table_query
@@ -385,40 +385,30 @@ def _order_facts(t: Tables) -> DataFrame:
     return order_context(t).join(sub, "order_id")
 
 
-def _match_order_rules(facts: DataFrame, order_rules: DataFrame, value: Column) -> DataFrame:
-    """Order-level rules matched to order facts in one keyed join.
+def match_order_rules(t: Tables, facts: DataFrame, value: str) -> DataFrame:
+    """Order-level rules matched to order facts (at, restaurant_id, plan, vendor_id and the
+    ``value`` that bands refer to); one row per (order, rule) with the rule's columns.
 
-    A rule's first set scope among restaurant, vendor and plan becomes its join key
-    (kind, value), and a rule with none of the three has the key ("any", 0).  Each order
-    offers its four keys, so one equi-join covers all rules.
+    An order looks up two lists: the rules of its restaurant in its month, and all others of
+    its day.  So orders aren't copied, and no key holds more than a day or one restaurant's month.
     """
-    residual = (
-        _in_band("r_has_v", "r_vfrom", "r_vthru", value)
-        & _null_or_eq("r_restaurant", F.col("restaurant_id"))
-        & _null_or_eq("r_membership", F.col("plan"))
-        & _null_or_eq("r_vendor", F.col("vendor_id"))
-    )
-    kind = (
-        F.when(F.col("r_restaurant").isNotNull(), F.lit("restaurant"))
-        .when(F.col("r_vendor").isNotNull(), F.lit("vendor"))
-        .when(F.col("r_membership").isNotNull(), F.lit("plan"))
-        .otherwise(F.lit("any"))
-    )
-    kval = F.coalesce("r_restaurant", "r_vendor", "r_membership", F.lit(0).cast("bigint"))
-    keyed = order_rules.withColumn("__kind", kind).withColumn("__kval", kval)
-    offers = F.explode(
-        F.array(
-            F.struct(F.lit("restaurant").alias("k"), F.col("restaurant_id").alias("v")),
-            F.struct(F.lit("vendor").alias("k"), F.col("vendor_id").alias("v")),
-            F.struct(F.lit("plan").alias("k"), F.col("plan").alias("v")),
-            F.struct(F.lit("any").alias("k"), F.lit(0).cast("bigint").alias("v")),
-        )
-    )
-    offered = facts.withColumn("__o", offers).select(
-        "*", F.col("__o.k").alias("__kind"), F.col("__o.v").alias("__kval")
-    ).drop("__o").filter(F.col("__kval").isNotNull())
-    matched = interval_join(offered, keyed, ["__kind", "__kval"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual)
-    return matched.select(*facts.columns, *order_rules.columns)
+    first, last = t.food_order.agg(F.min("ordered_at"), F.max("ordered_at")).first()
+    found = order_rules(t)
+    if first is None:
+        return facts.crossJoin(found).limit(0)
+    local = valid_lists(found.filter("r_restaurant IS NOT NULL"), ["r_restaurant"], "r_from", "r_thru", first, last, "month", "__local")
+    others = valid_lists(found.filter("r_restaurant IS NULL"), [], "r_from", "r_thru", first, last, "day", "__others")
+    slotted = facts.withColumns({"__day": F.to_date("at"), "__month": F.trunc("at", "month")})
+    of_restaurant = local.withColumnRenamed("r_restaurant", "restaurant_id")
+    joined = slotted.join(of_restaurant, ["restaurant_id", "__month"], "left").join(others, "__day", "left")
+
+    def fits(r: Column) -> Column:
+        scopes = [(r["r_restaurant"], "restaurant_id"), (r["r_membership"], "plan"), (r["r_vendor"], "vendor_id")]
+        in_band = ~r["r_has_v"] | ((r["r_vfrom"] <= F.col(value)) & (r["r_vthru"].isNull() | (F.col(value) <= r["r_vthru"])))
+        return reduce(and_, [scope.isNull() | (scope == F.col(c)) for scope, c in scopes], valid_at(F.col("at"), r["r_from"], r["r_thru"], True) & in_band)
+
+    lists = F.concat(*[F.filter(F.coalesce(F.col(c), F.array()), fits) for c in ("__local", "__others")])
+    return joined.withColumn("__r", F.explode(lists)).select(*facts.columns, "__r.*")
 
 
 def order_rules(t: Tables) -> DataFrame:
@@ -431,7 +421,7 @@ def order_rules(t: Tables) -> DataFrame:
 def order_adjustments(t: Tables) -> DataFrame:
     """Per order: one adjustment for every matching order-level rule, judged against the
     sum of its line subtotals: discount (1), vendor-scoped shipping (4) or surcharge (2)."""
-    matched = _match_order_rules(_order_facts(t), order_rules(t), F.col("lines_subtotal_work"))
+    matched = match_order_rules(t, _order_facts(t), "lines_subtotal_work")
     return matched.select(*_adjustment_cols("order_id", vendor_type=True))
 
 
