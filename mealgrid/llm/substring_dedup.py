@@ -100,7 +100,7 @@ def _passage_hashes(docs: DataFrame, text_col: str, window: int, done: list[int]
         for batch in batches:
             keys = batch["__key"].to_numpy()
             alone = _lists(batch["__alone"])
-            for at, data, offsets in chunks(batch["__text"]):
+            for at, data, offsets in chunks(batch[text_col]):
                 chunk, n = _Chunk(data, offsets, window), len(offsets) - 1
                 passages = chunk.candidates(done, _of_rows(alone, at, n))
                 if length < window and len(passages):
@@ -114,7 +114,8 @@ def _passage_hashes(docs: DataFrame, text_col: str, window: int, done: list[int]
                     hashes, doc = hashes[once], doc[once]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at + doc]), pa.array(hashes.view(np.int64))], ["key", "hash"])
 
-    return map_texts(docs.select("__key", "__alone", F.col(text_col).alias("__text")), work, "key bigint, hash bigint")
+    # All columns are sent, so that Spark shuffles the texts once for this and for the removal.
+    return map_texts(docs, work, "key bigint, hash bigint")
 
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
