@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -34,7 +35,6 @@ SPACE = "▁"
 #: Words that a worker surely remembers.
 REMEMBERED = 400_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-NEVER = float("inf")
 #: Rows that are encoded and handed on together.
 ROWS = 512
 
@@ -72,16 +72,22 @@ class MergeModel:
 
     def merge(self, text: str) -> list[str]:
         """Merge adjacent symbols by score, best first and then leftmost, as long as any can."""
-        parts = list(text)
-        best = [self.order.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while best and (first := min(best)) < NEVER:
-            at = best.index(first)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del best[at]
-            for i in (at - 1, at):
-                if 0 <= i < len(best):
-                    best[i] = self.order.get(parts[i] + parts[i + 1], NEVER)
-        return parts
+        size = len(text)
+        parts, before, after = list(text), list(range(-1, size - 1)), list(range(1, size + 1))
+        pairs = [(self.order[two], i, two) for i in range(size - 1) if (two := text[i : i + 2]) in self.order]
+        heapify(pairs)
+        while pairs:
+            _, at, merged = heappop(pairs)
+            right = after[at]
+            if not parts[at] or right == size or parts[at] + parts[right] != merged:
+                continue  # one of the two has been merged since
+            parts[at], parts[right], after[at] = merged, "", after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            for i, j in ((before[at], at), (at, after[at])):
+                if i >= 0 and j < size and (two := parts[i] + parts[j]) in self.order:
+                    heappush(pairs, (self.order[two], i, two))
+        return [p for p in parts if p]
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging gives these two pieces back; left -1: the right one alone."""

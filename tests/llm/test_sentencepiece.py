@@ -44,6 +44,12 @@ def test_ids_match_the_library(library, model):
         assert ids_of(model, text) == library.encode(text), repr(text)
 
 
+@pytest.mark.parametrize("text", ["x", " ", "ab", "=-", "的一"])
+def test_long_runs(library, model, text):
+    for run in (text * 100_000, "a" + text * 50_000 + "b c"):
+        assert ids_of(model, run) == library.encode(run)
+
+
 def test_every_pair_of_common_pieces(library, model):
     rng = random.Random(9)
     pieces = list(model.ids)
