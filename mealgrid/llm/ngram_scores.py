@@ -6,8 +6,9 @@ so a count is read by probing for the first power, the second and so on until on
 
 The filter grows with its entries, so that words and pairs seen once are held at any size of
 the corpus.  It is split by hash into segments, each with as many bits as its entries need, and
-segments are broadcast in parts of a bounded size.  A worker looks up the hashes of many texts
-together, part after part, with one part in memory.
+segments are broadcast in parts of a bounded size.  A worker gathers the texts of a usual task,
+finds their distinct hashes and looks these up part after part, so that it reads each part once
+and has one in memory.
 
 Beside the model's score stands an exact add-0.1 unigram score.  Words that make up more than
 1 / FREQUENT of all tokens, fewer than FREQUENT by arithmetic, are looked up in a broadcast
@@ -40,6 +41,8 @@ ADDED, PRIOR = 0.1, 20.0
 END = np.uint64(0xE4D0F7E87)
 #: Hashes that a task gathers before it counts them.
 GATHERED = 1 << 21
+#: Tokens whose texts are scored together, unless one text has more.
+TOGETHER = 1 << 22
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,42 +190,56 @@ def train(docs: DataFrame, filter_bits: int = FILTER_BITS) -> tuple[Model, DataF
     return Model(_broadcast(segments, segment_bits, filter_bits), total, vocabulary, hashes[order], frequent["n"].to_numpy()[order]), counts
 
 
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model, counts: DataFrame, together: int = TOGETHER) -> DataFrame:
     """Score each ``text`` of ``docs`` (doc_id, text, held_out).
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens with a count),
     train_tokens, base_score (add-0.1 unigram log10 probability) and score (log10
     probability by the bigram model).  A null text counts as empty and is scored as its end.
+    Texts are scored ``together`` up to so many tokens, which changes no score.
     """
     quantised, denominator = model.filter, model.denominator
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(held: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         frequent, n_frequent = shared.value
+        ids, outs, tokens, sizes = zip(*held)
+        tokens, n = np.concatenate(tokens), np.concatenate(sizes)
+        held.clear()
+        first = np.append(0, np.cumsum(n))
+        found, index = np.unique(tokens, return_inverse=True)
+        place = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
+        known = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
+        exact = np.where(known, np.log10((n_frequent[place] if len(frequent) else 0) + ADDED), 0.0)
+        rare = np.flatnonzero(~known[index])
+
+        pairs, pair_index = np.unique(_pairs(tokens), return_inverse=True)
+        end, single, both = np.split(quantised.count(np.concatenate([[END], found, pairs])), [1, 1 + len(found)])
+        count = single[index]
+        history = np.append(end, count[:-1])
+        both = np.minimum(both[pair_index], np.minimum(history, count))
+        log = np.log10((both + PRIOR * (count + ADDED) / denominator) / (history + PRIOR))
+
+        sums = [np.add.reduceat(x, first[:-1]) for x in (exact[index], known[index].astype(np.int64), log)]
+        cuts = pa.array(np.searchsorted(rare, first).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays(ids), pa.concat_arrays(outs), pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(cuts, pa.array(tokens[rare].view(np.int64)))],
+            ["doc_id", "held_out", "n_tokens", "exact", "known", "score", "rare"],
+        )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for at, data, offsets in chunks(batch["text"]):
                 tokens, first = _tokens(data, offsets)
-                found, index = np.unique(tokens, return_inverse=True)
-                place = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
-                known = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
-                exact = np.where(known, np.log10((n_frequent[place] if len(frequent) else 0) + ADDED), 0.0)
-                rare = np.flatnonzero(~known[index])
-
-                pairs, pair_index = np.unique(_pairs(tokens), return_inverse=True)
-                end, held, both = np.split(quantised.count(np.concatenate([[END], found, pairs])), [1, 1 + len(found)])
-                single = ((held + ADDED) / denominator)[index]
-                history = np.append(end, held[index][:-1])
-                both = np.minimum(both[pair_index], np.minimum(history, held[index]))
-                log = np.log10((both + PRIOR * single) / (history + PRIOR))
-
-                texts = first[:-1]
-                sums = [np.add.reduceat(x, texts) for x in (exact[index], known[index].astype(np.int64), log)]
-                rows, n = batch.slice(at, len(texts)), np.diff(first)
-                cuts = pa.array(np.searchsorted(rare, first).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["held_out"], pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(cuts, pa.array(tokens[rare].view(np.int64)))],
-                    ["doc_id", "held_out", "n_tokens", "exact", "known", "score", "rare"],
-                )
+                if held and size + len(tokens) > together:
+                    yield scored(held)
+                    size = 0
+                rows = np.arange(at, at + len(first) - 1)  # taken, as a slice would keep the texts of its batch
+                held.append((batch["doc_id"].take(pa.array(rows)), batch["held_out"].take(pa.array(rows)), tokens, np.diff(first)))
+                size += len(tokens)
+        if held:
+            yield scored(held)
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, exact double, known bigint, score double, rare array<bigint>"
     scored = docs.select("doc_id", "text", "held_out").mapInArrow(work, schema)

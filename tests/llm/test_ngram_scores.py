@@ -68,6 +68,8 @@ def test_pairs_seen_once_are_held_however_large_the_filter(spark, monkeypatch):
     apart = [(1000 + i, f"x{i} y{i + 1}", True, None) for i in range(300)]
     got = {r.doc_id: r.score for r in score(spark.createDataFrame(seen + apart, DDL), model, counts).collect()}
     assert sum(got[i] > got[1000 + i] + 1 for i in range(300)) > 285  # the filter may hold a pair that was never seen
+    few = score(spark.createDataFrame(seen + apart, DDL), model, counts, together=40)
+    assert {r.doc_id: r.score for r in few.collect()} == pytest.approx(got)
 
 
 def test_empty_tables(spark):
