@@ -6,8 +6,8 @@ so a count is read by probing for the first power, the second and so on until on
 
 The filter grows with its entries, so that words and pairs seen once are held at any size of
 the corpus.  It is split by hash into segments, each with as many bits as its entries need, and
-segments are broadcast in parts of a bounded size.  A worker gathers the texts of a usual task,
-finds their distinct hashes and looks these up part after part, so that it reads each part once
+segments are broadcast in parts of a bounded size.  A worker gathers texts of some 12 MB,
+finds their distinct hashes and looks these up part after part, so it reads each part once for them
 and has one in memory.
 
 Beside the model's score stands an exact add-0.1 unigram score.  Words that make up more than
@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.llm.text import LOWER, Spans, chunks, mix, window_hashes, words
+from mealgrid.llm.text import LOWER, Spans, chunks, map_texts, mix, window_hashes, words
 from mealgrid.session import materialize
 
 #: log2 of the filter's bits that a worker holds at once (64 MB), and of a block's bits.
@@ -42,7 +42,11 @@ END = np.uint64(0xE4D0F7E87)
 #: Hashes that a task gathers before it counts them.
 GATHERED = 1 << 21
 #: Tokens whose texts are scored together, unless one text has more.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 21
+#: Hashes that are looked up at once.
+LOOKED_UP = 1 << 16
+#: The middle of the range that a count was quantised to, by the powers of two it reaches.
+MIDDLE = np.append(0.0, (3 * 2.0 ** np.arange(64) - 1) / 2)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +62,17 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return window_hashes(np.append(END, tokens), 2)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, ascending, and the place of each hash among them (as np.unique
+    gives them, in two thirds of its memory)."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    index = np.empty(len(hashes), np.int32)
+    index[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], index
+
+
 def _counted(docs: DataFrame, pairs: bool) -> DataFrame:
     """(hash, n) of words or word pairs, counted over large parts of each task."""
 
@@ -77,7 +92,7 @@ def _counted(docs: DataFrame, pairs: bool) -> DataFrame:
         if held:
             yield counted()
 
-    return docs.select("text").mapInArrow(work, "hash bigint, n bigint")
+    return map_texts(docs.select("text"), work, "hash bigint, n bigint")
 
 
 def _probes(hashes: np.ndarray, power: np.ndarray | int, blocks: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,25 +131,35 @@ def _bits(part: Broadcast) -> np.ndarray:
 
 @dataclass
 class Filter:
-    """Where each segment lies (part or -1, first byte, blocks), and the parts."""
+    """Where each segment lies in its part (first byte, blocks), and the parts with the first
+    segment of each."""
 
     places: np.ndarray
+    starts: list[int]
     parts: list[Broadcast]
 
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        """The middle of the range that each count was quantised to, 0 if it is not held."""
+    def powers(self, *lists: np.ndarray) -> list[np.ndarray]:
+        """For ascending lists of hashes, how many powers of two each count reaches; 0 if it is not held."""
         shift = np.uint64(65 - self.places.shape[1].bit_length())
-        part, first, blocks = self.places[:, (hashes >> shift).astype(np.int64)]
-        powers = np.zeros(len(hashes), np.int64)
-        for i in sorted(set(part.tolist()) - {-1}, key=lambda i: self.parts[i] not in _held):
-            bits, left = _bits(self.parts[i]), np.flatnonzero(part == i)
-            while len(left):
-                held = np.ones(len(left), bool)
-                for byte, bit in _probes(hashes[left], powers[left] + 1, blocks[left]):
-                    held &= (bits[first[left] + byte] & bit) > 0
-                left = left[held]
-                powers[left] += 1
-        return np.where(powers > 0, (3 * 2.0 ** (powers - 1) - 1) / 2, 0.0)
+        reached = [np.zeros(len(hashes), np.uint8) for hashes in lists]
+        edges = [[*np.searchsorted(hashes, np.array(self.starts, np.uint64) << shift), len(hashes)] for hashes in lists]
+        for i in sorted(range(len(self.parts)), key=lambda i: self.parts[i] not in _held):
+            for hashes, powers, edge in zip(lists, reached, edges):
+                for at in range(edge[i], edge[i + 1], LOOKED_UP):
+                    some = slice(at, min(at + LOOKED_UP, edge[i + 1]))
+                    self._probe(_bits(self.parts[i]), hashes[some], shift, powers[some])
+        return reached
+
+    def _probe(self, bits: np.ndarray, hashes: np.ndarray, shift: np.uint64, powers: np.ndarray) -> None:
+        first, blocks = self.places[:, (hashes >> shift).astype(np.int64)]
+        left, power = np.flatnonzero(blocks), 1
+        while len(left):
+            held = np.ones(len(left), bool)
+            for byte, bit in _probes(hashes[left], power, blocks[left]):
+                held &= (bits[first[left] + byte] & bit) > 0
+            left = left[held]
+            powers[left] = power
+            power += 1
 
 
 @dataclass
@@ -153,21 +178,22 @@ class Model:
 
 
 def _broadcast(segments: DataFrame, segment_bits: int, filter_bits: int) -> Filter:
-    """Broadcast (segment, bits) in parts of 2 ** ``filter_bits`` bits, or of one segment if
-    that is larger."""
-    places, parts = np.zeros((3, 1 << segment_bits), np.int64), []
-    places[0] = -1
+    """Broadcast (segment, bits), in the order of segments, in parts of 2 ** ``filter_bits`` bits,
+    or of one segment if that is larger."""
+    places, starts, parts = np.zeros((2, 1 << segment_bits), np.int64), [], []
     part = bytearray()
     share = lambda: parts.append(segments.sparkSession.sparkContext.broadcast(bytes(part)))
-    for row in segments.toLocalIterator():
+    for row in segments.orderBy("segment").toLocalIterator():
         if part and len(part) + len(row.bits) > 1 << (filter_bits - 3):
             share()
             part.clear()
-        places[:, row.segment] = len(parts), len(part), len(row.bits) >> (BLOCK_BITS - 3)
+        if not part:
+            starts.append(row.segment)
+        places[:, row.segment] = len(part), len(row.bits) >> (BLOCK_BITS - 3)
         part += row.bits
     if part:
         share()
-    return Filter(places, parts)
+    return Filter(places, starts, parts)
 
 
 def train(docs: DataFrame, filter_bits: int = FILTER_BITS) -> tuple[Model, DataFrame]:
@@ -201,31 +227,29 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, together: int = TOGE
     quantised, denominator = model.filter, model.denominator
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts))
 
-    def scored(held: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def scored(held: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         frequent, n_frequent = shared.value
-        ids, outs, tokens, sizes = zip(*held)
-        tokens, n = np.concatenate(tokens), np.concatenate(sizes)
-        held.clear()
-        first = np.append(0, np.cumsum(n))
-        found, index = np.unique(tokens, return_inverse=True)
+        found, index = _distinct(np.concatenate([tokens for *_, tokens, _ in held]))
+        pairs, pair_index = _distinct(np.concatenate([_pairs(tokens) for *_, tokens, _ in held]))
+        single, both = quantised.powers(found, pairs)
         place = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
         known = frequent[place] == found if len(frequent) else np.zeros(len(found), bool)
         exact = np.where(known, np.log10((n_frequent[place] if len(frequent) else 0) + ADDED), 0.0)
-        rare = np.flatnonzero(~known[index])
-
-        pairs, pair_index = np.unique(_pairs(tokens), return_inverse=True)
-        end, single, both = np.split(quantised.count(np.concatenate([[END], found, pairs])), [1, 1 + len(found)])
-        count = single[index]
-        history = np.append(end, count[:-1])
-        both = np.minimum(both[pair_index], np.minimum(history, count))
-        log = np.log10((both + PRIOR * (count + ADDED) / denominator) / (history + PRIOR))
-
-        sums = [np.add.reduceat(x, first[:-1]) for x in (exact[index], known[index].astype(np.int64), log)]
-        cuts = pa.array(np.searchsorted(rare, first).astype(np.int32))
-        return pa.RecordBatch.from_arrays(
-            [pa.concat_arrays(ids), pa.concat_arrays(outs), pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(cuts, pa.array(tokens[rare].view(np.int64)))],
-            ["doc_id", "held_out", "n_tokens", "exact", "known", "score", "rare"],
-        )
+        end, at = MIDDLE[single[np.searchsorted(found, END)]], 0
+        for ids, outs, tokens, first in held:
+            here = index[at : at + len(tokens)]
+            count = MIDDLE[single[here]]
+            history = np.append(end, count[:-1])
+            joint = np.minimum(MIDDLE[both[pair_index[at : at + len(tokens)]]], np.minimum(history, count))
+            log = np.log10((joint + PRIOR * (count + ADDED) / denominator) / (history + PRIOR))
+            rare = np.flatnonzero(~known[here])
+            sums = [np.add.reduceat(x, first[:-1]) for x in (exact[here], known[here].astype(np.int64), log)]
+            cuts = pa.array(np.searchsorted(rare, first).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [ids, outs, pa.array(np.diff(first)), *map(pa.array, sums), pa.ListArray.from_arrays(cuts, pa.array(tokens[rare].view(np.int64)))],
+                ["doc_id", "held_out", "n_tokens", "exact", "known", "score", "rare"],
+            )
+            at += len(tokens)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -233,16 +257,16 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, together: int = TOGE
             for at, data, offsets in chunks(batch["text"]):
                 tokens, first = _tokens(data, offsets)
                 if held and size + len(tokens) > together:
-                    yield scored(held)
-                    size = 0
-                rows = np.arange(at, at + len(first) - 1)  # taken, as a slice would keep the texts of its batch
-                held.append((batch["doc_id"].take(pa.array(rows)), batch["held_out"].take(pa.array(rows)), tokens, np.diff(first)))
+                    yield from scored(held)
+                    held, size = [], 0
+                rows = pa.array(np.arange(at, at + len(first) - 1))  # taken, as a slice would keep the texts of its batch
+                held.append((batch["doc_id"].take(rows), batch["held_out"].take(rows), tokens, first))
                 size += len(tokens)
         if held:
-            yield scored(held)
+            yield from scored(held)
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, exact double, known bigint, score double, rare array<bigint>"
-    scored = docs.select("doc_id", "text", "held_out").mapInArrow(work, schema)
+    scored = map_texts(docs.select("doc_id", "text", "held_out"), work, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     shared.destroy()
     rare = scored.select("row", F.explode("rare").alias("hash")).join(counts, "hash", "left")
