@@ -1,4 +1,7 @@
-"""Add-on (feature) popularity reports per restaurant."""
+"""Add-on (feature) popularity reports per restaurant.
+
+Each takes a restaurant's id or code, or the member who owns the restaurants, to report on.
+"""
 
 from __future__ import annotations
 
@@ -11,21 +14,55 @@ from mealgrid.plans.ownership import group_features, owner_addons, owner_lines
 from mealgrid.sources.tables import Tables, table_query
 
 
-def _filter_restaurant(df: DataFrame, restaurant_id: int | None) -> DataFrame:
-    return df if restaurant_id is None else df.filter(F.col("restaurant_id") == restaurant_id)
+def _narrowed(t: Tables, restaurant_id: int | None, restaurant_code: str | None, owner_id: int | None) -> Tables:
+    """The tables with only the restaurants of that id, code and owner, where given.
 
+    All reports join orders to restaurants, so the filter reaches the scan of the orders.
+    """
+    wanted = {"id": restaurant_id, "code": restaurant_code, "created_by_id": owner_id}
+    found = t.restaurant
+    for column, value in wanted.items():
+        if value is not None:
+            found = found.filter(F.col(column) == value)
+    return t.with_frames(restaurant=found)
 
-def _selections(addons: DataFrame) -> DataFrame:
-    """Per restaurant: distinct owner's-product lines carrying at least one add-on (the
-    lines present among the add-on rows)."""
-    return addons.groupBy("restaurant_id").agg(F.count_distinct("line_id").alias("selections"))
+
+def _popularity(addons: DataFrame, groups: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """Per restaurant and ``by``: products, lines, quantity and revenue of the add-ons that
+    ``groups`` (keys, by, a row for each group) holds, and the restaurant's selections.
+
+    A selection is a line that carries any add-on, in a group or not.  The first add-on of
+    each line also stands for it, so that one pass over the order lines counts both.  Groups
+    alike in ``by`` are counted before the join, which therefore copies no add-on for each.
+    """
+    alike = groups.groupBy(*keys, *by).agg(F.count("*").alias("groups"))
+    lists = alike.groupBy(*keys).agg(F.collect_list(F.struct(*by, "groups")).alias("held"))
+    line = F.struct(*[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in by], F.lit(0).cast("bigint").alias("groups"))
+    entries = F.concat(F.coalesce("held", F.array()), F.when(F.col("first_addon"), F.array(line)).otherwise(F.array()))
+    rows = addons.join(lists, keys, "left").withColumn("e", F.explode(entries)).select(
+        "restaurant_id", "product_id", "line_id", "addon_quantity", "addon_value", "e.*"
+    )
+    whole = (F.col("groups") == 0).alias("whole")
+    per_line = rows.groupBy("restaurant_id", whole, *by, "product_id", "line_id").agg(
+        F.sum(F.col("addon_quantity") * F.col("groups")).alias("quantity"),
+        F.sum((F.col("addon_value") * F.col("groups")).cast("decimal(38,2)")).alias("revenue"),
+    )
+    agg = per_line.groupBy("restaurant_id", "whole", *by).agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+    )
+    selections = F.max(F.when(F.col("whole"), F.col("lines"))).over(Window.partitionBy("restaurant_id"))
+    return agg.withColumn("selections", selections).filter("NOT whole")
 
 
 @table_query
-def feature_usage_overview(t: Tables, restaurant_id: int | None = None) -> DataFrame:
+def feature_usage_overview(t: Tables, restaurant_id: int | None = None, restaurant_code: str | None = None, owner_id: int | None = None) -> DataFrame:
     """Per restaurant: orders with and without add-ons, product and add-on revenue,
     the owner's product count and add-on selections per order with add-ons."""
-    lines = _filter_restaurant(owner_lines(t), restaurant_id)
+    t = _narrowed(t, restaurant_id, restaurant_code, owner_id)
+    lines = owner_lines(t)
     per_order = lines.groupBy("restaurant_id", "order_id").agg(
         F.max(F.col("has_addons").cast("int")).alias("addon_order"),
         F.sum("line_value").alias("product_revenue"),
@@ -50,7 +87,7 @@ def feature_usage_overview(t: Tables, restaurant_id: int | None = None) -> DataF
         )
         .drop("owner_id")
     )
-    rest = _filter_restaurant(t.restaurant.select(F.col("id").alias("restaurant_id")), restaurant_id)
+    rest = t.restaurant.select(F.col("id").alias("restaurant_id"))
     z = F.lit(0)
     out = (
         rest.join(all_orders, "restaurant_id", "left")
@@ -87,19 +124,8 @@ def _group_type(name: str, code: str):
     return F.replace(F.col(name), F.concat(F.lit("_"), F.col(code)), F.lit(""))
 
 
-def _group_pairs(t: Tables, addons: DataFrame) -> DataFrame:
-    """Add-ons paired with every owner group (on any owner product) holding their feature."""
-    groups = group_features(t).select(
-        "owner_id",
-        "feature_id",
-        "group_id",
-        _group_type("group_name", "group_product_code").alias("group_type"),
-    ).dropDuplicates()
-    return addons.join(groups, ["owner_id", "feature_id"])
-
-
 @table_query
-def feature_group_popularity(t: Tables, restaurant_id: int | None = None) -> DataFrame:
+def feature_group_popularity(t: Tables, restaurant_id: int | None = None, restaurant_code: str | None = None, owner_id: int | None = None) -> DataFrame:
     """Per restaurant and group type: products, lines, share of selections, add-on
     quantity and revenue.
 
@@ -107,14 +133,11 @@ def feature_group_popularity(t: Tables, restaurant_id: int | None = None) -> Dat
     other products, so sums here can exceed those of ``feature_popularity`` and shares
     can add up past 100%.
     """
-    addons = _filter_restaurant(owner_addons(t), restaurant_id)
-    agg = _group_pairs(t, addons).groupBy("restaurant_id", "group_type").agg(
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("line_id").alias("lines"),
-        F.sum("addon_quantity").alias("quantity"),
-        F.sum("addon_value").alias("revenue"),
-    )
-    return agg.join(_selections(addons), "restaurant_id", "left").select(
+    groups = group_features(t).select(
+        "owner_id", "feature_id", "group_id", _group_type("group_name", "group_product_code").alias("group_type")
+    ).distinct()
+    addons = owner_addons(_narrowed(t, restaurant_id, restaurant_code, owner_id))
+    return _popularity(addons, groups, ["owner_id", "feature_id"], ["group_type"]).select(
         "restaurant_id",
         "group_type",
         F.col("products").cast("bigint"),
@@ -126,24 +149,17 @@ def feature_group_popularity(t: Tables, restaurant_id: int | None = None) -> Dat
 
 
 @table_query
-def feature_popularity(t: Tables, restaurant_id: int | None = None) -> DataFrame:
+def feature_popularity(t: Tables, restaurant_id: int | None = None, restaurant_code: str | None = None, owner_id: int | None = None) -> DataFrame:
     """Per restaurant, group type and feature name: lines, quantity, revenue and share,
     pairing each add-on only with the ordered product's own groups holding the feature."""
-    addons = _filter_restaurant(owner_addons(t), restaurant_id)
     own_groups = group_features(t).select(
-        F.col("group_product_id").alias("product_id"), "feature_id", "group_id", "group_name", "feature_name"
-    )
-    pairs = addons.join(own_groups, ["product_id", "feature_id"]).withColumn(
-        "group_type", _group_type("group_name", "product_code")
-    )
-    known = _group_pairs(t, addons).select("restaurant_id", "group_type").distinct()
-    pairs = pairs.join(known, ["restaurant_id", "group_type"], "left_semi")
-    agg = pairs.groupBy("restaurant_id", "group_type", "feature_name").agg(
-        F.count_distinct("line_id").alias("lines"),
-        F.sum("addon_quantity").alias("quantity"),
-        F.sum("addon_value").alias("revenue"),
-    )
-    return agg.join(_selections(addons), "restaurant_id", "left").select(
+        F.col("group_product_id").alias("product_id"),
+        "feature_id",
+        _group_type("group_name", "group_product_code").alias("group_type"),
+        "feature_name",
+    ).filter("group_type IS NOT NULL")
+    addons = owner_addons(_narrowed(t, restaurant_id, restaurant_code, owner_id))
+    return _popularity(addons, own_groups, ["product_id", "feature_id"], ["group_type", "feature_name"]).select(
         "restaurant_id",
         "group_type",
         "feature_name",
@@ -155,9 +171,11 @@ def feature_popularity(t: Tables, restaurant_id: int | None = None) -> DataFrame
 
 
 @table_query
-def top_features(t: Tables, restaurant_id: int | None = None, k: int = 5) -> DataFrame:
+def top_features(
+    t: Tables, restaurant_id: int | None = None, k: int = 5, restaurant_code: str | None = None, owner_id: int | None = None
+) -> DataFrame:
     """Per restaurant, the ``k`` owner feature names chosen on the most lines."""
-    addons = _filter_restaurant(owner_addons(t), restaurant_id)
+    addons = owner_addons(_narrowed(t, restaurant_id, restaurant_code, owner_id))
     names = group_features(t).select("owner_id", "feature_id", "feature_name").dropDuplicates(["owner_id", "feature_id"])
     agg = addons.join(names, ["owner_id", "feature_id"]).groupBy("restaurant_id", "feature_name").agg(
         F.count_distinct("line_id").alias("lines"),

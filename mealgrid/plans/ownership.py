@@ -44,7 +44,8 @@ def owner_lines(t: Tables) -> DataFrame:
 
 
 def owner_addons(t: Tables) -> DataFrame:
-    """One row per add-on entry on owner's-product lines, with its value."""
+    """One row per add-on entry on owner's-product lines, with its value; the first entry of
+    each line is marked."""
     return owner_lines(t).select(
         "restaurant_id",
         "owner_id",
@@ -52,7 +53,7 @@ def owner_addons(t: Tables) -> DataFrame:
         "line_id",
         "product_id",
         "product_code",
-        F.explode("features").alias("f"),
+        F.posexplode("features").alias("place", "f"),
     ).select(
         "restaurant_id",
         "owner_id",
@@ -60,6 +61,7 @@ def owner_addons(t: Tables) -> DataFrame:
         "line_id",
         "product_id",
         "product_code",
+        (F.col("place") == 0).alias("first_addon"),
         F.col("f.product_feature_id").alias("feature_id"),
         F.col("f.quantity").alias("addon_quantity"),
         (F.col("f.quantity") * F.coalesce(F.col("f.unit_price"), F.lit(0).cast("decimal(18,2)")))
