@@ -366,10 +366,37 @@ def _broken_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]], id
     )
 
 
+def _line_rules() -> list[tuple[str, Column]]:
+    return [
+        ("quantity", F.col("quantity") <= 0),
+        ("unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
+    ]
+
+
+def _with_parents(child: DataFrame, references: dict[str, tuple[str, DataFrame]]) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """``child`` marked with the parents it finds, and a rule for each that it names in vain;
+    ``references`` maps a rule to the naming column and the parent table."""
+    rules = []
+    for rule, (fk, parent) in references.items():
+        found = parent.select(F.col("id").alias(fk)).distinct().withColumn(f"__{rule}", F.lit(True))
+        child = child.join(found, fk, "left")
+        rules.append((rule, F.col(fk).isNotNull() & F.col(f"__{rule}").isNull()))
+    return child, rules
+
+
+def _line_parents(t: Tables) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    return _with_parents(distinct_lines(t), {"orphan_order": ("order_id", t.food_order), "orphan_product": ("product_id", t.product)})
+
+
 @table_query
 def check_rows(t: Tables) -> DataFrame:
     """Row-local rule breaks: order type, quantity, unit price, rating, status, amount XOR
     rate, rules without scope, end before start, usage limit, negative payment."""
+    return _union([_check_other_rows(t), _broken_rules(distinct_lines(t), "order_item", _line_rules())])
+
+
+def _check_other_rows(t: Tables) -> DataFrame:
+    """Row-local rule breaks of all tables but the order lines."""
     statuses = ["VISIBLE", "HIDDEN", "REPORTED"]
     scope_cols = [
         "product_id", "product_feature_id", "product_category_id", "quantity_break", "order_value",
@@ -380,14 +407,6 @@ def check_rows(t: Tables) -> DataFrame:
         no_scope = no_scope & F.col(c).isNull()
     parts = [
         _broken_rules(t.food_order, "food_order", [("order_type", ~F.col("order_type").isin(1, 2))]),
-        _broken_rules(
-            distinct_lines(t),
-            "order_item",
-            [
-                ("quantity", F.col("quantity") <= 0),
-                ("unit_price", F.col("unit_price").isNull() | (F.col("unit_price") <= 0)),
-            ],
-        ),
         _broken_rules(
             distinct_feedback(t),
             "feedback",
@@ -439,22 +458,15 @@ def check_unique(t: Tables) -> DataFrame:
 def check_references(t: Tables) -> DataFrame:
     """Dangling references: orders of unknown members, lines of unknown orders or
     products, subscriptions of unknown plans."""
-    oi = distinct_lines(t)
+    lines, rules = _line_parents(t)
+    return _union([_check_other_references(t), _broken_rules(lines, "order_item", rules)])
 
-    def orphan(child: DataFrame, table: str, rule: str, fk: str, parent: DataFrame) -> DataFrame:
-        keys = parent.select(F.col("id").alias("__pk"))
-        return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id").alias("row_id")
-        )
 
-    return _union(
-        [
-            orphan(t.food_order, "food_order", "orphan_member", "member_id", t.members),
-            orphan(oi, "order_item", "orphan_order", "order_id", t.food_order),
-            orphan(oi, "order_item", "orphan_product", "product_id", t.product),
-            orphan(t.monthly_subscription, "monthly_subscription", "orphan_plan", "membership_id", t.membership),
-        ]
-    )
+def _check_other_references(t: Tables) -> DataFrame:
+    """Dangling references of all tables but the order lines."""
+    orders = _with_parents(t.food_order, {"orphan_member": ("member_id", t.members)})
+    plans = _with_parents(t.monthly_subscription, {"orphan_plan": ("membership_id", t.membership)})
+    return _union([_broken_rules(orders[0], "food_order", orders[1]), _broken_rules(plans[0], "monthly_subscription", plans[1])])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -467,8 +479,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 @table_query
 def validate_tables(t: Tables) -> DataFrame:
     """Every row-local rule break, duplicate key and dangling reference, one row per
-    (table, rule, offending row id); a rule on a NULL value passes unless it says NULL."""
-    return _union([check_rows(t), check_unique(t), check_references(t)]).distinct()
+    (table, rule, offending row id); a rule on a NULL value passes unless it says NULL.
+
+    Order lines, the largest table, meet all their rules in one pass."""
+    lines, rules = _line_parents(t)
+    of_lines = _broken_rules(lines, "order_item", [*_line_rules(), *rules])
+    return _union([_check_other_rows(t), check_unique(t), _check_other_references(t), of_lines]).distinct()
+
 
 def _band_rows(t: Tables) -> DataFrame:
     pc = t.price_component

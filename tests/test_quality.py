@@ -145,3 +145,8 @@ def test_classification_resolves_owner_category_names(spark):
     got = sorted((r["product_id"], r["category_id"], r["is_primary"]) for r in catalogue.classify_products(t, mapping).collect())
     # Owner 6 has no category named Drinks, so its product stays unclassified.
     assert got == [(1, 900, True), (2, 900, True)]
+
+
+def test_validation_removes_replayed_lines_once(spark, sf001):
+    plan = quality.validate_tables(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "unit_price" in line for line in plan.splitlines()) == 1
