@@ -13,6 +13,7 @@ The input is never overwritten.  ``after`` gives the tables as they are after a
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from mealgrid.functions.codes import daily_codes
 from mealgrid.functions.orders import invoices
 from mealgrid.operators.ids import assign_ids
-from mealgrid.plans import analytics, apply, bulk, catalogue, checkout, pricing, quality, settlement
+from mealgrid.plans import accounts, analytics, apply, bulk, catalogue, checkout, pricing, quality, settlement
 from mealgrid.session import materialize, work_dir
 from mealgrid.sources.changes import merge_changes
-from mealgrid.sources.schemas import DDL, KEPT
+from mealgrid.sources.schemas import DDL, KEPT, SUPPLIED
 from mealgrid.sources.tables import Tables, table_query
 
 
@@ -58,7 +59,7 @@ def after(t: Tables, out_dir: str) -> Tables:
 
     Fails where no job has finished.
     """
-    changed, schemas = {}, DDL | KEPT
+    changed, schemas = {}, DDL | KEPT | SUPPLIED
     for (found,) in t.spark.read.schema("name string").parquet(f"{out_dir}/published").distinct().collect():
         name = found.removesuffix("_added")
         if name in schemas:
@@ -276,6 +277,22 @@ def settle_open_orders(t: Tables, paid_at: str, payment_method_id: int = 2, vend
     return _write(t, "settle_open_orders", out_dir, settlement.settle_open_orders(t, paid_at), tables)
 
 
+@table_query
+def merge_member_accounts(t: Tables, out_dir: str | None = None) -> DataFrame:
+    """Merge the accounts of one person, and point every table at the account that is kept."""
+
+    def tables(done: DataFrame) -> dict[str, DataFrame]:
+        return accounts.merged_tables(t, done.filter("kept_id <> member_id").select("member_id", "kept_id"))
+
+    return _write(t, "merge_member_accounts", out_dir, accounts.merge_member_accounts(t), tables)
+
+
+@table_query
+def erase_members(t: Tables, cutoff: dt.datetime | str, out_dir: str | None = None) -> DataFrame:
+    """Erase the personal data of members who have been inactive since before ``cutoff``."""
+    return _write(t, "erase_members", out_dir, accounts.erase_members(t, cutoff), lambda done: accounts.erased_tables(t, done.select("member_id")))
+
+
 @table_query
 def propagate_category_ancestors(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Link products to all ancestors of their primary categories."""

@@ -9,6 +9,7 @@ are checked as residual predicates, so no join degenerates into all pairs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import and_
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mealgrid.functions.dates import timestamp_value
 from mealgrid.functions.money import MONEY, WORK, money, zero_money
 from mealgrid.functions.orders import floor_round, fold_adjustments, signed, valued_lines
 from mealgrid.operators.intervals import interval_join, valid_at, valid_lists
@@ -270,6 +272,38 @@ def feature_base_prices(t: Tables) -> DataFrame:
     )
 
 
+def _running(as_of: dt.datetime | str, end_inclusive: bool) -> Column:
+    return valid_at(timestamp_value(as_of), F.col("r_from"), F.col("r_thru"), end_inclusive)
+
+
+def feature_prices_at(t: Tables, as_of: dt.datetime | str) -> DataFrame:
+    """Per feature with a base price at one time: (product_feature_id, feature_price), chosen
+    as in ``feature_base_prices``."""
+    base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_feature=True) & _running(as_of, False))
+    first = F.min_by("r_amount", F.struct("r_from", "rule_id"))
+    return base.groupBy(F.col("r_feature").alias("product_feature_id")).agg(first.alias("feature_price"))
+
+
+def product_offers_at(t: Tables, as_of: dt.datetime | str) -> DataFrame:
+    """Discounts and surcharges at one time on single portions of a product, for anybody.
+
+    One row per rule: product_id and ``offer``, an adjustment with the restaurant that it is
+    limited to, if any.
+    """
+    automatic = _null("r_feature", "r_category", "r_membership", "r_voucher", "r_vendor") & ~F.col("r_has_v")
+    offers = rules(t).filter(
+        F.col("r_type").isin(2, 3) & F.col("r_product").isNotNull() & automatic & _in_band("r_has_q", "r_qfrom", "r_qthru", F.lit(1)) & _running(as_of, True)
+    )
+    adjustment = F.struct(
+        F.col("rule_id").alias("id"),
+        F.when(F.col("r_type") == 2, 1).otherwise(2).alias("adjustment_type"),
+        F.col("r_amount").alias("amount"),
+        F.col("r_pct").alias("percentage"),
+        F.col("r_restaurant").alias("restaurant_id"),
+    )
+    return offers.select(F.col("r_product").alias("product_id"), adjustment.alias("offer"))
+
+
 def active_plans(t: Tables) -> DataFrame:
     """Per order: the member's subscription covering ordered_at (inclusive), lowest id."""
     orders = t.food_order.select(F.col("id").alias("order_id"), "member_id", "ordered_at")

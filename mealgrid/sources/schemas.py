@@ -100,6 +100,9 @@ KEPT = {
     ),
 }
 
+#: Tables that owners supply for their catalogues; they are read as given, not ingested.
+SUPPLIED = {"category_mapping": "id bigint, owner_id bigint, product_code string, category_name string"}
+
 TABLE_NAMES = tuple(DDL)
 
 

@@ -14,7 +14,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealgrid.sources.schemas import DDL, KEPT
+from mealgrid.sources.schemas import DDL, KEPT, SUPPLIED
+
+DECLARED = DDL | SUPPLIED
 
 
 class Tables:
@@ -46,14 +48,14 @@ class Tables:
             if name in KEPT:
                 self._frames[name] = self.spark.createDataFrame([], KEPT[name])
             elif self.path is None:
-                if name in DDL:
-                    self._frames[name] = self.spark.createDataFrame([], DDL[name])
+                if name in DECLARED:
+                    self._frames[name] = self.spark.createDataFrame([], DECLARED[name])
                 else:
                     raise KeyError(name)
             else:
                 reader = self.spark.read
-                if name in DDL:
-                    reader = reader.schema(DDL[name])
+                if name in DECLARED:
+                    reader = reader.schema(DECLARED[name])
                 self._frames[name] = reader.parquet(f"{self.path}/{name}.parquet")
         return self._frames[name]
 
