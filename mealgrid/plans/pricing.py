@@ -10,6 +10,7 @@ are checked as residual predicates, so no join degenerates into all pairs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -355,33 +356,49 @@ def _adjustment_cols(*keys: str, vendor_type: bool = False) -> list[Column]:
     ]
 
 
+def _match_listed(t: Tables, facts: DataFrame, found: DataFrame, scope: str, key: str, fits: Callable[[Column], Column]) -> DataFrame:
+    """Facts (with their time ``at``) matched to the rules ``found`` that are valid and fit.
+
+    A fact looks up two lists: the rules whose ``scope`` is its ``key`` in its month, and those
+    without that scope of its day.  So facts aren't copied, and no key holds more than a day
+    or one key's month.
+    """
+    first, last = t.food_order.agg(F.min("ordered_at"), F.max("ordered_at")).first()
+    if first is None:
+        return facts.crossJoin(found).limit(0)
+    own = valid_lists(found.filter(F.col(scope).isNotNull()), [scope], "r_from", "r_thru", first, last, "month", "__own")
+    others = valid_lists(found.filter(F.col(scope).isNull()), [], "r_from", "r_thru", first, last, "day", "__others")
+    slotted = facts.withColumns({"__day": F.to_date("at"), "__month": F.trunc("at", "month")})
+    joined = slotted.join(own.withColumnRenamed(scope, key), [key, "__month"], "left").join(others, "__day", "left")
+    valid = lambda r: valid_at(F.col("at"), r["r_from"], r["r_thru"], True) & fits(r)
+    lists = F.concat(*[F.filter(F.coalesce(F.col(c), F.array()), valid) for c in ("__own", "__others")])
+    return joined.withColumn("__r", F.explode(lists)).select(*facts.columns, "__r.*")
+
+
+def _scopes_fit(r: Column, scopes: dict[str, str]) -> Column:
+    return reduce(and_, [r[scope].isNull() | (r[scope] == F.col(c)) for scope, c in scopes.items()])
+
+
 def match_item_rules(t: Tables, facts: DataFrame) -> DataFrame:
     """Item-level rules matched to line facts (order_item_id, product_id, quantity, at,
     restaurant_id, plan); one row per (line, rule) with the rule's columns."""
     item_rules = rules(t).filter(
-        F.col("r_type").isin(2, 3) & _null("r_feature", "r_category", "r_vendor", "r_voucher") & ~F.col("r_has_v")
-    )
-    # Rules without a product share one key, which every line offers beside its product.
-    scoped = F.col("r_product").isNotNull() | _null("r_restaurant", "r_membership")
-    keyed = item_rules.filter(scoped).withColumn("__any", F.col("r_product").isNull()).withColumn("__product", F.coalesce("r_product", F.lit(0)))
-    offers = F.explode(F.array(*[F.struct(F.lit(x).alias("any"), v.alias("v")) for x, v in ((False, F.col("product_id")), (True, F.lit(0).cast("bigint")))]))
-    offered = facts.withColumn("__o", offers).withColumns({"__any": F.col("__o.any"), "__product": F.col("__o.v")}).drop("__o")
-    residual = (
-        _in_band("r_has_q", "r_qfrom", "r_qthru", F.col("quantity"))
-        & _null_or_eq("r_restaurant", F.col("restaurant_id"))
-        & _null_or_eq("r_membership", F.col("plan"))
+        F.col("r_type").isin(2, 3)
+        & _null("r_feature", "r_category", "r_vendor", "r_voucher")
+        & ~F.col("r_has_v")
+        & (F.col("r_product").isNotNull() | _null("r_restaurant", "r_membership"))
     )
-    return interval_join(
-        offered, keyed, ["__any", "__product"], "at", "r_from", "r_thru", end_inclusive=True, extra=residual
-    ).drop("__any", "__product")
+
+    def fits(r: Column) -> Column:
+        in_band = ~r["r_has_q"] | ((r["r_qfrom"] <= F.col("quantity")) & (r["r_qthru"].isNull() | (F.col("quantity") <= r["r_qthru"])))
+        return in_band & _scopes_fit(r, {"r_restaurant": "restaurant_id", "r_membership": "plan"})
+
+    return _match_listed(t, facts, item_rules, "r_product", "product_id", fits)
 
 
 @table_query
 def item_adjustments(t: Tables) -> DataFrame:
-    """Per line: one discount (1) or surcharge (2) for every matching item-level rule.
-
-    Rules join on (product, month), those without a product on a key of their own.
-    """
+    """Per line: one discount (1) or surcharge (2) for every matching item-level rule."""
     return match_item_rules(t, _line_context(t)).select(*_adjustment_cols("order_item_id"))
 
 
@@ -421,28 +438,13 @@ def _order_facts(t: Tables) -> DataFrame:
 
 def match_order_rules(t: Tables, facts: DataFrame, value: str) -> DataFrame:
     """Order-level rules matched to order facts (at, restaurant_id, plan, vendor_id and the
-    ``value`` that bands refer to); one row per (order, rule) with the rule's columns.
-
-    An order looks up two lists: the rules of its restaurant in its month, and all others of
-    its day.  So orders aren't copied, and no key holds more than a day or one restaurant's month.
-    """
-    first, last = t.food_order.agg(F.min("ordered_at"), F.max("ordered_at")).first()
-    found = order_rules(t)
-    if first is None:
-        return facts.crossJoin(found).limit(0)
-    local = valid_lists(found.filter("r_restaurant IS NOT NULL"), ["r_restaurant"], "r_from", "r_thru", first, last, "month", "__local")
-    others = valid_lists(found.filter("r_restaurant IS NULL"), [], "r_from", "r_thru", first, last, "day", "__others")
-    slotted = facts.withColumns({"__day": F.to_date("at"), "__month": F.trunc("at", "month")})
-    of_restaurant = local.withColumnRenamed("r_restaurant", "restaurant_id")
-    joined = slotted.join(of_restaurant, ["restaurant_id", "__month"], "left").join(others, "__day", "left")
+    ``value`` that bands refer to); one row per (order, rule) with the rule's columns."""
 
     def fits(r: Column) -> Column:
-        scopes = [(r["r_restaurant"], "restaurant_id"), (r["r_membership"], "plan"), (r["r_vendor"], "vendor_id")]
         in_band = ~r["r_has_v"] | ((r["r_vfrom"] <= F.col(value)) & (r["r_vthru"].isNull() | (F.col(value) <= r["r_vthru"])))
-        return reduce(and_, [scope.isNull() | (scope == F.col(c)) for scope, c in scopes], valid_at(F.col("at"), r["r_from"], r["r_thru"], True) & in_band)
+        return in_band & _scopes_fit(r, {"r_restaurant": "restaurant_id", "r_membership": "plan", "r_vendor": "vendor_id"})
 
-    lists = F.concat(*[F.filter(F.coalesce(F.col(c), F.array()), fits) for c in ("__local", "__others")])
-    return joined.withColumn("__r", F.explode(lists)).select(*facts.columns, "__r.*")
+    return _match_listed(t, facts, order_rules(t), "r_restaurant", "restaurant_id", fits)
 
 
 def order_rules(t: Tables) -> DataFrame:
