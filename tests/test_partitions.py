@@ -8,13 +8,14 @@ import io
 import pytest
 
 from mealgrid.operators import partitions
-from mealgrid.plans import quality
+from mealgrid.plans import quality, reconciliation
 from mealgrid.sources.schemas import DDL
 from mealgrid.sources.tables import Tables
 from tests.rows import D, line, order, tables, ts
 
 QUERIES = {
     "validate_tables": quality.validate_tables,
+    "reconcile_payments": reconciliation.reconcile_payments,
 }
 
 
