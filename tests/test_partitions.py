@@ -8,14 +8,16 @@ import io
 import pytest
 
 from mealgrid.operators import partitions
-from mealgrid.plans import quality, reconciliation
+from mealgrid.plans import categories, quality, reconciliation
 from mealgrid.sources.schemas import DDL
 from mealgrid.sources.tables import Tables
 from tests.rows import D, line, order, tables, ts
 
+AT = "2026-06-01"
 QUERIES = {
     "validate_tables": quality.validate_tables,
     "reconcile_payments": reconciliation.reconcile_payments,
+    "category_products": lambda t: categories.category_products(t, AT),
 }
 
 
