@@ -18,6 +18,7 @@ QUERIES = {
     "validate_tables": quality.validate_tables,
     "reconcile_payments": reconciliation.reconcile_payments,
     "category_products": lambda t: categories.category_products(t, AT),
+    "category_revenue": lambda t: categories.category_revenue(t, AT),
 }
 
 
