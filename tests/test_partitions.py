@@ -8,7 +8,7 @@ import io
 import pytest
 
 from mealgrid.operators import partitions
-from mealgrid.plans import categories, pricing, quality, reconciliation
+from mealgrid.plans import categories, features, pricing, quality, reconciliation
 from mealgrid.sources.schemas import DDL
 from mealgrid.sources.tables import Tables
 from tests.rows import D, line, order, tables, ts
@@ -20,6 +20,7 @@ QUERIES = {
     "category_products": lambda t: categories.category_products(t, AT),
     "category_revenue": lambda t: categories.category_revenue(t, AT),
     "order_totals": pricing.order_totals,
+    "feature_usage_overview": features.feature_usage_overview,
 }
 
 
