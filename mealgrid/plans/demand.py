@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mealgrid.functions.dates import timestamp_value
+from mealgrid.functions.orders import by_order
+from mealgrid.operators.partitions import spread
 from mealgrid.operators.ranking import range_positions, top_k
 from mealgrid.plans.menus import menu_price_snapshot
 from mealgrid.session import materialize
@@ -50,7 +52,7 @@ def forecast_orders(t: Tables, as_of: dt.datetime | str, days: int = 30) -> Data
 def baskets(t: Tables) -> DataFrame:
     """The distinct products of each order, partitioned by order."""
     lines = t.order_item.select("order_id", "product_id").filter("order_id IS NOT NULL AND product_id IS NOT NULL")
-    return lines.repartition("order_id").dropDuplicates(["order_id", "product_id"])
+    return by_order(t, lines).dropDuplicates(["order_id", "product_id"])
 
 
 @table_query
@@ -111,6 +113,8 @@ def recommend_dishes(t: Tables, as_of: dt.datetime | str, n: int = 10) -> DataFr
 
     key = ["member_id", "everywhere", "list"]
     taken = sold.distinct().join(lists.select("product_id", "everywhere", "list", "place"), "product_id")
+    lines, dishes = t.rows_read("order_item"), lists.filter("everywhere").count()
+    taken = spread(taken, key, lines and lines * lists.count() // max(dishes, 1))
     earlier = F.row_number().over(Window.partitionBy(*key).orderBy("place"))
     blocks = taken.withColumn("free_before", F.col("place") - earlier).filter(F.col("free_before") < n).groupBy(*key)
     # skipped[i] is how many taken places come before free place i + 1.
