@@ -8,7 +8,7 @@ import io
 import pytest
 
 from mealgrid.operators import partitions
-from mealgrid.plans import categories, demand, features, pricing, quality, reconciliation
+from mealgrid.plans import categories, demand, features, pricing, quality, reconciliation, settlement
 from mealgrid.sources.schemas import DDL
 from mealgrid.sources.tables import Tables
 from tests.rows import D, line, order, tables, ts
@@ -18,6 +18,7 @@ QUERIES = {
     "validate_tables": quality.validate_tables,
     "reconcile_payments": reconciliation.reconcile_payments,
     "category_products": lambda t: categories.category_products(t, AT),
+    "settle_open_orders": lambda t: settlement.settle_open_orders(t, AT),
     "category_revenue": lambda t: categories.category_revenue(t, AT),
     "order_totals": pricing.order_totals,
     "recommend_dishes": lambda t: demand.recommend_dishes(t, AT),
