@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mealgrid.functions.money import MONEY
 from mealgrid.functions.orders import distinct_lines, invoices
 from mealgrid.plans import pricing
+from mealgrid.session import materialize
 from mealgrid.sources.tables import Tables, table_query
 
 #: Why an order can't be paid; one with a negative total has no code.
@@ -34,6 +35,18 @@ def _line_checks(t: Tables, orders: DataFrame) -> DataFrame:
     )
 
 
+def _open_tables(t: Tables) -> Tables:
+    """The tables narrowed to orders without an invoice, and their lines.
+
+    Both are written down, as every check and total reads them: found anew for each, they would
+    bring all orders and payments into the same tasks several times over.
+    """
+    paid = invoices(t).select(F.col("order_id").alias("id"))
+    orders = materialize(t.food_order.join(paid, "id", "left_anti"), "open_orders")
+    lines = t.order_item.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    return t.with_frames(food_order=orders, order_item=materialize(lines, "open_lines"))
+
+
 @table_query
 def settle_open_orders(t: Tables, paid_at: str) -> DataFrame:
     """One row per order without an invoice: 'rejected' with a code, 'paid' or 'dispatched'.
@@ -41,10 +54,8 @@ def settle_open_orders(t: Tables, paid_at: str) -> DataFrame:
     An order is paid its additive total.  It is then dispatched to its member's address with
     the lowest id, unless it is picked up, is on its way already or has no address to go to.
     """
-    paid = invoices(t).select(F.col("order_id").alias("id"))
-    orders = t.food_order.join(paid, "id", "left_anti")
-    open_ = t.with_frames(food_order=orders, order_item=t.order_item.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
-    facts = orders.select(F.col("id").alias("order_id"), "member_id", "restaurant_id", "order_type", F.col("delivery").isNull().alias("waiting"))
+    open_ = _open_tables(t)
+    facts = open_.food_order.select(F.col("id").alias("order_id"), "member_id", "restaurant_id", "order_type", F.col("delivery").isNull().alias("waiting"))
     homes = t.members.select(F.col("id").alias("member_id"), F.array_min("addresses.address_id").alias("home"))
     joined = (
         facts.join(_line_checks(open_, facts), "order_id", "left")

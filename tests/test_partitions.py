@@ -26,6 +26,13 @@ QUERIES = {
 }
 
 
+def _plan(df) -> str:
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain("formatted")
+    return plan.getvalue()
+
+
 def test_partitions_follow_the_number_of_rows(spark):
     df = spark.range(10).withColumnRenamed("id", "k")
     assert partitions.spread(df, ["k"], 100 * partitions.ROWS_PER_TASK).rdd.getNumPartitions() == 100
@@ -45,7 +52,10 @@ def test_many_order_lines_get_many_tasks(spark, tmp_path, monkeypatch, name):
     for table in DDL:
         made.table(table).write.parquet(f"{tmp_path}/{table}.parquet")
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
-    plan = io.StringIO()
-    with contextlib.redirect_stdout(plan):
-        QUERIES[name](Tables.read(spark, str(tmp_path))).explain()
-    assert "REPARTITION_BY_NUM" in plan.getvalue()
+    assert "REPARTITION_BY_NUM" in _plan(QUERIES[name](Tables.read(spark, str(tmp_path))))
+
+
+def test_open_orders_are_found_once(spark, sf001):
+    """No check or total of an open order brings the payments into its tasks again."""
+    plan = _plan(settlement.settle_open_orders(Tables.read(spark, sf001), AT))
+    assert "open_orders" in plan and "payment.parquet" not in plan
