@@ -65,3 +65,8 @@ def test_scans_read_only_the_needed_nested_fields(spark, sf001):
     assert "addresses:array<struct<address_id:bigint,city:string,state:string>>" in cities
     ledger = _plan(payments.payment_ledger(t, 2025, 3))
     assert "invoice:struct<id:bigint>" in ledger
+
+
+def test_price_rules_of_lines_are_judged_in_compiled_code(spark, sf001):
+    """Rules within a list would be interpreted one by one, for every order line."""
+    assert "lambda" not in _plan(pricing.item_adjustments(Tables.read(spark, sf001)))
