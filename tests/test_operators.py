@@ -83,6 +83,33 @@ def test_interval_join_matches_the_plain_condition(spark):
     assert got == want
 
 
+def test_interval_join_on_long_open_and_odd_intervals(spark):
+    def day(text):
+        return None if text is None else dt.datetime.fromisoformat(text)
+
+    facts = [(i, k, day(d)) for i, (k, d) in enumerate(
+        [(1, "2016-02-10"), (1, "2020-02-10"), (1, "2024-02-10"), (1, "2024-12-31"), (1, "2040-07-01"), (1, None), (None, "2024-02-10"), (2, "2024-02-10")]
+    )]
+    facts.append(facts[2])
+    spans = [
+        ("2024-01-01", "2024-03-01"), ("2020-02-10", "2020-02-10"), ("2019-12-31", "2024-02-10"), ("2015-01-01", "2041-01-01"),
+        ("2020-01-01", None), ("2024-03-01", "2024-01-01"), (None, "2030-01-01"), (None, None), ("2024-10-01", "2025-01-01"),
+    ]
+    rules = [(i, k, day(s), day(e)) for i, (k, s, e) in enumerate((k, *span) for k in (1, None) for span in spans)]
+    joined = interval_join(
+        spark.createDataFrame(facts, "fid int, k int, at timestamp_ntz"),
+        spark.createDataFrame(rules, "rid int, k int, s timestamp_ntz, e timestamp_ntz"),
+        ["k"], "at", "s", "e", end_inclusive=True,
+    )
+    want = sorted(
+        (fid, rid)
+        for fid, key, at in facts
+        for rid, k, s, e in rules
+        if None not in (key, at, s) and key == k and s <= at and (e is None or at <= e)
+    )
+    assert sorted((r["fid"], r["rid"]) for r in joined.collect()) == want
+
+
 def test_bucketed_running_sum_equals_a_window_sum(spark):
     from mealgrid.operators.ranking import bucketed_running_sum
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -70,3 +71,11 @@ def test_scans_read_only_the_needed_nested_fields(spark, sf001):
 def test_price_rules_of_lines_are_judged_in_compiled_code(spark, sf001):
     """Rules within a list would be interpreted one by one, for every order line."""
     assert "lambda" not in _plan(pricing.item_adjustments(Tables.read(spark, sf001)))
+
+
+def test_orders_meet_their_subscriptions_without_copies(spark, sf001):
+    """Orders are read twice for their plans, and only subscriptions are copied."""
+    plan = _plan(pricing.order_context(Tables.read(spark, sf001)))
+    scans = re.findall(r"\nLocation: .*/(\w+)\.parquet", plan)
+    assert sorted(scans) == ["food_order", "food_order", "monthly_subscription"]
+    assert len(re.findall(r"\n\(\d+\) Generate", plan)) == 1
