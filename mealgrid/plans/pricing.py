product_base_prices: let base prices take turns before lines look them up

Symptom: product_base_prices shuffles several times what it reads.
Evidence: Every line was joined to all base rules valid at its time, the matches were shuffled to pick the earliest rule per line, and the lines were read and shuffled again to get the pick back: 235 MB shuffled for 73 MB of tables.
Fix: The rules are cut first, each to the time when it is the earliest valid one of its product. At most one then fits a line, so a single left join gives the price, or none. feature_base_prices shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 440 s, shuffle 3.16 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 419 -> 252 MB; at 6 GB of input CPU 2910 -> 1429 s, shuffle 19.14 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 419 -> 369 MB; with hot keys, at 1 GB of input CPU 734 -> 412 s, shuffle 2.73 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.37 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 1244 -> 1244 MB.

@@ -201,11 +201,19 @@ def _only_scope(**set_scopes: bool) -> Column:
     return cond
 
 
-def _earliest(joined: DataFrame, keys: list[str], value: str) -> DataFrame:
-    pick = F.min_by(F.struct(F.col("rule_id"), F.col(value).alias("price")), F.struct("r_from", "rule_id"))
-    return joined.groupBy(*keys).agg(pick.alias("best")).select(
-        *keys, F.col("best.rule_id").alias("rule_id"), F.col("best.price").alias("base_price")
-    )
+def _earliest(base: DataFrame, scope: str) -> DataFrame:
+    """Base rules, each cut to the time when it is the earliest valid one of its ``scope`` (by
+    from_date, then id): from when all earlier ones have ended.
+
+    At most one is then valid at any time, so that a fact finds its price in one left join."""
+    earlier = Window.partitionBy(scope).orderBy("r_from", "rule_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = base.filter(F.col("r_from").isNotNull()).withColumns({
+        "__endless": F.coalesce(F.bool_or(F.col("r_thru").isNull()).over(earlier), F.lit(False)),
+        "__ended": F.max("r_thru").over(earlier),
+    })
+    # greatest() skips NULL: the first rule keeps its start.
+    cut = ranked.filter(~F.col("__endless")).withColumn("r_from", F.greatest("r_from", "__ended"))
+    return cut.filter(F.col("r_thru").isNull() | (F.col("r_from") < F.col("r_thru"))).drop("__endless", "__ended")
 
 
 def _order_times(t: Tables) -> DataFrame:
@@ -222,17 +230,16 @@ def product_base_prices(t: Tables) -> DataFrame:
     lines = valued_lines(t).select(F.col("id").alias("order_item_id"), "order_id", "product_id", "unit_price")
     facts = lines.join(_order_times(t), "order_id")
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_product=True))
-    base = base.withColumnRenamed("r_product", "product_id")
-    joined = interval_join(facts, base, ["product_id"], "at", "r_from", "r_thru", end_inclusive=False)
-    best = facts.join(_earliest(joined, ["order_item_id"], "r_amount"), "order_item_id", "left")
+    first = _earliest(base.withColumnRenamed("r_product", "product_id"), "product_id")
+    best = interval_join(facts, first, ["product_id"], "at", "r_from", "r_thru", end_inclusive=False, how="left")
     return best.select(
         "order_item_id",
         "product_id",
         "at",
         "rule_id",
-        F.col("base_price").cast(MONEY).alias("base_price"),
+        F.col("r_amount").cast(MONEY).alias("base_price"),
         F.when(F.col("rule_id").isNull(), "no_price").otherwise("priced").alias("status"),
-        (F.col("base_price") == F.col("unit_price")).alias("matches_stored"),
+        (F.col("r_amount") == F.col("unit_price")).alias("matches_stored"),
     )
 
 
@@ -262,15 +269,13 @@ def feature_base_prices(t: Tables) -> DataFrame:
     """Per add-on entry: its feature's base price at order time, 0.00 without a rule."""
     facts = _addons(t).dropDuplicates(["order_item_id", "product_feature_id"]).join(_order_times(t), "order_id")
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_feature=True))
-    base = base.withColumnRenamed("r_feature", "product_feature_id")
-    joined = interval_join(facts, base, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False)
-    keys = ["order_item_id", "product_feature_id"]
-    best = facts.select(*keys).join(_earliest(joined, keys, "r_amount"), keys, "left")
+    first = _earliest(base.withColumnRenamed("r_feature", "product_feature_id"), "product_feature_id")
+    best = interval_join(facts, first, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False, how="left")
     return best.select(
         "order_item_id",
         "product_feature_id",
         "rule_id",
-        F.coalesce(F.col("base_price"), zero_money()).cast(MONEY).alias("base_price"),
+        F.coalesce(F.col("r_amount"), zero_money()).cast(MONEY).alias("base_price"),
     )
 
 

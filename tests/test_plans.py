@@ -79,3 +79,10 @@ def test_orders_meet_their_subscriptions_without_copies(spark, sf001):
     scans = re.findall(r"\nLocation: .*/(\w+)\.parquet", plan)
     assert sorted(scans) == ["food_order", "food_order", "monthly_subscription"]
     assert len(re.findall(r"\n\(\d+\) Generate", plan)) == 1
+
+
+def test_lines_meet_their_base_price_in_one_join(spark, sf001):
+    """Lines are read once, and joined only to their orders and to the prices."""
+    plan = _plan(pricing.product_base_prices(Tables.read(spark, sf001)))
+    assert len(re.findall(r"\nLocation: .*/order_item\.parquet", plan)) == 1
+    assert len(re.findall(r"\n\(\d+\) \w+Join", plan)) == 2

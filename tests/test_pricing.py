@@ -66,7 +66,7 @@ def test_compounding_line_and_order_subtotals(spark):
 def _rule(id_, ptype, start, end=None, amount=None, pct=None, product=None, feature=None, qband=None, vband=None,
           restaurant=None, membership=None, voucher=None, vendor=None):
     return (
-        id_, None, ptype, ts(start), None if end is None else ts(end), "rule",
+        id_, None, ptype, None if start is None else ts(start), None if end is None else ts(end), "rule",
         None if amount is None else D(amount), None if pct is None else D(pct),
         product, feature, None, qband, vband, restaurant, membership, voucher, vendor, 1,
     )
@@ -91,6 +91,33 @@ def test_base_price_is_the_earliest_rule_valid_at_order_time(spark):
     assert rows[202]["status"] == "no_price" and rows[202]["rule_id"] is None
 
 
+def test_overlapping_base_prices_take_turns(spark):
+    """Also with gaps, ties, replayed lines, lines of missing orders, rules that never apply and a NULL start."""
+    spans = [  # (id, from, thru)
+        (9, "2025-01-01", "2025-02-01"),
+        (2, "2025-01-01", "2025-01-15"),  # the same start: the lower id wins
+        (3, "2025-01-10", "2025-01-20"),  # covered by rule 9
+        (4, "2025-01-20", "2025-03-01"),
+        (5, "2025-04-01", "2025-03-01"),  # ends before it starts
+        (6, "2025-05-01", None),
+        (7, "2025-06-01", "2025-07-01"),
+        (8, None, "2026-01-01"),
+    ]
+    rules = [_rule(i, 1, start, end, amount=f"{i}.00", product=10) for i, start, end in spans]
+    rules += [_rule(i + 100, 1, start, end, amount=f"{i}.00", feature=5) for i, start, end in spans]
+    days = ["2024-12-31", "2025-01-01", "2025-01-15", "2025-01-31", "2025-02-01", "2025-02-28", "2025-03-01", "2025-05-01", "2025-06-15", "2031-01-01"]
+    want = [None, 2, 9, 9, 4, 4, None, 6, 6, 6]
+    lines = [line(i, i, 10, 1, "9.00", [(5, 1, "1.00"), (5, 2, "1.00")]) for i in range(len(days) + 1)]  # the last one's order is missing
+    t = tables(spark, food_order=[order(i, 7, d) for i, d in enumerate(days)], order_item=[*lines, lines[2]], price_component=rules)
+    rows = sorted(pricing.product_base_prices(t).collect(), key=lambda r: r["order_item_id"])
+    assert [r["rule_id"] for r in rows] == want
+    assert [r["base_price"] for r in rows] == [id_ and D(f"{id_}.00") for id_ in want]
+    assert [r["matches_stored"] for r in rows] == [id_ and id_ == 9 for id_ in want]
+    addons = sorted(pricing.feature_base_prices(t).collect(), key=lambda r: r["order_item_id"])
+    assert [r["rule_id"] for r in addons] == [id_ and id_ + 100 for id_ in want]
+    assert [r["base_price"] for r in addons] == [D(f"{id_ or 0}.00") for id_ in want]
+
+
 def test_item_rules_need_a_product_for_restaurant_scope(spark):
     t = tables(
         spark,
