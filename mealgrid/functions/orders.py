feature_base_prices: list add-ons within their lines

Symptom: feature_base_prices shuffles more than it reads.
Evidence: All lines were shuffled with every field of their add-ons (40 MB), also those without any; the add-ons were then shuffled by line to drop repeats (17 MB) and back to their orders (18 MB).
Fix: Lines without add-ons are left out first, the rest carry only the distinct features, and the order's time joins the line before its add-ons become rows. Other users of add-on entries no longer carry prices and remarks either.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 361 s, shuffle 3.13 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.33 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 352 -> 151 MB; at 6 GB of input CPU 2485 -> 996 s, shuffle 19.23 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.01 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 673 -> 292 s, shuffle 2.89 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.33 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 738 -> 170 MB.

@@ -45,8 +45,8 @@ def addon_value(features: str = "features") -> Column:
     )
 
 
-def valued_lines(t: Tables) -> DataFrame:
-    """Distinct lines with ``line_value``, ``addon_value`` and ``has_addons``.
+def valued_lines(t: Tables, *more: Column) -> DataFrame:
+    """Distinct lines with ``line_value``, ``addon_value``, ``has_addons`` and ``more`` columns.
 
     Values are computed on the raw rows before replays are dropped (replays are exact
     copies), so a caller that needs only the values lets the scan skip the add-on
@@ -61,6 +61,7 @@ def valued_lines(t: Tables) -> DataFrame:
         line_value().cast("decimal(38,2)").alias("line_value"),
         addon_value().alias("addon_value"),
         (F.size("features") > 0).alias("has_addons"),
+        *more,
     )
     return by_order(t, raw).dropDuplicates(["order_id", "id"])
 

@@ -243,31 +243,39 @@ def product_base_prices(t: Tables) -> DataFrame:
     )
 
 
-def addon_entries(t: Tables) -> DataFrame:
-    """One row per add-on entry of each line; a feature may be entered more than once."""
-    lines = valued_lines(t).select(F.col("id").alias("order_item_id"), "order_id", "product_id", "features")
-    return (
-        lines.select("order_item_id", "order_id", "product_id", F.explode("features").alias("f"))
-        .select(
-            "order_item_id",
-            "order_id",
-            "product_id",
-            F.col("f.product_feature_id").alias("product_feature_id"),
-            F.col("f.quantity").alias("addon_quantity"),
-        )
-    )
-
-
-def _addons(t: Tables) -> DataFrame:
+def addon_entries(t: Tables, once: bool = False, orders: DataFrame | None = None) -> DataFrame:
+    """One row per add-on entry of each line; a feature may be entered more than once.
+
+    With ``once``, each feature of a line has one row, and no quantity.  ``orders`` (order_id and
+    other columns) are joined to the lines, of which there are fewer than entries."""
+    # Listed on the raw rows, so that the entries' prices and remarks are neither read nor shuffled.
+    if once:
+        entries, columns = F.array_distinct("features.product_feature_id"), [F.col("f").alias("product_feature_id")]
+    else:
+        entries = F.arrays_zip("features.product_feature_id", "features.quantity")
+        columns = ["f.product_feature_id", F.col("f.quantity").alias("addon_quantity")]
+    filled = t.with_frames(order_item=t.order_item.filter(F.size("features.product_feature_id") > 0))
+    lines = valued_lines(filled, entries.alias("entries")).withColumnRenamed("id", "order_item_id")
+    keys = ["order_item_id", "order_id", "product_id"]
+    if orders is not None:
+        lines = lines.join(orders, "order_id")
+        keys += [c for c in orders.columns if c != "order_id"]
+    return lines.select(*keys, F.explode("entries").alias("f")).select(*keys, *columns)
+
+
+def _addons(t: Tables, once: bool = False, orders: DataFrame | None = None) -> DataFrame:
     """The distinct (line, add-on feature, quantity) entries: a rule applies to an add-on
-    once, if the quantity of any of its entries fits the rule's band."""
-    return addon_entries(t).distinct()
+    once, if the quantity of any of its entries fits the rule's band.
+
+    With ``once``, the distinct (line, add-on feature) pairs; ``orders`` as for ``addon_entries``."""
+    entries = addon_entries(t, once, orders)
+    return entries if once else entries.distinct()
 
 
 @table_query
 def feature_base_prices(t: Tables) -> DataFrame:
     """Per add-on entry: its feature's base price at order time, 0.00 without a rule."""
-    facts = _addons(t).dropDuplicates(["order_item_id", "product_feature_id"]).join(_order_times(t), "order_id")
+    facts = _addons(t, once=True, orders=_order_times(t))
     base = rules(t).filter((F.col("r_type") == 1) & F.col("r_amount").isNotNull() & _only_scope(r_feature=True))
     first = _earliest(base.withColumnRenamed("r_feature", "product_feature_id"), "product_feature_id")
     best = interval_join(facts, first, ["product_feature_id"], "at", "r_from", "r_thru", end_inclusive=False, how="left")

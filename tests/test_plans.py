@@ -86,3 +86,10 @@ def test_lines_meet_their_base_price_in_one_join(spark, sf001):
     plan = _plan(pricing.product_base_prices(Tables.read(spark, sf001)))
     assert len(re.findall(r"\nLocation: .*/order_item\.parquet", plan)) == 1
     assert len(re.findall(r"\n\(\d+\) \w+Join", plan)) == 2
+
+
+def test_addons_are_listed_within_their_lines(spark, sf001):
+    """Not grouped anew, and without the entries' other fields."""
+    plan = _plan(pricing.feature_base_prices(Tables.read(spark, sf001)))
+    assert "remarks" not in plan
+    assert "HashAggregate" not in plan

@@ -118,6 +118,20 @@ def test_overlapping_base_prices_take_turns(spark):
     assert [r["base_price"] for r in addons] == [D(f"{id_ or 0}.00") for id_ in want]
 
 
+def test_each_addon_of_a_line_has_one_base_price(spark):
+    """Whatever its quantities; lines may be replayed or lack add-ons, and a feature may be NULL."""
+    repeated = line(101, 1, 10, 1, "9.00", [(5, 1, "1.00"), (5, 2, "1.00"), (None, 1, "1.00"), (6, 1, "1.00"), (None, 2, "1.00")])
+    t = tables(
+        spark,
+        food_order=[order(1, 7, "2025-03-01 00:00:00")],
+        order_item=[repeated, repeated, line(102, 1, 10, 1, "9.00"), (103, 1, 10, 1, None, None, None), line(104, 1, 10, 1, None, [(5, 1, "1.00")])],
+        price_component=[_rule(1, 1, "2025-01-01 00:00:00", amount="2.00", feature=5)],
+    )
+    got = [tuple(r) for r in pricing.feature_base_prices(t).collect()]
+    want = [(101, None, None, D("0.00")), (101, 5, 1, D("2.00")), (101, 6, None, D("0.00")), (104, 5, 1, D("2.00"))]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_item_rules_need_a_product_for_restaurant_scope(spark):
     t = tables(
         spark,
